@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -60,7 +60,7 @@ def fetch(
         if calls.isEmpty():
             break
         if retry:
-            time.sleep(pause)
+            sleep(pause)
         responses = with_verdict(feed(calls, timeout))
         size = "CAST(octet_length(body) AS BIGINT) AS body_bytes"
         journal.deliver(CALL_LOG, responses.selectExpr("*", size))

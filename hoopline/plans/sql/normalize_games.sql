@@ -14,8 +14,10 @@ WITH parts AS (
 SELECT fetch_id,
        if(coalesce(json_extract(event, '$.id')::VARCHAR, 'null') IN ('null', '""', '0'),
           event_id, event ->> 'id') AS game_id,
-       try_strptime(replace(date_text, 'Z', '+00:00'),
-                    ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z']) AS game_date,
+       -- With an offset in the pattern, strptime would roll February 30 over into March.
+       if(TRY_CAST(date_text[:10] AS DATE) IS NULL, NULL,
+          try_strptime(replace(date_text, 'Z', '+00:00'),
+                       ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z'])) AS game_date,
        coalesce(nullif(header ->> 'name', ''), matchup) AS name,
        coalesce(nullif(header ->> 'shortName', ''), matchup) AS short_name,
        event ->> '$.status.type.name' AS status,

@@ -2,7 +2,7 @@
 
 A table is partitioned into buckets by a hash of its first key column, so a game never moves and a
 change reads only the buckets of its games. Buckets that just gain rows gain files; only those in
-which a stored row changes are rewritten, by dynamic partition overwrite.
+which a stored key comes again are rewritten, by dynamic partition overwrite.
 
 That overwrite is not atomic. Every change is therefore written in full to a staging folder first
 and published from there, and the next writer finishes a publication that was cut short. A table
@@ -11,20 +11,22 @@ has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
 from hoopline.operators.picking import last_per_key
 from hoopline.schemas import TableSpec, ddl
-from hoopline.storage import Folder, checkpoint
+from hoopline.storage import Folder
 
 DEFAULT_BUCKETS = 64
 
-# Stored beside the declared columns: the partition, and the feed delivery that wrote the row.
-BUCKET, DELIVERY = "bucket", "delivery_id"
+# Stored beside the declared columns: the feed delivery that wrote the row, and the partition.
+DELIVERY, BUCKET = "delivery_id", "bucket"
 LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
 
 _BUCKET_COUNT_MARK = "_buckets-"
@@ -42,59 +44,52 @@ class KeyedTable:
         self, spark: SparkSession, spec: TableSpec, path: str, buckets: int = DEFAULT_BUCKETS
     ) -> None:
         self.spark, self.spec, self.path = spark, spec, path
+        self._key = list(spec.key)
         self._folder = Folder(spark, path)
         self._new_table_buckets = buckets
 
     def exists(self) -> bool:
         """Whether the path holds a table of this layout, rather than nothing or other data."""
-        return any(name.startswith(_BUCKET_COUNT_MARK) for name in self._folder.children())
+        return self._folder.has_children(prefix=_BUCKET_COUNT_MARK)
 
-    def create(self, initial_rows: DataFrame | None = None) -> None:
-        """Create the table if it is missing, empty or with rows whose key is known to be unique."""
-        names = self._folder.children()
-        if any(name.startswith(f"{BUCKET}=") for name in names):
-            return
-        self._folder.touch(f"{_BUCKET_COUNT_MARK}{self._bucket_count()}")
-        if initial_rows is not None:
-            self._commit(self._laid_out(initial_rows))
-        if not self._folder.exists(f"{BUCKET}=0"):
-            self._write_empty_bucket(0)
+    def prepare(self, initial_rows: DataFrame | None = None) -> None:
+        """Finish any change that a stopped writer had staged, and create the table if missing.
 
-    def prepare(self) -> None:
-        """Finish any change that a stopped writer had staged, and create the table if missing."""
+        A new table is empty, or holds ``initial_rows``, whose key is trusted to be unique.
+        """
         for name in self._folder.children(_STAGING):
             if self._folder.exists(f"{_STAGING}/{name}/{_READY}"):
                 self._publish(f"{_STAGING}/{name}")
-        self.create()
+        if self._folder.has_children(prefix=BUCKET):
+            return
+        self._folder.touch(f"{_BUCKET_COUNT_MARK}{self._bucket_count}")
+        if initial_rows is None or not self._add(initial_rows):
+            self._write_empty_bucket(0)
 
     def read(self, first_key: str | None = None) -> DataFrame:
         """The current rows; with ``first_key``, such as a game id, those of that value alone.
 
         The result refers to the present files, so read again after a change.
         """
-        rows = self._stored()
+        rows = self._read("")
         if first_key is not None:
             value = F.lit(first_key)
             in_bucket = F.col(BUCKET) == self._bucket_of(value)
-            rows = rows.where(in_bucket & (F.col(self.spec.key[0]) == value))
+            rows = rows.where(in_bucket & (F.col(self._key[0]) == value))
         return rows.drop(*LAYOUT_COLUMNS)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The buckets that hold the first key values of ``rows``: all that a join with them needs."""
-        return self._stored(self._buckets_of(rows)).drop(*LAYOUT_COLUMNS)
+        """The buckets that hold the first key values of ``rows``, which is all a join needs."""
+        return self._read("", self._buckets_of(rows)).drop(*LAYOUT_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new by construction, such as fresh UUIDs."""
         self.prepare()
-        self._commit(self._laid_out(rows))
+        self._add(rows)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert rows, or wholly replace the stored ones with their keys. Returns their number."""
-        self.prepare()
-        incoming = checkpoint(self._laid_out(rows))
-        counts = self._checked_counts(incoming)
-        self._merge(incoming, counts)
-        return sum(counts.values())
+        return self._merge(self._laid_out(rows))
 
     def upsert_latest(self, rows: DataFrame, time: str, delivery: str, *tie_breakers: str) -> None:
         """Upsert deliveries that may repeat or come out of order, ending in the same table anyway.
@@ -102,128 +97,137 @@ class KeyedTable:
         Per key the row with the greatest ``time``, then ``delivery`` id, then ``tie_breakers``
         wins, also against earlier calls. It always replaces a row written in any other way.
         """
-        self.prepare()
-        winners = last_per_key(rows, self.spec.key, [time, delivery, *tie_breakers])
-        incoming = checkpoint(self._laid_out(winners, delivery))
-        touched = self._checked_counts(incoming)
-        version = f"struct({time}, {DELIVERY})"
-        delivered = (
-            self._stored(touched)
-            .where(f"{DELIVERY} IS NOT NULL")
-            .selectExpr(*self.spec.key, f"{version} AS _stored")
-        )
-        newer = incoming.join(delivered, list(self.spec.key), "left").where(
-            f"_stored IS NULL OR {version} > _stored"
-        )
-        self._merge(checkpoint(newer.drop("_stored")), touched)
+        winners = last_per_key(rows, self._key, [time, delivery, *tie_breakers])
+        self._merge(self._laid_out(winners, delivery), version=f"struct({time}, {DELIVERY})")
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that match ``keys``, whose columns are the key or its leading part."""
         self.prepare()
-        keys = checkpoint(keys)
-        matches = self._stored(self._buckets_of(keys)).join(keys, keys.columns, "left_semi")
-        changed = self._buckets_of(matches)
-        if changed:
-            self._commit(self._stored(changed).join(keys, keys.columns, "left_anti"), changed)
-
-    def _bucket_count(self) -> int:
-        names = self._folder.children()
-        for name in names:
-            if name.startswith(_BUCKET_COUNT_MARK):
-                return int(name.removeprefix(_BUCKET_COUNT_MARK))
-        if names:
-            raise ValueError(f"{self.path} holds other data; import it into a new warehouse.")
-        return self._new_table_buckets
-
-    def _bucket_of(self, first_key: Column) -> Column:
-        return F.pmod(F.xxhash64(first_key), self._bucket_count()).cast("int")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        buckets = rows.select(self._bucket_of(F.col(self.spec.key[0]))).distinct()
-        return [bucket for (bucket,) in buckets.collect()]
-
-    def _stored(self, buckets: Collection[int] | None = None) -> DataFrame:
-        schema = ddl({**self.spec.columns, **LAYOUT_COLUMNS})
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if buckets is None else rows.where(_in_buckets(buckets))
-
-    def _laid_out(self, rows: DataFrame, delivery: str = "NULL") -> DataFrame:
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        typed = rows.selectExpr(*casts, f"CAST({delivery} AS BIGINT) AS {DELIVERY}")
-        return typed.withColumn(BUCKET, self._bucket_of(F.col(self.spec.key[0])))
-
-    def _checked_counts(self, incoming: DataFrame) -> dict[int, int]:
-        """The number of rows per bucket, after checking the table's constraints."""
-        required = [*self.spec.key, *self.spec.required]
+        matches = self._read("", self._buckets_of(keys)).join(keys, keys.columns, "left_semi")
+        if changed := self._buckets_of(matches):
+            with self._change() as stage:
+                kept = self._read("", changed).join(keys, keys.columns, "left_anti")
+                for bucket in set(changed) - set(self._write(kept, f"{stage}/rewritten")):
+                    self._folder.make(f"{stage}/emptied/{BUCKET}={bucket}")
+
+    def _add(self, rows: DataFrame) -> list[int]:
+        with self._change() as stage:
+            return self._write(self._laid_out(rows), f"{stage}/added")
+
+    def _merge(self, rows: DataFrame, version: str | None = None) -> int:
+        self.prepare()
+        with self._change() as stage:
+            arrivals = f"{stage}/incoming"
+            touched = self._write(rows, arrivals)
+            buckets = self._check(self._read(arrivals), self._read("", touched)) if touched else []
+            changed = [row[BUCKET] for row in buckets if row.known_keys]
+            if changed:
+                incoming, stored = self._read(arrivals, changed), self._read("", changed)
+                if version:
+                    incoming = self._newer(incoming, stored, version)
+                kept = stored.join(incoming, self._key, "left_anti")
+                self._write(kept.unionByName(incoming), f"{stage}/rewritten")
+            for bucket in set(touched) - set(changed):
+                name = f"{BUCKET}={bucket}"
+                self._folder.rename(f"{arrivals}/{name}", f"{stage}/added/{name}")
+        return sum(row.rows for row in buckets)
+
+    def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
+        """Check the constraints, and count per bucket the ``rows`` and their ``known_keys``."""
+        required = [*self._key, *self.spec.required]
         lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
-        checks = named(
-            rows="count(*)",
-            keys=f"count(DISTINCT {', '.join(self.spec.key)})",
-            incomplete=f"count_if({lacks_value})",
+        per_key = named(bucket=f"min({BUCKET})", rows="count(*)", gaps=f"count_if({lacks_value})")
+        per_bucket = named(
+            rows="sum(rows)", repeats="sum(rows - 1)", gaps="sum(gaps)", known_keys="count(known)"
         )
-        buckets = incoming.groupBy(BUCKET).agg(*checks).collect()
-        if incomplete := sum(bucket.incomplete for bucket in buckets):
-            raise ConstraintError(f"{incomplete} rows for {self.spec.name} lack one of {required}")
-        if repeats := sum(bucket.rows - bucket["keys"] for bucket in buckets):
-            raise ConstraintError(f"{repeats} rows for {self.spec.name} repeat {self.spec.key}")
-        return {bucket[BUCKET]: bucket.rows for bucket in buckets}
-
-    def _merge(self, incoming: DataFrame, touched: Collection[int]) -> None:
-        if not touched:
-            return
-        key = list(self.spec.key)
-        changed = self._buckets_of(self._stored(touched).join(incoming, key, "left_semi"))
-        kept = self._stored(changed).join(incoming, key, "left_anti")
-        self._commit(kept.unionByName(incoming), changed)
-
-    def _commit(self, rows: DataFrame, replaced: Collection[int] = ()) -> None:
-        """Make ``rows`` the whole content of the ``replaced`` buckets, and add to the others."""
+        buckets = (
+            incoming.groupBy(*self._key)
+            .agg(*per_key)
+            .join(stored.selectExpr(*self._key, "true AS known"), self._key, "left")
+            .groupBy(BUCKET)
+            .agg(*per_bucket)
+            .collect()
+        )
+        if gaps := sum(row.gaps for row in buckets):
+            raise ConstraintError(f"{gaps} rows for {self.spec.name} lack one of {required}")
+        if repeats := sum(row.repeats for row in buckets):
+            raise ConstraintError(f"{repeats} rows for {self.spec.name} repeat a key {self._key}")
+        return buckets
+
+    def _newer(self, incoming: DataFrame, stored: DataFrame, version: str) -> DataFrame:
+        delivered = stored.where(f"{DELIVERY} IS NOT NULL")
+        versions = delivered.selectExpr(*self._key, f"{version} AS _stored")
+        compared = incoming.join(versions, self._key, "left")
+        return compared.where(f"_stored IS NULL OR {version} > _stored").drop("_stored")
+
+    @contextmanager
+    def _change(self) -> Iterator[str]:
+        """A staging folder whose ``added``, ``rewritten`` and ``emptied`` buckets get published."""
         with self._folder.scratch(_STAGING) as stage:
-            # Rebalancing gives each bucket few files, yet spreads a very large one over tasks.
-            (
-                rows.hint("rebalance", BUCKET)
-                .selectExpr("*", f"IF({_in_buckets(replaced)}, 'replace', 'add') AS action")
-                .sortWithinPartitions("action", BUCKET, *self.spec.key)
-                .write.partitionBy("action", BUCKET)
-                .parquet(f"{self.path}/{stage}/rows")
-            )
-            for bucket in replaced:
-                self._folder.touch(f"{stage}/replaced/{bucket}")
+            yield stage
             self._folder.touch(f"{stage}/{_READY}")
             self._publish(stage)
 
     def _publish(self, stage: str) -> None:
         """Apply a staged change. Repeating this after a stop at any point gives the same table."""
-        additions, replacements = f"{stage}/rows/action=add", f"{stage}/rows/action=replace"
-        for bucket in self._folder.children(additions):
-            for file in self._folder.children(f"{additions}/{bucket}"):
-                self._folder.rename(f"{additions}/{bucket}/{file}", f"{bucket}/{file}")
-
-        filled = set(self._folder.children(replacements))
-        if filled:
-            self._overwrite_buckets(f"{self.path}/{replacements}")
-        for bucket in self._folder.children(f"{stage}/replaced"):
-            if f"{BUCKET}={bucket}" not in filled:
-                self._write_empty_bucket(int(bucket))
+        for bucket in self._buckets_in(f"{stage}/added"):
+            source = f"{stage}/added/{BUCKET}={bucket}"
+            for file in self._folder.children(source):
+                self._folder.rename(f"{source}/{file}", f"{BUCKET}={bucket}/{file}")
+        if self._folder.has_children(f"{stage}/rewritten", BUCKET):
+            self._overwrite_buckets(self._read(f"{stage}/rewritten"))
+        for bucket in self._buckets_in(f"{stage}/emptied"):
+            self._write_empty_bucket(bucket)
         self._folder.rename(f"{stage}/{_READY}", f"{stage}/{_PUBLISHED}")
 
-    def _overwrite_buckets(self, source: str) -> None:
-        (
-            self.spark.read.schema(ddl({**self.spec.columns, **LAYOUT_COLUMNS}))
-            .parquet(source)
-            .sortWithinPartitions(BUCKET, *self.spec.key)
-            .write.partitionBy(BUCKET)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+    def _write(self, rows: DataFrame, name: str) -> list[int]:
+        """Write rows by bucket to a new folder, and return the buckets that got any.
+
+        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks.
+        """
+        arranged = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._key)
+        arranged.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
+        return self._buckets_in(name)
+
+    def _overwrite_buckets(self, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions(BUCKET, *self._key).write.partitionBy(BUCKET)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _write_empty_bucket(self, bucket: int) -> None:
         """Leave a bucket with one file without rows, which also shows other tools the schema."""
-        columns = {**self.spec.columns, DELIVERY: LAYOUT_COLUMNS[DELIVERY]}
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-        empty = self.spark.range(0).selectExpr(*nulls)
+        nulls = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.spec.columns))
+        empty = self._laid_out(nulls).drop(BUCKET)
         empty.write.parquet(f"{self.path}/{BUCKET}={bucket}", mode="overwrite")
 
+    def _read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        schema = ddl({**self.spec.columns, **LAYOUT_COLUMNS})
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        if buckets is None:
+            return rows
+        return rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
+
+    def _laid_out(self, rows: DataFrame, delivery: str = "NULL") -> DataFrame:
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+        typed = rows.selectExpr(*casts, f"CAST({delivery} AS BIGINT) AS {DELIVERY}")
+        return typed.withColumn(BUCKET, self._bucket_of(F.col(self._key[0])))
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        if marked := self._numbers_after(_BUCKET_COUNT_MARK):
+            return marked[0]
+        if self._folder.has_children():
+            raise ValueError(f"{self.path} holds other data; import it into a new warehouse.")
+        return self._new_table_buckets
+
+    def _bucket_of(self, first_key: Column) -> Column:
+        return F.pmod(F.xxhash64(first_key), self._bucket_count).cast("int")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        buckets = rows.select(self._bucket_of(F.col(self._key[0]))).distinct()
+        return [bucket for (bucket,) in buckets.collect()]
+
+    def _buckets_in(self, name: str) -> list[int]:
+        return self._numbers_after(f"{BUCKET}=", name)
 
-def _in_buckets(buckets: Collection[int]) -> str:
-    return f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false"
+    def _numbers_after(self, prefix: str, name: str = "") -> list[int]:
+        return [int(child.removeprefix(prefix)) for child in self._folder.children(name, prefix)]

@@ -83,9 +83,9 @@ def _typed(fields: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
     return fields.selectExpr(*leading, *parsed)
 
 
-def _typed_records(fields: DataFrame, spec: TableSpec) -> DataFrame:
+def _typed_records(fields: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """Type numbered records, among which header records may occur anywhere."""
-    return _typed(fields.where("NOT game_id <=> 'game_id'"), spec, "line_id")
+    return _typed(fields.where("NOT game_id <=> 'game_id'"), spec, "line_id", *kept)
 
 
 def with_calendar(games: DataFrame) -> DataFrame:
@@ -110,9 +110,13 @@ def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 def read_by_header(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read CSV from any tool, finding the columns by name. ``line_id`` keeps the files' order."""
+    """Read CSV from any tool, finding the columns by name.
+
+    ``line_id`` follows the order within each file, and a ``play_id`` is kept if there is one.
+    """
     fields = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True)
-    return _typed_records(fields.withColumn("line_id", F.monotonically_increasing_id()), spec)
+    numbered = fields.withColumn("line_id", F.monotonically_increasing_id())
+    return _typed_records(numbered, spec, *({"play_id"} & set(fields.columns) - set(spec.columns)))
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reading a folder that holds one Parquet data set per table, named ``<table>.parquet``."""
+"""Reading a folder that holds one Parquet data set per table, named ``<table>.parquet``.
+
+A warehouse is such a folder too, so every query runs on plain files and on a warehouse alike.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.schemas import TableSpec
+from hoopline.sources.keyed_table import BUCKET, KeyedTable
 from hoopline.storage import Folder
 
+TABLE_SUFFIX = ".parquet"
+
 
 def table_path(folder: str, spec: TableSpec) -> str:
-    return f"{folder}/{spec.name}.parquet"
+    return f"{folder}/{spec.name}{TABLE_SUFFIX}"
 
 
 def table_size(spark: SparkSession, folder: str, spec: TableSpec) -> int:
@@ -21,8 +27,11 @@ def table_size(spark: SparkSession, folder: str, spec: TableSpec) -> int:
 def read_table(
     spark: SparkSession, folder: str, spec: TableSpec, game_id: str | None = None
 ) -> DataFrame:
-    """One table with its declared schema, optionally only the rows of one game."""
-    rows = spark.read.schema(spec.schema).parquet(table_path(folder, spec))
+    """One table with its declared schema, or one game's rows, in a warehouse from one bucket."""
+    path = table_path(folder, spec)
+    if game_id is not None and (keyed := KeyedTable(spark, spec, path)).exists():
+        return keyed.read(game_id)
+    rows = spark.read.schema(spec.schema).parquet(path).drop(BUCKET)
     return rows if game_id is None else rows.where(F.col("game_id") == game_id)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoopline.schemas import GAMES, INGEST_RUNS, PLAYS, PREDICTIONS, TRAINING_RUNS, TableSpec
 from hoopline.session import map_concurrently
 from hoopline.sources.keyed_table import DEFAULT_BUCKETS, LAYOUT_COLUMNS, KeyedTable
-from hoopline.sources.tables import read_table, table_size
+from hoopline.sources.tables import TABLE_SUFFIX, read_table, table_path, table_size
 from hoopline.storage import Folder
 
 TABLES = (GAMES, PLAYS, PREDICTIONS, INGEST_RUNS, TRAINING_RUNS)
@@ -32,7 +32,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark, self.root = spark, root
-        self.tables = [KeyedTable(spark, spec, f"{root}/{spec.name}", buckets) for spec in TABLES]
+        self.tables = [KeyedTable(spark, spec, table_path(root, spec), buckets) for spec in TABLES]
         self.games, self.plays, self.predictions, self.ingest_runs, self.training_runs = self.tables
 
     @classmethod
@@ -43,23 +43,23 @@ class Warehouse:
 
         def copy(spec: TableSpec) -> None:
             buckets = buckets_for(table_size(spark, source_folder, spec))
-            table = KeyedTable(spark, spec, f"{root}/{spec.name}", buckets)
-            table.create(read_table(spark, source_folder, spec))
+            table = KeyedTable(spark, spec, table_path(root, spec), buckets)
+            table.prepare(read_table(spark, source_folder, spec))
 
         map_concurrently(spark, copy, specs or TABLES)
         return cls(spark, root)
 
     def prepare(self) -> None:
         """Set an outdated play table aside, finish interrupted writes and create missing tables."""
-        folder = Folder(self.spark, self.root)
-        if self._has_outdated_plays(folder):
+        if self._has_outdated_plays():
             stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-            folder.rename(PLAYS.name, f"{LEGACY_PLAYS}_{stamp}")
+            new_name = f"{LEGACY_PLAYS}_{stamp}{TABLE_SUFFIX}"
+            Folder(self.spark, self.root).rename(f"{PLAYS.name}{TABLE_SUFFIX}", new_name)
         map_concurrently(self.spark, KeyedTable.prepare, self.tables)
 
-    def _has_outdated_plays(self, folder: Folder) -> bool:
+    def _has_outdated_plays(self) -> bool:
         """Whether the play table predates the columns that identify and order plays."""
-        if not folder.children(PLAYS.name) or self.plays.exists():
+        if self.plays.exists() or not Folder(self.spark, self.plays.path).has_children():
             return False
         columns = self.spark.read.parquet(self.plays.path).columns
         return not {"play_id", "sequence_number"} <= set(columns)
@@ -75,7 +75,7 @@ class Warehouse:
         """One row per table found, set-aside ones included, with its rows and column names."""
 
         def describe(name: str) -> DataFrame:
-            rows = self.spark.read.parquet(f"{self.root}/{name}")
+            rows = self.spark.read.parquet(f"{self.root}/{name}{TABLE_SUFFIX}")
             return rows.select(
                 F.lit(LEGACY_PLAYS if name.startswith(LEGACY_PLAYS) else name).alias("table_kind"),
                 F.lit(name).alias("table_name"),
@@ -83,5 +83,6 @@ class Warehouse:
                 F.lit(sorted(set(rows.columns) - set(LAYOUT_COLUMNS))).alias("column_names"),
             )
 
-        names = [name for name in Folder(self.spark, self.root).children() if name[0] not in "_."]
+        found = Folder(self.spark, self.root).children()
+        names = [name.removesuffix(TABLE_SUFFIX) for name in found if name.endswith(TABLE_SUFFIX)]
         return reduce(DataFrame.union, map_concurrently(self.spark, describe, names))

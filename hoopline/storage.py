@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._at(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """The sorted names inside a folder; none if it is missing."""
-        if not self.exists(name):
-            return []
-        entries = self._file_system.listStatus(self._at(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def children(self, name: str = "", prefix: str = "") -> list[str]:
+        """The sorted names inside a folder that start with ``prefix``; none if it is missing."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name, prefix))
+
+    def has_children(self, name: str = "", prefix: str = "") -> bool:
+        return len(self._entries(name, prefix)) > 0
+
+    def _entries(self, name: str, prefix: str) -> Sequence:
+        return self._file_system.globStatus(self._at(f"{name}/{prefix}*")) or ()
 
     def size(self, name: str = "") -> int:
         """The bytes of all files at or below a name."""

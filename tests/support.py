@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -93,3 +94,49 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for found, wanted in zip(_plain_rows(actual), _plain_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+
+
+def summary(fetch_id: int, event_id: str, body: Any, day: int = 1, status: int | None = 200) -> dict:
+    """A landed summary; a dictionary as ``body`` is written as JSON."""
+    return {
+        "fetch_id": fetch_id,
+        "event_id": event_id,
+        "fetched_at": at(day),
+        "http_status": status,
+        "body": json.dumps(body) if isinstance(body, dict) else body,
+    }
+
+
+def game_document(status: str, *plays: tuple[str, int, int], game_id: str | None = None) -> dict:
+    """A summary body with plays given as (id, home score, away score)."""
+    return {
+        "header": {"competitions": [{"id": game_id, "status": {"type": {"name": status}}}]},
+        "plays": [
+            {"id": play_id, "homeScore": home, "awayScore": away, "period": 4, "clock": "1:00"}
+            for play_id, home, away in plays
+        ],
+    }
+
+
+def scoreboard(fetch_id: int, day: int, *event_ids: Any) -> dict:
+    """A usable scoreboard for a day in June 2025."""
+    return {
+        "fetch_id": fetch_id,
+        "board_date": at(day).date(),
+        "fetched_at": at(day),
+        "http_status": 200,
+        "body": json.dumps({"events": [{"id": event_id} for event_id in event_ids]}),
+    }
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files that a reader of a keyed table sees."""
+    return set(Path(folder).glob("bucket=*/*.parquet"))
+
+
+class Stopped(BaseException):
+    """Stands for the death of the process: nothing in the library may catch it."""
+
+
+def stop(*_arguments: Any, **_options: Any) -> None:
+    raise Stopped
