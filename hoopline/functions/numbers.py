@@ -14,17 +14,21 @@ def parse_integer(text: str) -> str:
     return rf"IF({text} RLIKE r'^{INTEGER_PATTERN}\z', try_cast({text} AS INT), NULL)"
 
 
+def _is_decimal(text: str) -> str:
+    """Spark's cast alone would also accept ``NaN``, ``7d`` or a hexadecimal number."""
+    return rf"{text} RLIKE r'^{_DECIMAL_PATTERN}\z'"
+
+
 def parse_decimal(text: str) -> str:
-    """A finite decimal number, exponent allowed. Spark's cast alone would accept ``NaN`` or ``7d``."""
+    """A finite decimal number, exponent allowed."""
     value = f"try_cast({text} AS DOUBLE)"
-    is_decimal = rf"{text} RLIKE r'^{_DECIMAL_PATTERN}\z'"
-    return f"IF(abs({value}) < double('inf') AND {is_decimal}, {value}, NULL)"
+    return f"IF({_is_decimal(text)} AND abs({value}) < double('inf'), {value}, NULL)"
 
 
 def parse_whole_decimal(text: str) -> str:
     """A decimal number that is whole and fits an int, such as ``98.0``."""
-    value = parse_decimal(text)
-    return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"IF({_is_decimal(text)} AND {value} % 1 = 0, try_cast({value} AS INT), NULL)"
 
 
 def absolute(value: str) -> str:

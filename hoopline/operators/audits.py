@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions import json_values, named
+from hoopline.functions import basketball, json_values, named
 from hoopline.functions.basketball import HAS_SCORE, IS_ELIGIBLE
 from hoopline.operators.documents import FETCH_ORDER
 from hoopline.operators.normalize import flatten_plays, parse_summaries
@@ -96,6 +96,28 @@ def play_quality(plays: DataFrame) -> DataFrame:
     )
 
 
+def clock_formats(plays: DataFrame) -> DataFrame:
+    """Per shape of the stored clock, such as ``9:9`` or ``9.9``: the plays it keeps from scoring.
+
+    ``unreadable`` plays give no seconds remaining, ``lost_scoring_plays`` are those of them that
+    scored, and ``outdated`` ones store other seconds than their clock and period give.
+    """
+    shape = r"regexp_replace(regexp_replace(clock_display, r'\d+', '9'), r'\p{L}+', 'a')"
+    seconds = basketball.seconds_remaining("clock_display", "period")
+    return (
+        plays.select("*", *named(clock_format=f"coalesce({shape}, 'none')", seconds=seconds))
+        .groupBy("clock_format")
+        .agg(
+            *named(
+                plays="count(*)",
+                unreadable="count_if(seconds IS NULL)",
+                lost_scoring_plays="count_if(seconds IS NULL AND scoring_play)",
+                outdated="count_if(NOT seconds <=> seconds_remaining)",
+            )
+        )
+    )
+
+
 def raw_field_profile(plays: DataFrame) -> DataFrame:
     """How often each top-level member of the raw plays occurs with each JSON type, and since when."""
     members = json_values.content("parsed", "map<string, variant>")

@@ -18,7 +18,8 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 IS_USABLE = "verdict = 'ok'"
 
 SCOREBOARD_BODY = "struct<events: array<struct<id: variant>>>"
-_PLAY_LIST = "struct<plays: array<struct<id: string>>>"
+# Counting plays needs none of their members.
+_PLAY_LIST = "struct<plays: array<struct<>>>"
 
 
 def with_verdict(responses: DataFrame, body_type: str | None = None) -> DataFrame:
@@ -49,12 +50,21 @@ def usable_documents(responses: DataFrame, body_type: str) -> DataFrame:
     return usable.drop("http_status", "body", "verdict")
 
 
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, with its number of ``copies``."""
+    others = {name: f"first({name})" for name in responses.columns if name != "fetch_id"}
+    return responses.groupBy("fetch_id").agg(*named(**others, copies="count(*)"))
+
+
+def unusable_responses(judged: DataFrame) -> DataFrame:
+    """The distinct responses that belong in quarantine, with their verdict and original body."""
+    return distinct_responses(judged.where(f"NOT {IS_USABLE}").drop("plays"))
+
+
 def judge_summaries(summaries: DataFrame) -> DataFrame:
-    """One row per distinct response, with ``copies``, ``verdict`` and its number of ``plays``."""
-    others = {name: f"first({name})" for name in summaries.columns if name != "fetch_id"}
-    distinct = summaries.groupBy("fetch_id").agg(*named(**others, copies="count(*)"))
+    """Add each response's ``verdict`` and, if it is usable, its number of ``plays``."""
     plays = f"IF({IS_USABLE}, coalesce(array_size(document.plays), 0L), NULL) AS plays"
-    return with_verdict(distinct, _PLAY_LIST).selectExpr("* EXCEPT (document)", plays)
+    return with_verdict(summaries, _PLAY_LIST).selectExpr("* EXCEPT (document)", plays)
 
 
 def current_summaries(judged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hoopline.functions.basketball import HAS_SCORE, PHASE, PLAY_ORDER
 from hoopline.operators.picking import first_rows_per_key
 from hoopline.operators.predictions import latest_models, with_probability
 from hoopline.operators.skew import Slices
+from hoopline.schemas import PREDICTIONS
 
 
 def game_slices(plays: DataFrame) -> Slices:
@@ -19,9 +20,10 @@ def game_slices(plays: DataFrame) -> Slices:
 def play_log(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every play, numbered within its game, with the game's latest model and its probability."""
     slices = game_slices(plays)
-    scored = slices.tag(with_probability(plays, predictions))
+    numbered = slices.scan(slices.tag(plays), position="position")
     models = latest_models(predictions).select("game_id", "model_path")
-    return slices.scan(slices.join(scored, models, "left"), position="position").selectExpr(
+    with_model = slices.join(numbered, models, "left")
+    return with_model.join(predictions, list(PREDICTIONS.key), "left").selectExpr(
         "game_id",
         "play_id",
         "position",

@@ -39,6 +39,19 @@ def latest_models(predictions: DataFrame, **aggregates: str) -> DataFrame:
     )
 
 
+def model_coverage(predictions: DataFrame) -> DataFrame:
+    """Per model: what it has scored, and for how many games it is still the latest.
+
+    A model that is no game's latest appears in no report, so its predictions can be retired.
+    """
+    in_use = latest_models(predictions).groupBy("model_path").agg(*named(latest_games="count(*)"))
+    totals = named(
+        predictions="count(*)", games="count(DISTINCT game_id)", last_scored_at="max(scored_at)"
+    )
+    scored = predictions.groupBy("model_path").agg(*totals)
+    return scored.join(in_use, "model_path", "left").fillna(0, ["latest_games"])
+
+
 def with_probability(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add to every play the ``home_win_probability`` of its game's latest model, or null."""
     latest = latest_models(predictions).selectExpr("game_id", "model_path AS latest_model")

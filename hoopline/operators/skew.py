@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from hoopline.functions import named
 from hoopline.functions.ordered import last_by
@@ -65,24 +65,32 @@ def _may_be_one_of(keys: Sequence[str], groups: Sequence[Row]) -> Column:
     return reduce(operator.and_, tests)
 
 
-@dataclass(frozen=True)
 class _Cuts:
-    """The sorted places at which large groups are divided, as a constant of the query plan."""
+    """The places at which large groups are divided, as a search tree of constants in the plan.
 
-    places: Column
-    count: int
-    in_large_group: Column
+    Each level of the tree is one array and one projection. Unlike a loop in a higher-order
+    function, that stays inside generated code.
+    """
 
-    def count_where(self, is_passed: Callable[[Column], Column]) -> Column:
-        """How many leading cuts satisfy ``is_passed``, by bisection; 0 outside large groups."""
+    def __init__(self, found: Sequence[Row], place_type: DataType, keys: Sequence[str]) -> None:
+        def position(cut: Row) -> tuple:
+            return [(value is not None, value) for value in cut.key], cut.rank
 
-        def advance(passed: Column, stride: Column) -> Column:
-            probe = F.get(self.places, passed + stride - 1)
-            return F.when(is_passed(probe), passed + stride).otherwise(passed)
+        places = [cut.json for cut in sorted(found, key=position)]
+        strides = [2**power for power in reversed(range(len(places).bit_length()))]
+        levels = [",".join(places[stride - 1 :: 2 * stride]) for stride in strides]
+        self._levels = [F.from_json(F.lit(f"[{level}]"), ArrayType(place_type)) for level in levels]
+        self.count = len(places)
+        self.in_large_group = _may_be_one_of(keys, [cut.key for cut in found])
 
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
-        passed = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self.in_large_group, passed).otherwise(0)
+    def locate(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add the number of leading cuts that satisfy ``is_passed``; 0 outside large groups."""
+        rows = rows.withColumns({name: F.lit(0), "_is_large": self.in_large_group})
+        node, is_large = F.col(name), F.col("_is_large")
+        for level in self._levels:
+            branch = F.when(is_large & is_passed(F.get(level, node)), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * node + branch)
+        return rows.drop("_is_large")
 
 
 @dataclass(frozen=True)
@@ -116,12 +124,8 @@ class Slices:
             .where(f"rank % {step} = 0")
             .collect()
         )
-        if not found:
-            return cls(keys, order)
-        as_json = F.lit(f"[{','.join(cut.json for cut in found)}]")
-        places = F.sort_array(F.from_json(as_json, ArrayType(sample.schema["place"].dataType)))
-        large = _may_be_one_of(keys, [cut.key for cut in found])
-        return cls(keys, order, _Cuts(places, len(found), large))
+        place_type = sample.schema["place"].dataType
+        return cls(keys, order, _Cuts(found, place_type, keys) if found else None)
 
     @property
     def count(self) -> int:
@@ -135,7 +139,7 @@ class Slices:
         if self.cuts is None:
             return rows.withColumn(SLICE, F.lit(0))
         place = _place(self.keys, self.order)
-        return rows.withColumn(SLICE, self.cuts.count_where(lambda cut: cut < place))
+        return self.cuts.locate(rows, SLICE, lambda cut: cut < place)
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table with one row per group, copying that row to each of its slices.
@@ -145,9 +149,9 @@ class Slices:
         if self.cuts is None:
             return rows.join(per_group, list(self.keys), how)
         key = _tuple(self.keys)
-        first = self.cuts.count_where(lambda cut: cut["key"] < key)
-        last = self.cuts.count_where(lambda cut: cut["key"] <= key)
-        copies = per_group.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        spans = self.cuts.locate(per_group, "_first", lambda cut: cut["key"] < key)
+        spans = self.cuts.locate(spans, "_last", lambda cut: cut["key"] <= key)
+        copies = spans.selectExpr(*per_group.columns, f"explode(sequence(_first, _last)) AS {SLICE}")
         joined = self.tag(rows).join(copies, [*self.keys, SLICE], how)
         return joined if SLICE in rows.columns else joined.drop(SLICE)
 

@@ -31,6 +31,16 @@ def play_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.play_quality(read_table(spark, data_dir, PLAYS))
 
 
+def clock_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the stored clocks, and how many plays each keeps from being scored."""
+    return audits.clock_formats(read_table(spark, data_dir, PLAYS))
+
+
+def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model has scored, and for how many games it is still the latest."""
+    return predictions.model_coverage(read_table(spark, data_dir, PREDICTIONS))
+
+
 def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games with missing or outdated predictions."""
     return predictions.scoring_backlog(*read_tables(spark, data_dir, PLAYS, PREDICTIONS))
@@ -48,6 +58,11 @@ def recent_ingest_runs(spark: SparkSession, data_dir: str, count: int = 20) -> D
     return recent.selectExpr("run_id", "position", "* EXCEPT (run_id, position)")
 
 
+def training_run_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display texts of every training run's sizes and metrics."""
+    return season.training_run_cards(read_table(spark, data_dir, TRAINING_RUNS))
+
+
 def recent_training_runs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The latest training runs with their split sizes and metrics."""
     runs = read_table(spark, data_dir, TRAINING_RUNS).drop("metrics_json")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,11 @@ from hoopline.storage import application_folder, new_work_folder
 from hoopline.streaming.runner import StreamOptions
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 32 * 2**20
+REPLAY_FILE_BYTES = 2 * 2**20
+MAX_FILES_PER_BATCH = 50_000
+# Every state partition costs several files per batch, which a small table does not repay.
+STATE_PARTITION_BYTES = 2**20
+MIN_STATE_PARTITIONS = 4
 
 
 def model_shelf(spark: SparkSession, data_dir: str, settings: Boosting) -> ModelShelf:
@@ -63,12 +68,18 @@ class Workspace:
     def replay(self, spec: TableSpec) -> DataFrame:
         """A whole table as a stream of several batches, in which its rows come in no useful order."""
         size = table_size(self.spark, self.data_dir, spec)
-        files_per_batch = max(1, math.ceil(size / REPLAY_FILE_BYTES / REPLAY_BATCHES))
+        files_per_batch = math.ceil(size / REPLAY_FILE_BYTES / REPLAY_BATCHES)
+        files_per_batch = min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)
         self.landing.deliver(spec, self.table(spec).repartition(files_per_batch * REPLAY_BATCHES))
         return self.landing.stream(spec, files_per_batch)
 
-    def stream_options(self, name: str = "progress", interval: str | None = None) -> StreamOptions:
-        return StreamOptions(self.path(name), interval)
+    def stream_options(self, *remembered: TableSpec, interval: str | None = None) -> StreamOptions:
+        """Options for a new stream, with state partitions to suit the tables it remembers."""
+        size = sum(table_size(self.spark, self.data_dir, spec) for spec in remembered)
+        wanted = max(math.ceil(size / STATE_PARTITION_BYTES), MIN_STATE_PARTITIONS)
+        partitions = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        folder = self.path(f"progress-{uuid.uuid4().hex}")
+        return StreamOptions(folder, interval, partitions if remembered else None)
 
     def scoreboard_range(self) -> tuple[dt.date | None, dt.date | None]:
         """The first and last day for which there is a scoreboard."""

@@ -103,10 +103,14 @@ class KeyedTable:
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that match ``keys``, whose columns are the key or its leading part."""
         self.prepare()
-        matches = self._read("", self._buckets_of(keys)).join(keys, keys.columns, "left_semi")
-        if changed := self._buckets_of(matches):
-            with self._change() as stage:
-                kept = self._read("", changed).join(keys, keys.columns, "left_anti")
+        with self._change() as stage:
+            # Once written, the keys have a known size, so Spark can tell whether to broadcast them.
+            bucketed = keys.withColumn(BUCKET, self._bucket_of(F.col(self._key[0])))
+            touched = self._write(bucketed, f"{stage}/incoming")
+            doomed = self._read(f"{stage}/incoming").select(keys.columns)
+            matches = self._read("", touched).join(doomed, keys.columns, "left_semi")
+            if changed := self._buckets_of(matches):
+                kept = self._read("", changed).join(doomed, keys.columns, "left_anti")
                 for bucket in set(changed) - set(self._write(kept, f"{stage}/rewritten")):
                     self._folder.make(f"{stage}/emptied/{BUCKET}={bucket}")
 
@@ -185,7 +189,8 @@ class KeyedTable:
 
         Rebalancing gives each bucket few files, yet spreads a very large one over many tasks.
         """
-        arranged = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._key)
+        order = [column for column in (BUCKET, *self._key) if column in rows.columns]
+        arranged = rows.hint("rebalance", BUCKET).sortWithinPartitions(*order)
         arranged.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
         return self._buckets_in(name)
 

@@ -1,8 +1,8 @@
 """The CSV snapshot of a season: one data set of games and one of plays with their probabilities.
 
-Fields are read as text and typed afterwards, so a junk value becomes null and never costs its
-record. Quoted fields may hold line breaks, which makes a file unsplittable; files are therefore
-written small enough for one task each.
+Fields of foreign files are read as text and typed afterwards, so a junk value becomes null and
+never costs its record. Quoted fields may hold line breaks, which makes a file unsplittable; files
+are therefore written small enough for one task each.
 """
 
 from __future__ import annotations
@@ -55,13 +55,13 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_INSTANTS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     **CSV_DIALECT,
+    **_INSTANTS,
     "header": "true",
     "encoding": "UTF-8",
     "emptyValue": "",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
-    "timeZone": "UTC",
     "maxRecordsPerFile": RECORDS_PER_FILE,
 }
 _READ_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
@@ -105,8 +105,8 @@ def write_export(rows: DataFrame, folder: str, spec: TableSpec) -> None:
 
 def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read what ``write_export`` wrote. Every value survives, except that ``''`` becomes null."""
-    reader = spark.read.schema(_as_text(spec)).options(**_READ_OPTIONS)
-    return _typed(reader.csv(f"{folder}/{spec.name}", header=True), spec)
+    reader = spark.read.schema(spec.schema).options(**_READ_OPTIONS, **_INSTANTS)
+    return reader.csv(f"{folder}/{spec.name}", header=True, mode="FAILFAST")
 
 
 def read_by_header(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -3,24 +3,58 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoopline.sources.keyed_table import KeyedTable
 
+# State can be as large as the input, so it goes to RocksDB instead of the executors' heaps,
+# unless the session has chosen otherwise.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for just as long as a starting stream needs to take its own copy."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.getAll
+        defaults = {name: value for name, value in STATE_STORE_DEFAULTS.items() if name not in before}
+        changed = {**defaults, **values}
+        try:
+            for name, value in changed.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in changed:
+                if name in before:
+                    spark.conf.set(name, before[name])
+                else:
+                    spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a stream keeps its progress, on shared storage, and how often it looks for input.
 
     Without an ``interval`` such as ``"10 seconds"``, it handles what has arrived and then ends.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
     """
 
     checkpoint_folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def batch_name(self, batch_id: int) -> str:
         """A name that a batch keeps when it is replayed, and shares with no other stream's."""
@@ -30,14 +64,14 @@ class StreamOptions:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to ``handle``, which must give the same result if a batch is replayed."""
-        return self._writer(rows).outputMode(mode).foreachBatch(handle).start()
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def append_files(self, rows: DataFrame, folder: str) -> StreamingQuery:
         """Append to Parquet files; the sink's own log makes each row appear exactly once."""
-        return self._writer(rows).format("parquet").start(folder)
+        return self._start(rows, rows.writeStream.format("parquet").option("path", folder))
 
     def upsert_into(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Keep ``table`` equal to a streaming aggregate by writing the groups each batch changed."""
+        """Keep ``table`` equal to a streaming aggregate by writing the groups a batch changed."""
         table.prepare()
 
         def write(changed: DataFrame, _batch_id: int) -> None:
@@ -45,7 +79,8 @@ class StreamOptions:
 
         return self.for_each_batch(aggregates, write, mode="update")
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint_folder)
-        return writer.trigger(**trigger)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with _settings(rows.sparkSession, partitions if self.state_partitions else {}):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_folder)
