@@ -213,7 +213,8 @@ def follow_feed(
     spark: SparkSession, warehouse: str, landing: str, run_folder: str, interval: str | None = None
 ) -> None:
     """Upsert summaries into the warehouse as they land."""
-    summaries, options = Landing(spark, landing).stream(SUMMARIES), StreamOptions(run_folder, interval)
+    summaries = Landing(spark, landing).stream(SUMMARIES)
+    options = StreamOptions(run_folder, interval)
     ingest_summaries(summaries, Warehouse(spark, warehouse), options).awaitTermination()
 
 

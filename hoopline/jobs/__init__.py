@@ -1 +1 @@
-"""Batch jobs that change the warehouse or publish results. Each is safe to run again after a stop."""
+"""Batch jobs that change the warehouse or publish results. Each is safe to repeat after a stop."""

@@ -15,7 +15,7 @@ from hoopline.storage import checkpoint
 def export_snapshot(
     games: DataFrame, plays: DataFrame, predictions: DataFrame, folder: str
 ) -> None:
-    """Replace the snapshot in ``folder``: all games, and all plays with their latest probability."""
+    """Replace the snapshot in ``folder``: all games, and all plays with their probabilities."""
     write_export(games, folder, EXPORTED_GAMES)
     write_export(with_probability(plays, predictions), folder, EXPORTED_PLAYS)
 
@@ -36,8 +36,8 @@ def season_report(
 
     order = ["sequence_number IS NULL", "sequence_number", tie_breaker]
     # CSV is slow to parse, so the few columns that the report reads several times are kept.
-    needed = ["home_score", "away_score", "score_margin", "home_win_probability"]
-    scored_plays = checkpoint(scored_plays.select("game_id", "sequence_number", tie_breaker, *needed))
+    needed = ["sequence_number", "home_score", "away_score", "score_margin", "home_win_probability"]
+    scored_plays = checkpoint(scored_plays.select("game_id", tie_breaker, *needed))
     stats = publish("game_stats", game_stats_of_scored_plays(games, scored_plays, order))
     views = {
         "season_board": lambda: season.season_board(stats).orderBy("position"),

@@ -50,7 +50,9 @@ def _scoring_time(plays: DataFrame, predictions: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def score_warehouse(warehouse: Warehouse, model_path: str, game_id: str | None = None) -> ScoringRun:
+def score_warehouse(
+    warehouse: Warehouse, model_path: str, game_id: str | None = None
+) -> ScoringRun:
     """Score the eligible plays of all games, or of one, and upsert the probabilities."""
     model = WinModel.load(warehouse.spark, model_path)
     warehouse.prepare()
@@ -68,7 +70,8 @@ def rescore_stale_games(warehouse: Warehouse, model_path: str) -> ScoringRun:
     backlog = checkpoint(scoring_backlog(plays, predictions).select("game_id"))
     nearby = warehouse.plays.read_near(backlog)
     stale_plays = game_slices(nearby).join(nearby, backlog, "left_semi")
-    scores = model.score_plays(stale_plays).withColumn("scored_at", _scoring_time(plays, predictions))
+    scored_at = _scoring_time(plays, predictions)
+    scores = model.score_plays(stale_plays).withColumn("scored_at", scored_at)
     return ScoringRun(model_path, warehouse.predictions.upsert(scores))
 
 
@@ -86,7 +89,8 @@ def merge_score_batches(
         warehouse.plays.prepare()
         plays = warehouse.plays.read_near(batches)
     marked = checkpoint(mark_known_plays(batches, plays))
-    warehouse.quarantine(marked.where("NOT has_play").drop("has_play"), PREDICTION_BATCHES.name, run)
+    refused = marked.where("NOT has_play").drop("has_play")
+    warehouse.quarantine(refused, PREDICTION_BATCHES.name, run)
     warehouse.predictions.upsert_latest(marked.where("has_play"), "scored_at", "batch_id")
 
 

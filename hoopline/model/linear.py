@@ -21,15 +21,13 @@ _TERM_COLUMNS = {
 
 
 def _weighted_means(examples: DataFrame, **values: str) -> dict[str, float | None]:
-    means = {
-        name: f"sum(weight * CAST({value} AS DOUBLE)) / sum(weight)" for name, value in values.items()
-    }
-    # A constant is its own mean; summing it could leave a tiny spread that is only rounding.
-    exact = {
-        name: f"IF(min({value}) = max({value}), min({value}), {means[name]})"
-        for name, value in values.items()
-    }
-    return examples.agg(*named(**exact)).first().asDict()
+    def mean(value: str) -> str:
+        # A constant is its own mean; summing it could leave a tiny spread that is only rounding.
+        summed = f"sum(weight * CAST({value} AS DOUBLE)) / sum(weight)"
+        return f"IF(min({value}) = max({value}), min({value}), {summed})"
+
+    means = named(**{name: mean(value) for name, value in values.items()})
+    return examples.agg(*means).first().asDict()
 
 
 def logistic_terms(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -46,14 +44,14 @@ def logistic_terms(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     variances = _weighted_means(examples, **{name: f"pow({centred[name]}, 2)" for name in FEATURES})
     spreads = {name: variance**0.5 for name, variance in variances.items()}
 
-    standardised = as_vector(f"try_divide({centred[name]}, {spreads[name]!r}D)" for name in FEATURES)
+    vector = as_vector(f"try_divide({centred[name]}, {spreads[name]!r}D)" for name in FEATURES)
     model = LogisticRegression(
         labelCol="home_win",
         weightCol="weight",
         regParam=2 * penalty,
         standardization=False,
         maxIter=500,
-    ).fit(checkpoint(examples.select(standardised.alias("features"), "home_win", "weight")))
+    ).fit(checkpoint(examples.select(vector.alias("features"), "home_win", "weight")))
 
     weights = model.coefficients.toArray().tolist()
     terms = [(name, means[name], spreads[name], weight) for name, weight in zip(FEATURES, weights)]

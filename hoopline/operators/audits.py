@@ -1,4 +1,4 @@
-"""Checks on the warehouse: its size, its foreign keys, its plays and their agreement with the feed."""
+"""Checks on the warehouse: its size, its foreign keys, its plays, its agreement with the feed."""
 
 from __future__ import annotations
 
@@ -119,7 +119,7 @@ def clock_formats(plays: DataFrame) -> DataFrame:
 
 
 def raw_field_profile(plays: DataFrame) -> DataFrame:
-    """How often each top-level member of the raw plays occurs with each JSON type, and since when."""
+    """How often and when each top-level member of the raw plays occurs with each JSON type."""
     members = json_values.content("parsed", "map<string, variant>")
     all_plays = plays.agg(F.count("*")).scalar()
     return (
@@ -142,7 +142,7 @@ def raw_field_profile(plays: DataFrame) -> DataFrame:
 
 
 def feed_corrections(summaries: DataFrame, plays: DataFrame) -> DataFrame:
-    """The plays that each stored game's latest document has ``added``, ``changed`` or ``withdrawn``.
+    """The plays that each stored game's latest document has added, changed or withdrawn.
 
     An upsert overwrites corrections silently and never deletes, so this is where they show.
     """

@@ -73,7 +73,7 @@ def current_summaries(judged: DataFrame) -> DataFrame:
 
 
 def mark_current(judged: DataFrame) -> DataFrame:
-    """Add ``is_current`` to stored ``judge_summaries`` rows, true for each event's latest usable one."""
+    """Add ``is_current`` to stored, judged summaries: true for each event's latest usable one."""
     current = judged.groupBy("event_id").agg(
         *named(_current=last_by("fetch_id", FETCH_ORDER, IS_USABLE))
     )

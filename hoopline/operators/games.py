@@ -42,9 +42,9 @@ def final_scores(plays: DataFrame) -> DataFrame:
 def with_play_totals(
     games: DataFrame, plays: DataFrame, counts: Mapping[str, str], **aggregates: str
 ) -> DataFrame:
-    """Add to every game the number of its plays that meet each condition, and any ``aggregates``."""
-    totals = {**{name: f"count_if({condition})" for name, condition in counts.items()}, **aggregates}
-    per_game = plays.groupBy("game_id").agg(*named(**totals))
+    """Add to every game how many of its plays meet each condition, and any ``aggregates``."""
+    counted = {name: f"count_if({condition})" for name, condition in counts.items()}
+    per_game = plays.groupBy("game_id").agg(*named(**counted, **aggregates))
     return games.join(per_game, "game_id", "left").fillna(0, list(counts))
 
 
@@ -129,7 +129,7 @@ def game_stats_of_scored_plays(
 
 
 def game_swings(games: DataFrame, plays: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Every game with just the ``win_probability_swing`` of ``game_stats``, which needs no order."""
+    """Every game with just the swing of ``game_stats``, which needs no sort of the plays."""
     with_score = plays.where(HAS_SCORE).select("game_id").distinct()
     swings = probability_course(plays, predictions).join(with_score, "game_id")
     return games.selectExpr(*HEADER_COLUMNS).join(

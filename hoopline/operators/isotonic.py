@@ -22,7 +22,7 @@ _RANGES_PER_MERGE = 32
 
 
 def _pooler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task function. It is nested so that it ships by value, needing no install on executors."""
+    """The task function, nested so that it ships by value and executors need no install."""
 
     def pool(blocks: pd.DataFrame) -> pd.DataFrame:
         ranges = blocks.groupby(["model_path", SLICE], sort=False).ngroup().to_numpy()

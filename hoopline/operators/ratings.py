@@ -7,6 +7,7 @@ them to the pairings and sums per team.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from hoopline.functions import named
 from hoopline.operators.skew import Slices
 from hoopline.operators.teams import pairings
-from hoopline.storage import checkpoint
+from hoopline.storage import checkpoint, scratch_tables
 
 MAX_PASSES = 1000
 _FIRST_STEP = 0.8
@@ -70,9 +71,11 @@ class _Solver:
     that down to about its square root, at the cost of two sums per pass.
     """
 
-    def __init__(self, pairs: DataFrame, equations: _Equations) -> None:
-        self.pairs = checkpoint(pairs)
-        self.equations = equations
+    def __init__(
+        self, pairs: DataFrame, equations: _Equations, store: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.equations, self.store = equations, store
+        self.pairs = store(pairs)
         self.by_team = Slices.of(self.pairs, ["team"], ["opponent"])
         self.by_opponent = Slices.of(self.pairs, ["opponent"], ["team"])
 
@@ -89,7 +92,7 @@ class _Solver:
                 return teams
             step = progress.step or step
             teams = self._evaluate(self._moved(teams, step))
-        raise NotConvergedError(f"Ratings are still off by {progress.worst} after {MAX_PASSES} passes")
+        raise NotConvergedError(f"Ratings are off by {progress.worst} after {MAX_PASSES} passes")
 
     def _moved(self, teams: DataFrame, step: float) -> DataFrame:
         """The pairings with both teams' ratings after one step."""
@@ -113,7 +116,12 @@ class _Solver:
             total_margin="sum(total_margin)",
             total_other="sum(meetings * other)",
         )
-        return checkpoint(rated_pairs.groupBy("team", "rating", "move", "earlier").agg(*sums))
+        return self.store(rated_pairs.groupBy("team", "rating", "move", "earlier").agg(*sums))
+
+
+def _solve(pairs: DataFrame, equations: _Equations, tolerance: float) -> DataFrame:
+    with scratch_tables(pairs.sparkSession) as store:
+        return checkpoint(_Solver(pairs, equations, store).solve(tolerance))
 
 
 def margin_ratings(results: DataFrame, tolerance: float = 0.009) -> DataFrame:
@@ -122,16 +130,12 @@ def margin_ratings(results: DataFrame, tolerance: float = 0.009) -> DataFrame:
     The extra game pulls teams with few results towards 0 and makes the solution unique. Every
     team's equation holds to within ``tolerance`` points.
     """
-    return (
-        _Solver(pairings(results), _MARGINS)
-        .solve(tolerance)
-        .selectExpr(
-            "team",
-            "games",
-            "total_margin / games AS avg_margin",
-            "rating",
-            "total_other / games AS schedule_strength",
-        )
+    return _solve(pairings(results), _MARGINS, tolerance).selectExpr(
+        "team",
+        "games",
+        "total_margin / games AS avg_margin",
+        "rating",
+        "total_other / games AS schedule_strength",
     )
 
 
@@ -146,5 +150,5 @@ def win_strengths(results: DataFrame, tolerance: float = 0.0018) -> DataFrame:
         .selectExpr("* EXCEPT (meetings)", "wins + defeats AS meetings")
         .where("meetings > 0")
     )
-    solved = _Solver(decided, _WINS).solve(tolerance)
+    solved = _solve(decided, _WINS, tolerance)
     return solved.selectExpr("team", "games", "wins", "exp(rating) AS strength")

@@ -28,7 +28,7 @@ _SKETCH_BITS = 14
 
 
 def check_states(states: DataFrame) -> DataFrame:
-    """Add ``valid`` and the names of the failing fields; an unsent ``scoring_play`` becomes false."""
+    """Add ``valid`` and the failing fields' names; an unsent ``scoring_play`` becomes false."""
     failures = ", ".join(f"IF({field} {bound}, NULL, '{field}')" for field, bound in BOUNDS.items())
     return states.selectExpr(
         "* EXCEPT (scoring_play)",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions import named
 from hoopline.operators.skew import Slices
-from hoopline.storage import checkpoint
+from hoopline.storage import checkpoint, scratch_tables
 
 
 def _relabel(rows: DataFrame, column: str, spread_by: str, leaders: DataFrame) -> DataFrame:
@@ -19,9 +19,22 @@ def _relabel(rows: DataFrame, column: str, spread_by: str, leaders: DataFrame) -
     )
 
 
-def _distinct_links(pairs: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame) -> DataFrame:
     unordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(unordered.distinct())
+    return unordered.distinct()
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest seeded hash."""
+
+    def priority(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS name)"
+
+    return (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(*named(leader=f"least(min({priority('neighbour')}), {priority('node')}).name"))
+    )
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -32,27 +45,18 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     those between merged nodes. A constant share of nodes disappears per pass, so even one long
     chain takes a logarithmic number of passes, each over less data than the last.
     """
-    links, merges = _distinct_links(pairs), []
-    while not links.isEmpty():
-
-        def priority(node: str) -> str:
-            return f"struct(xxhash64({len(merges)}, {node}) AS draw, {node} AS name)"
-
-        leaders = checkpoint(
-            links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(*named(leader=f"least(min({priority('neighbour')}), {priority('node')}).name"))
-        )
-        merges.append(leaders)
-        half_merged = checkpoint(_relabel(links, "a", "b", leaders).distinct())
-        links = _distinct_links(_relabel(half_merged, "b", "a", leaders))
-
-    if not merges:
-        return links.selectExpr("a AS node", "b AS leader")
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = _relabel(earlier, "leader", "node", components)
-    return components
+    with scratch_tables(pairs.sparkSession) as store:
+        links, merges = store(_links(pairs)), []
+        while not links.isEmpty():
+            leaders = store(_leaders(links, seed=len(merges)))
+            half_merged = store(_relabel(links, "a", "b", leaders).distinct())
+            links = store(_links(_relabel(half_merged, "b", "a", leaders)))
+            merges.append(leaders)
+
+        components = merges.pop() if merges else links.selectExpr("a AS node", "b AS leader")
+        for earlier in reversed(merges):
+            components = _relabel(earlier, "leader", "node", components)
+        return checkpoint(components)
 
 
 def schedule_groups(games: DataFrame) -> DataFrame:

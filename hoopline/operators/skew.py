@@ -83,7 +83,9 @@ class _Cuts:
         self.count = len(places)
         self.in_large_group = _may_be_one_of(keys, [cut.key for cut in found])
 
-    def locate(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+    def locate(
+        self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]
+    ) -> DataFrame:
         """Add the number of leading cuts that satisfy ``is_passed``; 0 outside large groups."""
         rows = rows.withColumns({name: F.lit(0), "_is_large": self.in_large_group})
         node, is_large = F.col(name), F.col("_is_large")
@@ -133,7 +135,7 @@ class Slices:
         return 1 if self.cuts is None else self.cuts.count + 1
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column. Tagging first lets a ``join`` and a ``scan`` share a shuffle."""
+        """Add the ``SLICE`` column. Tagging first lets a join and a scan share a shuffle."""
         if SLICE in rows.columns:
             return rows
         if self.cuts is None:
@@ -151,7 +153,8 @@ class Slices:
         key = _tuple(self.keys)
         spans = self.cuts.locate(per_group, "_first", lambda cut: cut["key"] < key)
         spans = self.cuts.locate(spans, "_last", lambda cut: cut["key"] <= key)
-        copies = spans.selectExpr(*per_group.columns, f"explode(sequence(_first, _last)) AS {SLICE}")
+        every_slice = f"explode(sequence(_first, _last)) AS {SLICE}"
+        copies = spans.selectExpr(*per_group.columns, every_slice)
         joined = self.tag(rows).join(copies, [*self.keys, SLICE], how)
         return joined if SLICE in rows.columns else joined.drop(SLICE)
 
@@ -254,7 +257,8 @@ def trailing_mean(
     and the last rows of a block are lent to the next so that its first windows are complete.
     """
     block_rows = max(slice_rows(rows.sparkSession), length)
-    own, last_served = f"{position} DIV {block_rows}", f"({position} + {length - 1}) DIV {block_rows}"
+    own = f"{position} DIV {block_rows}"
+    last_served = f"({position} + {length - 1}) DIV {block_rows}"
     window = _window([*keys, "_block"], [position], f"ROWS {length - 1} PRECEDING")
     return (
         rows.selectExpr("*", f"explode(sequence({own}, {last_served})) AS _block")

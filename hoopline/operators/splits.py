@@ -67,9 +67,8 @@ def split_games(
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
     held_out = f"draw <= greatest(1, rint(label_games * {float(test_size)!r}D))"
-    sides = checkpoint(
-        _shuffled(games, seed).selectExpr(*games.columns, f"IF({held_out}, 'test', 'train') AS side")
-    )
+    chosen = f"IF({held_out}, 'test', 'train') AS side"
+    sides = checkpoint(_shuffled(games, seed).selectExpr(*games.columns, chosen))
     sizes = {row.side: row for row in side_sizes(sides).collect()}
     found = sum(size.games for size in sizes.values())
     if found < min_games:

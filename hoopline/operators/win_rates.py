@@ -24,7 +24,7 @@ MARGIN_LIMIT = 20
 
 
 def empirical_win_rates(plays: DataFrame) -> DataFrame:
-    """How often the home side won from each minute and margin, counting each game once per state."""
+    """How often the home side won from each minute and margin. A game counts once per state."""
     minutes_left = "CAST(floor(seconds_remaining / 60) AS INT)"
     return (
         plays.where(IS_ELIGIBLE)

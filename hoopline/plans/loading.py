@@ -29,7 +29,7 @@ from hoopline.storage import checkpoint
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill all days that have scoreboards; then list every game and what the run wrote of it."""
+    """Backfill all days that have scoreboards; then list every game and what the run wrote."""
     workspace = Workspace(spark, data_dir)
     warehouse = workspace.warehouse(GAMES, PLAYS, INGEST_RUNS)
     landing = workspace.land(SCOREBOARDS, SUMMARIES)
@@ -107,7 +107,7 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete canceled games with all that depends on them; then count each game's remaining rows."""
+    """Delete canceled games with all that depends on them; then count the rows left per game."""
     warehouse = Workspace(spark, data_dir).warehouse(GAMES, PLAYS, PREDICTIONS)
     cleanup.delete_games(warehouse, F.col("status") == "CANCELED")
     return audits.rows_per_game(
@@ -115,7 +115,9 @@ def cascade_delete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_season(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def refresh_season(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Ingest, train, score and export; then summarise each game from the exported files."""
     workspace = Workspace(spark, data_dir)
     snapshot = workspace.path("snapshot")

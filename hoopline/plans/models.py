@@ -76,7 +76,9 @@ def rescore_stale_games(
     return _written_scores(warehouse, scoring.rescore_stale_games(warehouse, model_path))
 
 
-def score_requests(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Answer or reject every prediction request."""
     model_path = model_shelf(spark, data_dir, settings).model_path()
     requests = read_table(spark, data_dir, PREDICTION_REQUESTS)

@@ -18,7 +18,8 @@ WITH latest AS (
                if(s.sequence_number IS DISTINCT FROM w.sequence_number, 'sequence_number', NULL),
                if(s.period IS DISTINCT FROM w.period, 'period', NULL),
                if(s.clock_display IS DISTINCT FROM w.clock_display, 'clock_display', NULL),
-               if(s.seconds_remaining IS DISTINCT FROM w.seconds_remaining, 'seconds_remaining', NULL),
+               if(s.seconds_remaining IS DISTINCT FROM w.seconds_remaining,
+                  'seconds_remaining', NULL),
                if(s.home_score IS DISTINCT FROM w.home_score, 'home_score', NULL),
                if(s.away_score IS DISTINCT FROM w.away_score, 'away_score', NULL),
                if(s.score_margin IS DISTINCT FROM w.score_margin, 'score_margin', NULL),

@@ -15,7 +15,8 @@ WITH totals AS (
            abs(final_margin) AS abs_final_margin, course[1] AS opening_home_win_probability,
            course[-1] AS final_home_win_probability,
            list_max(course) - list_min(course) AS win_probability_swing,
-           (SELECT count(*) FROM lead_change_plays c WHERE c.game_id = totals.game_id) AS lead_changes,
+           (SELECT count(*) FROM lead_change_plays c WHERE c.game_id = totals.game_id)
+               AS lead_changes,
            list_max(margins) AS largest_home_lead, abs(list_min(margins)) AS largest_away_lead,
            coalesce(len(course), 0) AS scored_plays, total_plays
     FROM totals JOIN final_plays USING (game_id)

@@ -8,7 +8,8 @@ FROM (
     SELECT *,
            [TRY_CAST(regexp_extract(field, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
             FOR field IN f] AS numbers,
-           [if(number = floor(number), TRY_CAST(number AS INT), NULL) FOR number IN numbers] AS whole
+           [if(number = floor(number), TRY_CAST(number AS INT), NULL)
+            FOR number IN numbers] AS whole
     FROM snapshot_fields
     WHERE file_name = 'plays.csv'
 )

@@ -22,9 +22,11 @@ SELECT fetch_id,
        coalesce(nullif(header ->> 'shortName', ''), matchup) AS short_name,
        event ->> '$.status.type.name' AS status,
        home ->> '$.team.id' AS home_team_id,
-       coalesce(nullif(home ->> '$.team.displayName', ''), home ->> '$.team.name') AS home_team_name,
+       coalesce(nullif(home ->> '$.team.displayName', ''), home ->> '$.team.name')
+           AS home_team_name,
        home ->> '$.team.abbreviation' AS home_team_abbrev,
        away ->> '$.team.id' AS away_team_id,
-       coalesce(nullif(away ->> '$.team.displayName', ''), away ->> '$.team.name') AS away_team_name,
+       coalesce(nullif(away ->> '$.team.displayName', ''), away ->> '$.team.name')
+           AS away_team_name,
        away ->> '$.team.abbreviation' AS away_team_abbrev
 FROM parts

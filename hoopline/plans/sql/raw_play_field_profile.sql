@@ -9,7 +9,8 @@ SELECT field,
 FROM (
     SELECT *, json_type(doc, '$."' || field || '"') AS kind
     FROM (
-        SELECT game_id, updated_at, TRY_CAST(raw_json AS JSON) AS doc, unnest(json_keys(doc)) AS field
+        SELECT game_id, updated_at, TRY_CAST(raw_json AS JSON) AS doc,
+               unnest(json_keys(doc)) AS field
         FROM play_by_play
     )
 )

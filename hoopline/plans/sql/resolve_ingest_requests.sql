@@ -5,7 +5,8 @@ WITH asked AS (
     FROM (
         SELECT request_id, unnest(event_ids) AS event_id, 'listed' AS origin FROM ingest_requests
         UNION ALL
-        SELECT request_id, event_id, 'range' FROM date_spine JOIN scoreboard_events USING (board_date)
+        SELECT request_id, event_id, 'range'
+        FROM date_spine JOIN scoreboard_events USING (board_date)
     )
     WHERE event_id IS NOT NULL
     GROUP BY ALL

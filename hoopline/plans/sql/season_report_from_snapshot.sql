@@ -21,6 +21,7 @@ WITH results AS (
     WHERE team IS NOT NULL
     GROUP BY team
 )
-SELECT team, row_number() OVER (ORDER BY win_pct DESC, avg_margin DESC NULLS LAST, team) AS position,
+SELECT team,
+       row_number() OVER (ORDER BY win_pct DESC, avg_margin DESC NULLS LAST, team) AS position,
        * EXCLUDE (team)
 FROM records

@@ -14,7 +14,8 @@ WITH elements AS (
            ]] AS numbers,
            if(json_type(play, '$.clock') = 'OBJECT',
               play ->> '$.clock.displayValue', play ->> 'clock') AS clock_display,
-           regexp_extract(clock_display, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', ['m', 's']) AS clock,
+           regexp_extract(clock_display, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', ['m', 's'])
+               AS clock,
            60 * TRY_CAST(clock['m'] AS INT) + TRY_CAST(clock['s'] AS INT) AS clock_seconds
     FROM elements
 )

@@ -1,6 +1,7 @@
 -- Every team's record and rank.
 -- uses: team_sides
-SELECT team, row_number() OVER (ORDER BY win_pct DESC, avg_margin DESC NULLS LAST, team) AS position,
+SELECT team,
+       row_number() OVER (ORDER BY win_pct DESC, avg_margin DESC NULLS LAST, team) AS position,
        * EXCLUDE (team)
 FROM (
     SELECT team, count(*) AS games, count(*) FILTER (margin > 0) AS wins, games - wins AS losses,

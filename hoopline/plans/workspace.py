@@ -53,7 +53,7 @@ class Workspace:
 
     def output_table(self, spec: TableSpec, sized_like: TableSpec | None = None) -> KeyedTable:
         """A new keyed table, with one bucket or as many as an input table would need."""
-        buckets = buckets_for(table_size(self.spark, self.data_dir, sized_like)) if sized_like else 1
+        buckets = buckets_for(self._size(sized_like)) if sized_like else 1
         return KeyedTable(self.spark, spec, self.path(spec.name), buckets)
 
     def read_output(self, spec: TableSpec) -> DataFrame:
@@ -62,12 +62,16 @@ class Workspace:
 
     def land(self, *specs: TableSpec) -> Landing:
         """The landing area, after delivering the named tables to it."""
-        map_concurrently(self.spark, lambda spec: self.landing.deliver(spec, self.table(spec)), specs)
+
+        def deliver(spec: TableSpec) -> None:
+            self.landing.deliver(spec, self.table(spec))
+
+        map_concurrently(self.spark, deliver, specs)
         return self.landing
 
     def replay(self, spec: TableSpec) -> DataFrame:
-        """A whole table as a stream of several batches, in which its rows come in no useful order."""
-        size = table_size(self.spark, self.data_dir, spec)
+        """A whole table as a stream of several batches, with its rows in no useful order."""
+        size = self._size(spec)
         files_per_batch = math.ceil(size / REPLAY_FILE_BYTES / REPLAY_BATCHES)
         files_per_batch = min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)
         self.landing.deliver(spec, self.table(spec).repartition(files_per_batch * REPLAY_BATCHES))
@@ -75,7 +79,7 @@ class Workspace:
 
     def stream_options(self, *remembered: TableSpec, interval: str | None = None) -> StreamOptions:
         """Options for a new stream, with state partitions to suit the tables it remembers."""
-        size = sum(table_size(self.spark, self.data_dir, spec) for spec in remembered)
+        size = sum(self._size(spec) for spec in remembered)
         wanted = max(math.ceil(size / STATE_PARTITION_BYTES), MIN_STATE_PARTITIONS)
         partitions = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         folder = self.path(f"progress-{uuid.uuid4().hex}")
@@ -83,4 +87,8 @@ class Workspace:
 
     def scoreboard_range(self) -> tuple[dt.date | None, dt.date | None]:
         """The first and last day for which there is a scoreboard."""
-        return tuple(self.table(SCOREBOARDS).selectExpr("min(board_date)", "max(board_date)").first())
+        days = self.table(SCOREBOARDS).selectExpr("min(board_date)", "max(board_date)")
+        return tuple(days.first())
+
+    def _size(self, spec: TableSpec) -> int:
+        return table_size(self.spark, self.data_dir, spec)

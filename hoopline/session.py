@@ -44,7 +44,7 @@ def local_frame(
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit the Spark jobs of ``work(item)`` for all items at once, under the caller's job group."""
+    """Submit the Spark jobs of ``work(item)`` for all items at once, in the caller's job group."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -39,7 +39,7 @@ _RESPONSES_PER_BATCH = 64
 
 
 def url_feed(url_template: str, connections: int = 8) -> Feed:
-    """A feed that requests ``url_template`` with ``{key}`` filled in, from ``connections`` tasks."""
+    """Request ``url_template`` with ``{key}`` filled in, from ``connections`` tasks at a time."""
     columns, batch_size = list(RESPONSE_COLUMNS), _RESPONSES_PER_BATCH
 
     def request(key: str, timeout: float) -> tuple[int | None, str | None, str | None]:

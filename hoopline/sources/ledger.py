@@ -44,7 +44,8 @@ class IngestEntries:
 
     def __exit__(self, kind: type | None, failure: BaseException | None, _trace: object) -> None:
         if isinstance(failure, Exception):
-            failed = self._without_totals().withColumn("error", F.lit(f"{kind.__name__}: {failure}"))
+            error = F.lit(f"{kind.__name__}: {failure}")
+            failed = self._without_totals().withColumn("error", error)
             self._table.upsert(_as_entries(_closed(failed)))
 
     def _without_totals(self) -> DataFrame:

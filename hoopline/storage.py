@@ -1,10 +1,10 @@
-"""Shared storage: durable checkpoints, work folders and folder listings on any Hadoop file system."""
+"""Shared storage: durable checkpoints and work folders, on any Hadoop file system."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows as a table on shared storage until the block ends.
+
+    Loops use this instead of ``checkpoint``, which passes on the size estimate of the plan it
+    cuts. Joins multiply those estimates, so their digits would double with every pass until
+    planning stalls. A written table has its true size.
+    """
+    folder = Folder(spark, application_folder(spark))
+    with folder.scratch("scratch") as name:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder.path}/{name}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 class Folder:
     """A folder on the file system its path names. Names are relative to it."""
 

@@ -30,8 +30,8 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for just as long as a starting stream needs to take its own copy."""
     with _SETTINGS_LOCK:
         before = spark.conf.getAll
-        defaults = {name: value for name, value in STATE_STORE_DEFAULTS.items() if name not in before}
-        changed = {**defaults, **values}
+        unset = {name: value for name, value in STATE_STORE_DEFAULTS.items() if name not in before}
+        changed = {**unset, **values}
         try:
             for name, value in changed.items():
                 spark.conf.set(name, value)

@@ -52,7 +52,9 @@ def records(rows: DataFrame) -> list[dict]:
 def by_key(rows: DataFrame, *key: str) -> dict[Any, dict]:
     """All rows by their key, which must be unique."""
     found = records(rows)
-    keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in found}
+    keyed = {
+        row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in found
+    }
     assert len(keyed) == len(found), f"{key} is not unique"
     return keyed
 
@@ -90,13 +92,17 @@ def _same(left: Any, right: Any) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and the same rows, in any order."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
     for found, wanted in zip(_plain_rows(actual), _plain_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
 
-def summary(fetch_id: int, event_id: str, body: Any, day: int = 1, status: int | None = 200) -> dict:
+def summary(
+    fetch_id: int, event_id: str, body: Any, day: int = 1, status: int | None = 200
+) -> dict:
     """A landed summary; a dictionary as ``body`` is written as JSON."""
     return {
         "fetch_id": fetch_id,

@@ -40,7 +40,9 @@ def feed_url(tmp_path):
 
 
 def test_from_feed_to_report_with_a_stop_on_the_way(spark, run, feed_url, tmp_path, monkeypatch):
-    warehouse, landing, snapshot = (tmp_path / name for name in ("warehouse", "landing", "snapshot"))
+    warehouse, landing, snapshot = (
+        tmp_path / name for name in ("warehouse", "landing", "snapshot")
+    )
     monkeypatch.setattr(fetch, "sleep", lambda seconds: None)
     assert "model_predictions" in run("init", warehouse=warehouse, buckets=2)
 
@@ -71,7 +73,8 @@ def test_from_feed_to_report_with_a_stop_on_the_way(spark, run, feed_url, tmp_pa
 
     state = {"model_path": training_run.model_path, "seconds_remaining": 60, "away_score": 80}
     assert run("predict", period=4, home_score=95, **state)["home_win_probability"] > 0.5
-    assert run("predict", status=1, period=9, home_score=95, **state) == {"out_of_bounds": ["period"]}
+    refusal = run("predict", status=1, period=9, home_score=95, **state)
+    assert refusal == {"out_of_bounds": ["period"]}
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -88,9 +88,10 @@ def test_scoreboards_list_strings_and_integers_once_per_document(spark):
 
 
 def test_games_fall_back_member_by_member(spark):
+    bees = {"id": 2, "displayName": "", "name": "Bees", "abbreviation": "B"}
     competitors = [
         {"homeAway": "Home", "team": {"id": "9"}},
-        {"homeAway": "away", "team": {"id": 2, "displayName": "", "name": "Bees", "abbreviation": "B"}},
+        {"homeAway": "away", "team": bees},
         {"homeAway": "home", "team": {"id": "1", "displayName": " Arrows", "abbreviation": "A"}},
         {"homeAway": "home", "team": {"id": "3"}},
     ]
@@ -122,21 +123,22 @@ def test_plays_accept_both_shapes_and_survive_wrong_ones(spark):
     elements = [
         {"id": "a", "period": {"number": 1}, "clock": {"displayValue": "12:00"}, "type": {"id": 0}},
         {"id": 0, "period": "4", "clock": "1:00", "homeScore": "98", "awayScore": 99, "x": [1.5]},
-        {"id": 5, "period": 4, "clock": "2.1", "homeScore": "9x", "awayScore": 1, "scoringPlay": True},
-        {"id": [], "period": {}, "clock": {}, "homeScore": True, "scoringPlay": "true", "type": "t"},
+        {"id": 5, "period": 4, "clock": "2.1", "homeScore": "9x", "scoringPlay": True},
+        {"id": [], "period": {}, "clock": {}, "homeScore": True, "scoringPlay": "true", "type": 1},
         {"id": "a", "homeScore": 2**31 - 1, "awayScore": -1, "period": 2.0},
         None,
     ]
     plays = records(flatten_plays(parsed(spark, {"plays": elements}, {"plays": None})))
-    shown = ["play_id", "period", "seconds_remaining", "score_margin", "scoring_play", "play_type_id"]
+    shown = ["play_id", "period", "seconds_remaining", "home_score", "score_margin", "scoring_play"]
     assert [[row[name] for name in shown] for row in plays] == [
-        ["a", 1, 2880, None, None, "0"],
-        ["900-2", 4, 60, -1, None, None],
-        ["5", 4, None, None, True, None],
+        ["a", 1, 2880, None, None, None],
+        ["900-2", 4, 60, 98, -1, None],
+        ["5", 4, None, None, None, True],
         ["900-4", None, None, None, None, None],
-        ["a", None, None, None, None, None],
+        ["a", None, None, 2**31 - 1, None, None],
         ["900-6", None, None, None, None, None],
     ]
+    assert [row["play_type_id"] for row in plays] == ["0", *[None] * 5]
     assert [json.loads(row["raw_json"]) for row in plays] == elements
 
 

@@ -82,7 +82,8 @@ def test_backlog_counts_missed_and_stale_plays(scored_game):
 def test_an_unreadable_last_clock_makes_label_and_winner_disagree(spark):
     rows = [play("g", 1, 98, 99), play("g", 2, 100, 99, seconds_remaining=None)]
     (game,) = game_labels(table(spark, PLAYS, rows)).collect()
-    assert (game.label_play_id, game.home_win, game.winner, game.disagrees) == ("p1", 0, "Home", True)
+    assert (game.label_play_id, game.home_win, game.winner) == ("p1", 0, "Home")
+    assert game.disagrees
 
 
 def test_cards_have_no_null_text(spark):

@@ -161,7 +161,8 @@ def test_sample_requests_are_accounted_for(spark, data_dir):
         events[row["request_id"]].append(row["event_id"])
 
     ledger = by_key(loading.ingest_run_ledger(spark, data_dir), "request_id")
-    assert len({uuid.UUID(entry["run_id"]) for entry in ledger.values()}) == len(ledger) > len(events)
+    run_ids = {uuid.UUID(entry["run_id"]) for entry in ledger.values()}
+    assert len(run_ids) == len(ledger) > len(events)
     for request_id, entry in ledger.items():
         loaded = [plays[event] for event in events[request_id] if event in plays]
         failed = set(events[request_id]) - set(plays)
@@ -171,14 +172,17 @@ def test_sample_requests_are_accounted_for(spark, data_dir):
         assert min(failed) in entry["error"] if failed else entry["error"] is None
 
 
-def test_fetching_stops_at_success_and_resumes_without_repeating_a_call(spark, tmp_path, monkeypatch):
+def test_fetching_stops_at_success_and_resumes_without_repeating_a_call(
+    spark, tmp_path, monkeypatch
+):
     responses = [
         summary(1, "quick", "{ }"),
         summary(2, "quick", "{}", day=2),
         *[summary(3, "slow", None, status=None)] * 2,
         summary(5, "slow", '{"é": 1}', day=2),
         summary(4, "slow", "[]", day=2),
-        *[summary(10 + n, "too late", "{}", day=1 + n, status=500 if n < 4 else 200) for n in range(5)],
+        *[summary(fetch_id, "too late", "{}", status=500) for fetch_id in range(10, 14)],
+        summary(14, "too late", "{}"),
     ]
     recording = recorded_feed(table(spark, SUMMARIES, responses), "event_id", fetch.MAX_CALLS)
     keys = local_frame(spark, zip(["quick", "slow", "too late", "unheard"]), {"key": "string"})

@@ -53,7 +53,9 @@ def test_metrics_worked_by_hand(spark):
 
 
 def test_area_counts_every_pair(spark, samples, either_slicing):
-    found = by_key(metrics.roc_auc(local_frame(spark, samples, SAMPLE_COLUMNS), MODEL), "model_path")
+    found = by_key(
+        metrics.roc_auc(local_frame(spark, samples, SAMPLE_COLUMNS), MODEL), "model_path"
+    )
     assert len(found) == 4
     for model, row in found.items():
         assert row["roc_auc"] == pytest.approx(area_by_pairs([s for s in samples if s[0] == model]))
@@ -152,7 +154,9 @@ def test_distinct_states_are_within_five_percent(spark, data_dir):
 
 
 def test_drift_against_an_empty_side_is_null(spark):
-    request = {"request_id": 1, "period": 4, "seconds_remaining": 0, "home_score": 1, "away_score": 3}
+    request = {
+        "request_id": 1, "period": 4, "seconds_remaining": 0, "home_score": 1, "away_score": 3
+    }
     one = request_features(table(spark, PREDICTION_REQUESTS, [request]))
     drift = by_key(distributions.feature_drift(one.where("false"), one), "feature")
     assert set(drift) == set(FEATURES)

@@ -31,7 +31,9 @@ TINY = Boosting(trees=1, max_depth=2)
 
 
 def labelled_games(spark, wins, losses):
-    columns = ["CAST(id AS STRING) AS game_id", f"IF(id < {wins}, 1, 0) AS home_win", "2L AS frame_rows"]
+    columns = [
+        "CAST(id AS STRING) AS game_id", f"IF(id < {wins}, 1, 0) AS home_win", "2L AS frame_rows"
+    ]
     return spark.range(wins + losses).selectExpr(*columns)
 
 
@@ -42,7 +44,8 @@ def held_out(split):
 def test_the_split_rounds_halves_to_even_per_label(spark, either_slicing):
     split = splits.split_games(labelled_games(spark, 10, 14), test_size=0.25)
     assert Counter(held_out(split).values()) == {1: 2, 0: 4}
-    assert (split.train_games, split.test_games, split.train_rows, split.test_rows) == (18, 6, 36, 12)
+    assert (split.train_games, split.test_games) == (18, 6)
+    assert (split.train_rows, split.test_rows) == (36, 12)
 
 
 def test_the_split_depends_on_the_seed_alone(spark):
@@ -74,12 +77,14 @@ def trained(spark, data_dir):
 def test_training_reports_what_the_saved_model_does_on_unseen_games(spark, data_dir, trained):
     sides = by_key(learning.split_summary(spark, data_dir), "side")
     for side, sizes in sides.items():
-        assert (trained[f"{side}_games"], trained[f"{side}_rows"]) == (sizes["games"], sizes["frame_rows"])
+        assert trained[f"{side}_games"] == sizes["games"]
+        assert trained[f"{side}_rows"] == sizes["frame_rows"]
     assert trained.features == list(FEATURES)
     assert trained.roc_auc > 0.7 and trained.brier_score < 0.22
 
     rows = models.holdout_predictions(spark, data_dir, SMALL).collect()
-    assert (len(rows), len({row.game_id for row in rows})) == (trained.test_rows, trained.test_games)
+    assert len(rows) == trained.test_rows
+    assert len({row.game_id for row in rows}) == trained.test_games
     errors = [(row.home_win_probability - row.home_win) ** 2 for row in rows]
     assert fmean(errors) == pytest.approx(trained.brier_score, rel=1e-12)
 
@@ -91,7 +96,8 @@ def test_report_files(spark, data_dir, trained):
         parts = sorted((folder / name).glob("part-*"))
         return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
-    assert reports.read_metrics(spark, str(folder), training.TRAINING_METRICS).collect() == [trained]
+    written = reports.read_metrics(spark, str(folder), training.TRAINING_METRICS)
+    assert written.collect() == [trained]
     assert sum(int(row["samples"]) for row in lines(reports.CALIBRATION)) == trained.test_rows
     ranked = models.feature_importance(spark, data_dir, SMALL).orderBy("position").collect()
     assert [row["feature"] for row in lines(reports.IMPORTANCE)] == [row.feature for row in ranked]
@@ -146,9 +152,13 @@ def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
 
 def test_requests_get_the_probability_of_an_equal_play(spark, tmp_path, trained):
     states = [(4, 600, 60, 50, None), (8, 0, 2**31 - 1, 2**31 - 1, True), (9, None, -1, 0, False)]
-    rows = [dict(zip(PREDICTION_REQUESTS.columns, (n, at(1), *state))) for n, state in enumerate(states)]
+    rows = [
+        dict(zip(PREDICTION_REQUESTS.columns, (n, at(1), *state))) for n, state in enumerate(states)
+    ]
     requests = table(spark, PREDICTION_REQUESTS, rows + rows)
-    answers = by_key(scoring.answer_requests(requests, trained.model_path, str(tmp_path)), "request_id")
+    answers = by_key(
+        scoring.answer_requests(requests, trained.model_path, str(tmp_path)), "request_id"
+    )
 
     model = WinModel.load(spark, trained.model_path)
     (scored,) = model.score_plays(table(spark, PLAYS, [play("g", 1, 60, 50)])).collect()
@@ -167,7 +177,9 @@ def test_extra_points_move_the_probability_their_way(spark, data_dir, trained):
     assert means[-3] < means[0] < means[3]
 
 
-def test_cross_validation_scores_each_game_with_a_model_that_never_saw_it(spark, data_dir, monkeypatch):
+def test_cross_validation_scores_each_game_with_a_model_that_never_saw_it(
+    spark, data_dir, monkeypatch
+):
     seen, fit = [], WinModel.fit
 
     def recording_fit(frame, settings):

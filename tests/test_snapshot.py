@@ -1,4 +1,4 @@
-"""The CSV snapshot: round trips, and records that are deliberately malformed."""
+"""The CSV snapshot: writing and reading back, and records that are deliberately malformed."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ TEXTS += [None, "null", "\t🏀 é ", "long " * 50_000]
 
 
 def lines(spark, spec, *texts):
-    rows = [{"line_id": n, "file_name": spec.name, "csv_text": text} for n, text in enumerate(texts)]
+    rows = [
+        {"line_id": n, "file_name": spec.name, "csv_text": text} for n, text in enumerate(texts)
+    ]
     return table(spark, SNAPSHOT_LINES, rows)
 
 
@@ -72,7 +74,9 @@ def test_season_report_counts_repeats_and_orders_unnumbered_plays_last(spark, tm
         snapshot.parse_lines(plays, snapshot.PLAY_RECORDS),
         str(tmp_path),
     )
-    standings = report["standings"].orderBy("position").select("team", "games", "wins", "avg_margin")
+    standings = report["standings"].orderBy("position").select(
+        "team", "games", "wins", "avg_margin"
+    )
     assert list(map(tuple, standings.collect())) == [
         ("B", 2, 2, 9.0),
         ("A", 2, 0, -9.0),

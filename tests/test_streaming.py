@@ -99,7 +99,9 @@ def test_a_late_batch_of_scores_does_not_undo_a_newer_one(rig):
     warehouse.plays.prepare(table(rig.spark, PLAYS, [play("g", 1, 0, 0)]))
     warehouse.predictions.prepare(table(rig.spark, PREDICTIONS, [score(None, "p1", 0.1, 30)]))
     for rows in ([score(1, "p1", 0.5, 2)], [score(2, "p1", 0.9, 1), score(2, "unknown", 0.9, 1)]):
-        merge_scores(rig.deliver(PREDICTION_BATCHES, *rows), warehouse, rig.options).awaitTermination()
+        merge_scores(
+            rig.deliver(PREDICTION_BATCHES, *rows), warehouse, rig.options
+        ).awaitTermination()
     (stored,) = records(warehouse.predictions.read())
     assert (stored["home_win_probability"], stored["scored_at"]) == (0.5, at(2))
     set_aside = rig.spark.read.parquet(warehouse.quarantine_path(PREDICTION_BATCHES.name))
@@ -147,7 +149,9 @@ def test_plays_and_predictions_match_whichever_comes_first(rig, max_delay):
     for number, scores in deliveries:
         plays = rig.deliver(PLAYS, play("g", number, 0, 0, updated_at=at(1)))
         predictions = rig.deliver(PREDICTIONS, *scores)
-        stream = monitoring.measure_scoring_lag(plays, predictions, rig.output, rig.options, max_delay)
+        stream = monitoring.measure_scoring_lag(
+            plays, predictions, rig.output, rig.options, max_delay
+        )
         stream.awaitTermination()
     lags = rig.spark.read.parquet(rig.output).select("model_path", "lag_seconds")
     assert sorted(map(tuple, lags.collect())) == [("a day on", 86400.0), ("at once", 0.0)]
@@ -181,7 +185,9 @@ def test_models_are_swapped_without_losing_a_request(rig, small_data_dir):
     requests = read_table(rig.spark, small_data_dir, PREDICTION_REQUESTS)
     assert set(answers) == {row.request_id for row in requests.collect()}
 
-    served = sorted((row for row in answers.values() if row["valid"]), key=lambda row: row["received_at"])
+    served = sorted(
+        (row for row in answers.values() if row["valid"]), key=lambda row: row["received_at"]
+    )
     assert all(0 <= row["home_win_probability"] <= 1 for row in served)
     history = [(row["model_version"], row["model_games"]) for row in served]
     assert history == sorted(history)

@@ -41,7 +41,9 @@ def test_ties_and_unplayed_games_are_losses_for_both(spark):
 def season():
     """A small league, an unbeaten touring team, an isolated pair, and games that do not count."""
     draw = random.Random(1)
-    league = [(*draw.sample("ABCDE", 2), draw.randint(80, 90), draw.randint(80, 90)) for _ in range(25)]
+    league = [
+        (*draw.sample("ABCDE", 2), draw.randint(80, 90), draw.randint(80, 90)) for _ in range(25)
+    ]
     tour = [("tour", host, 110, 80) for host in "ABCDE"]
     pair = [("x", "y", 70, 60), ("y", "x", 60, 60)]
     return league + tour + pair + [("A", "A", 9, 1), ("A", None, 9, 1), ("A", "idle", None, None)]
