@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -308,4 +309,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return command(SparkSession.getActiveSession() or build_session(), **options) or 0

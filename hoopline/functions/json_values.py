@@ -25,9 +25,11 @@ def is_complete(enclosed: str) -> str:
     return f"(try_variant_get({enclosed}, '$[1]', 'string') <=> '{_END_MARK}')"
 
 
-def content(enclosed: str, data_type: str) -> str:
-    """The enclosed value as ``data_type``, null wherever it does not have that shape."""
-    return f"IF({is_complete(enclosed)}, try_variant_get({enclosed}, '$[0]', '{data_type}'), NULL)"
+def content(enclosed: str, data_type: str, member: str | None = None) -> str:
+    """The enclosed value, or one member, as ``data_type``; null wherever its shape differs."""
+    path = f"$[0].{member}" if member else "$[0]"
+    value = f"try_variant_get({enclosed}, '{path}', '{data_type}')"
+    return f"IF({is_complete(enclosed)}, {value}, NULL)"
 
 
 def _type_name(value: str) -> str:

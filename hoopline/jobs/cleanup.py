@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from hoopline.operators.plays import game_slices
 from hoopline.schemas import PLAY_KEY
 from hoopline.sources.warehouse import Warehouse
-from hoopline.storage import checkpoint
+from hoopline.storage import scratch_tables
 
 
 def delete_games(warehouse: Warehouse, condition: Column) -> None:
@@ -16,10 +16,12 @@ def delete_games(warehouse: Warehouse, condition: Column) -> None:
     Children go before their parents. After a stop the games are still there to say what is left
     to delete, and at no moment does a row lose its parent.
     """
-    warehouse.prepare()
-    games = checkpoint(warehouse.games.read().where(condition).select("game_id"))
-    nearby = warehouse.plays.read_near(games)
-    plays = checkpoint(game_slices(nearby).join(nearby, games, "left_semi").select(*PLAY_KEY))
-    warehouse.predictions.delete(plays)
-    warehouse.plays.delete(plays)
-    warehouse.games.delete(games)
+    warehouse.games.prepare()
+    warehouse.plays.prepare()
+    with scratch_tables(warehouse.spark) as store:
+        games = store(warehouse.games.read().where(condition).select("game_id"))
+        nearby = warehouse.plays.read_near(games)
+        plays = store(game_slices(nearby).join(nearby, games, "left_semi").select(*PLAY_KEY))
+        warehouse.predictions.delete(plays)
+        warehouse.plays.delete(plays)
+        warehouse.games.delete(games)

@@ -8,16 +8,26 @@ from hoopline.operators import season, teams
 from hoopline.operators.games import game_stats_of_scored_plays
 from hoopline.operators.predictions import with_probability
 from hoopline.session import map_concurrently
-from hoopline.sources.snapshot import EXPORTED_GAMES, EXPORTED_PLAYS, write_export
-from hoopline.storage import checkpoint
+from hoopline.sources.snapshot import (
+    EXPORTED_GAMES,
+    EXPORTED_PLAYS,
+    Snapshot,
+    read_export,
+    write_export,
+)
+from hoopline.storage import scratch_tables
 
 
 def export_snapshot(
     games: DataFrame, plays: DataFrame, predictions: DataFrame, folder: str
-) -> None:
-    """Replace the snapshot in ``folder``: all games, and all plays with their probabilities."""
+) -> Snapshot:
+    """Replace the snapshot in ``folder``: all games, and all plays with their probabilities.
+
+    Returns it as read back from the files.
+    """
     write_export(games, folder, EXPORTED_GAMES)
     write_export(with_probability(plays, predictions), folder, EXPORTED_PLAYS)
+    return read_export(games.sparkSession, folder)
 
 
 def season_report(
@@ -37,12 +47,13 @@ def season_report(
     order = ["sequence_number IS NULL", "sequence_number", tie_breaker]
     # CSV is slow to parse, so the few columns that the report reads several times are kept.
     needed = ["sequence_number", "home_score", "away_score", "score_margin", "home_win_probability"]
-    scored_plays = checkpoint(scored_plays.select("game_id", tie_breaker, *needed))
-    stats = publish("game_stats", game_stats_of_scored_plays(games, scored_plays, order))
-    views = {
-        "season_board": lambda: season.season_board(stats).orderBy("position"),
-        "kpis": lambda: season.snapshot_kpis(stats, scored_plays),
-        "standings": lambda: teams.standings(stats),
-    }
-    written = map_concurrently(spark, lambda name: publish(name, views[name]()), views)
+    with scratch_tables(spark) as store:
+        plays = store(scored_plays.select("game_id", tie_breaker, *needed))
+        stats = publish("game_stats", game_stats_of_scored_plays(games, plays, order))
+        views = {
+            "season_board": lambda: season.season_board(stats).orderBy("position"),
+            "kpis": lambda: season.snapshot_kpis(stats, plays),
+            "standings": lambda: teams.standings(stats),
+        }
+        written = map_concurrently(spark, lambda name: publish(name, views[name]()), views)
     return {"game_stats": stats, **dict(zip(views, written))}

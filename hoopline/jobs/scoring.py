@@ -15,7 +15,7 @@ from hoopline.operators.requests import validate_requests
 from hoopline.schemas import PREDICTION_BATCHES, PREDICTION_REQUESTS, TableSpec
 from hoopline.sources.ledger import now
 from hoopline.sources.warehouse import Warehouse
-from hoopline.storage import checkpoint
+from hoopline.storage import scratch_tables
 
 RESPONSES = TableSpec(
     "responses",
@@ -55,7 +55,8 @@ def score_warehouse(
 ) -> ScoringRun:
     """Score the eligible plays of all games, or of one, and upsert the probabilities."""
     model = WinModel.load(warehouse.spark, model_path)
-    warehouse.prepare()
+    warehouse.plays.prepare()
+    warehouse.predictions.prepare()
     plays = warehouse.plays.read(game_id)
     scored_at = _scoring_time(plays, warehouse.predictions.read(game_id))
     scores = model.score_plays(plays).withColumn("scored_at", scored_at)
@@ -65,14 +66,16 @@ def score_warehouse(
 def rescore_stale_games(warehouse: Warehouse, model_path: str) -> ScoringRun:
     """Score the games in the scoring backlog, each in full so that its timeline has one model."""
     model = WinModel.load(warehouse.spark, model_path)
-    warehouse.prepare()
+    warehouse.plays.prepare()
+    warehouse.predictions.prepare()
     plays, predictions = warehouse.plays.read(), warehouse.predictions.read()
-    backlog = checkpoint(scoring_backlog(plays, predictions).select("game_id"))
-    nearby = warehouse.plays.read_near(backlog)
-    stale_plays = game_slices(nearby).join(nearby, backlog, "left_semi")
     scored_at = _scoring_time(plays, predictions)
-    scores = model.score_plays(stale_plays).withColumn("scored_at", scored_at)
-    return ScoringRun(model_path, warehouse.predictions.upsert(scores))
+    with scratch_tables(warehouse.spark) as store:
+        backlog = store(scoring_backlog(plays, predictions).select("game_id"))
+        nearby = warehouse.plays.read_near(backlog)
+        stale_plays = game_slices(nearby).join(nearby, backlog, "left_semi")
+        scores = model.score_plays(stale_plays).withColumn("scored_at", scored_at)
+        return ScoringRun(model_path, warehouse.predictions.upsert(scores))
 
 
 def merge_score_batches(
@@ -88,24 +91,27 @@ def merge_score_batches(
     if plays is None:
         warehouse.plays.prepare()
         plays = warehouse.plays.read_near(batches)
-    marked = checkpoint(mark_known_plays(batches, plays))
-    refused = marked.where("NOT has_play").drop("has_play")
-    warehouse.quarantine(refused, PREDICTION_BATCHES.name, run)
-    warehouse.predictions.upsert_latest(marked.where("has_play"), "scored_at", "batch_id")
+    with scratch_tables(warehouse.spark) as store:
+        marked = store(mark_known_plays(batches, plays))
+        refused = marked.where("NOT has_play").drop("has_play")
+        warehouse.quarantine(refused, PREDICTION_BATCHES.name, run)
+        warehouse.predictions.upsert_latest(marked.where("has_play"), "scored_at", "batch_id")
 
 
 def write_answers(checked: DataFrame, model: WinModel, folder: str, batch: int = 0) -> None:
     """Write one batch of ``RESPONSES`` and ``REJECTIONS``, replacing any earlier try at it."""
-    checked = checkpoint(checked)
-    features = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in FEATURES)
-    scored = model.score_states(checked.where("valid"))
-    for spec, rows in (
-        (RESPONSES, scored.selectExpr("*", f"map({features}) AS features")),
-        (REJECTIONS, checked.where("NOT valid")),
-    ):
+
+    def write(rows: DataFrame, spec: TableSpec) -> None:
         path = f"{folder}/{spec.name}/batch={batch}"
         rows.selectExpr(*spec.columns).write.parquet(path, mode="overwrite")
 
+    features = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in FEATURES)
+    with scratch_tables(checked.sparkSession) as store:
+        checked = store(checked)
+        scored = model.score_states(checked.where("valid"))
+        write(scored.selectExpr("*", f"map({features}) AS features"), RESPONSES)
+        write(checked.where("NOT valid"), REJECTIONS)
+
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per answered request; the probability and model are null for a rejected one."""

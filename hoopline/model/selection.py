@@ -81,7 +81,7 @@ def tune(
     ]
     models, errors = zip(*map_concurrently(spark, run_trial, trials))
     best = min(range(len(trials)), key=lambda index: errors[index].log_loss)
-    models[best].save(model_path)
+    models[best].save(spark, model_path)
     sizes = (split.train_games, split.test_games)
     rows = [
         (trial.max_depth, trial.trees, *sizes, error.log_loss, error.brier_score, index == best)

@@ -17,13 +17,11 @@ from hoopline.operators.skew import Slices
 FETCH_ORDER = ("fetched_at", "fetch_id")
 IS_USABLE = "verdict = 'ok'"
 
-SCOREBOARD_BODY = "struct<events: array<struct<id: variant>>>"
-# Counting plays needs none of their members.
-_PLAY_LIST = "struct<plays: array<struct<>>>"
+SCOREBOARD_BODY = {"events": "array<struct<id: variant>>"}
 
 
-def with_verdict(responses: DataFrame, body_type: str | None = None) -> DataFrame:
-    """Add each response's ``verdict``, and if ``body_type`` is given its body as ``document``.
+def with_verdict(responses: DataFrame, **members: str) -> DataFrame:
+    """Add each response's ``verdict``, and the named ``members`` of its body in the given types.
 
     The verdict is ``ok`` for a JSON object delivered with status 200, and otherwise
     ``no_response``, ``http_error``, ``bad_json`` or ``not_object``.
@@ -36,17 +34,17 @@ def with_verdict(responses: DataFrame, body_type: str | None = None) -> DataFram
              WHEN NOT {json_values.is_complete("_parsed")} THEN 'bad_json'
              WHEN NOT body RLIKE r'^\s*\{{' THEN 'not_object'
              ELSE 'ok' END"""
-    columns = [f"{verdict} AS verdict"]
-    if body_type:
-        columns.append(f"{json_values.content('_parsed', body_type)} AS document")
-    return responses.selectExpr("*", f"{parsed} AS _parsed").selectExpr(
-        "* EXCEPT (_parsed)", *columns
+    values = {name: json_values.content("_parsed", kind, name) for name, kind in members.items()}
+    return (
+        responses.selectExpr("*", f"{parsed} AS _parsed")
+        .select("*", *named(verdict=verdict, **values))
+        .drop("_parsed")
     )
 
 
-def usable_documents(responses: DataFrame, body_type: str) -> DataFrame:
-    """The usable responses, with ``document`` in place of the status and the raw body."""
-    usable = with_verdict(responses, body_type).where(IS_USABLE)
+def usable_documents(responses: DataFrame, **members: str) -> DataFrame:
+    """The usable responses, with the named ``members`` in place of the status and the body."""
+    usable = with_verdict(responses, **members).where(IS_USABLE)
     return usable.drop("http_status", "body", "verdict")
 
 
@@ -63,13 +61,14 @@ def unusable_responses(judged: DataFrame) -> DataFrame:
 
 def judge_summaries(summaries: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if it is usable, its number of ``plays``."""
-    plays = f"IF({IS_USABLE}, coalesce(array_size(document.plays), 0L), NULL) AS plays"
-    return with_verdict(summaries, _PLAY_LIST).selectExpr("* EXCEPT (document)", plays)
+    plays = f"IF({IS_USABLE}, coalesce(array_size(plays), 0L), NULL) AS plays"
+    return with_verdict(summaries, plays="array<struct<>>").selectExpr("* EXCEPT (plays)", plays)
 
 
 def current_summaries(judged: DataFrame) -> DataFrame:
     """Each event's latest usable response. A later failure does not displace it."""
-    return last_per_key(judged.where(IS_USABLE).drop("verdict"), ["event_id"], FETCH_ORDER)
+    usable = judged.where(IS_USABLE).drop("verdict", "plays")
+    return last_per_key(usable, ["event_id"], FETCH_ORDER)
 
 
 def mark_current(judged: DataFrame) -> DataFrame:
@@ -84,8 +83,8 @@ def mark_current(judged: DataFrame) -> DataFrame:
 def listed_events(scoreboards: DataFrame) -> DataFrame:
     """One row per mention of an event on a usable scoreboard. Works on streams too."""
     return (
-        usable_documents(scoreboards, SCOREBOARD_BODY)
-        .selectExpr("* EXCEPT (document)", "explode(document.events.id) AS _id")
+        usable_documents(scoreboards, **SCOREBOARD_BODY)
+        .selectExpr("* EXCEPT (events)", "explode(events.id) AS _id")
         .selectExpr("* EXCEPT (_id)", f"{json_values.as_identifier('_id')} AS event_id")
         .where("event_id IS NOT NULL")
     )

@@ -13,6 +13,7 @@ from hoopline.functions.ordered import first_by, last_by
 from hoopline.operators.plays import game_slices
 from hoopline.operators.predictions import course_aggregates, probability_course
 from hoopline.operators.skew import Slices
+from hoopline.storage import checkpoint
 
 HEADER_COLUMNS = (
     "game_id",
@@ -125,7 +126,9 @@ def game_stats_of_scored_plays(
         **final_score_aggregates(order),
         **course_aggregates("home_win_probability", order),
     )
-    return _attach_stats(games, summary)
+    # Game records may repeat without limit. Spark splits such a skewed join by itself, but only
+    # if the other side is not a pending aggregate.
+    return _attach_stats(games, checkpoint(summary))
 
 
 def game_swings(games: DataFrame, plays: DataFrame, predictions: DataFrame) -> DataFrame:

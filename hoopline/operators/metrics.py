@@ -37,6 +37,7 @@ _AREA = {
 }
 # Probabilities that share a step are less than 0.001 apart.
 _AREA_STEPS = 1024
+_HISTOGRAM = "array<struct<step: int, positives: bigint, negatives: bigint>>"
 
 
 def tally(samples: DataFrame, keys: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
@@ -110,22 +111,25 @@ def running_roc_auc(samples: DataFrame) -> DataFrame:
     """
     day = ["model_path", "scored_day"]
     step = f"CAST(home_win_probability * {_AREA_STEPS} AS INT)"
+    # Every day needs a row for every step, as earlier days' samples count there too.
+    no_samples = f"transform(sequence(0, {_AREA_STEPS}), step -> (step, 0L, 0L))"
     histograms = (
         samples.groupBy("model_path", *named(scored_day=dates.utc_day("scored_at"), step=step))
         .agg(*named(**_LABEL_COUNTS))
         .groupBy(*day)
-        .agg(*named(steps="map_from_entries(collect_list((step, struct(positives, negatives))))"))
+        .agg(*named(steps="collect_list((step, positives, negatives))"))
+        .selectExpr(*day, f"inline(concat(steps, CAST({no_samples} AS {_HISTOGRAM})))")
+        .groupBy(*day, "step")
+        .agg(*named(positives="sum(positives)", negatives="sum(negatives)"))
     )
     until_day = "OVER (PARTITION BY model_path, step ORDER BY scored_day)"
     until_step = "OVER (PARTITION BY model_path, scored_day ORDER BY step)"
-    every_step = f"posexplode(transform(sequence(0, {_AREA_STEPS}), step -> steps[step]))"
     return (
-        histograms.selectExpr(*day, f"{every_step} AS (step, counts)")
-        .selectExpr(
+        histograms.selectExpr(
             *day,
             "step",
-            f"sum(coalesce(counts.positives, 0)) {until_day} AS positives",
-            f"sum(coalesce(counts.negatives, 0)) {until_day} AS negatives",
+            f"sum(positives) {until_day} AS positives",
+            f"sum(negatives) {until_day} AS negatives",
         )
         .where("positives + negatives > 0")
         .selectExpr("*", f"sum(negatives) {until_step} AS negatives_so_far")
@@ -135,7 +139,7 @@ def running_roc_auc(samples: DataFrame) -> DataFrame:
 
 
 def daily_accuracy(samples: DataFrame) -> DataFrame:
-    """Each model's bias and Brier score per day of scoring. Works on streams too."""
+    """Each model's bias and Brier score per day of scoring."""
     days = samples.groupBy("model_path", *named(scored_day=dates.utc_day("scored_at")))
     return days.agg(*named(**_ACCURACY))
 

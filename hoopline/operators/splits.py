@@ -6,6 +6,7 @@ seeded hash of their id, which no partitioning, row order or task retry can chan
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from hoopline.storage import checkpoint
 TEST_SIZE = 0.2
 SEED = 42
 
+_log = logging.getLogger(__name__)
+
 
 class NotEnoughGamesError(ValueError):
     """The games are too few, or too one-sided, to fit and judge a model."""
@@ -77,6 +80,7 @@ def split_games(
         if side not in sizes or not 0 < sizes[side].home_wins < sizes[side].games:
             raise NotEnoughGamesError(f"The {side} side needs both home wins and home losses.")
     train, test = sizes["train"], sizes["test"]
+    _log.info("Split games: %s, %s", train.asDict(), test.asDict())
     return Split(sides, train.games, test.games, train.frame_rows, test.frame_rows)
 
 

@@ -24,7 +24,7 @@ from hoopline.schemas import (
     SUMMARIES,
 )
 from hoopline.sources.ledger import IngestEntries
-from hoopline.sources.snapshot import EXPORTED_GAMES, EXPORTED_PLAYS, read_export
+from hoopline.sources.snapshot import read_export
 from hoopline.storage import checkpoint
 
 
@@ -129,10 +129,11 @@ def refresh_season(
         *workspace.scoreboard_range(),
         settings=settings,
     )
+    exported = read_export(spark, snapshot)
     course = course_aggregates("home_win_probability", PLAY_ORDER)
     return with_play_totals(
-        read_export(spark, snapshot, EXPORTED_GAMES).select("game_id", "status"),
-        read_export(spark, snapshot, EXPORTED_PLAYS),
+        exported.games.select("game_id", "status"),
+        exported.plays,
         counts={"total_plays": "true", "scored_plays": "home_win_probability IS NOT NULL"},
         **final_score_aggregates(),
         final_home_win_probability=course["final_home_win_probability"],

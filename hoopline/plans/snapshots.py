@@ -13,9 +13,8 @@ from hoopline.storage import new_work_folder
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export games and scored plays as CSV, and read the plays back."""
-    folder = new_work_folder(spark, "snapshot")
-    publishing.export_snapshot(*read_tables(spark, data_dir, GAMES, PLAYS, PREDICTIONS), folder)
-    return snapshot.read_export(spark, folder, snapshot.EXPORTED_PLAYS)
+    tables = read_tables(spark, data_dir, GAMES, PLAYS, PREDICTIONS)
+    return publishing.export_snapshot(*tables, new_work_folder(spark, "snapshot")).plays
 
 
 def load_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -32,6 +33,8 @@ LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
 _BUCKET_COUNT_MARK = "_buckets-"
 _STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
 
+_log = logging.getLogger(__name__)
+
 
 class ConstraintError(ValueError):
     """Rows to be written repeat a key, or lack a key or required value."""
@@ -59,6 +62,7 @@ class KeyedTable:
         """
         for name in self._folder.children(_STAGING):
             if self._folder.exists(f"{_STAGING}/{name}/{_READY}"):
+                _log.warning("Finishing an interrupted change to %s", self.path)
                 self._publish(f"{_STAGING}/{name}")
         if self._folder.has_children(prefix=BUCKET):
             return
@@ -134,7 +138,9 @@ class KeyedTable:
             for bucket in set(touched) - set(changed):
                 name = f"{BUCKET}={bucket}"
                 self._folder.rename(f"{arrivals}/{name}", f"{stage}/added/{name}")
-        return sum(row.rows for row in buckets)
+        count = sum(row.rows for row in buckets)
+        _log.info("Merged %d rows into %s, rewriting %d buckets", count, self.path, len(changed))
+        return count
 
     def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
         """Check the constraints, and count per bucket the ``rows`` and their ``known_keys``."""

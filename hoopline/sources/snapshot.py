@@ -7,6 +7,8 @@ are therefore written small enough for one task each.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,18 +76,21 @@ _PARSERS = {
 }
 
 
-def _as_text(spec: TableSpec) -> str:
-    return ddl(dict.fromkeys(spec.columns, "string"))
+class Snapshot(NamedTuple):
+    """The two data sets of an export."""
 
+    games: DataFrame
+    plays: DataFrame
 
-def _typed(fields: DataFrame, spec: TableSpec, *leading: str) -> DataFrame:
-    parsed = [f"{_PARSERS[kind](name)} AS {name}" for name, kind in spec.columns.items()]
-    return fields.selectExpr(*leading, *parsed)
+
+def _as_text(spec: TableSpec) -> str:
+    return ddl(dict.fromkeys(spec.columns, "string"))
 
 
 def _typed_records(fields: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """Type numbered records, among which header records may occur anywhere."""
-    return _typed(fields.where("NOT game_id <=> 'game_id'"), spec, "line_id", *kept)
+    parsed = [f"{_PARSERS[kind](name)} AS {name}" for name, kind in spec.columns.items()]
+    return fields.where("NOT game_id <=> 'game_id'").selectExpr("line_id", *kept, *parsed)
 
 
 def with_calendar(games: DataFrame) -> DataFrame:
@@ -103,10 +108,14 @@ def write_export(rows: DataFrame, folder: str, spec: TableSpec) -> None:
     writer.csv(f"{folder}/{spec.name}", mode="overwrite")
 
 
-def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def read_export(spark: SparkSession, folder: str) -> Snapshot:
     """Read what ``write_export`` wrote. Every value survives, except that ``''`` becomes null."""
-    reader = spark.read.schema(spec.schema).options(**_READ_OPTIONS, **_INSTANTS)
-    return reader.csv(f"{folder}/{spec.name}", header=True, mode="FAILFAST")
+
+    def read(spec: TableSpec) -> DataFrame:
+        reader = spark.read.schema(spec.schema).options(**_READ_OPTIONS, **_INSTANTS)
+        return reader.csv(f"{folder}/{spec.name}", header=True, mode="FAILFAST")
+
+    return Snapshot(read(EXPORTED_GAMES), read(EXPORTED_PLAYS))
 
 
 def read_by_header(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -116,7 +125,8 @@ def read_by_header(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     """
     fields = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True)
     numbered = fields.withColumn("line_id", F.monotonically_increasing_id())
-    return _typed_records(numbered, spec, *({"play_id"} & set(fields.columns) - set(spec.columns)))
+    has_extra_id = "play_id" in fields.columns and "play_id" not in spec.columns
+    return _typed_records(numbered, spec, *(["play_id"] if has_extra_id else []))
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:

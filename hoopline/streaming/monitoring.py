@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.operators.features import labelled_plays
 from hoopline.operators.metrics import daily_accuracy
 from hoopline.operators.requests import hourly_traffic
-from hoopline.schemas import PLAY_KEY, TableSpec
+from hoopline.schemas import PLAY_KEY, PLAYS, TableSpec
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.storage import checkpoint
 from hoopline.streaming.runner import StreamOptions
 from hoopline.streaming.serving import checked_requests
 
@@ -29,6 +28,10 @@ HOURLY_TRAFFIC = TableSpec(
     key=("hour_start",),
 )
 
+PLAY_LABELS = TableSpec(
+    "play_labels", {"game_id": "string", "play_id": "string", "home_win": "int"}, PLAYS.key
+)
+
 DAILY_ACCURACY = TableSpec(
     "daily_accuracy",
     {
@@ -38,6 +41,7 @@ DAILY_ACCURACY = TableSpec(
         "predicted_probability": "double",
         "observed_rate": "double",
         "brier_score": "double",
+        "last_batch": "bigint",
     },
     key=("model_path", "scored_day"),
 )
@@ -64,15 +68,37 @@ def count_traffic(
 
 
 def track_accuracy(
-    predictions: DataFrame, plays: DataFrame, table: KeyedTable, options: StreamOptions
+    predictions: DataFrame,
+    plays: DataFrame,
+    labels: KeyedTable,
+    table: KeyedTable,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Keep ``DAILY_ACCURACY`` up to date, judging arriving predictions against static ``plays``.
 
-    The labels are computed and partitioned once, so a batch shuffles only its own rows.
+    A join in the stream's own plan would label and shuffle all plays again for every batch. They
+    are labelled once into the ``PLAY_LABELS`` table instead, of which a batch reads only its own
+    games' buckets. Each day's row names the last batch in it, so a replayed batch is not added
+    twice; the two tables therefore belong to this stream's checkpoint folder.
     """
-    partitions = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labels = checkpoint(labelled_plays(plays).repartition(partitions, *PLAY_KEY))
-    return options.upsert_into(daily_accuracy(predictions.join(labels, PLAY_KEY)), table)
+    labels.prepare(labelled_plays(plays))
+    table.prepare()
+    day = list(DAILY_ACCURACY.key)
+    samples = "samples + coalesce(old.samples, 0)"
+    means = [
+        f"(samples * {name} + coalesce(old.samples * old.{name}, 0)) / ({samples}) AS {name}"
+        for name in ("predicted_probability", "observed_rate", "brier_score")
+    ]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(
+            daily_accuracy(batch.join(labels.read_near(batch), PLAY_KEY))
+            .join(table.read().selectExpr(*day, "struct(*) AS old"), day, "left")
+            .where(f"old IS NULL OR old.last_batch < {batch_id}")
+            .selectExpr(*day, f"{samples} AS samples", *means, f"{batch_id} AS last_batch")
+        )
+
+    return options.for_each_batch(predictions, add)
 
 
 def measure_scoring_lag(

@@ -68,7 +68,7 @@ def test_sorting_keeps_bodies_and_marks_the_latest_usable_response(spark, tmp_pa
         4: (1, None, False),
         5: (1, None, False),
     }
-    quarantined = spark.read.parquet(str(tmp_path / "outcome=quarantined"))
+    quarantined = spark.read.parquet(str(tmp_path / "responses" / "outcome=quarantined"))
     assert {(row.verdict, row.body) for row in quarantined.collect()} == {
         ("bad_json", "<html>"),
         ("no_response", None),

@@ -120,6 +120,15 @@ def test_a_missing_model_is_an_error(spark, tmp_path):
         scoring.score_warehouse(Warehouse(spark, str(tmp_path)), str(tmp_path / "no model"))
 
 
+def test_saving_keeps_an_earlier_model_and_never_displaces_other_files(spark, tmp_path, trained):
+    model = WinModel.load(spark, trained.model_path)
+    model.save(spark, str(tmp_path / "model")).save(spark, str(tmp_path / "model"))
+    current, earlier = sorted(path.name for path in tmp_path.iterdir())
+    assert current == "model" and earlier.startswith("model.replaced-")
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
 def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
     rows = [
         play("fresh", 1, 60, 50, updated_at=at(1)),

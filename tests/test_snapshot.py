@@ -31,10 +31,10 @@ def test_every_value_survives_and_a_new_export_replaces_the_old(spark, tmp_path)
     plays = [play("game_id", number, -1, None, text=text) for number, text in enumerate(TEXTS)]
     score = {"model_path": "m", "home_win_probability": 1 / 3e9, "scored_at": at(1)}
     predictions = table(spark, PREDICTIONS, [{"game_id": "game_id", "play_id": "p1", **score}])
-    export_snapshot(games, table(spark, PLAYS, plays), predictions, folder)
+    exported = export_snapshot(games, table(spark, PLAYS, plays), predictions, folder)
 
-    assert records(snapshot.read_export(spark, folder, snapshot.EXPORTED_GAMES)) == records(games)
-    found = by_key(snapshot.read_export(spark, folder, snapshot.EXPORTED_PLAYS), "sequence_number")
+    assert records(exported.games) == records(games)
+    found = by_key(exported.plays, "sequence_number")
     assert [row["text"] for _, row in sorted(found.items())] == [text or None for text in TEXTS]
     assert (found[1]["home_win_probability"], found[2]["home_win_probability"]) == (1 / 3e9, None)
     assert (found[1]["home_score"], found[1]["away_score"]) == (-1, None)

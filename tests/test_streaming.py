@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -157,6 +158,38 @@ def test_plays_and_predictions_match_whichever_comes_first(rig, max_delay):
     assert sorted(map(tuple, lags.collect())) == [("a day on", 86400.0), ("at once", 0.0)]
 
 
+def test_a_replayed_batch_is_not_added_to_the_daily_accuracy_twice(rig, monkeypatch):
+    labels, accuracy = rig.keyed(monitoring.PLAY_LABELS), rig.keyed(monitoring.DAILY_ACCURACY)
+    plays = table(rig.spark, PLAYS, [play("won", 1, 9, 1), play("lost", 1, 1, 9)])
+
+    def arrive(game_id, chance):
+        score = dict(zip(PREDICTIONS.columns, (game_id, "p1", "m", chance, at(1))))
+        scores = rig.deliver(PREDICTIONS, score)
+        monitoring.track_accuracy(scores, plays, labels, accuracy, rig.options).awaitTermination()
+
+    def write_and_fail(rows):
+        KeyedTable.upsert(accuracy, rows)
+        raise OSError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(accuracy, "upsert", write_and_fail)
+        arrive("won", 1.0)
+    arrive("lost", 0.5)
+    (day,) = accuracy.read().drop("last_batch").collect()
+    assert tuple(day) == ("m", at(1).date(), 2, 0.75, 0.5, 0.125)
+
+
+def test_starting_a_stream_leaves_the_session_as_it_was(rig):
+    before = rig.spark.conf.getAll
+    options = replace(rig.options, state_partitions=1)
+    boards = rig.deliver(SCOREBOARDS, scoreboard(1, 1, "1"))
+    stream = discover_events(boards, table(rig.spark, GAMES, []), rig.output, options)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numShufflePartitions == 1 and "rocksdbPutCount" in state.customMetrics
+    assert rig.spark.conf.getAll == before
+
+
 def test_a_request_is_answered_once_across_restarts(rig):
     frame = training_frame(table(rig.spark, PLAYS, [play("won", 1, 9, 1), play("lost", 1, 1, 9)]))
     model = WinModel(WinModel.fit(frame, TINY).trees, "m")
