@@ -24,7 +24,7 @@ from hoopline.storage import checkpoint
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.hoopline.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 50_000
 # Slices grow instead of multiplying beyond this number, which bounds the sample, the list of cuts
 # and the broadcast summary for any input.
 MAX_SLICES = 16_384

@@ -20,8 +20,6 @@ from hoopline.storage import application_folder, new_work_folder
 from hoopline.streaming.runner import StreamOptions
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 2 * 2**20
-MAX_FILES_PER_BATCH = 50_000
 # Every state partition costs several files per batch, which a small table does not repay.
 STATE_PARTITION_BYTES = 2**20
 MIN_STATE_PARTITIONS = 4
@@ -70,12 +68,11 @@ class Workspace:
         return self.landing
 
     def replay(self, spec: TableSpec) -> DataFrame:
-        """A whole table as a stream of several batches, with its rows in no useful order."""
-        size = self._size(spec)
-        files_per_batch = math.ceil(size / REPLAY_FILE_BYTES / REPLAY_BATCHES)
-        files_per_batch = min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)
-        self.landing.deliver(spec, self.table(spec).repartition(files_per_batch * REPLAY_BATCHES))
-        return self.landing.stream(spec, files_per_batch)
+        """A whole table as a stream of several batches, landed as files without a shuffle."""
+        rows = self.table(spec)
+        self.landing.deliver(spec, rows, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
+        files = len(self.landing.read(spec).inputFiles())
+        return self.landing.stream(spec, files_per_batch=math.ceil(files / REPLAY_BATCHES))
 
     def stream_options(self, *remembered: TableSpec, interval: str | None = None) -> StreamOptions:
         """Options for a new stream, with state partitions to suit the tables it remembers."""

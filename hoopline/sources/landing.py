@@ -27,10 +27,12 @@ class Landing:
         self.spark, self.root = spark, root
         self._folder = Folder(spark, root)
 
-    def deliver(self, spec: TableSpec, rows: DataFrame) -> None:
+    def deliver(self, spec: TableSpec, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Land rows. They are written aside and moved in whole, so no reader sees a part."""
         name = uuid.uuid4().hex
         writer = rows.selectExpr(*spec.columns).write.format(_file_format(spec))
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.options(**_WRITE_OPTIONS).save(f"{self.root}/_arriving/{name}")
         self._folder.rename(f"_arriving/{name}", f"{spec.name}/{name}")
 
