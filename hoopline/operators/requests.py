@@ -88,7 +88,7 @@ def distinct_states_by_day(requests: DataFrame) -> DataFrame:
 def frequent_states(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The states that make up at least ``min_share`` of valid requests, with exact counts."""
     counts = valid_requests(requests).groupBy(*STATE).agg(*named(requests="count(*)"))
-    return counts.where(F.col("requests") >= counts.agg(F.sum("requests")).scalar() * min_share)
+    return counts.where(F.col("requests") / counts.agg(F.sum("requests")).scalar() >= min_share)
 
 
 def what_if_states(plays: DataFrame, max_points: int = 3) -> DataFrame:

@@ -9,14 +9,12 @@ from hoopline.operators.skew import Slices
 from hoopline.storage import checkpoint, scratch_tables
 
 
-def _relabel(rows: DataFrame, column: str, spread_by: str, leaders: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` of stored ``rows`` by its leader, if it has one."""
-    lookup = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    return (
-        Slices.of(rows, [column], [spread_by])
-        .join(rows, lookup, "left")
-        .selectExpr(f"* EXCEPT ({column}, _leader)", f"coalesce(_leader, {column}) AS {column}")
-    )
+def _with_leader(rows: DataFrame, slices: Slices, leaders: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the leader of the node that ``slices`` are keyed by, or else that node."""
+    (node,) = slices.keys
+    lookup = leaders.selectExpr(f"node AS {node}", "leader AS _leader")
+    joined = slices.join(rows, lookup, "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(_leader, {node}) AS {name}")
 
 
 def _links(pairs: DataFrame) -> DataFrame:
@@ -37,6 +35,13 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _contract(links: DataFrame, count: int, leaders: DataFrame) -> DataFrame:
+    """The links that remain between the leaders of ``count`` stored links."""
+    led = _with_leader(links, Slices.of(links, ["a"], ["b"], count), leaders, "a_leader")
+    led = _with_leader(led, Slices.of(links, ["b"], ["a"], count), leaders, "b_leader")
+    return _links(led.selectExpr("a_leader AS a", "b_leader AS b"))
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Map each node that is linked to another by a pair ``(a, b)`` to its component's ``leader``.
 
@@ -47,15 +52,17 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     with scratch_tables(pairs.sparkSession) as store:
         links, merges = store(_links(pairs)), []
-        while not links.isEmpty():
+        while count := links.count():
             leaders = store(_leaders(links, seed=len(merges)))
-            half_merged = store(_relabel(links, "a", "b", leaders).distinct())
-            links = store(_links(_relabel(half_merged, "b", "a", leaders)))
-            merges.append(leaders)
-
-        components = merges.pop() if merges else links.selectExpr("a AS node", "b AS leader")
-        for earlier in reversed(merges):
-            components = _relabel(earlier, "leader", "node", components)
+            links = store(_contract(links, count, leaders))
+            merges.append((leaders, 2 * count))
+
+        # From the last pass back to the first, each node takes the final leader of its leader.
+        components = links.selectExpr("a AS node", "b AS leader")
+        for leaders, most_nodes in reversed(merges):
+            by_leader = Slices.of(leaders, ["leader"], ["node"], most_nodes)
+            followed = _with_leader(leaders, by_leader, components, "final")
+            components = followed.selectExpr("node", "final AS leader")
         return checkpoint(components)
 
 

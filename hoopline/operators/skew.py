@@ -108,13 +108,16 @@ class Slices:
     cuts: _Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+    ) -> Slices:
         """Measure ``rows`` and cut the groups that are too large for one task.
 
         This reads the key and order columns at once, so pass a table or a checkpoint. The result
-        serves any DataFrame derived from ``rows`` that still has those columns.
+        serves any DataFrame derived from ``rows`` that still has those columns. ``total`` saves
+        counting the rows if their number, or a close upper bound, is known.
         """
-        smallest, total = slice_rows(rows.sparkSession), rows.count()
+        smallest, total = slice_rows(rows.sparkSession), rows.count() if total is None else total
         if total <= smallest:
             return cls(keys, order)
         size = max(smallest, total // MAX_SLICES)

@@ -12,6 +12,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -30,6 +31,7 @@ DEFAULT_BUCKETS = 64
 DELIVERY, BUCKET = "delivery_id", "bucket"
 LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
 
+_PIECES_PER_CORE = 4
 _BUCKET_COUNT_MARK = "_buckets-"
 _STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
 
@@ -193,10 +195,14 @@ class KeyedTable:
     def _write(self, rows: DataFrame, name: str) -> list[int]:
         """Write rows by bucket to a new folder, and return the buckets that got any.
 
-        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks.
+        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks. If
+        there are too few buckets to keep all cores busy, each is salted into several pieces.
         """
+        wanted = _PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism
         order = [column for column in (BUCKET, *self._key) if column in rows.columns]
-        arranged = rows.hint("rebalance", BUCKET).sortWithinPartitions(*order)
+        piece = f"pmod(xxhash64({', '.join(order)}), {math.ceil(wanted / self._bucket_count)})"
+        salted = rows.selectExpr("*", f"{piece} AS _piece").hint("rebalance", BUCKET, "_piece")
+        arranged = salted.drop("_piece").sortWithinPartitions(*order)
         arranged.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
         return self._buckets_in(name)
 

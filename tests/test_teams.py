@@ -91,12 +91,13 @@ def test_unconverged_ratings_are_refused(spark, season, monkeypatch):
         ratings.margin_ratings(results(spark, season))
 
 
-def test_groups_follow_chains_of_any_length(spark):
+def test_groups_follow_chains_of_any_length(spark, either_slicing):
     chain = [(f"t{n:03}", f"t{n + 1:03}") for n in range(60)]
+    chain += [("t000", f"t{n:03}") for n in range(2, 22)]
     others = [("b", "a"), ("a", "b"), (None, "a"), ("solo", "solo"), ("alone", None), (None, None)]
     games = results(spark, [(*sides, None, None) for sides in chain + others])
     assert {row.team: row[1:] for row in schedule.schedule_groups(games).collect()} == {
-        **{f"t{n:03}": ("t000", 61, 60) for n in range(61)},
+        **{f"t{n:03}": ("t000", 61, 80) for n in range(61)},
         **dict.fromkeys("ab", ("a", 2, 3)),
         "solo": ("solo", 1, 1),
         "alone": ("alone", 1, 1),
