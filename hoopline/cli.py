@@ -150,7 +150,8 @@ def score(spark: SparkSession, warehouse: str, model_path: str, game_id: str | N
 
 def rescore(spark: SparkSession, warehouse: str, model_path: str) -> None:
     """Score only the games with missing or outdated predictions."""
-    _print(asdict(scoring.rescore_stale_games(Warehouse(spark, warehouse), model_path)))
+    target = Warehouse(spark, warehouse)
+    _print(asdict(scoring.rescore_stale_games(target.plays.read(), target.predictions, model_path)))
 
 
 def predict(

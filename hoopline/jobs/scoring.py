@@ -54,28 +54,33 @@ def score_warehouse(
     warehouse: Warehouse, model_path: str, game_id: str | None = None
 ) -> ScoringRun:
     """Score the eligible plays of all games, or of one, and upsert the probabilities."""
-    model = WinModel.load(warehouse.spark, model_path)
     warehouse.plays.prepare()
-    warehouse.predictions.prepare()
-    plays = warehouse.plays.read(game_id)
-    scored_at = _scoring_time(plays, warehouse.predictions.read(game_id))
+    return score_plays(warehouse.plays.read(game_id), warehouse.predictions, model_path, game_id)
+
+
+def score_plays(
+    plays: DataFrame, predictions: KeyedTable, model_path: str, game_id: str | None = None
+) -> ScoringRun:
+    """``score_warehouse`` for plays from any source."""
+    model = WinModel.load(plays.sparkSession, model_path)
+    predictions.prepare()
+    if game_id is not None:
+        plays = plays.where(F.col("game_id") == game_id)
+    scored_at = _scoring_time(plays, predictions.read(game_id))
     scores = model.score_plays(plays).withColumn("scored_at", scored_at)
-    return ScoringRun(model_path, warehouse.predictions.upsert(scores), game_id)
+    return ScoringRun(model_path, predictions.upsert(scores), game_id)
 
 
-def rescore_stale_games(warehouse: Warehouse, model_path: str) -> ScoringRun:
+def rescore_stale_games(plays: DataFrame, predictions: KeyedTable, model_path: str) -> ScoringRun:
     """Score the games in the scoring backlog, each in full so that its timeline has one model."""
-    model = WinModel.load(warehouse.spark, model_path)
-    warehouse.plays.prepare()
-    warehouse.predictions.prepare()
-    plays, predictions = warehouse.plays.read(), warehouse.predictions.read()
-    scored_at = _scoring_time(plays, predictions)
-    with scratch_tables(warehouse.spark) as store:
-        backlog = store(scoring_backlog(plays, predictions).select("game_id"))
-        nearby = warehouse.plays.read_near(backlog)
-        stale_plays = game_slices(nearby).join(nearby, backlog, "left_semi")
-        scores = model.score_plays(stale_plays).withColumn("scored_at", scored_at)
-        return ScoringRun(model_path, warehouse.predictions.upsert(scores))
+    model = WinModel.load(plays.sparkSession, model_path)
+    predictions.prepare()
+    stored = predictions.read()
+    with scratch_tables(plays.sparkSession) as store:
+        backlog = store(scoring_backlog(plays, stored).select("game_id"))
+        scores = model.score_plays(game_slices(plays).join(plays, backlog, "left_semi"))
+        written = predictions.upsert(scores.withColumn("scored_at", _scoring_time(plays, stored)))
+    return ScoringRun(model_path, written)
 
 
 def merge_score_batches(

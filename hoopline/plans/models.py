@@ -6,6 +6,8 @@ with the same settings, and train it first if there is none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from hoopline.operators.splits import split_games
 from hoopline.plans.workspace import Workspace, model_shelf
 from hoopline.schemas import PLAY_KEY, PLAYS, PREDICTION_REQUESTS, PREDICTIONS, TRAINING_RUNS
 from hoopline.sources.tables import read_table
-from hoopline.sources.warehouse import Warehouse
 from hoopline.storage import new_work_folder
 
 
@@ -26,9 +27,13 @@ def _saved_model(spark: SparkSession, data_dir: str, settings: Boosting) -> WinM
     return WinModel.load(spark, model_shelf(spark, data_dir, settings).model_path())
 
 
-def _written_scores(warehouse: Warehouse, run: scoring.ScoringRun) -> DataFrame:
-    rows = warehouse.predictions.read()
-    return rows.where(F.col("model_path") == run.model_path).drop("scored_at")
+def _scores_written_by(
+    job: Callable[..., scoring.ScoringRun], spark: SparkSession, data_dir: str, settings: Boosting
+) -> DataFrame:
+    model_path = model_shelf(spark, data_dir, settings).model_path()
+    predictions = Workspace(spark, data_dir).warehouse(PREDICTIONS).predictions
+    job(read_table(spark, data_dir, PLAYS), predictions, model_path)
+    return predictions.read().where(F.col("model_path") == model_path).drop("scored_at")
 
 
 def train_win_model(
@@ -62,18 +67,14 @@ def score_warehouse(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Score every eligible play into the prediction table, and return the model's rows there."""
-    model_path = model_shelf(spark, data_dir, settings).model_path()
-    warehouse = Workspace(spark, data_dir).warehouse(PLAYS, PREDICTIONS)
-    return _written_scores(warehouse, scoring.score_warehouse(warehouse, model_path))
+    return _scores_written_by(scoring.score_plays, spark, data_dir, settings)
 
 
 def rescore_stale_games(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Score only the games in the backlog, and return the model's rows in the prediction table."""
-    model_path = model_shelf(spark, data_dir, settings).model_path()
-    warehouse = Workspace(spark, data_dir).warehouse(PLAYS, PREDICTIONS)
-    return _written_scores(warehouse, scoring.rescore_stale_games(warehouse, model_path))
+    return _scores_written_by(scoring.rescore_stale_games, spark, data_dir, settings)
 
 
 def score_requests(

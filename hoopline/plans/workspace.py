@@ -72,7 +72,7 @@ class Workspace:
         rows = self.table(spec)
         self.landing.deliver(spec, rows, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
         files = len(self.landing.read(spec).inputFiles())
-        return self.landing.stream(spec, files_per_batch=math.ceil(files / REPLAY_BATCHES))
+        return self.landing.stream(spec, files_per_batch=max(files // REPLAY_BATCHES, 1))
 
     def stream_options(self, *remembered: TableSpec, interval: str | None = None) -> StreamOptions:
         """Options for a new stream, with state partitions to suit the tables it remembers."""

@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins on text keys spend most of their time sorting; small enough partitions can hash instead.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets streams share generated code instead of compiling it again for each.

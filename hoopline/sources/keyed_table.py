@@ -12,7 +12,6 @@ has one writer at a time.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -31,9 +30,12 @@ DEFAULT_BUCKETS = 64
 DELIVERY, BUCKET = "delivery_id", "bucket"
 LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
 
-_PIECES_PER_CORE = 4
+# Up to this many, a file per task and bucket costs less than gathering each bucket's rows.
+_MAX_BUCKETS_WITHOUT_SHUFFLE = 16
 _BUCKET_COUNT_MARK = "_buckets-"
-_STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
+_STAGING = "_staging"
+# The marks that a staged change collects, in this order.
+_READY, _OVERWRITTEN, _PUBLISHED = "_READY", "_OVERWRITTEN", "_PUBLISHED"
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +44,10 @@ class ConstraintError(ValueError):
     """Rows to be written repeat a key, or lack a key or required value."""
 
 
+class UnfinishedChangeError(RuntimeError):
+    """A writer is publishing a change, or stopped while doing so."""
+
+
 class KeyedTable:
     """A table with a unique key at ``path``. ``buckets`` applies if it has to be created."""
 
@@ -62,10 +68,9 @@ class KeyedTable:
 
         A new table is empty, or holds ``initial_rows``, whose key is trusted to be unique.
         """
-        for name in self._folder.children(_STAGING):
-            if self._folder.exists(f"{_STAGING}/{name}/{_READY}"):
-                _log.warning("Finishing an interrupted change to %s", self.path)
-                self._publish(f"{_STAGING}/{name}")
+        for stage in self._unpublished():
+            _log.warning("Finishing an interrupted change to %s", self.path)
+            self._publish(stage)
         if self._folder.has_children(prefix=BUCKET):
             return
         self._folder.touch(f"{_BUCKET_COUNT_MARK}{self._bucket_count}")
@@ -75,8 +80,11 @@ class KeyedTable:
     def read(self, first_key: str | None = None) -> DataFrame:
         """The current rows; with ``first_key``, such as a game id, those of that value alone.
 
-        The result refers to the present files, so read again after a change.
+        The result refers to the present files, so read again after a change. Raises
+        ``UnfinishedChangeError`` rather than show buckets that are only half replaced.
         """
+        if any(map(self._replaces_buckets, self._unpublished())):
+            raise UnfinishedChangeError(f"{self.path} is being changed, or needs prepare().")
         rows = self._read("")
         if first_key is not None:
             value = F.lit(first_key)
@@ -117,7 +125,7 @@ class KeyedTable:
             matches = self._read("", touched).join(doomed, keys.columns, "left_semi")
             if changed := self._buckets_of(matches):
                 kept = self._read("", changed).join(doomed, keys.columns, "left_anti")
-                for bucket in set(changed) - set(self._write(kept, f"{stage}/rewritten")):
+                for bucket in set(changed) - set(self._write(kept, f"{stage}/replacing")):
                     self._folder.make(f"{stage}/emptied/{BUCKET}={bucket}")
 
     def _add(self, rows: DataFrame) -> list[int]:
@@ -130,20 +138,28 @@ class KeyedTable:
             arrivals = f"{stage}/incoming"
             touched = self._write(rows, arrivals)
             buckets = self._check(self._read(arrivals), self._read("", touched)) if touched else []
-            changed = [row[BUCKET] for row in buckets if row.known_keys]
-            if changed:
-                incoming, stored = self._read(arrivals, changed), self._read("", changed)
-                if version:
-                    incoming = self._newer(incoming, stored, version)
-                kept = stored.join(incoming, self._key, "left_anti")
-                self._write(kept.unionByName(incoming), f"{stage}/rewritten")
-            for bucket in set(touched) - set(changed):
-                name = f"{BUCKET}={bucket}"
-                self._folder.rename(f"{arrivals}/{name}", f"{stage}/added/{name}")
+            overlapping = [row[BUCKET] for row in buckets if row.known_keys]
+            if overlapping:
+                self._stage_replacement(stage, overlapping, version)
+            self._move_buckets(set(touched) - set(overlapping), arrivals, f"{stage}/added")
         count = sum(row.rows for row in buckets)
-        _log.info("Merged %d rows into %s, rewriting %d buckets", count, self.path, len(changed))
+        _log.info("Merged %d rows into %s; %d buckets overlap", count, self.path, len(overlapping))
         return count
 
+    def _stage_replacement(self, stage: str, buckets: list[int], version: str | None) -> None:
+        """Let the incoming rows replace their buckets, and add the rows that stay back as files.
+
+        Those are the bulk of the data, and this way they are written only once.
+        """
+        arrivals, replacing = f"{stage}/incoming", f"{stage}/replacing"
+        if version:
+            newer = self._newer(self._read(arrivals, buckets), self._read("", buckets), version)
+            buckets = self._write(newer, replacing)
+        else:
+            self._move_buckets(buckets, arrivals, replacing)
+        kept = self._read("", buckets).join(self._read(replacing), self._key, "left_anti")
+        self._write(kept, f"{stage}/added")
+
     def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
         """Check the constraints, and count per bucket the ``rows`` and their ``known_keys``."""
         required = [*self._key, *self.spec.required]
@@ -174,36 +190,47 @@ class KeyedTable:
 
     @contextmanager
     def _change(self) -> Iterator[str]:
-        """A staging folder whose ``added``, ``rewritten`` and ``emptied`` buckets get published."""
+        """A staging folder whose ``replacing``, ``emptied`` and ``added`` buckets get published."""
         with self._folder.scratch(_STAGING) as stage:
             yield stage
             self._folder.touch(f"{stage}/{_READY}")
             self._publish(stage)
 
+    def _unpublished(self) -> list[str]:
+        stages = [f"{_STAGING}/{name}" for name in self._folder.children(_STAGING)]
+        return [stage for stage in stages if self._folder.exists(f"{stage}/{_READY}")]
+
+    def _replaces_buckets(self, stage: str) -> bool:
+        return self._folder.has_children(f"{stage}/replacing", BUCKET)
+
     def _publish(self, stage: str) -> None:
         """Apply a staged change. Repeating this after a stop at any point gives the same table."""
+        # Once files have been added, overwriting again would drop them.
+        overwritten = f"{stage}/{_OVERWRITTEN}"
+        if self._replaces_buckets(stage) and not self._folder.exists(overwritten):
+            self._overwrite_buckets(self._read(f"{stage}/replacing"))
+            self._folder.touch(overwritten)
+        for bucket in self._buckets_in(f"{stage}/emptied"):
+            self._write_empty_bucket(bucket)
         for bucket in self._buckets_in(f"{stage}/added"):
             source = f"{stage}/added/{BUCKET}={bucket}"
             for file in self._folder.children(source):
                 self._folder.rename(f"{source}/{file}", f"{BUCKET}={bucket}/{file}")
-        if self._folder.has_children(f"{stage}/rewritten", BUCKET):
-            self._overwrite_buckets(self._read(f"{stage}/rewritten"))
-        for bucket in self._buckets_in(f"{stage}/emptied"):
-            self._write_empty_bucket(bucket)
         self._folder.rename(f"{stage}/{_READY}", f"{stage}/{_PUBLISHED}")
 
+    def _move_buckets(self, buckets: Collection[int], source: str, target: str) -> None:
+        for bucket in buckets:
+            self._folder.rename(f"{source}/{BUCKET}={bucket}", f"{target}/{BUCKET}={bucket}")
+
     def _write(self, rows: DataFrame, name: str) -> list[int]:
         """Write rows by bucket to a new folder, and return the buckets that got any.
 
-        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks. If
-        there are too few buckets to keep all cores busy, each is salted into several pieces.
+        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks.
         """
-        wanted = _PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if self._bucket_count > _MAX_BUCKETS_WITHOUT_SHUFFLE:
+            rows = rows.hint("rebalance", BUCKET)
         order = [column for column in (BUCKET, *self._key) if column in rows.columns]
-        piece = f"pmod(xxhash64({', '.join(order)}), {math.ceil(wanted / self._bucket_count)})"
-        salted = rows.selectExpr("*", f"{piece} AS _piece").hint("rebalance", BUCKET, "_piece")
-        arranged = salted.drop("_piece").sortWithinPartitions(*order)
-        arranged.write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
+        rows.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
         return self._buckets_in(name)
 
     def _overwrite_buckets(self, rows: DataFrame) -> None:

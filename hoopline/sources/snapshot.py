@@ -54,6 +54,7 @@ EXPORTED_PLAYS = TableSpec(
 # Quotes are doubled, a backslash is an ordinary character, and no space is trimmed.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

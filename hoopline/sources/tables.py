@@ -29,9 +29,9 @@ def read_table(
 ) -> DataFrame:
     """One table with its declared schema, or one game's rows, in a warehouse from one bucket."""
     path = table_path(folder, spec)
-    if game_id is not None and (keyed := KeyedTable(spark, spec, path)).exists():
-        return keyed.read(game_id)
-    rows = spark.read.schema(spec.schema).parquet(path).drop(BUCKET)
+    rows = spark.read.schema(spec.schema).parquet(path)
+    if BUCKET in rows.columns:
+        return KeyedTable(spark, spec, path).read(game_id)
     return rows if game_id is None else rows.where(F.col("game_id") == game_id)
 
 

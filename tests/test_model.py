@@ -144,9 +144,9 @@ def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
     warehouse.plays.prepare(table(spark, PLAYS, rows))
     warehouse.predictions.prepare(table(spark, PREDICTIONS, earlier))
 
-    path = trained.model_path
+    path, plays = trained.model_path, warehouse.plays.read()
     assert scoring.score_warehouse(warehouse, path, "new") == scoring.ScoringRun(path, 1, "new")
-    assert scoring.rescore_stale_games(warehouse, path).scored_rows == 2
+    assert scoring.rescore_stale_games(plays, warehouse.predictions, path).scored_rows == 2
     stored = by_key(warehouse.predictions.read(), "game_id", "play_id", "model_path")
     assert [stored.pop((row["game_id"], "p1", "old")) for row in earlier] == earlier
     chances = {key[:2]: row["home_win_probability"] for key, row in stored.items()}
@@ -154,8 +154,8 @@ def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
     assert chances["stale", "p1"] == chances["stale", "p2"] > 0.5 > chances["new", "p1"]
 
     files = data_files(warehouse.predictions.path)
-    assert scoring_backlog(warehouse.plays.read(), warehouse.predictions.read()).isEmpty()
-    assert scoring.rescore_stale_games(warehouse, path).scored_rows == 0
+    assert scoring_backlog(plays, warehouse.predictions.read()).isEmpty()
+    assert scoring.rescore_stale_games(plays, warehouse.predictions, path).scored_rows == 0
     assert data_files(warehouse.predictions.path) == files
 
 

@@ -11,7 +11,8 @@ from tests.support import at, by_key, play, records, table
 
 AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "#", "a"]
 TEXTS = ["".join(chars) for size in range(4) for chars in itertools.product(AWKWARD, repeat=size)]
-TEXTS += [None, "null", "\t🏀 é", "\0", 'a,\0"', "﻿", " ", "long " * 50_000]
+TEXTS += [None, "null", "\t🏀 é", "\0", 'a,\0"', "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
+TEXTS += ["long " * 50_000]
 
 
 def lines(spark, spec, *texts):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from hoopline.jobs.cleanup import delete_games
 from hoopline.operators.audits import rows_per_game
 from hoopline.schemas import GAMES, PLAYS, PREDICTIONS
-from hoopline.sources.keyed_table import ConstraintError, KeyedTable
+from hoopline.sources.keyed_table import ConstraintError, KeyedTable, UnfinishedChangeError
 from hoopline.sources.warehouse import TABLES, Warehouse
+from hoopline.storage import Folder
 from tests.support import Stopped, at, by_key, data_files, play, stop, table
 
 
@@ -70,7 +73,9 @@ def test_the_latest_delivery_wins_in_any_order(spark, stored):
 
     stored.upsert(table(spark, GAMES, [{"game_id": "a", "updated_at": at(30)}]))
     assert deliver("first", day=2, fetch_id=5) == "first"
+    files = data_files(stored.path)
     assert deliver("older", day=1, fetch_id=9) == "first"
+    assert data_files(stored.path) == files
     assert deliver("tied, later id", day=2, fetch_id=6) == "tied, later id"
 
 
@@ -84,13 +89,43 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(spark, stored, monkey
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(KeyedTable, "_overwrite_buckets", lose_buckets_and_stop)
         stored.upsert(games(spark, **everything))
-    assert statuses(stored) == {}
+    with pytest.raises(UnfinishedChangeError):
+        stored.read()
 
     stored.upsert(games(spark, a="newer"))
     stored.prepare()
     assert statuses(stored) == {**everything, "a": "newer", "h": "old"}
 
 
+def test_a_change_completes_even_if_every_run_stops_after_one_step(spark, stored, monkeypatch):
+    rename = Folder.rename
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        stop()
+
+    change = dict.fromkeys("auvwxyz", "new")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "_publish", stop)
+        stored.upsert(games(spark, **change))
+    monkeypatch.setattr(Folder, "rename", rename_and_stop)
+    stops = 0
+    while any(Path(stored.path).glob("_staging/*/_READY")):
+        with pytest.raises(Stopped):
+            stored.prepare()
+        stops += 1
+    assert stops > 3
+    assert statuses(stored) == {**OLD, **change}
+
+
+def test_a_table_with_many_buckets_gets_one_file_per_bucket(spark, tmp_path):
+    wide = KeyedTable(spark, GAMES, str(tmp_path / "games"), buckets=17)
+    wide.prepare(games(spark, **dict.fromkeys(map(str, range(300)), "old")).repartition(4))
+    wide.upsert(games(spark, **{"7": "new"}))
+    assert len(data_files(wide.path)) == 17 + 1
+    assert Counter(statuses(wide).values()) == {"old": 299, "new": 1}
+
+
 def test_a_folder_with_other_data_is_refused(spark, tmp_path):
     games(spark, a="old").write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="other data"):
