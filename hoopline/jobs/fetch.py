@@ -50,7 +50,7 @@ def fetch(
     Returns per key: ``ok``, ``attempts``, and the document's ``fetch_id`` and ``body_bytes`` or
     else an ``error``.
     """
-    keys = checkpoint(keys.select("key").distinct())
+    keys = checkpoint(keys.select("key").dropna().distinct())
     for retry in range(max_calls):
         calls = checkpoint(
             _last_calls(keys, journal)

@@ -148,14 +148,22 @@ def feed_corrections(summaries: DataFrame, plays: DataFrame) -> DataFrame:
     """
     compared = sorted(set(PLAYS.columns) - {*PLAY_KEY, "raw_json", "updated_at"})
     values = f"struct({', '.join(compared)})"
-    latest = last_per_key(parse_summaries(summaries).drop("header"), ["game_id"], FETCH_ORDER)
-    documents = checkpoint(latest.join(plays.select("game_id").distinct(), "game_id"))
+    origins = parse_summaries(summaries).select("game_id", *FETCH_ORDER)
+    stored_games = plays.select("game_id").distinct()
+    latest = checkpoint(
+        last_per_key(origins, ["game_id"], FETCH_ORDER)
+        .join(stored_games, "game_id")
+        .select("game_id", "fetch_id")
+    )
+    # Only these few documents have their plays read.
+    responses = summaries.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    documents = parse_summaries(responses)
 
     listed = flatten_plays(documents).selectExpr(*PLAY_KEY, "fetch_id", f"{values} AS sent")
     sent = last_per_key(listed, PLAY_KEY, ["sent.sequence_number"])
     stored = (
         game_slices(plays)
-        .join(plays, documents.select("game_id", "fetch_id"))
+        .join(plays, latest)
         .selectExpr(*PLAY_KEY, "fetch_id AS compared_with", f"{values} AS stored")
     )
     change = "CASE WHEN stored IS NULL THEN 'added' WHEN sent IS NULL THEN 'withdrawn' END"

@@ -34,5 +34,6 @@ def definition(name: str) -> str:
     """One self-contained DuckDB statement for a query, over views named after the tables."""
     statements: dict[str, str] = {}
     _gather(name, statements)
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in statements.items())
+    # Inlining the parts can end in an internal error of DuckDB 2.0.
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in statements.items())
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -12,9 +12,13 @@ WITH loads AS (
     QUALIFY row_number() OVER (
         PARTITION BY game_id, play_id ORDER BY event_id DESC NULLS LAST, sequence_number DESC
     ) = 1
+), counts AS (
+    SELECT game_id, count(*) AS stored, count(event_id) AS written,
+           count(home_score::BIGINT + away_score + score_margin + seconds_remaining) AS complete
+    FROM new_plays
+    GROUP BY game_id
 )
-SELECT game_id, game_date, short_name, status, g.event_id IS NOT NULL AS loaded,
-       count(p.play_id) AS plays, count(p.event_id) AS loaded_plays,
-       count(home_score::BIGINT + away_score + score_margin + seconds_remaining) AS eligible_plays
-FROM new_games g LEFT JOIN new_plays p USING (game_id)
-GROUP BY ALL
+SELECT game_id, game_date, short_name, status, event_id IS NOT NULL AS loaded,
+       coalesce(stored, 0) AS plays, coalesce(written, 0) AS loaded_plays,
+       coalesce(complete, 0) AS eligible_plays
+FROM new_games LEFT JOIN counts USING (game_id)

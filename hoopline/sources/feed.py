@@ -38,15 +38,20 @@ RESPONSE_COLUMNS = {
 _RESPONSES_PER_BATCH = 64
 
 
-def url_feed(url_template: str, connections: int = 8) -> Feed:
-    """Request ``url_template`` with ``{key}`` filled in, from ``connections`` tasks at a time."""
+def url_feed(
+    url_template: str, connections: int = 8, open_url: Callable = urllib.request.urlopen
+) -> Feed:
+    """Request ``url_template`` with ``{key}`` filled in, from ``connections`` tasks at a time.
+
+    Pass another ``open_url`` to add headers or a proxy.
+    """
     columns, batch_size = list(RESPONSE_COLUMNS), _RESPONSES_PER_BATCH
 
     def request(key: str, timeout: float) -> tuple[int | None, str | None, str | None]:
         url = url_template.format(key=urllib.parse.quote(key, safe=""))
         try:
             try:
-                answer = urllib.request.urlopen(url, timeout=timeout)
+                answer = open_url(url, timeout=timeout)
             except urllib.error.HTTPError as refusal:
                 answer = refusal
             with answer:

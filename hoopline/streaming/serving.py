@@ -17,6 +17,7 @@ from hoopline.operators.picking import first_rows
 from hoopline.operators.requests import check_states, validate_requests
 from hoopline.operators.season import NEWEST_TRAINING_RUN_FIRST
 from hoopline.sources.warehouse import Warehouse
+from hoopline.streaming.copies import thin_copies
 from hoopline.streaming.runner import StreamOptions
 
 # Retraining holds up the ingest stream, so it takes few large steps instead of many small ones.
@@ -29,6 +30,7 @@ def checked_requests(requests: DataFrame, max_delay: str | None = None) -> DataF
     With a ``max_delay`` such as ``"10 days"``, ids are forgotten after that long, and requests
     that arrive later still are dropped.
     """
+    requests = thin_copies(requests, "request_id")
     if max_delay is None:
         return validate_requests(requests)
     timely = requests.withWatermark("received_at", max_delay)

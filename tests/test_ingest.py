@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import urllib.error
 import uuid
 from collections import defaultdict
 
@@ -13,7 +15,7 @@ from hoopline.plans import feed, loading
 from hoopline.plans.definitions import definition
 from hoopline.schemas import INGEST_REQUESTS, PLAYS, SCOREBOARDS, SUMMARIES
 from hoopline.session import local_frame
-from hoopline.sources.feed import recorded_feed
+from hoopline.sources.feed import recorded_feed, url_feed
 from hoopline.sources.landing import Landing
 from hoopline.sources.ledger import IngestEntries
 from hoopline.sources.warehouse import Warehouse
@@ -208,6 +210,20 @@ def test_fetching_stops_at_success_and_resumes_without_repeating_a_call(
     assert (len(calls), calls["quick", 1]["body"]) == (12, "{ }")
 
 
+def test_a_url_feed_turns_errors_and_timeouts_into_responses(spark):
+    def open_url(url, timeout):
+        if url.endswith("slow"):
+            raise TimeoutError(f"{url} after {timeout} s")
+        raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO(url.encode()))
+
+    calls = local_frame(spark, [("a/b", 1), ("slow", 2)], {"key": "string", "attempt": "int"})
+    responses = url_feed("feed:{key}", connections=1, open_url=open_url)(calls, 3)
+    assert sorted(map(tuple, responses.drop("fetch_id", "fetched_at").collect())) == [
+        ("a/b", 1, 503, "feed:a%2Fb", None),
+        ("slow", 2, None, None, "TimeoutError: feed:slow after 3 s"),
+    ]
+
+
 def test_sample_fetches_match_a_loop(spark, data_dir):
     verdicts = connect(data_dir).sql(definition("validate_summaries")).to_arrow_table().to_pylist()
     calls = defaultdict(list)

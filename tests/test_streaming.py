@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming import live, monitoring, serving
+from hoopline.streaming.copies import thin_copies
 from hoopline.streaming.runner import StreamOptions
 from hoopline.streaming.warehouse import discover_events, ingest_summaries, merge_scores
 from tests.support import at, by_key, game_document, play, records, scoreboard, summary, table
@@ -62,6 +64,12 @@ def request(request_id, received_at, period=4):
     return dict(zip(PREDICTION_REQUESTS.columns, (request_id, received_at, period, 60, 9, 1, None)))
 
 
+def test_copies_are_thinned_before_the_shuffle_and_no_key_is_lost(spark):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    keys = Counter(row.key for row in thin_copies(rows, "key").collect())
+    assert (len(keys), keys[-1]) == (2001, 2)
+
+
 def test_an_event_is_queued_once_across_restarts(rig):
     games = table(rig.spark, GAMES, [{"game_id": "1", "status": "FINAL"}])
     for board in (scoreboard(1, 9, "1", 2), scoreboard(2, 1, "2", "3")):
