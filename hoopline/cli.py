@@ -211,6 +211,11 @@ def delete_games(spark: SparkSession, warehouse: str, status: str) -> None:
     cleanup.delete_games(Warehouse(spark, warehouse), F.col("status") == status)
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Merge the small files that many loads leave behind."""
+    _print({table.spec.name: table.compact() for table in Warehouse(spark, warehouse).tables})
+
+
 def follow_feed(
     spark: SparkSession, warehouse: str, landing: str, run_folder: str, interval: str | None = None
 ) -> None:
@@ -273,6 +278,7 @@ COMMANDS = (
     report,
     refresh_season,
     delete_games,
+    compact,
     follow_feed,
     follow_scores,
     answer,

@@ -117,10 +117,12 @@ class Slices:
         serves any DataFrame derived from ``rows`` that still has those columns. ``total`` saves
         counting the rows if their number, or a close upper bound, is known.
         """
-        smallest, total = slice_rows(rows.sparkSession), rows.count() if total is None else total
+        smallest = slice_rows(rows.sparkSession)
+        total = rows.count() if total is None else total
         if total <= smallest:
             return cls(keys, order)
         size = max(smallest, total // MAX_SLICES)
+        # Every step-th sampled row of a group becomes a cut, so small groups get none.
         step = min(SAMPLES_PER_SLICE, size)
         sample = rows.select(_place(keys, order).alias("place")).sample(step / size, seed=0)
         rank = "row_number() OVER (PARTITION BY place.key ORDER BY place.rank)"

@@ -32,6 +32,7 @@ LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
 
 # Up to this many, a file per task and bucket costs less than gathering each bucket's rows.
 _MAX_BUCKETS_WITHOUT_SHUFFLE = 16
+_SMALL_FILE_BYTES = 16 * 2**20
 _BUCKET_COUNT_MARK = "_buckets-"
 _STAGING = "_staging"
 # The marks that a staged change collects, in this order.
@@ -128,6 +129,21 @@ class KeyedTable:
                 for bucket in set(changed) - set(self._write(kept, f"{stage}/replacing")):
                     self._folder.make(f"{stage}/emptied/{BUCKET}={bucket}")
 
+    def compact(self, max_small_files: int = 16) -> int:
+        """Rewrite the buckets in which additions have left many small files, and count them."""
+
+        def is_crowded(bucket: int) -> bool:
+            name = f"{BUCKET}={bucket}"
+            needed = self._folder.size(name) // _SMALL_FILE_BYTES
+            return len(self._folder.children(name, "part-")) > needed + max_small_files
+
+        self.prepare()
+        crowded = list(filter(is_crowded, self._buckets_in("")))
+        if crowded:
+            with self._change() as stage:
+                self._write(self._read("", crowded).hint("rebalance", BUCKET), f"{stage}/replacing")
+        return len(crowded)
+
     def _add(self, rows: DataFrame) -> list[int]:
         with self._change() as stage:
             return self._write(self._laid_out(rows), f"{stage}/added")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hoopline.operators.skew import SLICE_ROWS_SETTING
 from hoopline.plans.catalog import ready_made_queries
 from hoopline.plans.definitions import defined_queries, definition
+from hoopline.schemas import GAMES, PLAYS
 from tests.support import assert_same_rows, connect
 
 # Results may depend on none of these.
@@ -18,7 +21,8 @@ UNUSUAL_SETTINGS = {
     "spark.sql.ansi.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
-ORDER_DEPENDENT = [
+SENSITIVE_QUERIES = [
+    "comeback_wins",
     "endpoint_latency_percentiles",
     "feed_corrections",
     "filter_options",
@@ -29,21 +33,40 @@ ORDER_DEPENDENT = [
     "play_log",
     "play_quality_audit",
     "request_feature_drift",
+    "season_board",
     "team_game_log",
 ]
 CASES = [(name, "usual") for name in defined_queries()]
-CASES += [(name, "unusual") for name in ORDER_DEPENDENT]
+CASES += [(name, "unusual") for name in SENSITIVE_QUERIES]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def folders(data_dir, tmp_path_factory):
+    """The sample tables, and a copy in which any optional value of a game or play may be null."""
+    damaged, source = tmp_path_factory.mktemp("damaged"), connect(data_dir)
+    for spec in (GAMES, PLAYS):
+        blanks = ", ".join(
+            f"if(hash({', '.join(spec.key)}, '{name}') % 12 = 0, NULL, {name}) AS {name}"
+            for name in spec.columns
+            if name not in spec.key + spec.required
+        )
+        rows = source.sql(f"SELECT * REPLACE ({blanks}) FROM {spec.name}").to_arrow_table()
+        pq.write_table(rows, damaged / f"{spec.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
+        if not (damaged / path.name).exists():
+            (damaged / path.name).symlink_to(path.resolve())
+    return {"usual": data_dir, "unusual": str(damaged)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     """The selected cases' results as futures; run side by side, they finish much sooner."""
     sessions = {"usual": spark, "unusual": spark.newSession()}
     for setting, value in UNUSUAL_SETTINGS.items():
         sessions["unusual"].conf.set(setting, value)
 
     def run(name, settings):
-        return ready_made_queries()[name](sessions[settings], data_dir).toArrow()
+        return ready_made_queries()[name](sessions[settings], folders[settings]).toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["settings"])
@@ -56,7 +79,7 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize(("name", "settings"), CASES)
-def test_query_matches_its_definition(results, data_dir, name, settings):
-    expected = connect(data_dir).sql(definition(name)).to_arrow_table()
+def test_query_matches_its_definition(results, folders, name, settings):
+    expected = connect(folders[settings]).sql(definition(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(results[name, settings].result(), expected)

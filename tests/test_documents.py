@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from hoopline.jobs.ingest import sort_summaries
 from hoopline.operators import audits, documents
@@ -142,6 +143,37 @@ def test_plays_accept_both_shapes_and_survive_wrong_ones(spark):
     assert [json.loads(row["raw_json"]) for row in plays] == elements
 
 
+def random_json(draw, members, depth):
+    """Any JSON value, with the feed's member names in all the wrong places."""
+    scalars = [None, True, 0, -3, 2**70, 1.5, 1e-30, "", "0", "7", "4:05", "home", 'é"\n🏀']
+    shape = draw.random()
+    if depth == 0 or shape < 0.3:
+        return draw.choice(scalars)
+    if shape < 0.5:
+        return [random_json(draw, members, depth - 1) for _ in range(draw.randrange(3))]
+    return {name: random_json(draw, members, depth - 1) for name in draw.sample(members, 4)}
+
+
+def test_no_shape_of_document_fails_or_loses_a_row(spark):
+    draw = random.Random(3)
+    of_headers = "id date name status type competitions competitors homeAway team".split()
+    of_plays = "id period number clock displayValue homeScore scoringPlay text team type".split()
+    bodies = [
+        {
+            "header": random_json(draw, of_headers, 5),
+            "plays": [random_json(draw, of_plays, 2) for _ in range(5)],
+        }
+        for _ in range(300)
+    ]
+    summaries = parsed(spark, *bodies)
+    games = records(flatten_games(summaries))
+    assert len(games) == len(bodies) and all(game["game_id"] for game in games)
+    plays = records(flatten_plays(summaries).orderBy("fetch_id", "sequence_number"))
+    assert all(row["play_id"] for row in plays)
+    sent = [element for body in bodies for element in body["plays"]]
+    assert [json.loads(row["raw_json"]) for row in plays] == sent
+
+
 def test_sample_plays_match_their_definition_and_keep_their_json(spark, data_dir):
     plays = feed.normalize_plays(spark, data_dir).toArrow()
     expected = connect(data_dir).sql(definition("flat_plays")).to_arrow_table()

@@ -33,7 +33,7 @@ OLD = dict.fromkeys("abcdefgh", "old")
 @pytest.fixture
 def stored(spark, tmp_path):
     keyed = KeyedTable(spark, GAMES, str(tmp_path / "games"), buckets=3)
-    keyed.prepare(games(spark, **OLD))
+    keyed.prepare(games(spark, **OLD).repartition(4, "game_id"))
     return keyed
 
 
@@ -126,6 +126,14 @@ def test_a_table_with_many_buckets_gets_one_file_per_bucket(spark, tmp_path):
     assert Counter(statuses(wide).values()) == {"old": 299, "new": 1}
 
 
+def test_compacting_merges_small_files_and_keeps_every_row(stored):
+    assert len(data_files(stored.path)) > 3
+    assert stored.compact() == 0
+    assert stored.compact(max_small_files=1) > 0
+    assert len(data_files(stored.path)) == 3
+    assert statuses(stored) == OLD
+
+
 def test_a_folder_with_other_data_is_refused(spark, tmp_path):
     games(spark, a="old").write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="other data"):
