@@ -94,8 +94,20 @@ class KeyedTable:
         return rows.drop(*LAYOUT_COLUMNS)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The buckets that hold the first key values of ``rows``, which is all a join needs."""
-        return self._read("", self._buckets_of(rows)).drop(*LAYOUT_COLUMNS)
+        """The part of the table that a join with ``rows`` on the first key column needs.
+
+        That is their buckets, and in those the range of their ids. Files are sorted by key, so
+        where ids grow over time, a change to recent games skips the row groups of all older ones.
+        """
+        first_key = F.col(self._key[0])
+        ends = [F.min(first_key).alias("low"), F.max(first_key).alias("high")]
+        named_rows = rows.where(first_key.isNotNull())
+        found = named_rows.groupBy(self._bucket_of(first_key).alias(BUCKET)).agg(*ends).collect()
+        near = self._read("", [row[BUCKET] for row in found]).drop(*LAYOUT_COLUMNS)
+        if not found or self.spec.columns[self._key[0]] != "string":
+            return near
+        low, high = min(row.low for row in found), max(row.high for row in found)
+        return near.where(first_key.between(low, high))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new by construction, such as fresh UUIDs."""
@@ -121,9 +133,9 @@ class KeyedTable:
         with self._change() as stage:
             # Once written, the keys have a known size, so Spark can tell whether to broadcast them.
             bucketed = keys.withColumn(BUCKET, self._bucket_of(F.col(self._key[0])))
-            touched = self._write(bucketed, f"{stage}/incoming")
+            self._write(bucketed, f"{stage}/incoming")
             doomed = self._read(f"{stage}/incoming").select(keys.columns)
-            matches = self._read("", touched).join(doomed, keys.columns, "left_semi")
+            matches = self.read_near(doomed).join(doomed, keys.columns, "left_semi")
             if changed := self._buckets_of(matches):
                 kept = self._read("", changed).join(doomed, keys.columns, "left_anti")
                 for bucket in set(changed) - set(self._write(kept, f"{stage}/replacing")):
@@ -153,7 +165,7 @@ class KeyedTable:
         with self._change() as stage:
             arrivals = f"{stage}/incoming"
             touched = self._write(rows, arrivals)
-            buckets = self._check(self._read(arrivals), self._read("", touched)) if touched else []
+            buckets = self._check(self._read(arrivals)) if touched else []
             overlapping = [row[BUCKET] for row in buckets if row.known_keys]
             if overlapping:
                 self._stage_replacement(stage, overlapping, version)
@@ -176,7 +188,7 @@ class KeyedTable:
         kept = self._read("", buckets).join(self._read(replacing), self._key, "left_anti")
         self._write(kept, f"{stage}/added")
 
-    def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
+    def _check(self, incoming: DataFrame) -> list[Row]:
         """Check the constraints, and count per bucket the ``rows`` and their ``known_keys``."""
         required = [*self._key, *self.spec.required]
         lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
@@ -184,10 +196,11 @@ class KeyedTable:
         per_bucket = named(
             rows="sum(rows)", repeats="sum(rows - 1)", gaps="sum(gaps)", known_keys="count(known)"
         )
+        known = self.read_near(incoming).selectExpr(*self._key, "true AS known")
         buckets = (
             incoming.groupBy(*self._key)
             .agg(*per_key)
-            .join(stored.selectExpr(*self._key, "true AS known"), self._key, "left")
+            .join(known, self._key, "left")
             .groupBy(BUCKET)
             .agg(*per_bucket)
             .collect()

@@ -53,6 +53,14 @@ def test_one_game_of_a_warehouse_is_read_from_one_bucket(spark, small_data_dir,
     assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
 
 
+def test_a_change_reads_only_the_range_of_its_games(spark, small_data_dir, tmp_path, plan_of):
+    warehouse = Warehouse.import_tables(spark, small_data_dir, str(tmp_path), PLAYS)
+    changed = spark.range(7, 9).selectExpr("CAST(id AS STRING) AS game_id")
+    plan = plan_of(warehouse.plays.read_near(changed))
+    assert "GreaterThanOrEqual(game_id,7), LessThanOrEqual(game_id,8)" in plan
+    assert re.search("PartitionFilters: .*bucket", plan)
+
+
 def test_a_body_is_parsed_once(large, data_dir, plan_of):
     assert plan_of(feed.normalize_plays(large, data_dir)).count("parseJson") == 1
 
