@@ -189,16 +189,27 @@ def test_extra_points_move_the_probability_their_way(spark, data_dir, trained):
 def test_cross_validation_scores_each_game_with_a_model_that_never_saw_it(
     spark, data_dir, monkeypatch
 ):
-    seen, fit = [], WinModel.fit
+    fit, score, fitted_on, scored_by = WinModel.fit_examples, WinModel.score, {}, {}
 
-    def recording_fit(frame, settings):
-        seen.append({row.game_id for row in frame.select("game_id").distinct().collect()})
-        return fit(frame, settings)
+    def recording_fit(examples, settings):
+        model = fit(examples, settings)
+        fitted_on[model] = dict(examples.groupBy("fold").sum("weight").collect())
+        return model
 
-    monkeypatch.setattr(WinModel, "fit", recording_fit)
+    def recording_score(model, rows):
+        scored_by.update({row.game_id: model for row in rows.select("game_id").collect()})
+        return score(model, rows)
+
+    monkeypatch.setattr(WinModel, "fit_examples", recording_fit)
+    monkeypatch.setattr(WinModel, "score", recording_score)
     games = by_key(models.cross_validate_win_model(spark, data_dir, TINY), "game_id")
-    for fold in range(5):
-        assert {game_id for game_id, row in games.items() if row["fold"] != fold} in seen
+    fold_rows = Counter()
+    for row in games.values():
+        fold_rows[row["fold"]] += row["frame_rows"]
+    assert sorted(fold_rows) == list(range(5))
+    for game_id, row in games.items():
+        other_folds = {fold: rows for fold, rows in fold_rows.items() if fold != row["fold"]}
+        assert fitted_on[scored_by[game_id]] == other_folds
     for label in (0, 1):
         sizes = Counter(row["fold"] for row in games.values() if row["home_win"] == label).values()
         assert max(sizes) - min(sizes) <= 1

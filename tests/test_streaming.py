@@ -31,7 +31,17 @@ from hoopline.streaming import live, monitoring, serving
 from hoopline.streaming.copies import thin_copies
 from hoopline.streaming.runner import StreamOptions
 from hoopline.streaming.warehouse import discover_events, ingest_summaries, merge_scores
-from tests.support import at, by_key, game_document, play, records, scoreboard, summary, table
+from tests.support import (
+    at,
+    by_key,
+    data_files,
+    game_document,
+    play,
+    records,
+    scoreboard,
+    summary,
+    table,
+)
 
 TINY = Boosting(trees=1, max_depth=2)
 
@@ -198,6 +208,17 @@ def test_starting_a_stream_leaves_the_session_as_it_was(rig):
     assert rig.spark.conf.getAll == before
 
 
+def test_batches_of_a_stateless_stream_can_rebalance_their_writes(rig):
+    wide = KeyedTable(rig.spark, GAMES, rig.output, buckets=17)
+    games = rig.deliver(GAMES, *({"game_id": str(number)} for number in range(300)))
+
+    def write(batch, _batch_id):
+        wide.prepare(batch.repartition(4))
+
+    rig.options.for_each_batch(games, write).awaitTermination()
+    assert len(data_files(wide.path)) == 17
+
+
 def test_a_request_is_answered_once_across_restarts(rig):
     frame = training_frame(table(rig.spark, PLAYS, [play("won", 1, 9, 1), play("lost", 1, 1, 9)]))
     model = WinModel(WinModel.fit(frame, TINY).trees, "m")
