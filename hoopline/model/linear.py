@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from hoopline.functions import named
-from hoopline.model.examples import as_vector, weighted_examples
+from hoopline.model.examples import as_vector
 from hoopline.operators.features import FEATURES
 from hoopline.operators.splits import NotEnoughGamesError
 from hoopline.session import local_frame
@@ -20,10 +20,10 @@ _TERM_COLUMNS = {
 }
 
 
-def _weighted_means(examples: DataFrame, **values: str) -> dict[str, float | None]:
+def _means(examples: DataFrame, **values: str) -> dict[str, float | None]:
     def mean(value: str) -> str:
         # A constant is its own mean; summing it could leave a tiny spread that is only rounding.
-        summed = f"sum(weight * CAST({value} AS DOUBLE)) / sum(weight)"
+        summed = f"avg(CAST({value} AS DOUBLE))"
         return f"IF(min({value}) = max({value}), min({value}), {summed})"
 
     means = named(**{name: mean(value) for name, value in values.items()})
@@ -36,22 +36,21 @@ def logistic_terms(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     The fit minimises the mean log loss plus ``penalty`` times the sum of squared weights, which
     also settles the weights of features that are sums of others.
     """
-    examples = weighted_examples(frame)
-    means = _weighted_means(examples, **{name: name for name in (*FEATURES, "home_win")})
+    examples = checkpoint(frame.select(*FEATURES, "home_win"))
+    means = _means(examples, **{name: name for name in (*FEATURES, "home_win")})
     if means["home_win"] in (None, 0, 1):
         raise NotEnoughGamesError("Fitting needs both home wins and home losses.")
     centred = {name: f"({name} - {means[name]!r}D)" for name in FEATURES}
-    variances = _weighted_means(examples, **{name: f"pow({centred[name]}, 2)" for name in FEATURES})
+    variances = _means(examples, **{name: f"pow({centred[name]}, 2)" for name in FEATURES})
     spreads = {name: variance**0.5 for name, variance in variances.items()}
 
     vector = as_vector(f"try_divide({centred[name]}, {spreads[name]!r}D)" for name in FEATURES)
     model = LogisticRegression(
         labelCol="home_win",
-        weightCol="weight",
         regParam=2 * penalty,
         standardization=False,
         maxIter=500,
-    ).fit(checkpoint(examples.select(vector.alias("features"), "home_win", "weight")))
+    ).fit(examples.select(vector.alias("features"), "home_win"))
 
     weights = model.coefficients.toArray().tolist()
     terms = [(name, means[name], spreads[name], weight) for name, weight in zip(FEATURES, weights)]

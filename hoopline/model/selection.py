@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import named, probability
 from hoopline.model.boosted import Boosting, WinModel
-from hoopline.model.examples import weighted_examples
 from hoopline.operators import metrics
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.splits import TEST_SIZE, deal_folds, split_games
@@ -36,11 +35,10 @@ _TRIAL_COLUMNS = {
 def cross_validate(plays: DataFrame, folds: int = 5, settings: Boosting = Boosting()) -> DataFrame:
     """Per game: the mean probability and Brier score from a model fitted on the other folds."""
     games = deal_folds(trainable_games(plays), folds, settings.seed)
-    frame = checkpoint(training_frame(plays, games).drop("play_id", "sequence_number"))
-    examples = weighted_examples(frame, "fold")
+    frame = checkpoint(training_frame(plays, games).drop("sequence_number"))
 
     def score_fold(fold: int) -> DataFrame:
-        model = WinModel.fit_examples(examples.where(F.col("fold") != fold), settings)
+        model = WinModel.fit(frame.where(F.col("fold") != fold), settings)
         return model.score(frame.where(F.col("fold") == fold))
 
     scored = reduce(DataFrame.union, map_concurrently(plays.sparkSession, score_fold, range(folds)))
@@ -69,11 +67,11 @@ def tune(
     spark = plays.sparkSession
     usable_games = split_games(trainable_games(plays), test_size, settings.seed).side("train")
     split = split_games(usable_games, test_size, settings.seed)
-    examples = weighted_examples(training_frame(plays, split.side("train")))
+    fitting = checkpoint(training_frame(plays, split.side("train")))
     validation = checkpoint(training_frame(plays, split.side("test")).select(*FEATURES, "home_win"))
 
     def run_trial(trial: Boosting) -> tuple[WinModel, Row]:
-        model = WinModel.fit_examples(examples, trial)
+        model = WinModel.fit(fitting, trial)
         tallies = metrics.tally(model.score(validation), [])
         return model, metrics.error_metrics(tallies, []).first()
 

@@ -47,10 +47,11 @@ def train_win_model(
 def holdout_predictions(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """The model's probability for every play of the games it was not fitted on."""
+    """Fit the model, and give its probability for every play of the games it was not fitted on."""
     plays = read_table(spark, data_dir, PLAYS)
     split = split_games(trainable_games(plays), seed=settings.seed)
-    return training.score_held_out(_saved_model(spark, data_dir, settings), plays, split).select(
+    model = WinModel.fit(training_frame(plays, split.side("train")), settings)
+    return training.score_held_out(model, plays, split).select(
         *PLAY_KEY, "home_win", "score_margin", "seconds_remaining", "home_win_probability"
     )
 
@@ -104,9 +105,12 @@ def cross_validate_win_model(
     return selection.cross_validate(read_table(spark, data_dir, PLAYS), settings=settings)
 
 
-def tune_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_win_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """The validation error of six combinations of tree depth and count; the best is saved."""
-    return selection.tune(read_table(spark, data_dir, PLAYS), new_work_folder(spark, "best-model"))
+    plays = read_table(spark, data_dir, PLAYS)
+    return selection.tune(plays, new_work_folder(spark, "best-model"), settings=settings)
 
 
 def logistic_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
