@@ -19,10 +19,14 @@ from hoopline.storage import checkpoint
 
 _POINT = ["model_path", "home_win_probability"]
 _RANGES_PER_MERGE = 32
+# Blocks have distinct rates, so n samples leave at most about n ** (2 / 3), and typically the cube
+# root of n. A task refuses to hold more than this many.
+MAX_BLOCKS = 5_000_000
 
 
 def _pooler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The task function, nested so that it ships by value and executors need no install."""
+    max_blocks = MAX_BLOCKS
 
     def pool(blocks: pd.DataFrame) -> pd.DataFrame:
         ranges = blocks.groupby(["model_path", SLICE], sort=False).ngroup().to_numpy()
@@ -40,6 +44,8 @@ def _pooler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         pooled = None
         for batch in batches:
             pooled = pool(pd.concat([pooled, batch], ignore_index=True))
+            if len(pooled) > max_blocks:
+                raise MemoryError(f"Pooling left more than {max_blocks} blocks in one task")
         if pooled is not None:
             yield pooled
 

@@ -40,10 +40,17 @@ def play_log(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def scored_plays(plays: DataFrame, predictions: DataFrame, slices: Slices, *kept: str) -> DataFrame:
+    """The order, ``kept`` columns and latest probability of every play, ready for a scan."""
+    narrow = plays.select("game_id", *PLAY_ORDER, *kept)
+    return slices.computed_once(with_probability(narrow, predictions))
+
+
 def timelines(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each game's ``probability`` and ``margin`` series in long form, without gaps or nulls."""
-    counted = game_slices(plays).scan(
-        with_probability(plays, predictions),
+    slices = game_slices(plays)
+    counted = slices.scan(
+        scored_plays(plays, predictions, slices, "score_margin"),
         running={
             "probabilities": "IF(home_win_probability IS NULL, 0, 1)",
             "margins": "IF(score_margin IS NULL, 0, 1)",
@@ -62,11 +69,13 @@ def timelines(plays: DataFrame, predictions: DataFrame) -> DataFrame:
 def lead_change_plays(plays: DataFrame) -> DataFrame:
     """The plays on which the lead passed directly from one side to the other."""
     slices = game_slices(plays)
-    with_lead = plays.where(f"{HAS_SCORE} AND score_margin IS NOT NULL")
+    with_lead = plays.where(f"{HAS_SCORE} AND score_margin IS NOT NULL").select(
+        "game_id", *PLAY_ORDER, "period", "clock_display", "score_margin"
+    )
     changes = slices.scan(with_lead, previous={"previous_margin": "score_margin"}).where(
         basketball.lead_changed("previous_margin", "score_margin")
     )
-    return slices.scan(changes, position="change_number").selectExpr(
+    return slices.scan(slices.computed_once(changes), position="change_number").selectExpr(
         "game_id",
         "play_id",
         "change_number",
@@ -79,10 +88,11 @@ def lead_change_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def _with_change(plays: DataFrame, predictions: DataFrame) -> DataFrame:
+def _with_change(plays: DataFrame, predictions: DataFrame, *kept: str) -> DataFrame:
     """Add how each play's probability differs from the last one known before it."""
-    paired = game_slices(plays).scan(
-        with_probability(plays, predictions),
+    slices = game_slices(plays)
+    paired = slices.scan(
+        scored_plays(plays, predictions, slices, "play_type_text", *kept),
         previous={"probability_before": "home_win_probability"},
     )
     return paired.selectExpr("*", "home_win_probability - probability_before AS change")
@@ -107,7 +117,7 @@ def turning_points(plays: DataFrame, predictions: DataFrame, per_game: int = 3)
 def play_type_impact(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """How far each type of play moves the win probability, late in a game and before."""
     return (
-        _with_change(plays, predictions)
+        _with_change(plays, predictions, "seconds_remaining", "scoring_play")
         .groupBy(*named(play_type="coalesce(play_type_text, 'unknown')", phase=PHASE))
         .agg(
             *named(

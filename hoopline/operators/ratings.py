@@ -1,7 +1,7 @@
 """Team ratings that allow for the strength of each team's opponents.
 
 Both ratings solve one equation per team, and each equation involves the team's opponents. The
-number of teams grows with the data, so the ratings stay in a DataFrame throughout: one pass joins
+number of teams grows with the data, so the ratings stay in a DataFrame throughout: one step joins
 them to the pairings and sums per team.
 """
 
@@ -18,7 +18,7 @@ from hoopline.operators.teams import pairings
 from hoopline.storage import checkpoint, scratch_tables
 
 MAX_PASSES = 1000
-_FIRST_STEP = 0.8
+_SAFE_STEP = 0.8
 
 
 class NotConvergedError(RuntimeError):
@@ -67,8 +67,9 @@ _WINS = _Equations(
 class _Solver:
     """Gradient steps scaled per team, with the step lengths of Barzilai and Borwein (1988).
 
-    Plain substitution needs passes in proportion to the games per team; these step lengths bring
-    that down to about its square root, at the cost of two sums per pass.
+    Plain substitution needs steps in proportion to the games per team; these step lengths bring
+    that down to about its square root. A pass takes two such steps and a safe one that damps their
+    overshoot. Only then are the ratings stored and tested, and the next length is measured.
     """
 
     def __init__(
@@ -82,7 +83,7 @@ class _Solver:
     def solve(self, tolerance: float) -> DataFrame:
         """Per team: its ``rating``, ``games``, ``wins``, ``total_margin`` and ``total_other``."""
         level = self.pairs.select("*", *named(rating="0D", other="0D", move="0D", earlier="0D"))
-        teams, step = self._evaluate(level), _FIRST_STEP
+        teams, step = self.store(self._evaluate(level)), _SAFE_STEP
         for _ in range(MAX_PASSES):
             progress = teams.selectExpr(
                 "coalesce(max(abs(error) / weight), 0) AS worst",
@@ -91,7 +92,9 @@ class _Solver:
             if progress.worst <= tolerance:
                 return teams
             step = progress.step or step
-            teams = self._evaluate(self._moved(teams, step))
+            for length in (step, step, _SAFE_STEP):
+                teams = self._evaluate(self._moved(teams, length))
+            teams = self.store(teams)
         raise NotConvergedError(f"Ratings are off by {progress.worst} after {MAX_PASSES} passes")
 
     def _moved(self, teams: DataFrame, step: float) -> DataFrame:
@@ -116,7 +119,7 @@ class _Solver:
             total_margin="sum(total_margin)",
             total_other="sum(meetings * other)",
         )
-        return self.store(rated_pairs.groupBy("team", "rating", "move", "earlier").agg(*sums))
+        return rated_pairs.groupBy("team", "rating", "move", "earlier").agg(*sums)
 
 
 def _solve(pairs: DataFrame, equations: _Equations, tolerance: float) -> DataFrame:

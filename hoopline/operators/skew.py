@@ -109,15 +109,21 @@ class Slices:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: int | None = None,
+        smallest: int | None = None,
     ) -> Slices:
         """Measure ``rows`` and cut the groups that are too large for one task.
 
         This reads the key and order columns at once, so pass a table or a checkpoint. The result
         serves any DataFrame derived from ``rows`` that still has those columns. ``total`` saves
-        counting the rows if their number, or a close upper bound, is known.
+        counting the rows if their number, or a close upper bound, is known. Groups of up to
+        ``smallest`` rows stay whole, by default of ``slice_rows``.
         """
-        smallest = slice_rows(rows.sparkSession)
+        smallest = smallest or slice_rows(rows.sparkSession)
         total = rows.count() if total is None else total
         if total <= smallest:
             return cls(keys, order)
@@ -148,6 +154,10 @@ class Slices:
         place = _place(self.keys, self.order)
         return self.cuts.locate(rows, SLICE, lambda cut: cut < place)
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Derived rows for ``scan``: stored if there are cuts, as it then reads them twice."""
+        return rows if self.cuts is None else checkpoint(rows)
+
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table with one row per group, copying that row to each of its slices.
 
