@@ -20,12 +20,17 @@ IS_LATE = f"(seconds_remaining <= {LATE_GAME_SECONDS})"
 PHASE = f"CASE {IS_LATE} WHEN true THEN 'late' WHEN false THEN 'early' ELSE 'unknown' END"
 
 
+def is_readable_clock(clock: str) -> str:
+    """Whether a clock reads ``M:S``; false for null."""
+    return rf"coalesce({clock} RLIKE r'^{INTEGER_PATTERN}:{INTEGER_PATTERN}\z', false)"
+
+
 def seconds_remaining(clock: str, period: str) -> str:
     """Seconds left in regulation, or in the current overtime, from a clock that reads ``M:S``.
 
     Any other clock, such as the ``45.2`` shown in a period's last minute, gives null.
     """
-    readable = rf"{clock} RLIKE r'^{INTEGER_PATTERN}:{INTEGER_PATTERN}\z'"
+    readable = is_readable_clock(clock)
     minutes = f"try_cast(substring_index({clock}, ':', 1) AS DOUBLE)"
     seconds = f"try_cast(substring_index({clock}, ':', -1) AS DOUBLE)"
     later_periods = f"greatest({REGULATION_PERIODS}L - {period}, 0) * {PERIOD_SECONDS}"

@@ -99,20 +99,24 @@ def play_quality(plays: DataFrame) -> DataFrame:
 def clock_formats(plays: DataFrame) -> DataFrame:
     """Per shape of the stored clock, such as ``9:9`` or ``9.9``: the plays it keeps from scoring.
 
-    ``unreadable`` plays give no seconds remaining, ``lost_scoring_plays`` are those of them that
-    scored, and ``outdated`` ones store other seconds than their clock and period give.
+    ``unreadable`` plays have a clock that is not ``M:S``. Those of them without stored seconds are
+    ``lost_plays`` to the model, and ``lost_scoring_plays`` if they scored. ``outdated`` plays store
+    other seconds than their readable clock and their period give.
     """
     shape = r"regexp_replace(regexp_replace(clock_display, r'\d+', '9'), r'\p{L}+', 'a')"
     seconds = basketball.seconds_remaining("clock_display", "period")
+    unreadable = f"NOT {basketball.is_readable_clock('clock_display')}"
+    lost = f"{unreadable} AND seconds_remaining IS NULL"
     return (
         plays.select("*", *named(clock_format=f"coalesce({shape}, 'none')", seconds=seconds))
         .groupBy("clock_format")
         .agg(
             *named(
                 plays="count(*)",
-                unreadable="count_if(seconds IS NULL)",
-                lost_scoring_plays="count_if(seconds IS NULL AND scoring_play)",
-                outdated="count_if(NOT seconds <=> seconds_remaining)",
+                unreadable=f"count_if({unreadable})",
+                lost_plays=f"count_if({lost})",
+                lost_scoring_plays=f"count_if({lost} AND scoring_play)",
+                outdated="count_if(seconds IS NOT NULL AND NOT seconds <=> seconds_remaining)",
             )
         )
     )

@@ -1,9 +1,11 @@
--- The plays per shape of clock, and how many of them give no or other seconds remaining.
+-- The plays per shape of clock, and how many of them it keeps from the model or contradicts.
 SELECT coalesce(regexp_replace(regexp_replace(clock_display, '\d+', '9', 'g'), '\pL+', 'a', 'g'),
                 'none') AS clock_format,
-       count(*) AS plays, count(*) - count(seconds) AS unreadable,
-       count(*) FILTER (seconds IS NULL AND scoring_play) AS lost_scoring_plays,
-       count(*) FILTER (seconds IS DISTINCT FROM seconds_remaining) AS outdated
+       count(*) AS plays, count(*) - count(shown) AS unreadable,
+       count(*) FILTER (shown IS NULL AND seconds_remaining IS NULL) AS lost_plays,
+       count(*) FILTER (shown IS NULL AND seconds_remaining IS NULL AND scoring_play)
+           AS lost_scoring_plays,
+       count(seconds) FILTER (seconds IS DISTINCT FROM seconds_remaining) AS outdated
 FROM (
     SELECT *,
            regexp_extract(clock_display, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', ['m', 's']) AS part,
