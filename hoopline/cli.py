@@ -13,17 +13,26 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.jobs import cleanup, fetch, ingest, publishing, refresh, scoring, training
+from hoopline.jobs import (
+    archive,
+    cleanup,
+    fetch,
+    ingest,
+    publishing,
+    refresh,
+    repair,
+    scoring,
+    training,
+)
 from hoopline.model.boosted import Boosting, WinModel
-from hoopline.operators.ingest_runs import request_days
 from hoopline.operators.requests import STATE, check_states
 from hoopline.operators.splits import SEED, TEST_SIZE
 from hoopline.plans.catalog import ready_made_queries
-from hoopline.schemas import PREDICTION_BATCHES, PREDICTION_REQUESTS, SUMMARIES
+from hoopline.schemas import PREDICTION_BATCHES, PREDICTION_REQUESTS, SCOREBOARDS, SUMMARIES
 from hoopline.session import build_session, local_frame
 from hoopline.sources import snapshot
-from hoopline.sources.feed import url_feed
-from hoopline.sources.keyed_table import DEFAULT_BUCKETS
+from hoopline.sources.feed import CONNECTIONS, url_feed
+from hoopline.sources.keyed_table import DEFAULT_ROWS_PER_FILE
 from hoopline.sources.landing import Landing
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming import serving
@@ -35,18 +44,20 @@ _OPTIONS = {
     "warehouse": (str, "folder of the warehouse"),
     "landing": (str, "folder in which input files land"),
     "tables": (str, "folder with one <table>.parquet per table; a warehouse is one"),
-    "buckets": (int, "buckets of each table that is created empty"),
+    "rows_per_file": (int, "most rows in a file of each table that is created"),
     "start_date": (dt.date.fromisoformat, "first day, as YYYY-MM-DD"),
     "end_date": (dt.date.fromisoformat, "last day, if not the first"),
     "event_id": (str, "event to load; may be repeated"),
     "scoreboard_url": (str, "address of a day's scoreboard, with {key} for YYYYMMDD"),
     "summary_url": (str, "address of an event's summary, with {key} for its id"),
+    "connections": (int, "tasks that call the feed at the same time"),
     "run_folder": (str, "folder for this run's progress; name it again to resume"),
     "model_path": (str, "folder of the saved model"),
     "min_games": (int, "fewest games to train on"),
     "test_size": (float, "share of the games to hold out"),
     "seed": (int, "seed of the split and the fit"),
     "trees": (int, "number of boosted trees"),
+    "partitions": (int, "partitions of the training rows; allow one per two million"),
     "game_id": (str, "limit the work to this game"),
     "status": (str, "status of the games to delete"),
     "period": (int, "period of the game, 5 and up in overtime"),
@@ -67,12 +78,15 @@ def _print(value: object) -> None:
 
 
 def init(
-    spark: SparkSession, warehouse: str, tables: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    warehouse: str,
+    tables: str | None = None,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> None:
     """Create a warehouse, empty or from plain tables, or bring an existing one up to date."""
+    target = Warehouse(spark, warehouse, rows_per_file)
     if tables:
-        Warehouse.import_tables(spark, tables, warehouse)
-    target = Warehouse(spark, warehouse, buckets)
+        target.import_tables(tables)
     target.prepare()
     target.inventory().select("table_name", "row_count").show(truncate=False)
 
@@ -86,24 +100,40 @@ def download(
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
     event_id: Sequence[str] = (),
+    connections: int = CONNECTIONS,
 ) -> int:
     """Fetch scoreboards and summaries into the landing area; without arguments, today's."""
-    if start_date is None and not event_id:
-        start_date, end_date = dt.datetime.now(dt.timezone.utc).date(), None
-    request = ingest.single_request(spark, start_date, end_date, event_ids=event_id)
-    report = fetch.download(
-        request_days(request),
-        request.selectExpr("explode(event_ids) AS event_id"),
-        url_feed(scoreboard_url),
-        url_feed(summary_url),
-        Landing(spark, landing),
-        run_folder,
-    )
+    feeds = [url_feed(url, connections) for url in (scoreboard_url, summary_url)]
+    calls = fetch.Download(*feeds, Landing(spark, landing), run_folder)
+    found = ingest.discover(spark, calls.responses, start_date, end_date, event_ids=event_id)
+    calls.responses(SUMMARIES, found.events)
+    report = calls.report(SCOREBOARDS).union(calls.report(SUMMARIES))
     totals = report.selectExpr("count_if(ok) AS fetched", "count_if(NOT ok) AS failed").first()
     _print(totals.asDict())
     return int(totals.failed > 0)
 
 
+def fetch_and_load(
+    spark: SparkSession,
+    warehouse: str,
+    landing: str,
+    run_folder: str,
+    scoreboard_url: str,
+    summary_url: str,
+    start_date: dt.date | None = None,
+    end_date: dt.date | None = None,
+    event_id: Sequence[str] = (),
+    connections: int = CONNECTIONS,
+) -> int:
+    """Download and load as one recorded run, which fails if a day or an event never answers."""
+    feeds = [url_feed(url, connections) for url in (scoreboard_url, summary_url)]
+    calls = fetch.Download(*feeds, Landing(spark, landing), run_folder)
+    target = Warehouse(spark, warehouse)
+    entry = ingest.fetch_and_ingest(target, calls, start_date, end_date, event_ids=event_id).entry
+    _print(entry.asDict())
+    return int(entry.status != "success")
+
+
 def load(
     spark: SparkSession,
     warehouse: str,
@@ -128,6 +158,7 @@ def train(
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     trees: int = Boosting.trees,
+    partitions: int = Boosting.partitions,
 ) -> None:
     """Train and save the win model, write its reports and record the run."""
     source = Warehouse(spark, warehouse)
@@ -138,7 +169,7 @@ def train(
         runs=source.training_runs,
         min_games=min_games,
         test_size=test_size,
-        settings=Boosting(trees=trees, seed=seed),
+        settings=Boosting(trees=trees, seed=seed, partitions=partitions),
     )
     _print(metrics.first().asDict())
 
@@ -199,13 +230,29 @@ def refresh_season(
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
     trees: int = Boosting.trees,
+    partitions: int = Boosting.partitions,
 ) -> None:
     """Ingest, train, score and export in one resumable run."""
     places = (Warehouse(spark, warehouse), Landing(spark, landing), run_folder, output)
-    stages = refresh.refresh_season(*places, start_date, end_date, settings=Boosting(trees=trees))
+    settings = Boosting(trees=trees, partitions=partitions)
+    stages = refresh.refresh_season(*places, start_date, end_date, settings=settings)
     _print({"stages_run": stages})
 
 
+def import_season(spark: SparkSession, warehouse: str, games_csv: str, plays_csv: str) -> None:
+    """Import an earlier season's CSV snapshot as games, plays and predictions."""
+    games = snapshot.read_by_header(spark, games_csv, snapshot.GAME_RECORDS)
+    plays = snapshot.read_by_header(spark, plays_csv, snapshot.PLAY_RECORDS).drop("play_id")
+    run = archive.import_season(Warehouse(spark, warehouse), games, plays)
+    _print({"rejected_plays": run.rejected_plays.count()})
+
+
+def repair_plays(spark: SparkSession, warehouse: str) -> None:
+    """Derive every play again from its raw JSON, and replace those that no longer agree with it."""
+    findings = repair.repair_plays(Warehouse(spark, warehouse).plays)
+    _print(dict(findings.groupBy("outcome").count().collect()))
+
+
 def delete_games(spark: SparkSession, warehouse: str, status: str) -> None:
     """Delete the games that have a status, with their plays and predictions."""
     cleanup.delete_games(Warehouse(spark, warehouse), F.col("status") == status)
@@ -269,6 +316,7 @@ def query(
 COMMANDS = (
     init,
     download,
+    fetch_and_load,
     load,
     train,
     score,
@@ -277,6 +325,8 @@ COMMANDS = (
     export,
     report,
     refresh_season,
+    import_season,
+    repair_plays,
     delete_games,
     compact,
     follow_feed,

@@ -6,9 +6,15 @@ cast would turn ``true`` into 1 or an object into its JSON text.
 
 from __future__ import annotations
 
+import uuid
+
 from hoopline.functions.numbers import parse_integer
 
-_END_MARK = "end of the enclosed JSON text"
+# Spark's parser refuses a string of more characters than this, however valid the document.
+MAX_STRING_LENGTH = 20_000_000
+
+# Drawn anew by each process, so that no document can imitate it.
+_END_MARK = uuid.uuid4().hex
 _NUMBER_TYPES = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 
 
@@ -25,6 +31,11 @@ def is_complete(enclosed: str) -> str:
     return f"(try_variant_get({enclosed}, '$[1]', 'string') <=> '{_END_MARK}')"
 
 
+def is_object(text: str) -> str:
+    """Whether JSON text that is known to be one complete value is an object."""
+    return rf"({text} RLIKE r'^\s*\{{')"
+
+
 def content(enclosed: str, data_type: str, member: str | None = None) -> str:
     """The enclosed value, or one member, as ``data_type``; null wherever its shape differs."""
     path = f"$[0].{member}" if member else "$[0]"

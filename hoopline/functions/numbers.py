@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 MISSING_TEXT = "n/a"
-LARGEST_INT = 2**31 - 1
 
 INTEGER_PATTERN = r"\s*[+-]?\d+\s*"
 _DECIMAL_PATTERN = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
@@ -26,9 +25,19 @@ def parse_decimal(text: str) -> str:
 
 
 def parse_whole_decimal(text: str) -> str:
-    """A decimal number that is whole and fits an int, such as ``98.0``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({_is_decimal(text)} AND {value} % 1 = 0, try_cast({value} AS INT), NULL)"
+    """A decimal number that is whole and fits an int, such as ``98.0``.
+
+    Wholeness is read off the digits, because a double would round a tiny fraction away.
+    """
+    whole, fraction, exponent = (
+        rf"regexp_extract({text}, r'(?=[\d.])(\d*)\.?(\d*)[eE]?([+-]?\d*)', {group})"
+        for group in (1, 2, 3)
+    )
+    last_nonzero = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
+    is_plain = rf"{text} RLIKE r'^-?\d+(\.0)?\z'"
+    is_whole = f"{is_plain} OR {_is_decimal(text)} AND {last_nonzero} <= greatest({point}, 0)"
+    return f"IF({is_whole}, try_cast(try_cast({text} AS DOUBLE) AS INT), NULL)"
 
 
 def absolute(value: str) -> str:
@@ -36,11 +45,6 @@ def absolute(value: str) -> str:
     return f"IF({value} < 0, try_subtract(0, {value}), {value})"
 
 
-def ledger_count(count: str) -> str:
-    """A count for a ledger's 32-bit column, where a very large run must not fail at its end."""
-    return f"CAST(least({count}, {LARGEST_INT}) AS INT)"
-
-
 def percent_text(share: str) -> str:
     """A share such as ``62.5%``; exact halves go to the even tenth."""
     return f"coalesce(concat(format_number({share} * 100, 1), '%'), '{MISSING_TEXT}')"

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from time import sleep
 
 from pyspark.sql import DataFrame
 
 from hoopline.functions import named
 from hoopline.functions.ordered import last_by
-from hoopline.operators.documents import IS_USABLE, listed_events, with_verdict
-from hoopline.schemas import SCOREBOARDS, SUMMARIES, TableSpec
+from hoopline.operators.documents import with_verdict
+from hoopline.schemas import SCOREBOARDS, TableSpec
 from hoopline.sources.feed import RESPONSE_COLUMNS, Feed
 from hoopline.sources.landing import Landing
 from hoopline.storage import checkpoint
@@ -19,8 +20,8 @@ MAX_CALLS = 4
 TIMEOUT_SECONDS = 30.0
 RETRY_PAUSE_SECONDS = 5.0
 
-# How a day is written in the key of a scoreboard call.
-DAY_KEY_PATTERN = "yyyyMMdd"
+# The key of a scoreboard call.
+DAY_KEY = "date_format(board_date, 'yyyyMMdd')"
 
 CALL_LOG = TableSpec("calls", {**RESPONSE_COLUMNS, "verdict": "string", "body_bytes": "bigint"})
 
@@ -64,7 +65,10 @@ def fetch(
         responses = with_verdict(feed(calls, timeout))
         size = "CAST(octet_length(body) AS BIGINT) AS body_bytes"
         journal.deliver(CALL_LOG, responses.selectExpr("*", size))
+    return _report(keys, journal)
 
+
+def _report(keys: DataFrame, journal: Landing) -> DataFrame:
     ok = "call.verdict = 'ok'"
     cause = "concat_ws(': ', call.verdict, concat('status ', call.http_status), call.failure)"
     return _last_calls(keys, journal).selectExpr(
@@ -77,33 +81,36 @@ def fetch(
     )
 
 
-def download(
-    days: DataFrame,
-    events: DataFrame,
-    scoreboard_feed: Feed,
-    summary_feed: Feed,
-    landing: Landing,
-    journal_folder: str,
-    **retries: float,
-) -> DataFrame:
-    """Land the scoreboards of ``days``, then the summaries of their events and of ``events``.
-
-    ``days`` has a ``board_date`` and ``events`` an ``event_id``. Returns the ``fetch`` report of
-    both kinds of document, told apart by ``kind``. A repeated run lands only copies.
-    """
-    board_journal = Landing(landing.spark, f"{journal_folder}/scoreboards")
-    day_keys = days.selectExpr(f"date_format(board_date, '{DAY_KEY_PATTERN}') AS key")
-    boards = fetch(day_keys, scoreboard_feed, board_journal, **retries)
-    board_date = f"to_date(key, '{DAY_KEY_PATTERN}') AS board_date"
-    scoreboards = board_journal.read(CALL_LOG).where(IS_USABLE).selectExpr("*", board_date)
-    landing.deliver(SCOREBOARDS, scoreboards)
-
-    summary_journal = Landing(landing.spark, f"{journal_folder}/summaries")
-    listed = listed_events(scoreboards.selectExpr(*SCOREBOARDS.columns))
-    event_keys = listed.selectExpr("event_id AS key").union(events.select("event_id"))
-    summaries = fetch(event_keys, summary_feed, summary_journal, **retries)
-    landing.deliver(SUMMARIES, summary_journal.read(CALL_LOG).withColumnRenamed("key", "event_id"))
-
-    return boards.selectExpr("'scoreboard' AS kind", "*").union(
-        summaries.selectExpr("'summary' AS kind", "*")
-    )
+@dataclass(frozen=True)
+class Download:
+    """One run's calls to both feeds, logged in ``run_folder`` and delivered to ``landing``."""
+
+    scoreboard_feed: Feed
+    summary_feed: Feed
+    landing: Landing
+    run_folder: str
+    timeout: float = TIMEOUT_SECONDS
+    pause: float = RETRY_PAUSE_SECONDS
+
+    def responses(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """Fetch and land the scoreboards of ``board_date``s or the summaries of ``event_id``s.
+
+        Every call is landed and returned, the failed ones too. A repeated run lands only copies.
+        """
+        if spec is SCOREBOARDS:
+            feed, key = self.scoreboard_feed, DAY_KEY
+        else:
+            feed, key = self.summary_feed, "event_id"
+        keyed, journal = keys.distinct().selectExpr("*", f"{key} AS key"), self._journal(spec)
+        fetch(keyed, feed, journal, timeout=self.timeout, pause=self.pause)
+        responses = journal.read(CALL_LOG).join(keyed, "key").selectExpr(*spec.columns)
+        self.landing.deliver(spec, responses)
+        return responses
+
+    def report(self, spec: TableSpec) -> DataFrame:
+        """What ``fetch`` reports, for all scoreboards or summaries that this run has called."""
+        journal = self._journal(spec)
+        return _report(journal.read(CALL_LOG).select("key").distinct(), journal)
+
+    def _journal(self, spec: TableSpec) -> Landing:
+        return Landing(self.landing.spark, f"{self.run_folder}/{spec.name}")

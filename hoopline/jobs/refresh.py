@@ -7,6 +7,7 @@ import datetime as dt
 from hoopline.jobs import ingest, publishing, scoring, training
 from hoopline.model.boosted import Boosting
 from hoopline.sources.landing import Landing
+from hoopline.sources.ledger import lasting_run_id
 from hoopline.sources.warehouse import Warehouse
 from hoopline.storage import Folder
 
@@ -26,19 +27,22 @@ def refresh_season(
 
     The model, its reports and a mark for each finished stage go to ``run_folder``. Use a new one
     per refresh, and the same one to resume after a stop: finished stages are skipped, and the
-    interrupted one is safe to repeat. Events that fail to load do not stop the chain.
+    interrupted one is safe to repeat. Both ledgers get one entry, under an id that the folder
+    keeps. Events that fail to load do not stop the chain.
     """
-    model_path = f"{run_folder}/model"
+    model_path, run_id = f"{run_folder}/model", lasting_run_id(warehouse.spark, run_folder)
+    days = (start_date, end_date, today)
     stages = {
-        "ingest": lambda: ingest.backfill(warehouse, landing, start_date, end_date, today),
+        "ingest": lambda: ingest.backfill(warehouse, landing, *days, run_id=run_id),
         "train": lambda: training.train(
             warehouse.plays.read(),
             model_path,
             f"{run_folder}/reports",
             runs=warehouse.training_runs,
+            run_id=run_id,
             settings=settings,
         ),
-        "score": lambda: scoring.score_warehouse(warehouse, model_path),
+        "score": lambda: scoring.score_warehouse(warehouse, model_path, as_latest=True),
         "export": lambda: publishing.export_snapshot(
             warehouse.games.read(),
             warehouse.plays.read(),

@@ -39,34 +39,42 @@ class ScoringRun:
     game_id: str | None = None
 
 
-def _scoring_time(plays: DataFrame, predictions: DataFrame) -> Column:
-    """Now, or just after the latest stored time if another writer's clock ran ahead.
-
-    New scores must be the newest, or their model would not count as its games' latest.
-    """
-    times = plays.select("updated_at").union(predictions.select("scored_at"))
-    just_after = F.expr("unix_micros(max(updated_at)) + 1")
+def _now_or_after(times: DataFrame) -> Column:
+    """Now, or just after the latest of a column of times if another writer's clock ran ahead."""
+    just_after = F.unix_micros(F.max(times[0])) + 1
     (micros,) = times.select(F.greatest(just_after, F.unix_micros(F.lit(now())))).first()
     return F.timestamp_micros(F.lit(micros))
 
 
 def score_warehouse(
-    warehouse: Warehouse, model_path: str, game_id: str | None = None
+    warehouse: Warehouse, model_path: str, game_id: str | None = None, as_latest: bool = False
 ) -> ScoringRun:
-    """Score the eligible plays of all games, or of one, and upsert the probabilities."""
+    """Score the eligible plays of all games, or of one, and upsert the probabilities.
+
+    They are stamped with the time of the run. ``as_latest`` moves that past any stored time that
+    lies ahead, so that the model is sure to become the latest of every game it scores.
+    """
     warehouse.plays.prepare()
-    return score_plays(warehouse.plays.read(game_id), warehouse.predictions, model_path, game_id)
+    return score_plays(
+        warehouse.plays.read(), warehouse.predictions, model_path, game_id, as_latest
+    )
 
 
 def score_plays(
-    plays: DataFrame, predictions: KeyedTable, model_path: str, game_id: str | None = None
+    plays: DataFrame,
+    predictions: KeyedTable,
+    model_path: str,
+    game_id: str | None = None,
+    as_latest: bool = False,
 ) -> ScoringRun:
     """``score_warehouse`` for plays from any source."""
     model = WinModel.load(plays.sparkSession, model_path)
     predictions.prepare()
     if game_id is not None:
         plays = plays.where(F.col("game_id") == game_id)
-    scored_at = _scoring_time(plays, predictions.read(game_id))
+    scored_at = F.lit(now())
+    if as_latest:
+        scored_at = _now_or_after(predictions.read(game_id).select("scored_at"))
     scores = model.score_plays(plays).withColumn("scored_at", scored_at)
     return ScoringRun(model_path, predictions.upsert(scores), game_id)
 
@@ -79,7 +87,9 @@ def rescore_stale_games(plays: DataFrame, predictions: KeyedTable, model_path: s
     with scratch_tables(plays.sparkSession) as store:
         backlog = store(scoring_backlog(plays, stored).select("game_id"))
         scores = model.score_plays(game_slices(plays).join(plays, backlog, "left_semi"))
-        written = predictions.upsert(scores.withColumn("scored_at", _scoring_time(plays, stored)))
+        # Scores older than a stored time would leave their games in the backlog.
+        scored_at = _now_or_after(plays.select("updated_at").union(stored.select("scored_at")))
+        written = predictions.upsert(scores.withColumn("scored_at", scored_at))
     return ScoringRun(model_path, written)
 
 

@@ -12,10 +12,13 @@ from hoopline.functions import json_values, named
 from hoopline.functions.ordered import last_by
 from hoopline.operators.picking import last_per_key
 from hoopline.operators.skew import Slices
+from hoopline.schemas import SCOREBOARDS, SUMMARIES
 
 # Responses can tie in time, so the fetch id decides which is the later.
 FETCH_ORDER = ("fetched_at", "fetch_id")
 IS_USABLE = "verdict = 'ok'"
+# Once a response is parsed, only the quarantine still needs a body.
+BODY_IF_UNUSABLE = f"IF({IS_USABLE}, NULL, body) AS body"
 
 SCOREBOARD_BODY = {"events": "array<struct<id: variant>>"}
 
@@ -24,15 +27,18 @@ def with_verdict(responses: DataFrame, **members: str) -> DataFrame:
     """Add each response's ``verdict``, and the named ``members`` of its body in the given types.
 
     The verdict is ``ok`` for a JSON object delivered with status 200, and otherwise
-    ``no_response``, ``http_error``, ``bad_json`` or ``not_object``.
+    ``no_response``, ``http_error``, ``bad_json`` or ``not_object``. A body that does not parse and
+    is long enough to exceed the parser's limits is ``too_large``, since it may well be valid.
     """
     # A generator's output is computed once; a plain column would be parsed again by each filter.
     parsed = f"explode(array(IF(http_status = 200, {json_values.enclose('body')}, NULL)))"
-    verdict = rf"""
+    is_long = f"length(body) > {json_values.MAX_STRING_LENGTH}"
+    verdict = f"""
         CASE WHEN http_status IS NULL THEN 'no_response'
              WHEN http_status != 200 THEN 'http_error'
+             WHEN _parsed IS NULL AND {is_long} THEN 'too_large'
              WHEN NOT {json_values.is_complete("_parsed")} THEN 'bad_json'
-             WHEN NOT body RLIKE r'^\s*\{{' THEN 'not_object'
+             WHEN NOT {json_values.is_object("body")} THEN 'not_object'
              ELSE 'ok' END"""
     values = {name: json_values.content("_parsed", kind, name) for name, kind in members.items()}
     return (
@@ -56,19 +62,25 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def unusable_responses(judged: DataFrame) -> DataFrame:
     """The distinct responses that belong in quarantine, with their verdict and original body."""
-    return distinct_responses(judged.where(f"NOT {IS_USABLE}").drop("plays"))
+    landed = [name for name in judged.columns if name in {*SCOREBOARDS.columns, *SUMMARIES.columns}]
+    return distinct_responses(judged.where(f"NOT {IS_USABLE}").selectExpr(*landed, "verdict"))
+
+
+def count_plays(judged: DataFrame) -> DataFrame:
+    """Replace the array ``plays`` of each summary by its length; null for an unusable one."""
+    plays = f"IF({IS_USABLE}, coalesce(array_size(plays), 0L), NULL) AS plays"
+    return judged.selectExpr("* EXCEPT (plays)", plays)
 
 
 def judge_summaries(summaries: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if it is usable, its number of ``plays``."""
-    plays = f"IF({IS_USABLE}, coalesce(array_size(plays), 0L), NULL) AS plays"
-    return with_verdict(summaries, plays="array<struct<>>").selectExpr("* EXCEPT (plays)", plays)
+    return count_plays(with_verdict(summaries, plays="array<struct<>>"))
 
 
-def current_summaries(judged: DataFrame) -> DataFrame:
-    """Each event's latest usable response. A later failure does not displace it."""
-    usable = judged.where(IS_USABLE).drop("verdict", "plays")
-    return last_per_key(usable, ["event_id"], FETCH_ORDER)
+def without_superseded(judged: DataFrame) -> DataFrame:
+    """Each event's latest usable summary, whatever failed later, and each failure once."""
+    marked = judged.selectExpr("*", f"IF({IS_USABLE}, NULL, fetch_id) AS _failure")
+    return last_per_key(marked, ["event_id", "verdict", "_failure"], FETCH_ORDER).drop("_failure")
 
 
 def mark_current(judged: DataFrame) -> DataFrame:
@@ -80,13 +92,18 @@ def mark_current(judged: DataFrame) -> DataFrame:
     return marked.selectExpr("* EXCEPT (_current)", "fetch_id <=> _current AS is_current")
 
 
+def read_scoreboards(scoreboards: DataFrame) -> DataFrame:
+    """Each response with its ``verdict``, and its ``event_ids`` or, if it is unusable, its body."""
+    ids = f"array_compact(transform(events.id, id -> {json_values.as_identifier('id')}))"
+    return with_verdict(scoreboards, **SCOREBOARD_BODY).selectExpr(
+        "* EXCEPT (body, events)", BODY_IF_UNUSABLE, f"IF({IS_USABLE}, {ids}, NULL) AS event_ids"
+    )
+
+
 def listed_events(scoreboards: DataFrame) -> DataFrame:
     """One row per mention of an event on a usable scoreboard. Works on streams too."""
-    return (
-        usable_documents(scoreboards, **SCOREBOARD_BODY)
-        .selectExpr("* EXCEPT (events)", "explode(events.id) AS _id")
-        .selectExpr("* EXCEPT (_id)", f"{json_values.as_identifier('_id')} AS event_id")
-        .where("event_id IS NOT NULL")
+    return read_scoreboards(scoreboards).selectExpr(
+        "fetch_id", "board_date", "fetched_at", "explode(event_ids) AS event_id"
     )
 
 

@@ -10,7 +10,7 @@ from hoopline.functions import basketball, named
 from hoopline.functions.basketball import HAS_SCORE, PLAY_ORDER
 from hoopline.functions.numbers import absolute
 from hoopline.functions.ordered import first_by, last_by
-from hoopline.operators.plays import game_slices
+from hoopline.operators.plays import game_slices, scored_plays
 from hoopline.operators.predictions import course_aggregates, probability_course
 from hoopline.operators.skew import Slices
 from hoopline.storage import checkpoint
@@ -70,23 +70,6 @@ def lead_summary(plays: DataFrame, slices: Slices, **aggregates: str) -> DataFra
     )
 
 
-def live_stats(plays: DataFrame, slices: Slices) -> DataFrame:
-    """Each game's standing so far: the last play with a score, and its leads."""
-    last_play = last_by(
-        "struct(play_id AS last_play_id, period, clock_display, home_score, away_score)",
-        PLAY_ORDER,
-        HAS_SCORE,
-    )
-    return lead_summary(plays, slices, last_play=last_play).selectExpr(
-        "game_id",
-        "total_plays",
-        "last_play.*",
-        "lead_changes",
-        "largest_home_lead",
-        "largest_away_lead",
-    )
-
-
 def _attach_stats(games: DataFrame, summary: DataFrame) -> DataFrame:
     stats = summary.where("home_score_final IS NOT NULL").selectExpr(
         "game_id",
@@ -110,9 +93,10 @@ def _attach_stats(games: DataFrame, summary: DataFrame) -> DataFrame:
 
 def game_stats(games: DataFrame, plays: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every game with its fourteen statistics, all null if none of its plays has a score."""
-    summary = lead_summary(plays, game_slices(plays), **final_score_aggregates())
-    course = probability_course(plays, predictions)
-    return _attach_stats(games, summary.join(course, "game_id", "left"))
+    slices = game_slices(plays)
+    scored = scored_plays(plays, predictions, slices, "home_score", "away_score", "score_margin")
+    course = course_aggregates("home_win_probability", PLAY_ORDER)
+    return _attach_stats(games, lead_summary(scored, slices, **final_score_aggregates(), **course))
 
 
 def game_stats_of_scored_plays(

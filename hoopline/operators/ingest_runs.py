@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hoopline.functions import dates, named
 from hoopline.functions.ordered import first_by, last_by
 from hoopline.operators.documents import FETCH_ORDER, IS_USABLE, listed_events
+from hoopline.operators.skew import Slices
 from hoopline.schemas import PLAY_KEY
 from hoopline.storage import checkpoint
 
@@ -118,8 +119,9 @@ def load_changes(
         .agg(*named(inserted="count_if(known IS NULL)", replaced="count(known)"))
     )
     return (
-        games.join(play_counts, "event_id", "left")
-        .join(known_games, "game_id", "left")
+        Slices.of(games, ["game_id"], ["event_id"])
+        .join(games, known_games, "left")
+        .join(play_counts, "event_id", "left")
         .selectExpr(
             "event_id",
             "game_id",

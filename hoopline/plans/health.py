@@ -8,7 +8,7 @@ from hoopline.functions import dates
 from hoopline.operators import audits, ingest_runs, predictions, season
 from hoopline.operators.picking import first_rows
 from hoopline.schemas import GAMES, INGEST_RUNS, PLAYS, PREDICTIONS, TRAINING_RUNS
-from hoopline.sources.tables import read_table, read_tables
+from hoopline.sources.tables import read_ledger, read_table, read_tables
 
 
 def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def days_to_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_ingest_runs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The latest ingest runs, whatever their status."""
     latest_first = [*dates.newest_first("started_at"), "run_id"]
-    recent = first_rows(read_table(spark, data_dir, INGEST_RUNS), latest_first, count)
+    recent = first_rows(read_ledger(spark, data_dir, INGEST_RUNS), latest_first, count)
     return recent.selectExpr("run_id", "position", "* EXCEPT (run_id, position)")
 
 
@@ -65,7 +65,7 @@ def training_run_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_training_runs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The latest training runs with their split sizes and metrics."""
-    runs = read_table(spark, data_dir, TRAINING_RUNS).drop("metrics_json")
+    runs = read_ledger(spark, data_dir, TRAINING_RUNS).drop("metrics_json")
     return first_rows(runs, season.NEWEST_TRAINING_RUN_FIRST, count).selectExpr(
         "run_id", "position", "* EXCEPT (run_id, position, model_path)", "model_path"
     )

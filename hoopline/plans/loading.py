@@ -5,35 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions import named
 from hoopline.functions.basketball import IS_ELIGIBLE, PLAY_ORDER
-from hoopline.jobs import cleanup, ingest, refresh, scoring
+from hoopline.jobs import archive, cleanup, fetch, ingest, refresh, repair, scoring
 from hoopline.model.boosted import Boosting
 from hoopline.operators import audits, documents, ingest_runs
 from hoopline.operators.games import final_score_aggregates, with_play_totals
-from hoopline.operators.normalize import parse_summaries
+from hoopline.operators.normalize import read_summaries
 from hoopline.operators.predictions import course_aggregates
 from hoopline.plans.workspace import Workspace
 from hoopline.schemas import (
     GAMES,
     INGEST_REQUESTS,
     INGEST_RUNS,
+    PLAY_KEY,
     PLAYS,
     PREDICTION_BATCHES,
     PREDICTIONS,
     SCOREBOARDS,
+    SNAPSHOT_LINES,
     SUMMARIES,
 )
+from hoopline.session import run_concurrently
+from hoopline.sources.feed import recorded_feed, recorded_pages
 from hoopline.sources.ledger import IngestEntries
-from hoopline.sources.snapshot import read_export
+from hoopline.sources.snapshot import GAME_RECORDS, PLAY_RECORDS, parse_lines, read_export
 from hoopline.storage import checkpoint
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all days that have scoreboards; then list every game and what the run wrote."""
     workspace = Workspace(spark, data_dir)
-    warehouse = workspace.warehouse(GAMES, PLAYS, INGEST_RUNS)
-    landing = workspace.land(SCOREBOARDS, SUMMARIES)
-    run = ingest.backfill(warehouse, landing, *workspace.scoreboard_range())
+    warehouse, landing, days = run_concurrently(
+        spark,
+        lambda: workspace.warehouse(GAMES, PLAYS, INGEST_RUNS),
+        lambda: workspace.land(SCOREBOARDS, SUMMARIES),
+        workspace.scoreboard_range,
+    )
+    run = ingest.backfill(warehouse, landing, *days)
 
     loaded = F.col("updated_at").eqNullSafe(run.loaded_at).alias("loaded")
     return with_play_totals(
@@ -43,12 +52,57 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and load all days as one run, from a replay of the recorded feed; report each day."""
+    workspace = Workspace(spark, data_dir)
+    warehouse = workspace.warehouse(GAMES, PLAYS, INGEST_RUNS)
+    scoreboards = workspace.table(SCOREBOARDS).selectExpr("*", f"{fetch.DAY_KEY} AS day")
+    download = fetch.Download(
+        recorded_pages(scoreboards, "day", fetch.MAX_CALLS),
+        recorded_feed(workspace.table(SUMMARIES), "event_id", fetch.MAX_CALLS),
+        workspace.landing,
+        workspace.path("run"),
+        pause=0,
+    )
+    first_day, last_day = workspace.scoreboard_range()
+    run = ingest.fetch_and_ingest(warehouse, download, first_day, last_day, today=last_day)
+
+    landed = workspace.landing.read(SCOREBOARDS).where(F.col("board_date") <= F.lit(last_day))
+    counts = {
+        "listed_events": "count(*)",
+        "loaded_events": "count_if(outcome = 'loaded')",
+        "plays_read": "sum(plays_read)",
+    }
+    listings = documents.listed_events(landed).select("board_date", "event_id").distinct()
+    per_day = listings.join(run.events, "event_id").groupBy("board_date").agg(*named(**counts))
+    return (
+        landed.selectExpr("board_date", f"{fetch.DAY_KEY} AS key")
+        .distinct()
+        .join(download.report(SCOREBOARDS), "key")
+        .join(per_day, "board_date", "left")
+        .fillna(0, list(counts))
+        .select(
+            "board_date",
+            "ok",
+            "attempts",
+            *counts,
+            F.lit(run.entry.status).alias("run_status"),
+            F.lit(warehouse.games.read().count()).cast("bigint").alias("stored_games"),
+            F.lit(warehouse.plays.read().count()).cast("bigint").alias("stored_plays"),
+        )
+    )
+
+
 def ingest_listed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every event that an ingest request names by id, and report what each one changed."""
     workspace = Workspace(spark, data_dir)
-    warehouse = workspace.warehouse(GAMES, PLAYS, INGEST_RUNS)
+    warehouse, landing = run_concurrently(
+        spark,
+        lambda: workspace.warehouse(GAMES, PLAYS, INGEST_RUNS),
+        lambda: workspace.land(SUMMARIES),
+    )
     listed = workspace.table(INGEST_REQUESTS).selectExpr("explode(event_ids) AS event_id")
-    return ingest.ingest_events(warehouse, workspace.land(SUMMARIES), listed).events.selectExpr(
+    return ingest.ingest_events(warehouse, landing, listed).events.selectExpr(
         "event_id",
         "outcome",
         "fetch_id",
@@ -85,7 +139,7 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games table after merging all landed summaries into it."""
     workspace = Workspace(spark, data_dir)
     games = workspace.warehouse(GAMES).games
-    ingest.merge_games(games, parse_summaries(workspace.table(SUMMARIES)))
+    ingest.merge_games(games, read_summaries(workspace.table(SUMMARIES)))
     return games.read()
 
 
@@ -93,7 +147,7 @@ def upsert_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play table, shown without the raw JSON, after merging all landed summaries into it."""
     workspace = Workspace(spark, data_dir)
     plays = workspace.warehouse(PLAYS).plays
-    ingest.merge_plays(plays, parse_summaries(workspace.table(SUMMARIES)))
+    ingest.merge_plays(plays, read_summaries(workspace.table(SUMMARIES)))
     return plays.read().drop("raw_json")
 
 
@@ -106,6 +160,41 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.predictions.read()
 
 
+def import_archived_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the archived snapshot; then list every game with its rows and refused records."""
+    workspace = Workspace(spark, data_dir)
+    warehouse = workspace.warehouse(GAMES, PLAYS, PREDICTIONS)
+    lines = workspace.table(SNAPSHOT_LINES)
+    records = [parse_lines(lines, spec) for spec in (GAME_RECORDS, PLAY_RECORDS)]
+    run = archive.import_season(warehouse, *records)
+
+    def per_game(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("game_id").agg(F.count("*").alias(name))
+
+    imported = F.col("updated_at").eqNullSafe(run.imported_at).alias("imported")
+    games = warehouse.games.read().select("game_id", "game_date", "short_name", "status", imported)
+    counts = {"plays": "true", "eligible_plays": IS_ELIGIBLE}
+    return (
+        with_play_totals(games, warehouse.plays.read(), counts)
+        .join(per_game(warehouse.predictions.read(), "predictions"), "game_id", "left")
+        .join(per_game(run.rejected_plays, "rejected_plays"), "game_id", "left")
+        .fillna(0, ["predictions", "rejected_plays"])
+        .select(*games.columns, "plays", "predictions", "eligible_plays", "rejected_plays")
+    )
+
+
+def repair_plays_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play table after deriving every play again from its raw JSON, with what that changed."""
+    plays = Workspace(spark, data_dir).warehouse(PLAYS).plays
+    findings = repair.repair_plays(plays)
+    repaired = plays.read().drop("raw_json", "updated_at")
+    return repaired.join(findings, PLAY_KEY, "left").selectExpr(
+        *repaired.columns,
+        "coalesce(outcome, 'unchanged') AS outcome",
+        "coalesce(changed_columns, array()) AS changed_columns",
+    )
+
+
 def cascade_delete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete canceled games with all that depends on them; then count the rows left per game."""
     warehouse = Workspace(spark, data_dir).warehouse(GAMES, PLAYS, PREDICTIONS)

@@ -12,10 +12,10 @@ from hoopline.jobs.training import ModelShelf
 from hoopline.model.boosted import Boosting
 from hoopline.schemas import PLAYS, SCOREBOARDS, TableSpec
 from hoopline.session import map_concurrently
-from hoopline.sources.keyed_table import KeyedTable
+from hoopline.sources.keyed_table import DEFAULT_ROWS_PER_FILE, KeyedTable
 from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table, table_size
-from hoopline.sources.warehouse import Warehouse, buckets_for
+from hoopline.sources.warehouse import Warehouse
 from hoopline.storage import application_folder, new_work_folder
 from hoopline.streaming.runner import StreamOptions
 
@@ -47,12 +47,13 @@ class Workspace:
 
     def warehouse(self, *specs: TableSpec) -> Warehouse:
         """A warehouse that starts with a copy of the named tables."""
-        return Warehouse.import_tables(self.spark, self.data_dir, self.path("warehouse"), *specs)
+        return Warehouse(self.spark, self.path("warehouse")).import_tables(self.data_dir, *specs)
 
-    def output_table(self, spec: TableSpec, sized_like: TableSpec | None = None) -> KeyedTable:
-        """A new keyed table, with one bucket or as many as an input table would need."""
-        buckets = buckets_for(self._size(sized_like)) if sized_like else 1
-        return KeyedTable(self.spark, spec, self.path(spec.name), buckets)
+    def output_table(
+        self, spec: TableSpec, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+    ) -> KeyedTable:
+        """A new keyed table."""
+        return KeyedTable(self.spark, spec, self.path(spec.name), rows_per_file)
 
     def read_output(self, spec: TableSpec) -> DataFrame:
         """The Parquet files that a job wrote to ``path(spec.name)``."""

@@ -90,9 +90,9 @@ INGEST_RUNS = TableSpec(
         "started_at": "timestamp",
         "finished_at": "timestamp",
         "source": "string",
-        "requested_events": "int",
-        "successful_events": "int",
-        "total_plays": "int",
+        "requested_events": "bigint",
+        "successful_events": "bigint",
+        "total_plays": "bigint",
         "status": "string",
         "error": "string",
     },
@@ -113,10 +113,10 @@ TRAINING_RUNS = TableSpec(
         "run_id": "string",
         "created_at": "timestamp",
         "model_path": "string",
-        "train_games": "int",
-        "test_games": "int",
-        "train_rows": "int",
-        "test_rows": "int",
+        "train_games": "bigint",
+        "test_games": "bigint",
+        "train_rows": "bigint",
+        "test_rows": "bigint",
         "brier_score": "double",
         "log_loss": "double",
         "roc_auc": "double",

@@ -1,8 +1,9 @@
 """Where responses come from: a remote feed, or a recording of one.
 
 A feed is a function ``(calls, timeout) -> responses``. ``calls`` has a text ``key`` and an
-``attempt`` number from 1, and the result has one row of ``RESPONSE_COLUMNS`` per call. A call
-without an answer has a null ``http_status`` and the cause in ``failure``; it never raises.
+``attempt`` number from 1, and the result has one row of ``RESPONSE_COLUMNS`` per call, or one per
+page of a document that has several. A call without an answer has a null ``http_status`` and the
+cause in ``failure``; it never raises.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from hoopline.operators.documents import FETCH_ORDER
+from hoopline.operators.documents import FETCH_ORDER, IS_USABLE, with_verdict
 from hoopline.operators.picking import first_rows_per_key
 from hoopline.schemas import ddl
 from hoopline.storage import checkpoint
@@ -34,12 +35,14 @@ RESPONSE_COLUMNS = {
     "failure": "string",
 }
 
+CONNECTIONS = 8
+
 # Bodies are large, so a task hands them back in small batches.
 _RESPONSES_PER_BATCH = 64
 
 
 def url_feed(
-    url_template: str, connections: int = 8, open_url: Callable = urllib.request.urlopen
+    url_template: str, connections: int = CONNECTIONS, open_url: Callable = urllib.request.urlopen
 ) -> Feed:
     """Request ``url_template`` with ``{key}`` filled in, from ``connections`` tasks at a time.
 
@@ -90,6 +93,26 @@ def recorded_feed(responses: DataFrame, key: str, calls_per_key: int) -> Feed:
 
     def feed(calls: DataFrame, _timeout: float) -> DataFrame:
         failure = "IF(fetch_id IS NULL, 'the recording has no further response', NULL) AS failure"
-        return calls.join(script, ["key", "attempt"], "left").selectExpr("*", failure)
+        return calls.join(script, ["key", "attempt"], "left").selectExpr(
+            "* EXCEPT (fetch_id, fetched_at)",
+            failure,
+            "coalesce(fetch_id, xxhash64(key, attempt)) AS fetch_id",
+            "coalesce(fetched_at, current_timestamp()) AS fetched_at",
+        )
+
+    return feed
+
+
+def recorded_pages(responses: DataFrame, key: str, calls_per_key: int) -> Feed:
+    """Like ``recorded_feed``, but a call that succeeds gets all of its key's usable responses."""
+    single = recorded_feed(responses, key, calls_per_key)
+    usable = with_verdict(responses).where(IS_USABLE)
+    pages = checkpoint(usable.selectExpr("*", f"string({key}) AS key", "string(NULL) AS failure"))
+
+    def feed(calls: DataFrame, timeout: float) -> DataFrame:
+        answers = with_verdict(single(calls, timeout))
+        answered = pages.join(answers.where(IS_USABLE).select("key", "attempt"), "key")
+        failed = answers.where(f"NOT {IS_USABLE}")
+        return answered.selectExpr(*RESPONSE_COLUMNS).union(failed.selectExpr(*RESPONSE_COLUMNS))
 
     return feed

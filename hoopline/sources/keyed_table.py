@@ -1,10 +1,11 @@
-"""Upserts and deletes on a partitioned Parquet table.
+"""Upserts and deletes on a Parquet table, at the cost of the files that they change.
 
-A table is partitioned into buckets by a hash of its first key column, so a game never moves and a
-change reads only the buckets of its games. Buckets that just gain rows gain files; only those in
-which a stored key comes again are rewritten, by dynamic partition overwrite.
+A table is one folder of files of bounded size. Each holds a range of the key, so neighbouring
+games share a file, a very long game spreads over many, and Parquet's own statistics let readers
+skip the rest. New keys only add files. Where a stored key comes again, just the files that hold it
+are written anew, and their earlier versions are kept under ``_replaced``.
 
-That overwrite is not atomic. Every change is therefore written in full to a staging folder first
+Swapping files is not atomic. Every change is therefore written in full to a staging folder first
 and published from there, and the next writer finishes a publication that was cut short. A table
 has one writer at a time.
 """
@@ -12,11 +13,14 @@ has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+import math
+import operator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
@@ -24,19 +28,19 @@ from hoopline.operators.picking import last_per_key
 from hoopline.schemas import TableSpec, ddl
 from hoopline.storage import Folder
 
-DEFAULT_BUCKETS = 64
+DEFAULT_ROWS_PER_FILE = 1_000_000
 
-# Stored beside the declared columns: the feed delivery that wrote the row, and the partition.
-DELIVERY, BUCKET = "delivery_id", "bucket"
-LAYOUT_COLUMNS = {DELIVERY: "bigint", BUCKET: "int"}
+# Stored beside the declared columns: the feed delivery that wrote the row.
+DELIVERY = "delivery_id"
 
-# Up to this many, a file per task and bucket costs less than gathering each bucket's rows.
-_MAX_BUCKETS_WITHOUT_SHUFFLE = 16
-_SMALL_FILE_BYTES = 16 * 2**20
-_BUCKET_COUNT_MARK = "_buckets-"
-_STAGING = "_staging"
-# The marks that a staged change collects, in this order.
-_READY, _OVERWRITTEN, _PUBLISHED = "_READY", "_OVERWRITTEN", "_PUBLISHED"
+# A write is spread over idle cores only while its files keep this many rows.
+_FEWEST_ROWS_PER_TASK = 16_384
+_MAX_KEY_RANGES = 64
+_FILE = "_metadata.file_name AS file"
+_DATA_PREFIX, _SIZE_MARK = "part-", "_rows_per_file-"
+_STAGING, _REPLACED = "_staging", "_replaced"
+# The names that a staged change's list of replaced files goes through, in this order.
+_DRAFT, _READY, _PUBLISHED = "_DRAFT", "_READY", "_PUBLISHED"
 
 _log = logging.getLogger(__name__)
 
@@ -49,20 +53,32 @@ class UnfinishedChangeError(RuntimeError):
     """A writer is publishing a change, or stopped while doing so."""
 
 
+@dataclass
+class _Change:
+    """A staging folder, whose ``added`` files will take the place of the ``replaced`` ones."""
+
+    stage: str
+    replaced: Sequence[str] = ()
+
+
 class KeyedTable:
-    """A table with a unique key at ``path``. ``buckets`` applies if it has to be created."""
+    """A table with a unique key at ``path``. ``rows_per_file`` applies if it has to be created."""
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, path: str, buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        path: str,
+        rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     ) -> None:
         self.spark, self.spec, self.path = spark, spec, path
         self._key = list(spec.key)
         self._folder = Folder(spark, path)
-        self._new_table_buckets = buckets
+        self._new_table_rows_per_file = rows_per_file
 
     def exists(self) -> bool:
         """Whether the path holds a table of this layout, rather than nothing or other data."""
-        return self._folder.has_children(prefix=_BUCKET_COUNT_MARK)
+        return self._folder.has_children(prefix=_SIZE_MARK)
 
     def prepare(self, initial_rows: DataFrame | None = None) -> None:
         """Finish any change that a stopped writer had staged, and create the table if missing.
@@ -72,51 +88,38 @@ class KeyedTable:
         for stage in self._unpublished():
             _log.warning("Finishing an interrupted change to %s", self.path)
             self._publish(stage)
-        if self._folder.has_children(prefix=BUCKET):
+        self._folder.touch(f"{_SIZE_MARK}{self._rows_per_file}")
+        if self._folder.has_children(prefix=_DATA_PREFIX):
             return
-        self._folder.touch(f"{_BUCKET_COUNT_MARK}{self._bucket_count}")
-        if initial_rows is None or not self._add(initial_rows):
-            self._write_empty_bucket(0)
+        count = 0 if initial_rows is None else initial_rows.count()
+        if not count:
+            nulls = [f"NULL AS {name}" for name in self.spec.columns]
+            initial_rows = self.spark.range(0).selectExpr(*nulls)
+        with self._change() as change:
+            self._add(change, self._typed(initial_rows), count)
 
     def read(self, first_key: str | None = None) -> DataFrame:
         """The current rows; with ``first_key``, such as a game id, those of that value alone.
 
         The result refers to the present files, so read again after a change. Raises
-        ``UnfinishedChangeError`` rather than show buckets that are only half replaced.
+        ``UnfinishedChangeError`` rather than show a table whose files are only half replaced.
         """
-        if any(map(self._replaces_buckets, self._unpublished())):
+        if any(map(self._replaces_files, self._unpublished())):
             raise UnfinishedChangeError(f"{self.path} is being changed, or needs prepare().")
-        rows = self._read("")
-        if first_key is not None:
-            value = F.lit(first_key)
-            in_bucket = F.col(BUCKET) == self._bucket_of(value)
-            rows = rows.where(in_bucket & (F.col(self._key[0]) == value))
-        return rows.drop(*LAYOUT_COLUMNS)
+        rows = self._read("").drop(DELIVERY)
+        return rows if first_key is None else rows.where(F.col(self._key[0]) == first_key)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The part of the table that a join with ``rows`` on the first key column needs.
 
-        That is their buckets, and in those the range of their ids. Files are sorted by key, so
-        where ids grow over time, a change to recent games skips the row groups of all older ones.
+        That is a few ranges around their values. The filter reaches the scan, which reads only the
+        footer of a file outside them.
         """
-        first_key = F.col(self._key[0])
-        ends = [F.min(first_key).alias("low"), F.max(first_key).alias("high")]
-        named_rows = rows.where(first_key.isNotNull())
-        found = named_rows.groupBy(self._bucket_of(first_key).alias(BUCKET)).agg(*ends).collect()
-        near = self._read("", [row[BUCKET] for row in found]).drop(*LAYOUT_COLUMNS)
-        if not found or self.spec.columns[self._key[0]] != "string":
-            return near
-        low, high = min(row.low for row in found), max(row.high for row in found)
-        return near.where(first_key.between(low, high))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are new by construction, such as fresh UUIDs."""
-        self.prepare()
-        self._add(rows)
+        return self._near(rows).drop(DELIVERY)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert rows, or wholly replace the stored ones with their keys. Returns their number."""
-        return self._merge(self._laid_out(rows))
+        return self._merge(self._typed(rows))
 
     def upsert_latest(self, rows: DataFrame, time: str, delivery: str, *tie_breakers: str) -> None:
         """Upsert deliveries that may repeat or come out of order, ending in the same table anyway.
@@ -125,182 +128,149 @@ class KeyedTable:
         wins, also against earlier calls. It always replaces a row written in any other way.
         """
         winners = last_per_key(rows, self._key, [time, delivery, *tie_breakers])
-        self._merge(self._laid_out(winners, delivery), version=f"struct({time}, {DELIVERY})")
+        version = f"IF({DELIVERY} IS NULL, NULL, struct({time}, {DELIVERY}))"
+        self._merge(self._typed(winners, delivery), version)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that match ``keys``, whose columns are the key or its leading part."""
         self.prepare()
-        with self._change() as stage:
-            # Once written, the keys have a known size, so Spark can tell whether to broadcast them.
-            bucketed = keys.withColumn(BUCKET, self._bucket_of(F.col(self._key[0])))
-            self._write(bucketed, f"{stage}/incoming")
-            doomed = self._read(f"{stage}/incoming").select(keys.columns)
-            matches = self.read_near(doomed).join(doomed, keys.columns, "left_semi")
-            if changed := self._buckets_of(matches):
-                kept = self._read("", changed).join(doomed, keys.columns, "left_anti")
-                for bucket in set(changed) - set(self._write(kept, f"{stage}/replacing")):
-                    self._folder.make(f"{stage}/emptied/{BUCKET}={bucket}")
+        with self._change() as change:
+            doomed = self._stage(change, keys)
+            stored = self._near(doomed).selectExpr(*keys.columns, _FILE)
+            files = stored.join(doomed, keys.columns, "left_semi").select("file").distinct()
+            change.replaced = [row.file for row in files.collect()]
+            if change.replaced:
+                old = self._read(*change.replaced)
+                self._add(change, old.join(doomed, keys.columns, "left_anti"), old.count())
 
     def compact(self, max_small_files: int = 16) -> int:
-        """Rewrite the buckets in which additions have left many small files, and count them."""
-
-        def is_crowded(bucket: int) -> bool:
-            name = f"{BUCKET}={bucket}"
-            needed = self._folder.size(name) // _SMALL_FILE_BYTES
-            return len(self._folder.children(name, "part-")) > needed + max_small_files
-
+        """Merge the files that are less than half full, if there are many, and count them."""
         self.prepare()
-        crowded = list(filter(is_crowded, self._buckets_in("")))
-        if crowded:
-            with self._change() as stage:
-                self._write(self._read("", crowded).hint("rebalance", BUCKET), f"{stage}/replacing")
-        return len(crowded)
-
-    def _add(self, rows: DataFrame) -> list[int]:
-        with self._change() as stage:
-            return self._write(self._laid_out(rows), f"{stage}/added")
-
-    def _merge(self, rows: DataFrame, version: str | None = None) -> int:
+        sizes = self._read("").selectExpr(_FILE).groupBy("file").count()
+        small = dict(sizes.where(f"2 * count < {self._rows_per_file}").collect())
+        if len(small) <= max_small_files:
+            return 0
+        with self._change() as change:
+            change.replaced = list(small)
+            self._add(change, self._read(*small), sum(small.values()), spread=False)
+        return len(small)
+
+    def _merge(self, rows: DataFrame, version: str = "CAST(NULL AS INT)") -> int:
+        """Write the rows that have no ``version``, or a greater one than the stored row."""
         self.prepare()
-        with self._change() as stage:
-            arrivals = f"{stage}/incoming"
-            touched = self._write(rows, arrivals)
-            buckets = self._check(self._read(arrivals)) if touched else []
-            overlapping = [row[BUCKET] for row in buckets if row.known_keys]
-            if overlapping:
-                self._stage_replacement(stage, overlapping, version)
-            self._move_buckets(set(touched) - set(overlapping), arrivals, f"{stage}/added")
-        count = sum(row.rows for row in buckets)
-        _log.info("Merged %d rows into %s; %d buckets overlap", count, self.path, len(overlapping))
+        with self._change() as change:
+            incoming = self._stage(change, rows)
+            stored = self._near(incoming).selectExpr(*self._key, _FILE, f"{version} AS stored")
+            per_file = self._check(incoming.selectExpr("*", f"{version} AS version"), stored)
+            count, wins = (sum(row[name] for row in per_file) for name in ("rows", "wins"))
+            if wins < count:
+                compared = incoming.join(stored, self._key, "left")
+                incoming = compared.where(f"stored IS NULL OR {version} > stored")
+                incoming = incoming.drop("file", "stored")
+            change.replaced = [row.file for row in per_file if row.file and row.wins]
+            if change.replaced:
+                old = self._read(*change.replaced)
+                kept = old.join(incoming, self._key, "left_anti")
+                new_keys = sum(row.rows for row in per_file if not row.file)
+                self._add(change, incoming.unionByName(kept), old.count() + new_keys)
+            elif wins:
+                self._add(change, incoming, wins)
+        _log.info("%s: %d rows merged, %d files replaced", self.path, count, len(change.replaced))
         return count
 
-    def _stage_replacement(self, stage: str, buckets: list[int], version: str | None) -> None:
-        """Let the incoming rows replace their buckets, and add the rows that stay back as files.
-
-        Those are the bulk of the data, and this way they are written only once.
-        """
-        arrivals, replacing = f"{stage}/incoming", f"{stage}/replacing"
-        if version:
-            newer = self._newer(self._read(arrivals, buckets), self._read("", buckets), version)
-            buckets = self._write(newer, replacing)
-        else:
-            self._move_buckets(buckets, arrivals, replacing)
-        kept = self._read("", buckets).join(self._read(replacing), self._key, "left_anti")
-        self._write(kept, f"{stage}/added")
-
-    def _check(self, incoming: DataFrame) -> list[Row]:
-        """Check the constraints, and count per bucket the ``rows`` and their ``known_keys``."""
+    def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
+        """Check the constraints, and count ``rows`` and ``wins`` by the ``file`` of their key."""
         required = [*self._key, *self.spec.required]
         lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
-        per_key = named(bucket=f"min({BUCKET})", rows="count(*)", gaps=f"count_if({lacks_value})")
-        per_bucket = named(
-            rows="sum(rows)", repeats="sum(rows - 1)", gaps="sum(gaps)", known_keys="count(known)"
-        )
-        known = self.read_near(incoming).selectExpr(*self._key, "true AS known")
-        buckets = (
-            incoming.groupBy(*self._key)
-            .agg(*per_key)
-            .join(known, self._key, "left")
-            .groupBy(BUCKET)
-            .agg(*per_bucket)
-            .collect()
+        per_key = named(rows="count(*)", gaps=f"count_if({lacks_value})", version="max(version)")
+        totals = named(
+            rows="sum(rows)",
+            repeats="sum(rows - 1)",
+            gaps="sum(gaps)",
+            wins="count_if(stored IS NULL OR version > stored)",
         )
-        if gaps := sum(row.gaps for row in buckets):
+        located = incoming.groupBy(*self._key).agg(*per_key).join(stored, self._key, "left")
+        per_file = located.groupBy("file").agg(*totals).collect()
+        if gaps := sum(row.gaps for row in per_file):
             raise ConstraintError(f"{gaps} rows for {self.spec.name} lack one of {required}")
-        if repeats := sum(row.repeats for row in buckets):
+        if repeats := sum(row.repeats for row in per_file):
             raise ConstraintError(f"{repeats} rows for {self.spec.name} repeat a key {self._key}")
-        return buckets
-
-    def _newer(self, incoming: DataFrame, stored: DataFrame, version: str) -> DataFrame:
-        delivered = stored.where(f"{DELIVERY} IS NOT NULL")
-        versions = delivered.selectExpr(*self._key, f"{version} AS _stored")
-        compared = incoming.join(versions, self._key, "left")
-        return compared.where(f"_stored IS NULL OR {version} > _stored").drop("_stored")
+        return per_file
+
+    def _near(self, rows: DataFrame) -> DataFrame:
+        name = self._key[0]
+        if self.spec.columns[name] != "string":
+            return self._read("")
+        # A few values fall into a group each and become points; many merge into one range.
+        group = F.expr(f"pmod(xxhash64({name}), {_MAX_KEY_RANGES})")
+        ends = named(low=f"min({name})", high=f"max({name})")
+        found = rows.where(f"{name} IS NOT NULL").groupBy(group).agg(*ends).collect()
+        ranges = _merged_ranges((row.low, row.high) for row in found)
+        tests = [F.col(name).between(low, high) for low, high in ranges]
+        return self._read("").where(reduce(operator.or_, tests, F.lit(False)))
 
     @contextmanager
-    def _change(self) -> Iterator[str]:
-        """A staging folder whose ``replacing``, ``emptied`` and ``added`` buckets get published."""
+    def _change(self) -> Iterator[_Change]:
         with self._folder.scratch(_STAGING) as stage:
-            yield stage
-            self._folder.touch(f"{stage}/{_READY}")
+            change = _Change(stage)
+            yield change
+            self._folder.write_text(f"{stage}/{_DRAFT}", "\n".join(change.replaced))
+            self._folder.rename(f"{stage}/{_DRAFT}", f"{stage}/{_READY}")
             self._publish(stage)
 
     def _unpublished(self) -> list[str]:
         stages = [f"{_STAGING}/{name}" for name in self._folder.children(_STAGING)]
         return [stage for stage in stages if self._folder.exists(f"{stage}/{_READY}")]
 
-    def _replaces_buckets(self, stage: str) -> bool:
-        return self._folder.has_children(f"{stage}/replacing", BUCKET)
+    def _replaces_files(self, stage: str) -> bool:
+        return self._folder.exists(stage.replace(_STAGING, _REPLACED))
 
     def _publish(self, stage: str) -> None:
         """Apply a staged change. Repeating this after a stop at any point gives the same table."""
-        # Once files have been added, overwriting again would drop them.
-        overwritten = f"{stage}/{_OVERWRITTEN}"
-        if self._replaces_buckets(stage) and not self._folder.exists(overwritten):
-            self._overwrite_buckets(self._read(f"{stage}/replacing"))
-            self._folder.touch(overwritten)
-        for bucket in self._buckets_in(f"{stage}/emptied"):
-            self._write_empty_bucket(bucket)
-        for bucket in self._buckets_in(f"{stage}/added"):
-            source = f"{stage}/added/{BUCKET}={bucket}"
-            for file in self._folder.children(source):
-                self._folder.rename(f"{source}/{file}", f"{BUCKET}={bucket}/{file}")
+        replaced = self._folder.read_text(f"{stage}/{_READY}").split()
+        self._folder.move(filter(self._folder.exists, replaced), stage.replace(_STAGING, _REPLACED))
+        added = self._folder.children(f"{stage}/added", _DATA_PREFIX)
+        self._folder.move((f"{stage}/added/{name}" for name in added), "")
         self._folder.rename(f"{stage}/{_READY}", f"{stage}/{_PUBLISHED}")
 
-    def _move_buckets(self, buckets: Collection[int], source: str, target: str) -> None:
-        for bucket in buckets:
-            self._folder.rename(f"{source}/{BUCKET}={bucket}", f"{target}/{BUCKET}={bucket}")
-
-    def _write(self, rows: DataFrame, name: str) -> list[int]:
-        """Write rows by bucket to a new folder, and return the buckets that got any.
-
-        Rebalancing gives each bucket few files, yet spreads a very large one over many tasks.
-        """
-        if self._bucket_count > _MAX_BUCKETS_WITHOUT_SHUFFLE:
-            rows = rows.hint("rebalance", BUCKET)
-        order = [column for column in (BUCKET, *self._key) if column in rows.columns]
-        rows.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(f"{self.path}/{name}")
-        return self._buckets_in(name)
-
-    def _overwrite_buckets(self, rows: DataFrame) -> None:
-        writer = rows.sortWithinPartitions(BUCKET, *self._key).write.partitionBy(BUCKET)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _write_empty_bucket(self, bucket: int) -> None:
-        """Leave a bucket with one file without rows, which also shows other tools the schema."""
-        nulls = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.spec.columns))
-        empty = self._laid_out(nulls).drop(BUCKET)
-        empty.write.parquet(f"{self.path}/{BUCKET}={bucket}", mode="overwrite")
-
-    def _read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        schema = ddl({**self.spec.columns, **LAYOUT_COLUMNS})
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        if buckets is None:
-            return rows
-        return rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
-
-    def _laid_out(self, rows: DataFrame, delivery: str = "NULL") -> DataFrame:
+    def _stage(self, change: _Change, rows: DataFrame) -> DataFrame:
+        """Compute rows once. Written, they also have a size by which Spark can plan their joins."""
+        path = f"{self.path}/{change.stage}/incoming"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _add(self, change: _Change, rows: DataFrame, count: int, spread: bool = True) -> None:
+        """Stage about ``count`` rows as files that each hold one range of the key."""
+        cores = self.spark.sparkContext.defaultParallelism if spread else 1
+        needed = math.ceil(count / self._rows_per_file)
+        files = max(needed, min(count // _FEWEST_ROWS_PER_TASK, cores))
+        ranges = rows.repartitionByRange(files, *self._key) if files > 1 else rows.repartition(1)
+        ordered = ranges.sortWithinPartitions(*self._key).selectExpr(*self.spec.columns, DELIVERY)
+        writer = ordered.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(f"{self.path}/{change.stage}/added")
+
+    def _read(self, *names: str) -> DataFrame:
+        schema = ddl({**self.spec.columns, DELIVERY: "bigint"})
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _typed(self, rows: DataFrame, delivery: str = "NULL") -> DataFrame:
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        typed = rows.selectExpr(*casts, f"CAST({delivery} AS BIGINT) AS {DELIVERY}")
-        return typed.withColumn(BUCKET, self._bucket_of(F.col(self._key[0])))
+        return rows.selectExpr(*casts, f"CAST({delivery} AS BIGINT) AS {DELIVERY}")
 
     @cached_property
-    def _bucket_count(self) -> int:
-        if marked := self._numbers_after(_BUCKET_COUNT_MARK):
-            return marked[0]
+    def _rows_per_file(self) -> int:
+        if marks := self._folder.children(prefix=_SIZE_MARK):
+            return int(marks[0].removeprefix(_SIZE_MARK))
         if self._folder.has_children():
             raise ValueError(f"{self.path} holds other data; import it into a new warehouse.")
-        return self._new_table_buckets
-
-    def _bucket_of(self, first_key: Column) -> Column:
-        return F.pmod(F.xxhash64(first_key), self._bucket_count).cast("int")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        buckets = rows.select(self._bucket_of(F.col(self._key[0]))).distinct()
-        return [bucket for (bucket,) in buckets.collect()]
+        return self._new_table_rows_per_file
 
-    def _buckets_in(self, name: str) -> list[int]:
-        return self._numbers_after(f"{BUCKET}=", name)
 
-    def _numbers_after(self, prefix: str, name: str = "") -> list[int]:
-        return [int(child.removeprefix(prefix)) for child in self._folder.children(name, prefix)]
+def _merged_ranges(ranges: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    merged: list[tuple[str, str]] = []
+    for low, high in sorted(ranges):
+        if merged and low <= merged[-1][1]:
+            low, earlier_high = merged.pop()
+            high = max(high, earlier_high)
+        merged.append((low, high))
+    return merged

@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopline.schemas import SCOREBOARDS, SUMMARIES, TableSpec
 from hoopline.storage import Folder
 
-# Feed responses land as JSON lines, with the body as one unchanged string; the rest as Parquet.
-_JSON_TABLES = (SCOREBOARDS, SUMMARIES)
+# Feed responses are partitioned, so that a load reads only what it asks for: scoreboards by day,
+# and summaries by ranges of their event ids, which grow over time. Other ids share a few folders.
+SECTION = "section"
+_SECTIONS = {
+    SCOREBOARDS: "CAST(date_format(board_date, 'yyyyMMdd') AS BIGINT)",
+    SUMMARIES: "coalesce(try_cast(event_id AS BIGINT) DIV 10000, -1 - pmod(hash(event_id), 4))",
+}
 # Spark's default pattern stops at milliseconds, which would turn close fetches into ties.
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
 
 def _file_format(spec: TableSpec) -> str:
-    return "json" if spec in _JSON_TABLES else "parquet"
+    """Feed responses land as JSON lines, with the body as one unchanged string."""
+    return "json" if spec in _SECTIONS else "parquet"
 
 
 class Landing:
@@ -30,17 +36,31 @@ class Landing:
     def deliver(self, spec: TableSpec, rows: DataFrame, rows_per_file: int | None = None) -> None:
         """Land rows. They are written aside and moved in whole, so no reader sees a part."""
         name = uuid.uuid4().hex
-        writer = rows.selectExpr(*spec.columns).write.format(_file_format(spec))
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.options(**_WRITE_OPTIONS).save(f"{self.root}/_arriving/{name}")
-        self._folder.rename(f"_arriving/{name}", f"{spec.name}/{name}")
+        if spec in _SECTIONS:
+            placed = rows.selectExpr(*spec.columns, f"{_SECTIONS[spec]} AS {SECTION}")
+            writer = placed.write.partitionBy(SECTION)
+        else:
+            writer = rows.selectExpr(*spec.columns).write
+        writer = writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file or 0)
+        writer.save(f"{self.root}/_arriving/{name}", _file_format(spec))
+        self._folder.rename(f"_arriving/{name}", f"{spec.name}/delivery={name}")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Everything of one kind that has landed so far."""
         reader = self.spark.read.format(_file_format(spec)).schema(spec.schema)
         return reader.options(**_READ_OPTIONS).load(self._inbox(spec))
 
+    def read_for(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """The scoreboards of some ``board_date``s, or the summaries of some ``event_id``s.
+
+        Only their sections are scanned. The list of those is collected, like that of the files.
+        """
+        found = keys.dropna().selectExpr(_SECTIONS[spec]).distinct().collect()
+        sections = ", ".join(["NULL", *(str(section) for (section,) in found)])
+        reader = self.spark.read.schema(f"{spec.schema}, delivery string, {SECTION} bigint")
+        landed = reader.json(self._inbox(spec), mode="FAILFAST").where(f"{SECTION} IN ({sections})")
+        return landed.join(keys, keys.columns, "left_semi").selectExpr(*spec.columns)
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """Everything of one kind as it lands."""
         reader = self.spark.readStream.format(_file_format(spec)).schema(spec.schema)

@@ -5,48 +5,67 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
-from hoopline.functions.numbers import ledger_count
 from hoopline.operators.ingest_runs import run_totals
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.storage import checkpoint
+from hoopline.storage import Folder, checkpoint
+
+_RUN_ID_MARK = "run-id-"
 
 
 def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def new_run_id() -> str:
+    return str(uuid.uuid4())
+
+
+def lasting_run_id(spark: SparkSession, run_folder: str) -> str:
+    """The id of the run that keeps its progress in a folder, so that resuming adds no entry."""
+    folder = Folder(spark, run_folder)
+    if not folder.has_children(prefix=_RUN_ID_MARK):
+        folder.touch(f"{_RUN_ID_MARK}{new_run_id()}")
+    return folder.children(prefix=_RUN_ID_MARK)[0].removeprefix(_RUN_ID_MARK)
+
+
 class IngestEntries:
     """The ledger entries of ``runs``, which have a ``source`` and ``requested_events``.
 
-    Entering the block gives each run a ``run_id`` and records it as ``running``. An exception in
-    the block closes the entries as failed with its text; if the process dies, they stay open.
+    Entering the block records each run as ``running``, under its ``run_id`` or else a new one. An
+    exception in the block closes the entries as failed with its text; if the process dies, they
+    stay open.
     """
 
     def __init__(self, table: KeyedTable, runs: DataFrame) -> None:
         self._table = table
-        identity = {"run_id": F.expr("uuid()"), "started_at": F.lit(now())}
-        self.opened = checkpoint(runs.withColumns(identity))
+        run_id = F.col("run_id") if "run_id" in runs.columns else F.expr("uuid()")
+        self.opened = checkpoint(runs.withColumns({"run_id": run_id, "started_at": F.lit(now())}))
 
     def __enter__(self) -> IngestEntries:
         unfinished = named(finished_at="NULL", status="'running'", error="NULL")
-        self._table.append(_as_entries(self._without_totals().select("*", *unfinished)))
+        self._table.upsert(self._without_totals().select("*", *unfinished))
         return self
 
-    def close(self, outcomes: DataFrame, by: str = "run_id") -> DataFrame:
-        """Close and return the entries. ``by`` is the column that ties event outcomes to runs."""
-        closed = checkpoint(_closed(self.opened.join(run_totals(outcomes, by), by, "left")))
-        self._table.upsert(_as_entries(closed))
+    def close(self, outcomes: DataFrame, by: str = "run_id", fault: str | None = None) -> DataFrame:
+        """Close and return the entries. ``by`` is the column that ties event outcomes to runs.
+
+        A ``fault`` fails the runs even if all their events were loaded.
+        """
+        totals = self.opened.join(run_totals(outcomes, by), by, "left")
+        if fault:
+            totals = totals.withColumn("error", F.concat_ws("; ", F.lit(fault), "error"))
+        closed = checkpoint(_closed(totals))
+        self._table.upsert(closed)
         return closed
 
     def __exit__(self, kind: type | None, failure: BaseException | None, _trace: object) -> None:
         if isinstance(failure, Exception):
             error = F.lit(f"{kind.__name__}: {failure}")
-            failed = self._without_totals().withColumn("error", error)
-            self._table.upsert(_as_entries(_closed(failed)))
+            self._table.upsert(_closed(self._without_totals().withColumn("error", error)))
 
     def _without_totals(self) -> DataFrame:
         return self.opened.selectExpr("*", "0 AS successful_events", "0 AS total_plays")
@@ -58,17 +77,8 @@ def _closed(runs: DataFrame) -> DataFrame:
     return counted.withColumns({"finished_at": F.lit(now()), "status": status})
 
 
-def _with_ledger_counts(rows: DataFrame, *counts: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(ledger_count(name)) for name in counts})
-
-
-def _as_entries(runs: DataFrame) -> DataFrame:
-    return _with_ledger_counts(runs, "requested_events", "successful_events", "total_plays")
-
-
-def record_training_run(ledger: KeyedTable, metrics: DataFrame) -> None:
-    """Append the one-row ``metrics`` of a training run, also whole as JSON."""
+def record_training_run(ledger: KeyedTable, metrics: DataFrame, run_id: str | None = None) -> None:
+    """Enter the one-row ``metrics`` of a training run, also whole as JSON."""
     entry = metrics.selectExpr("*", "to_json(struct(* EXCEPT (model_path))) AS metrics_json")
-    stamped = entry.withColumns({"run_id": F.lit(str(uuid.uuid4())), "created_at": F.lit(now())})
-    sizes = ["train_games", "test_games", "train_rows", "test_rows"]
-    ledger.append(_with_ledger_counts(stamped, *sizes))
+    stamps = {"run_id": F.lit(run_id or new_run_id()), "created_at": F.lit(now())}
+    ledger.upsert(entry.withColumns(stamps))

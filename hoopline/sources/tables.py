@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.schemas import TableSpec
-from hoopline.sources.keyed_table import BUCKET, KeyedTable
+from hoopline.sources.keyed_table import KeyedTable
 from hoopline.storage import Folder
 
 TABLE_SUFFIX = ".parquet"
@@ -27,12 +27,16 @@ def table_size(spark: SparkSession, folder: str, spec: TableSpec) -> int:
 def read_table(
     spark: SparkSession, folder: str, spec: TableSpec, game_id: str | None = None
 ) -> DataFrame:
-    """One table with its declared schema, or one game's rows, in a warehouse from one bucket."""
-    path = table_path(folder, spec)
-    rows = spark.read.schema(spec.schema).parquet(path)
-    if BUCKET in rows.columns:
-        return KeyedTable(spark, spec, path).read(game_id)
-    return rows if game_id is None else rows.where(F.col("game_id") == game_id)
+    """One table with its declared schema, or one game's rows of it."""
+    return KeyedTable(spark, spec, table_path(folder, spec)).read(game_id).selectExpr(*spec.columns)
+
+
+def read_ledger(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A ledger with its counts as wide as they are stored: bigint in a warehouse, or else int."""
+    stored = spark.read.parquet(table_path(folder, spec)).dtypes
+    narrow = [name for name in spec.columns if (name, "int") in stored]
+    rows = read_table(spark, folder, spec)
+    return rows.withColumns({name: F.col(name).cast("int") for name in narrow})
 
 
 def read_tables(

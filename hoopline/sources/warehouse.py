@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +10,35 @@ from pyspark.sql import functions as F
 
 from hoopline.schemas import GAMES, INGEST_RUNS, PLAYS, PREDICTIONS, TRAINING_RUNS, TableSpec
 from hoopline.session import map_concurrently
-from hoopline.sources.keyed_table import DEFAULT_BUCKETS, LAYOUT_COLUMNS, KeyedTable
-from hoopline.sources.tables import TABLE_SUFFIX, read_table, table_path, table_size
+from hoopline.sources.keyed_table import DEFAULT_ROWS_PER_FILE, DELIVERY, KeyedTable
+from hoopline.sources.tables import TABLE_SUFFIX, read_table, table_path
 from hoopline.storage import Folder
 
 TABLES = (GAMES, PLAYS, PREDICTIONS, INGEST_RUNS, TRAINING_RUNS)
 LEGACY_PLAYS = f"{PLAYS.name}_legacy"
 
-# An imported table gets one bucket per this many bytes, within limits that keep listings quick.
-BUCKET_BYTES = 256 * 2**20
-MIN_BUCKETS, MAX_BUCKETS = 4, 16_384
-
-
-def buckets_for(table_bytes: int) -> int:
-    return min(max(math.ceil(table_bytes / BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS)
-
 
 class Warehouse:
-    """The five tables below ``root``. Tables that have to be created get ``buckets`` buckets."""
+    """The five tables below ``root``. ``rows_per_file`` applies to those yet to be created."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+    ) -> None:
         self.spark, self.root = spark, root
-        self.tables = [KeyedTable(spark, spec, table_path(root, spec), buckets) for spec in TABLES]
+        self.tables = [
+            KeyedTable(spark, spec, table_path(root, spec), rows_per_file) for spec in TABLES
+        ]
         self.games, self.plays, self.predictions, self.ingest_runs, self.training_runs = self.tables
 
-    @classmethod
-    def import_tables(
-        cls, spark: SparkSession, source_folder: str, root: str, *specs: TableSpec
-    ) -> Warehouse:
-        """Start a warehouse from plain Parquet tables: those named, or else all five."""
+    def import_tables(self, source_folder: str, *specs: TableSpec) -> Warehouse:
+        """Start the missing tables from plain Parquet ones: those named, or else all five."""
 
-        def copy(spec: TableSpec) -> None:
-            buckets = buckets_for(table_size(spark, source_folder, spec))
-            table = KeyedTable(spark, spec, table_path(root, spec), buckets)
-            table.prepare(read_table(spark, source_folder, spec))
+        def copy(table: KeyedTable) -> None:
+            table.prepare(read_table(self.spark, source_folder, table.spec))
 
-        map_concurrently(spark, copy, specs or TABLES)
-        return cls(spark, root)
+        chosen = [table for table in self.tables if table.spec in (specs or TABLES)]
+        map_concurrently(self.spark, copy, chosen)
+        return self
 
     def prepare(self) -> None:
         """Set an outdated play table aside, finish interrupted writes and create missing tables."""
@@ -64,9 +55,11 @@ class Warehouse:
         columns = self.spark.read.parquet(self.plays.path).columns
         return not {"play_id", "sequence_number"} <= set(columns)
 
-    def quarantine(self, rows: DataFrame, kind: str, run: str) -> None:
-        """Keep refused rows for inspection. Writing a run again replaces what it wrote before."""
-        rows.write.parquet(f"{self.quarantine_path(kind)}/run={run}", mode="overwrite")
+    def quarantine(self, rows: DataFrame, kind: str, run: str) -> DataFrame:
+        """Keep refused rows for inspection and return them. A run replaces what it wrote before."""
+        path = f"{self.quarantine_path(kind)}/run={run}"
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def quarantine_path(self, kind: str) -> str:
         return f"{self.root}/_quarantine/{kind}"
@@ -80,7 +73,7 @@ class Warehouse:
                 F.lit(LEGACY_PLAYS if name.startswith(LEGACY_PLAYS) else name).alias("table_kind"),
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                F.lit(sorted(set(rows.columns) - set(LAYOUT_COLUMNS))).alias("column_names"),
+                F.lit(sorted(set(rows.columns) - {DELIVERY})).alias("column_names"),
             )
 
         found = Folder(self.spark, self.root).children()

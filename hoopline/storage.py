@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +98,15 @@ class Folder:
         """Create an empty file, and the folders leading to it."""
         self._file_system.createNewFile(self._at(name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a new file with this content."""
+        with closing(self._file_system.create(self._at(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._at(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder to a name that is not taken."""
         target = self._at(new_name)
@@ -105,6 +116,15 @@ class Folder:
         if not self._file_system.rename(self._at(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def move(self, names: Iterable[str], folder: str) -> None:
+        """Move files into a folder, several at a time, since a remote store is slow to rename."""
+
+        def move_one(name: str) -> None:
+            self.rename(name, posixpath.join(folder, posixpath.basename(name)))
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move_one, names))
+
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
         """Make a new folder below ``parent``, and remove it again if the block succeeds.

@@ -4,6 +4,6 @@ Each job takes its input streams and a ``runner.StreamOptions`` and returns the
 Offsets and state live in the options' checkpoint folder and every sink is idempotent, so a job
 started again with the same folder neither loses nor repeats input.
 
-Nothing is dropped as late by default, which lets the state of de-duplication and of stream joins
-grow with the input. Jobs with such state accept a ``max_delay`` that bounds it.
+Nothing is dropped as late by default, which lets the state of de-duplication grow with the input.
+Jobs with such state accept a ``max_delay`` that bounds it.
 """

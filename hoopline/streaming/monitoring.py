@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.operators.features import labelled_plays
 from hoopline.operators.metrics import daily_accuracy
 from hoopline.operators.requests import hourly_traffic
-from hoopline.schemas import PLAY_KEY, PLAYS, TableSpec
+from hoopline.schemas import PLAY_KEY, PLAYS, PREDICTIONS, TableSpec
+from hoopline.session import run_concurrently
 from hoopline.sources.keyed_table import KeyedTable
+from hoopline.storage import scratch_tables
 from hoopline.streaming.runner import StreamOptions
 from hoopline.streaming.serving import checked_requests
 
@@ -46,6 +48,14 @@ DAILY_ACCURACY = TableSpec(
     key=("model_path", "scored_day"),
 )
 
+SEEN_LOADS = TableSpec(
+    "seen_loads",
+    {"game_id": "string", "play_id": "string", "updated_at": "timestamp"},
+    key=(*PLAYS.key, "updated_at"),
+)
+
+SEEN_SCORES = TableSpec("seen_scores", PREDICTIONS.columns, key=(*PREDICTIONS.key, "scored_at"))
+
 SCORING_LAGS = TableSpec(
     "scoring_lags",
     {
@@ -57,6 +67,7 @@ SCORING_LAGS = TableSpec(
         "home_win_probability": "double",
         "lag_seconds": "double",
     },
+    key=(*SEEN_SCORES.key, "updated_at"),
 )
 
 
@@ -78,10 +89,12 @@ def track_accuracy(
 
     A join in the stream's own plan would label and shuffle all plays again for every batch. They
     are labelled once into the ``PLAY_LABELS`` table instead, of which a batch reads only its own
-    games' buckets. Each day's row names the last batch in it, so a replayed batch is not added
+    games' files. Each day's row names the last batch in it, so a replayed batch is not added
     twice; the two tables therefore belong to this stream's checkpoint folder.
     """
-    labels.prepare(labelled_plays(plays))
+    labels.prepare()
+    if labels.read().isEmpty():
+        labels.upsert(labelled_plays(plays))
     table.prepare()
     day = list(DAILY_ACCURACY.key)
     samples = "samples + coalesce(old.samples, 0)"
@@ -104,22 +117,35 @@ def track_accuracy(
 def measure_scoring_lag(
     plays: DataFrame,
     predictions: DataFrame,
-    folder: str,
+    loads: KeyedTable,
+    scores: KeyedTable,
+    lags: KeyedTable,
     options: StreamOptions,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
-    """Append ``SCORING_LAGS``: each prediction made within a day of its play's load, and when.
+    """Add to ``SCORING_LAGS`` each prediction made within a day of its play's load, and when.
 
-    Either side may arrive first. With a ``max_delay``, rows are kept only that long after they
-    could last have matched.
+    Either side may arrive first, by any length of time. A stream join would therefore hold both in
+    its state for ever. They go to the ``SEEN_LOADS`` and ``SEEN_SCORES`` tables instead, where new
+    rows only add files and a batch reads just the files of its own games. A match that is found
+    again replaces itself.
     """
-    loads = plays.selectExpr(*PLAY_KEY, "updated_at").where("updated_at IS NOT NULL")
-    if max_delay is not None:
-        loads = loads.withWatermark("updated_at", max_delay)
-        predictions = predictions.withWatermark("scored_at", max_delay)
-    lags = (
-        loads.join(predictions, PLAY_KEY)
-        .where(f"scored_at >= updated_at AND scored_at <= updated_at + INTERVAL {MAX_SCORING_LAG}")
-        .selectExpr("*", "(unix_micros(scored_at) - unix_micros(updated_at)) / 1e6 AS lag_seconds")
-    )
-    return options.append_files(lags.selectExpr(*SCORING_LAGS.columns), folder)
+    for table in (loads, scores, lags):
+        table.prepare()
+    is_timely = f"scored_at BETWEEN updated_at AND updated_at + INTERVAL {MAX_SCORING_LAG}"
+    lag = "(unix_micros(scored_at) - unix_micros(updated_at)) / 1e6 AS lag_seconds"
+
+    def match(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_tables(lags.spark) as store:
+            batch = store(batch.dropDuplicates(list(SCORING_LAGS.key)))
+            new_loads = batch.select(*SEEN_LOADS.columns).dropna()
+            new_scores = batch.select(*SEEN_SCORES.columns).dropna()
+            run_concurrently(
+                lags.spark, lambda: loads.upsert(new_loads), lambda: scores.upsert(new_scores)
+            )
+            of_loads = new_loads.join(scores.read_near(new_loads), PLAY_KEY)
+            of_scores = new_scores.join(loads.read_near(new_scores), PLAY_KEY)
+            matches = of_loads.unionByName(of_scores).where(is_timely).distinct()
+            lags.upsert(matches.selectExpr("*", lag))
+
+    both = plays.select(*SEEN_LOADS.columns).unionByName(predictions, allowMissingColumns=True)
+    return options.for_each_batch(both, match)

@@ -20,9 +20,6 @@ from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.copies import thin_copies
 from hoopline.streaming.runner import StreamOptions
 
-# Retraining holds up the ingest stream, so it takes few large steps instead of many small ones.
-QUICK_BOOSTING = Boosting(trees=25, learning_rate=0.3)
-
 
 def checked_requests(requests: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Each request once, validated.
@@ -60,8 +57,9 @@ def answer_requests(
 class ModelSeries:
     """Successive models below ``folder``, trained on a warehouse as it grows.
 
-    The training ledger connects the side that trains with the side that serves, even across
-    applications. A model is entered there only after it is saved, and is never changed again.
+    Training runs beside the streams and holds up neither. The training ledger connects it with the
+    side that serves, even across applications. A model is entered there only after it is saved,
+    and is never changed again.
     """
 
     def __init__(
@@ -69,7 +67,7 @@ class ModelSeries:
         warehouse: Warehouse,
         folder: str,
         min_new_games: int = 1,
-        settings: Boosting = QUICK_BOOSTING,
+        settings: Boosting = Boosting(),
     ) -> None:
         self.warehouse, self.folder = warehouse, folder
         self.min_new_games, self.settings = min_new_games, settings

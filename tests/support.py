@@ -137,7 +137,7 @@ def scoreboard(fetch_id: int, day: int, *event_ids: Any) -> dict:
 
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files that a reader of a keyed table sees."""
-    return set(Path(folder).glob("bucket=*/*.parquet"))
+    return set(Path(folder).glob("*.parquet"))
 
 
 class Stopped(BaseException):

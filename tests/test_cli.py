@@ -7,8 +7,9 @@ import json
 import pytest
 
 from hoopline import cli
-from hoopline.jobs import fetch, publishing
+from hoopline.jobs import fetch
 from hoopline.sources.warehouse import Warehouse
+from hoopline.storage import Folder
 from tests.support import Stopped, game_document, stop
 
 GAMES = 24
@@ -39,12 +40,16 @@ def feed_url(tmp_path):
     return f"{folder.as_uri()}/{{key}}.json"
 
 
-def test_from_feed_to_report_with_a_stop_on_the_way(spark, run, feed_url, tmp_path, monkeypatch):
+def stopping_before_mark(stage, touch=Folder.touch):
+    return lambda folder, name: stop() if name == stage else touch(folder, name)
+
+
+def test_from_feed_to_report_with_a_stop_in_each_stage(spark, run, feed_url, tmp_path, monkeypatch):
     warehouse, landing, snapshot = (
         tmp_path / name for name in ("warehouse", "landing", "snapshot")
     )
     monkeypatch.setattr(fetch, "sleep", lambda seconds: None)
-    assert "model_predictions" in run("init", warehouse=warehouse, buckets=2)
+    assert "model_predictions" in run("init", warehouse=warehouse, rows_per_file=100)
 
     day = {"landing": landing, "start_date": "2025-06-01"}
     addresses = {"scoreboard_url": feed_url, "summary_url": feed_url}
@@ -52,9 +57,10 @@ def test_from_feed_to_report_with_a_stop_on_the_way(spark, run, feed_url, tmp_pa
     assert fetched == {"fetched": GAMES + 1, "failed": 1}
 
     chain = {"warehouse": warehouse, "run_folder": tmp_path / "run", "output": snapshot, "trees": 2}
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(publishing, "export_snapshot", stop)
-        run("refresh-season", **chain, **day)
+    for stage in ("ingest", "train", "score", "export"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Folder, "touch", stopping_before_mark(stage))
+            run("refresh-season", **chain, **day)
     assert run("refresh-season", **chain, **day) == {"stages_run": ["export"]}
 
     stored = Warehouse(spark, str(warehouse))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 
+from hoopline.functions.json_values import MAX_STRING_LENGTH
 from hoopline.jobs.ingest import sort_summaries
 from hoopline.operators import audits, documents
 from hoopline.operators.normalize import flatten_games, flatten_plays, parse_summaries
@@ -41,6 +42,8 @@ def test_verdicts(spark):
         (200, "{} {}", "bad_json"),
         (200, "{}, {}", "bad_json"),
         (200, "{}] rest", "bad_json"),
+        (200, '{},"end"', "bad_json"),
+        (200, f'{{"text": "{"x" * (MAX_STRING_LENGTH + 1)}"}}', "too_large"),
         (200, "{'plays': []}", "bad_json"),
         (200, "[]", "not_object"),
         (200, "null", "not_object"),

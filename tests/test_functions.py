@@ -88,7 +88,8 @@ def test_decimal_numbers_and_junk(spark):
     decimals = {"98.0": 98.0, "1e-06": 1e-6, "-.5": -0.5, "+3.": 3.0, **junk}
     assert evaluate(spark, numbers.parse_decimal("x"), decimals, x="string") == decimals
     whole = {"98.0": 98, "-2e2": -200, "2147483647": 2**31 - 1, "2147483648": None, "1.5": None}
-    whole |= junk
+    whole |= {"98.0000000000000001": None, "1e-400": None, "1500e-3": None, ".5": None}
+    whole |= {"0e-400": 0, "1500e-2": 15, " +1.50E1 ": 15, "-.0": 0, **junk}
     assert evaluate(spark, numbers.parse_whole_decimal("x"), whole, x="string") == whole
 
 

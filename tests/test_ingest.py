@@ -8,16 +8,17 @@ import uuid
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopline.jobs import fetch, ingest
 from hoopline.operators.ingest_runs import describe_requests, request_events
-from hoopline.plans import feed, loading
+from hoopline.plans import feed, health, loading
 from hoopline.plans.definitions import definition
-from hoopline.schemas import INGEST_REQUESTS, PLAYS, SCOREBOARDS, SUMMARIES
+from hoopline.schemas import INGEST_REQUESTS, PLAYS, SCOREBOARDS, SUMMARIES, TRAINING_RUNS
 from hoopline.session import local_frame
-from hoopline.sources.feed import recorded_feed, url_feed
+from hoopline.sources.feed import recorded_feed, recorded_pages, url_feed
 from hoopline.sources.landing import Landing
-from hoopline.sources.ledger import IngestEntries
+from hoopline.sources.ledger import IngestEntries, record_training_run
 from hoopline.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -86,7 +87,7 @@ def landing(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    target = Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
+    target = Warehouse(spark, str(tmp_path / "warehouse"))
     plays = [play("g", 1, 0, 0, play_id="a"), play("g", 2, 0, 0, play_id="b")]
     target.plays.prepare(table(spark, PLAYS, plays))
     return target
@@ -150,7 +151,58 @@ def test_an_exception_closes_the_ledger_entry(spark, warehouse):
         raise OSError("disk full")
     (entry,) = warehouse.ingest_runs.read().collect()
     assert (entry.status, entry.error) == ("failed", "OSError: disk full")
-    assert entry.requested_events == 2**31 - 1
+    assert entry.requested_events == 2**40
+
+
+def test_imported_ledgers_hold_counts_beyond_32_bits(spark, small_data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path)).import_tables(small_data_dir, TRAINING_RUNS)
+    metrics = warehouse.training_runs.read().limit(1).drop("run_id", "created_at", "metrics_json")
+    record_training_run(warehouse.training_runs, metrics.withColumn("train_rows", F.lit(2**40)))
+    latest = health.recent_training_runs(spark, str(tmp_path), count=1).first()
+    assert latest.train_rows == 2**40
+    assert ("train_rows", "int") in health.recent_training_runs(spark, small_data_dir).dtypes
+    assert ("total_plays", "int") in health.recent_ingest_runs(spark, small_data_dir).dtypes
+
+
+def test_a_day_with_only_a_cut_off_scoreboard_is_set_aside_and_fails(spark, warehouse, landing):
+    cut_off = [{**scoreboard(number, number, "1"), "body": '{"events": [{"i'} for number in (6, 7)]
+    landing.deliver(SCOREBOARDS, table(spark, SCOREBOARDS, cut_off))
+    entry = ingest.backfill(warehouse, landing, day(6), today=day(5)).entry
+    assert (entry.source, entry.successful_events) == ("2025-06-06,2025-06-05", 1)
+    assert entry.status == "failed" and "2025-06-06" in entry.error
+    (refused,) = spark.read.parquet(warehouse.quarantine_path(SCOREBOARDS.name)).collect()
+    assert (refused.fetch_id, refused.verdict, refused.body) == (6, "bad_json", cut_off[0]["body"])
+
+
+def test_fetching_and_loading_is_one_run_that_an_unanswered_day_fails(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    pages = [{**scoreboard(1, 1), "http_status": 503}, scoreboard(2, 1, "g"), scoreboard(3, 1, "h")]
+    pages = table(spark, SCOREBOARDS, pages).selectExpr("*", f"{fetch.DAY_KEY} AS day")
+    summaries = [
+        summary(1, "g", game_document("LIVE", ("b", 1, 0))),
+        summary(2, "g", game_document("never fetched"), day=2),
+        summary(3, "h", game_document("FINAL")),
+    ]
+    download = fetch.Download(
+        recorded_pages(pages, "day", fetch.MAX_CALLS),
+        recorded_feed(table(spark, SUMMARIES, summaries), "event_id", fetch.MAX_CALLS),
+        Landing(spark, str(tmp_path / "landing")),
+        str(tmp_path / "run"),
+        pause=0,
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.plays, "upsert", stop)
+        ingest.fetch_and_ingest(warehouse, download, day(1), day(2))
+    ingest.fetch_and_ingest(warehouse, download, day(1), day(2))
+
+    (entry,) = warehouse.ingest_runs.read().collect()
+    assert (entry.status, entry.requested_events, entry.successful_events) == ("failed", 2, 2)
+    assert entry.source == "2025-06-01,2025-06-02" and "2025-06-02" in entry.error
+    assert {row.status for row in warehouse.games.read().collect()} == {"LIVE", "FINAL"}
+    assert stored_plays(warehouse) == {"a": (1, 0), "b": (1, 1)}
+    calls = download.report(SCOREBOARDS).select("key", "ok", "attempts")
+    assert sorted(map(tuple, calls.collect())) == [("20250601", True, 2), ("20250602", False, 4)]
 
 
 def test_sample_requests_are_accounted_for(spark, data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import inspect
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -10,21 +11,25 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from hoopline.jobs import scoring, training
 from hoopline.model import linear, selection
 from hoopline.model.boosted import Boosting, WinModel
-from hoopline.model.examples import SHARES_PER_STATE, weighted_examples
 from hoopline.operators import splits
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.predictions import scoring_backlog
-from hoopline.plans import learning, models
+from hoopline.plans import health, learning, loading, models, replays, service
+from hoopline.plans.catalog import ready_made_queries
+from hoopline.plans.definitions import definition
 from hoopline.plans.workspace import model_shelf
 from hoopline.schemas import PLAYS, PREDICTION_REQUESTS, PREDICTIONS
 from hoopline.sources import reports
+from hoopline.sources.ledger import now
 from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
-from tests.support import at, by_key, data_files, play, records, table
+from hoopline.streaming.serving import ModelSeries
+from tests.support import at, by_key, connect, data_files, play, records, table
 
 SMALL = Boosting(trees=8, learning_rate=0.3)
 TINY = Boosting(trees=1, max_depth=2)
@@ -62,11 +67,40 @@ def test_too_few_or_one_sided_games_are_refused(spark, wins, losses, min_games):
         splits.split_games(labelled_games(spark, wins, losses), min_games=min_games)
 
 
-def test_examples_stop_growing_while_their_weights_count_every_row(spark):
-    plays = table(spark, PLAYS, [play(str(game), 1, 50, 49) for game in range(500)])
-    examples = weighted_examples(training_frame(plays)).collect()
-    assert len(examples) <= SHARES_PER_STATE
-    assert sum(example.weight for example in examples) == 500
+def test_the_default_settings_reach_the_classifier_and_every_job(spark, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda classifier, _examples: classifier)
+    unfitted = WinModel.fit(training_frame(table(spark, PLAYS, []))).trees
+    settings = {
+        "maxIter": 250,
+        "maxDepth": 4,
+        "stepSize": 0.05,
+        "subsamplingRate": 0.9,
+        "featureSubsetStrategy": "0.9",
+        "maxBins": 256,
+        "seed": 42,
+        "lossType": "logistic",
+    }
+    assert {name: unfitted.getOrDefault(name) for name in settings} == settings
+    for job in (*ready_made_queries().values(), ModelSeries, training.train):
+        if parameter := inspect.signature(job).parameters.get("settings"):
+            assert parameter.default == Boosting()
+
+
+def test_a_fit_does_not_depend_on_the_parallelism(spark, monkeypatch):
+    def probabilities(parallelism):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", parallelism)
+        frame = session.range(90_000, numPartitions=parallelism).selectExpr(
+            "CAST(id DIV 60 AS STRING) AS game_id",
+            "CAST(id AS STRING) AS play_id",
+            "pmod(hash(id), 2) AS home_win",
+            *(f"pmod(hash(id, '{name}'), 1000) AS {name}" for name in FEATURES),
+        )
+        model = WinModel.fit(frame, Boosting(trees=2))
+        return [row.home_win_probability for row in model.score(frame.limit(2000)).collect()]
+
+    assert probabilities(2) == pytest.approx(probabilities(5), abs=1e-12)
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +174,7 @@ def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
     ]
     old = {"play_id": "p1", "model_path": "old", "home_win_probability": 0.5, "scored_at": at(2)}
     earlier = [{"game_id": game_id, **old} for game_id in ("fresh", "stale")]
-    warehouse = Warehouse(spark, str(tmp_path), buckets=2)
+    warehouse = Warehouse(spark, str(tmp_path))
     warehouse.plays.prepare(table(spark, PLAYS, rows))
     warehouse.predictions.prepare(table(spark, PREDICTIONS, earlier))
 
@@ -159,6 +193,80 @@ def test_scoring_one_game_and_then_the_backlog(spark, tmp_path, trained):
     assert data_files(warehouse.predictions.path) == files
 
 
+def test_a_time_in_the_future_does_not_hide_later_corrections(spark, tmp_path, trained):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [play("g", 1, 60, 50), play("other", 1, None, None, updated_at=at(1).replace(year=2999))]
+    warehouse.plays.prepare(table(spark, PLAYS, rows))
+    started = now()
+    scoring.score_warehouse(warehouse, trained.model_path)
+    (prediction,) = records(warehouse.predictions.read())
+    assert started <= prediction["scored_at"] <= now()
+
+    warehouse.plays.upsert(table(spark, PLAYS, [play("g", 1, 62, 50, updated_at=now())]))
+    (behind,) = scoring_backlog(warehouse.plays.read(), warehouse.predictions.read()).collect()
+    assert (behind.game_id, behind.stale_plays) == ("g", 1)
+
+
+def test_sample_plays_are_scored_in_full_or_by_backlog_alike(spark, data_dir, trained):
+    scored = by_key(models.score_warehouse(spark, data_dir, SMALL), *PLAYS.key)
+    eligible = by_key(learning.play_features(spark, data_dir), *PLAYS.key)
+    assert scored.keys() == eligible.keys()
+    assert {row["model_path"] for row in scored.values()} == {trained.model_path}
+    chances = {key: row["home_win_probability"] for key, row in scored.items()}
+    leading, trailing = (
+        fmean(chances[key] for key in scored if side * eligible[key]["score_margin"] > 0)
+        for side in (1, -1)
+    )
+    assert 1 > leading > trailing > 0
+
+    backlog = by_key(health.scoring_backlog(spark, data_dir), "game_id")
+    rescored = by_key(models.rescore_stale_games(spark, data_dir, SMALL), *PLAYS.key)
+    assert rescored == {key: row for key, row in scored.items() if key[0] in backlog} != scored
+
+
+def test_sample_requests_are_answered_in_batch_and_in_a_stream_alike(spark, data_dir, trained):
+    answers = by_key(models.score_requests(spark, data_dir, SMALL), "request_id")
+    checked = by_key(service.validate_requests(spark, data_dir), "request_id")
+    assert answers.keys() == checked.keys()
+    for request_id, row in answers.items():
+        assert row["valid"] == checked[request_id]["valid"]
+        assert row["valid"] == (row["home_win_probability"] is not None)
+        assert row["model_path"] == (trained.model_path if row["valid"] else None)
+    assert by_key(replays.stream_score_requests(spark, data_dir, SMALL), "request_id") == answers
+
+
+def test_sample_summaries_leave_the_probability_of_each_games_last_play(spark, data_dir, trained):
+    supplied = connect(data_dir).sql(
+        f"""SELECT game_id, count(*), arg_max(play_id, (sequence_number, play_id))
+            FROM ({definition("upsert_plays")})
+            SEMI JOIN ({definition("flat_plays")}) USING (game_id, play_id)
+            WHERE score_margin IS NOT NULL AND seconds_remaining IS NOT NULL
+            GROUP BY game_id"""
+    )
+    rows = replays.stream_live_win_probability(spark, data_dir, SMALL).collect()
+    assert sorted(row[:3] for row in rows) == sorted(supplied.fetchall())
+    agree = [(row.home_win_probability > 0.5) == (row.home_score > row.away_score) for row in rows]
+    assert fmean(agree) > 0.8
+
+
+def test_a_refreshed_season_exports_every_game_with_the_new_model(spark, data_dir):
+    loaded = connect(data_dir).sql(definition("ingest_backfill"))
+    expected = loaded.select("game_id, nullif(status, ''), plays, eligible_plays").fetchall()
+    games = {row.game_id: row for row in loading.refresh_season(spark, data_dir, SMALL).collect()}
+    assert len(games) == len(expected)
+    for game_id, status, plays, eligible in expected:
+        row = games[game_id]
+        assert (row.status, row.total_plays) == (status, plays)
+        assert not eligible or row.scored_plays == eligible
+        assert (row.final_home_win_probability is None) == (row.scored_plays == 0)
+    right = [
+        (row.final_home_win_probability > 0.5) == (row.home_score_final > row.away_score_final)
+        for row in games.values()
+        if row.scored_plays and row.home_score_final != row.away_score_final
+    ]
+    assert fmean(right) >= 0.8
+
+
 def test_requests_get_the_probability_of_an_equal_play(spark, tmp_path, trained):
     states = [(4, 600, 60, 50, None), (8, 0, 2**31 - 1, 2**31 - 1, True), (9, None, -1, 0, False)]
     rows = [
@@ -189,18 +297,18 @@ def test_extra_points_move_the_probability_their_way(spark, data_dir, trained):
 def test_cross_validation_scores_each_game_with_a_model_that_never_saw_it(
     spark, data_dir, monkeypatch
 ):
-    fit, score, fitted_on, scored_by = WinModel.fit_examples, WinModel.score, {}, {}
+    fit, score, fitted_on, scored_by = WinModel.fit, WinModel.score, {}, {}
 
     def recording_fit(examples, settings):
         model = fit(examples, settings)
-        fitted_on[model] = dict(examples.groupBy("fold").sum("weight").collect())
+        fitted_on[model] = dict(examples.groupBy("fold").count().collect())
         return model
 
     def recording_score(model, rows):
         scored_by.update({row.game_id: model for row in rows.select("game_id").collect()})
         return score(model, rows)
 
-    monkeypatch.setattr(WinModel, "fit_examples", recording_fit)
+    monkeypatch.setattr(WinModel, "fit", recording_fit)
     monkeypatch.setattr(WinModel, "score", recording_score)
     games = by_key(models.cross_validate_win_model(spark, data_dir, TINY), "game_id")
     fold_rows = Counter()
@@ -226,6 +334,19 @@ def test_tuning_saves_the_best_and_leaves_the_test_games_alone(spark, data_dir,
     assert (saved.getMaxDepth(), saved.getNumTrees) == (best.max_depth, best.trees)
 
 
+def test_the_tuning_query_tries_all_six_settings_and_prefers_the_smallest(
+    spark, data_dir, trained, monkeypatch
+):
+    model, tried = WinModel.load(spark, trained.model_path), []
+    monkeypatch.setattr(WinModel, "fit", lambda _frame, settings: tried.append(settings) or model)
+    trials = models.tune_win_model(spark, data_dir).collect()
+    grid = [(depth, trees) for depth in (2, 4, 6) for trees in (50, 250)]
+    assert set(tried) == {Boosting(trees, depth) for depth, trees in grid}
+    assert [(*trial[:2], trial.is_best) for trial in trials] == [
+        (*each, each == (2, 50)) for each in grid
+    ]
+
+
 def test_logistic_weights_minimise_the_objective(spark, small_data_dir):
     plays = read_table(spark, small_data_dir, PLAYS)
     frame = training_frame(plays.selectExpr("* EXCEPT (scoring_play)", "true AS scoring_play"))

@@ -8,10 +8,15 @@ from types import SimpleNamespace
 import pytest
 
 from hoopline import storage
+from hoopline.operators.documents import without_superseded
+from hoopline.operators.normalize import read_summaries
 from hoopline.operators.skew import SLICE, SLICE_ROWS_SETTING
 from hoopline.plans import feed, games, health, learning
-from hoopline.schemas import PLAYS
+from hoopline.schemas import PLAYS, SCOREBOARDS, SUMMARIES
+from hoopline.sources.landing import Landing
+from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
+from tests.support import scoreboard, summary, table
 
 
 @pytest.fixture
@@ -47,22 +52,46 @@ def test_features_need_no_shuffle_and_push_their_filters(large, data_dir, plan_o
     assert "text" not in re.search("ReadSchema: .*", plan).group()
 
 
-def test_one_game_of_a_warehouse_is_read_from_one_bucket(spark, small_data_dir, tmp_path, plan_of):
-    Warehouse.import_tables(spark, small_data_dir, str(tmp_path), PLAYS)
-    plan = plan_of(learning.play_features(spark, str(tmp_path), game_id="7"))
-    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
-
-
-def test_a_change_reads_only_the_range_of_its_games(spark, small_data_dir, tmp_path, plan_of):
-    warehouse = Warehouse.import_tables(spark, small_data_dir, str(tmp_path), PLAYS)
-    changed = spark.range(7, 9).selectExpr("CAST(id AS STRING) AS game_id")
-    plan = plan_of(warehouse.plays.read_near(changed))
-    assert "GreaterThanOrEqual(game_id,7), LessThanOrEqual(game_id,8)" in plan
-    assert re.search("PartitionFilters: .*bucket", plan)
+@pytest.mark.parametrize(
+    "query",
+    [
+        games.game_stats,
+        games.game_timelines,
+        games.turning_points,
+        games.play_type_impact,
+        games.lead_change_plays,
+    ],
+)
+def test_sliced_windows_do_not_compute_their_input_twice(large, data_dir, plan_of, query):
+    assert not re.search("play_by_play|model_predictions", plan_of(query(large, data_dir)))
+
+
+def test_a_change_reads_only_the_ranges_of_its_games(spark, small_data_dir, tmp_path, plan_of):
+    warehouse = Warehouse(spark, str(tmp_path)).import_tables(small_data_dir, PLAYS)
+    changed = spark.range(7, 10, 2).selectExpr("CAST(id AS STRING) AS game_id")
+    pushed = re.search("PushedFilters: .*", plan_of(warehouse.plays.read_near(changed))).group()
+    for game_id in (7, 9):
+        assert f"GreaterThanOrEqual(game_id,{game_id}),LessThanOrEqual(game_id,{game_id})" in pushed
+
+
+def test_a_load_scans_only_the_landed_day_or_event_it_asks_for(spark, tmp_path, plan_of):
+    landing = Landing(spark, str(tmp_path))
+    events = ["400001", "400002", "x"]
+    deliveries = {
+        (SCOREBOARDS, "board_date", 20250601): [scoreboard(1, 1), scoreboard(2, 2)],
+        (SUMMARIES, "event_id", 40): [summary(n, event, {}) for n, event in enumerate(events, 1)],
+    }
+    for (spec, key, section), rows in deliveries.items():
+        landing.deliver(spec, table(spark, spec, rows))
+        found = landing.read_for(spec, table(spark, spec, rows[:1]).select(key))
+        assert re.search(rf"PartitionFilters: .*section#\w+ IN \(null,{section}\)", plan_of(found))
+        assert [row.fetch_id for row in found.collect()] == [1]
 
 
 def test_a_body_is_parsed_once(large, data_dir, plan_of):
     assert plan_of(feed.normalize_plays(large, data_dir)).count("parseJson") == 1
+    loaded = without_superseded(read_summaries(read_table(large, data_dir, SUMMARIES)))
+    assert plan_of(loaded).count("parseJson") == 1
 
 
 def test_top_rows_are_cut_before_the_shuffle(large, data_dir, plan_of):

@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from hoopline.jobs.scoring import read_answers
 from hoopline.model.boosted import Boosting, WinModel
+from hoopline.operators import play_ranges
 from hoopline.operators.features import training_frame
+from hoopline.operators.play_ranges import PLAY_RANGES
 from hoopline.plans import replays
 from hoopline.schemas import (
     GAMES,
@@ -34,7 +36,6 @@ from hoopline.streaming.warehouse import discover_events, ingest_summaries, merg
 from tests.support import (
     at,
     by_key,
-    data_files,
     game_document,
     play,
     records,
@@ -60,7 +61,7 @@ class Rig:
         return self.landing.stream(spec)
 
     def keyed(self, spec):
-        return KeyedTable(self.spark, spec, str(self.folder / spec.name), buckets=1)
+        return KeyedTable(self.spark, spec, str(self.folder / spec.name))
 
 
 @pytest.fixture
@@ -90,9 +91,9 @@ def test_an_event_is_queued_once_across_restarts(rig):
 
 
 def test_ingest_survives_a_replayed_batch_and_a_late_older_document(rig):
-    warehouse = Warehouse(rig.spark, rig.output, buckets=1)
+    warehouse = Warehouse(rig.spark, rig.output)
 
-    def fail():
+    def fail(_summaries):
         raise OSError("stopped before the batch was committed")
 
     newer = summary(1, "g", game_document("FINAL", ("a", 5, 0)), day=2)
@@ -114,7 +115,7 @@ def test_a_late_batch_of_scores_does_not_undo_a_newer_one(rig):
     def score(batch_id, play_id, chance, day):
         return dict(zip(PREDICTION_BATCHES.columns, (batch_id, "g", play_id, "m", chance, at(day))))
 
-    warehouse = Warehouse(rig.spark, rig.output, buckets=1)
+    warehouse = Warehouse(rig.spark, rig.output)
     warehouse.plays.prepare(table(rig.spark, PLAYS, [play("g", 1, 0, 0)]))
     warehouse.predictions.prepare(table(rig.spark, PREDICTIONS, [score(None, "p1", 0.1, 30)]))
     for rows in ([score(1, "p1", 0.5, 2)], [score(2, "p1", 0.9, 1), score(2, "unknown", 0.9, 1)]):
@@ -127,17 +128,43 @@ def test_a_late_batch_of_scores_does_not_undo_a_newer_one(rig):
     assert [row.play_id for row in set_aside.collect()] == ["unknown"]
 
 
-def test_a_late_tie_undoes_a_lead_change(rig):
-    seen, stats = rig.keyed(live.SEEN_PLAYS), rig.keyed(live.LIVE_STATS)
+def follow_games(rig, plays):
+    """Let plays arrive, and return each game's plays, last play and lead changes."""
+    places, ranges, stats = map(rig.keyed, (live.PLAY_PLACES, PLAY_RANGES, live.LIVE_STATS))
+    stream = rig.deliver(PLAYS, *plays)
+    live.follow_games(
+        stream, places, ranges, stats, rig.options, plays_per_range=4
+    ).awaitTermination()
+    rows = stats.read().collect()
+    return {row.game_id: (row.total_plays, row.last_play_id, row.lead_changes) for row in rows}
 
-    def arrive(*plays):
-        live.follow_games(rig.deliver(PLAYS, *plays), seen, stats, rig.options).awaitTermination()
-        rows = stats.read().collect()
-        return {row.game_id: (row.total_plays, row.last_play_id, row.lead_changes) for row in rows}
 
-    first = arrive(play("g", 1, 2, 0), play("g", 3, 2, 4), play("quiet", 1, None, None))
+def test_a_late_tie_undoes_a_lead_change_until_it_is_moved(rig):
+    first = follow_games(
+        rig, [play("g", 1, 2, 0), play("g", 3, 2, 4), play("quiet", 1, None, None)]
+    )
     assert first == {"g": (2, "p3", 1), "quiet": (1, None, 0)}
-    assert arrive(play("g", 2, 2, 2), play("g", 1, 2, 0)) == {**first, "g": (3, "p3", 0)}
+    assert follow_games(rig, [play("g", 2, 2, 2), play("g", 1, 2, 0)]) == {
+        **first, "g": (3, "p3", 0)
+    }
+    assert follow_games(rig, [play("g", 9, 2, 2, play_id="p2")]) == {**first, "g": (3, "p2", 1)}
+
+
+def test_a_late_play_renews_only_its_own_range(rig, monkeypatch):
+    renewed, renew = [], play_ranges.renew
+
+    def recording(*arguments):
+        ranges = renew(*arguments)
+        renewed.append(sorted(row.total_plays for row in ranges.collect()))
+        return ranges
+
+    # A looping game repeats its sequence numbers, and the lead changes on every play.
+    monkeypatch.setattr(play_ranges, "renew", recording)
+    loop = [play("g", 1, n % 2 * 2, 1, play_id=f"{n:02}") for n in range(40)]
+    assert follow_games(rig, loop) == {"g": (40, "39", 39)}
+    assert follow_games(rig, [play("g", 1, 1, 1, play_id="19 tie")]) == {"g": (41, "39", 38)}
+    assert follow_games(rig, [play("g", 0, 2, 1, play_id="39")]) == {"g": (41, "38", 38)}
+    assert renewed == [[4] * 10, [2, 3], [2, 3, 3]]
 
 
 @pytest.mark.parametrize("max_delay", [None, "10 days"])
@@ -156,8 +183,7 @@ def test_late_requests_count_once_in_their_own_hour(rig, max_delay):
     ]
 
 
-@pytest.mark.parametrize("max_delay", [None, "10 days"])
-def test_plays_and_predictions_match_whichever_comes_first(rig, max_delay):
+def test_plays_and_predictions_match_whichever_comes_first(rig):
     def score(play_id, model, scored_at):
         return dict(zip(PREDICTIONS.columns, ("g", play_id, model, 0.5, scored_at)))
 
@@ -165,14 +191,15 @@ def test_plays_and_predictions_match_whichever_comes_first(rig, max_delay):
         (1, [score("p2", "at once", at(1))]),
         (2, [score("p1", "a day on", at(2)), score("p1", "too late", at(2, microsecond=1))]),
     ]
-    for number, scores in deliveries:
+    specs = (monitoring.SEEN_LOADS, monitoring.SEEN_SCORES, monitoring.SCORING_LAGS)
+    tables = list(map(rig.keyed, specs))
+    for number, scores in [*deliveries, deliveries[0]]:
         plays = rig.deliver(PLAYS, play("g", number, 0, 0, updated_at=at(1)))
         predictions = rig.deliver(PREDICTIONS, *scores)
-        stream = monitoring.measure_scoring_lag(
-            plays, predictions, rig.output, rig.options, max_delay
-        )
+        stream = monitoring.measure_scoring_lag(plays, predictions, *tables, rig.options)
         stream.awaitTermination()
-    lags = rig.spark.read.parquet(rig.output).select("model_path", "lag_seconds")
+        assert not stream.lastProgress.stateOperators
+    lags = tables[-1].read().select("model_path", "lag_seconds")
     assert sorted(map(tuple, lags.collect())) == [("a day on", 86400.0), ("at once", 0.0)]
 
 
@@ -208,15 +235,30 @@ def test_starting_a_stream_leaves_the_session_as_it_was(rig):
     assert rig.spark.conf.getAll == before
 
 
-def test_batches_of_a_stateless_stream_can_rebalance_their_writes(rig):
-    wide = KeyedTable(rig.spark, GAMES, rig.output, buckets=17)
-    games = rig.deliver(GAMES, *({"game_id": str(number)} for number in range(300)))
+def test_the_live_probability_follows_corrections_in_any_order(rig):
+    frame = training_frame(table(rig.spark, PLAYS, [play("won", 1, 9, 1), play("lost", 1, 1, 9)]))
+    path, latest = str(rig.folder / "model"), rig.keyed(live.LIVE_PROBABILITIES)
+    warehouse = Warehouse(rig.spark, rig.output)
 
-    def write(batch, _batch_id):
-        wide.prepare(batch.repartition(4))
+    def arrive(*summaries):
+        stream = rig.deliver(SUMMARIES, *summaries)
+        live.follow_win_probability(stream, warehouse, path, latest, rig.options).awaitTermination()
+        rows = latest.read().collect()
+        return {row[:3]: row.home_win_probability > 0.5 for row in rows}
 
-    rig.options.for_each_batch(games, write).awaitTermination()
-    assert len(data_files(wide.path)) == 17
+    with pytest.raises(FileNotFoundError):
+        arrive()
+    WinModel.fit(frame, replace(TINY, row_share=1)).save(rig.spark, path)
+    assert arrive(
+        summary(1, "g", game_document("LIVE", ("a", 1, 9), ("b", 9, 1)), day=2),
+        summary(2, "h", game_document("LIVE", ("a", 9, 1)), day=2),
+    ) == {("g", 2, "b"): True, ("h", 1, "a"): True}
+    assert arrive(
+        summary(3, "g", game_document("older", ("a", 9, 1)), day=1),
+        summary(4, "g", game_document("LIVE", ("b", None, None)), day=3),
+        summary(5, "h", game_document("LIVE", ("a", None, 1)), day=3),
+    ) == {("g", 1, "a"): False}
+    assert warehouse.predictions.read().count() == 1
 
 
 def test_a_request_is_answered_once_across_restarts(rig):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ OLD = dict.fromkeys("abcdefgh", "old")
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    keyed = KeyedTable(spark, GAMES, str(tmp_path / "games"), buckets=3)
+    keyed = KeyedTable(spark, GAMES, str(tmp_path / "games"), rows_per_file=3)
     keyed.prepare(games(spark, **OLD).repartition(4, "game_id"))
     return keyed
 
@@ -44,15 +45,42 @@ def test_new_keys_only_add_files(spark, stored):
     assert statuses(stored) == {**OLD, "x": "new", "y": "new"}
 
 
-def test_a_known_key_replaces_its_whole_row_and_rewrites_one_bucket(spark, stored):
+def test_a_known_key_replaces_its_whole_row_and_its_old_file_is_kept(spark, stored):
     before = data_files(stored.path)
-    reopened = KeyedTable(spark, GAMES, stored.path, buckets=50)
+    reopened = KeyedTable(spark, GAMES, stored.path, rows_per_file=1)
     reopened.upsert(games(spark, a=None))
     assert statuses(stored) == {**OLD, "a": None}
-    assert len({file.parent for file in before - data_files(stored.path)}) == 1
+    (replaced,) = before - data_files(stored.path)
+    assert len(data_files(stored.path)) == len(before)
+    assert [file.name for file in Path(stored.path).glob("_replaced/*/part-*")] == [replaced.name]
     assert [row.game_id for row in reopened.read("b").collect()] == ["b"]
 
 
+def test_a_change_leaves_every_file_without_a_replaced_key_untouched(spark, tmp_path):
+    def keys_in(file):
+        return set(zip(*pq.read_table(file, columns=list(PLAYS.key)).to_pydict().values()))
+
+    rows = [play("hot", number, 0, 0) for number in range(400)]
+    rows += [play(f"{game:02}", number, 0, 0) for game in range(60) for number in range(10)]
+    plays = KeyedTable(spark, PLAYS, str(tmp_path), rows_per_file=50)
+    plays.prepare(table(spark, PLAYS, rows).repartition(5))
+
+    one_play = [play("hot", 7, 2, 0)]
+    few_games = [play(game, number, 2, 0) for game in ("03", "41", "new") for number in range(70)]
+    for change, is_upsert in ((one_play, True), (few_games, True), (one_play, False)):
+        keys = {(row["game_id"], row["play_id"]) for row in change}
+        before = {file: keys_in(file) for file in data_files(plays.path)}
+        changed = table(spark, PLAYS, change)
+        if is_upsert:
+            plays.upsert(changed)
+        else:
+            plays.delete(changed.select(*PLAYS.key))
+        replaced = before.keys() - data_files(plays.path)
+        assert replaced == {file for file in before if before[file] & keys} and len(replaced) <= 4
+        assert max(len(keys_in(file)) for file in data_files(plays.path)) <= 50
+    assert dict(plays.read().groupBy("home_score").count().collect()) == {0: 979, 2: 210}
+
+
 def test_empty_or_faulty_input_changes_nothing(spark, stored):
     before = data_files(stored.path)
     assert stored.upsert(games(spark)) == 0
@@ -79,15 +107,16 @@ def test_the_latest_delivery_wins_in_any_order(spark, stored):
     assert deliver("tied, later id", day=2, fetch_id=6) == "tied, later id"
 
 
-def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(spark, stored, monkeypatch):
-    def lose_buckets_and_stop(self, _rows):
-        for bucket in range(3):
-            self._write_empty_bucket(bucket)
+def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, stored, monkeypatch):
+    move = Folder.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
         stop()
 
     everything = {**dict.fromkeys("abcdefg", "new"), "x": "new"}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "_overwrite_buckets", lose_buckets_and_stop)
+        patch.setattr(Folder, "move", move_and_stop)
         stored.upsert(games(spark, **everything))
     with pytest.raises(UnfinishedChangeError):
         stored.read()
@@ -98,40 +127,36 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_no_row(spark, stored, monkey
 
 
 def test_a_change_completes_even_if_every_run_stops_after_one_step(spark, stored, monkeypatch):
-    rename = Folder.rename
+    move = Folder.move
 
-    def rename_and_stop(*arguments):
-        rename(*arguments)
-        stop()
+    def move_one_and_stop(folder, names, target):
+        for name in names:
+            move(folder, [name], target)
+            stop()
 
     change = dict.fromkeys("auvwxyz", "new")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(KeyedTable, "_publish", stop)
         stored.upsert(games(spark, **change))
-    monkeypatch.setattr(Folder, "rename", rename_and_stop)
+    monkeypatch.setattr(Folder, "move", move_one_and_stop)
     stops = 0
     while any(Path(stored.path).glob("_staging/*/_READY")):
-        with pytest.raises(Stopped):
+        with suppress(Stopped):
             stored.prepare()
         stops += 1
     assert stops > 3
     assert statuses(stored) == {**OLD, **change}
 
 
-def test_a_table_with_many_buckets_gets_one_file_per_bucket(spark, tmp_path):
-    wide = KeyedTable(spark, GAMES, str(tmp_path / "games"), buckets=17)
-    wide.prepare(games(spark, **dict.fromkeys(map(str, range(300)), "old")).repartition(4))
-    wide.upsert(games(spark, **{"7": "new"}))
-    assert len(data_files(wide.path)) == 17 + 1
-    assert Counter(statuses(wide).values()) == {"old": 299, "new": 1}
-
-
-def test_compacting_merges_small_files_and_keeps_every_row(stored):
-    assert len(data_files(stored.path)) > 3
-    assert stored.compact() == 0
-    assert stored.compact(max_small_files=1) > 0
-    assert len(data_files(stored.path)) == 3
-    assert statuses(stored) == OLD
+def test_compacting_merges_small_files_and_keeps_every_row(spark, tmp_path):
+    keyed = KeyedTable(spark, GAMES, str(tmp_path), rows_per_file=10)
+    keyed.prepare(games(spark, **OLD))
+    (full,) = data_files(keyed.path)
+    for game_id in "xyz":
+        keyed.upsert(games(spark, **{game_id: "old"}))
+    assert (keyed.compact(), keyed.compact(max_small_files=1)) == (0, 3)
+    assert len(data_files(keyed.path)) == 2 and full.exists()
+    assert statuses(keyed) == dict.fromkeys("abcdefghxyz", "old")
 
 
 def test_a_folder_with_other_data_is_refused(spark, tmp_path):
@@ -163,7 +188,7 @@ def test_deleting_cascades_spares_orphans_and_resumes(spark, tmp_path, monkeypat
         values = {"model_path": "m", "home_win_probability": 0.5, "scored_at": at(1)}
         return {"game_id": game_id, "play_id": play_id, **values}
 
-    warehouse = Warehouse(spark, str(tmp_path), buckets=8)
+    warehouse = Warehouse(spark, str(tmp_path), rows_per_file=1)
     warehouse.games.prepare(games(spark, gone="CANCELED", kept=None))
     plays = [play(game_id, 1, 0, 0) for game_id in ("gone", "kept", "orphan")]
     warehouse.plays.prepare(table(spark, PLAYS, plays))
