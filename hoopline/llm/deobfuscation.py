@@ -65,6 +65,8 @@ def _readings(character: str, run: int) -> list[tuple[str, int, float]]:
     if character.isalpha():
         costs = {1: {1: 0}, 2: {2: 0, 1: 8}, 3: {1: 1, 2: 1}}[run]
         return [(_ITSELF, times, cost) for times, cost in costs.items()]
+    if character == " ":
+        return [(_BREAK, 1, 1.5), (_BREAK, 0, 0.25)]
     letters = [
         (letter, times, 2.0 * run)
         for letter in LEETSPEAK.get(character, "")
@@ -72,7 +74,7 @@ def _readings(character: str, run: int) -> list[tuple[str, int, float]]:
     ]
     if character.isdigit():
         return [(_BREAK, 1, 3.0 * run), *letters]
-    return [(_BREAK, 1, 0), (_BREAK, 0, 0.5 if character == " " else 3), *letters]
+    return [(_BREAK, 1, 0), (_BREAK, 0, 3), *letters]
 
 
 def _symbols(points: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
@@ -114,7 +116,8 @@ class Deobfuscator:
         chances = np.full(alphabet, 1 / alphabet)
         for order in range(1, _ORDER + 1):
             seen = counts.reshape(-1, *[alphabet] * order).sum(axis=0)
-            chances = (seen + _SMOOTHING * chances) / (seen.sum(axis=-1, keepdims=True) + _SMOOTHING)
+            totals = seen.sum(axis=-1, keepdims=True)
+            chances = (seen + _SMOOTHING * chances) / (totals + _SMOOTHING)
         self._gram_cost = np.rint(-_COST_UNITS * np.log(chances.ravel())).astype(np.int16)
         self._is_letter = letter_table()
 

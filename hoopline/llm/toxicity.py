@@ -1,15 +1,16 @@
 """Scoring texts for toxicity after undoing the disguises that defeat word lists.
 
 A character model is counted over the whole corpus and restores each text (``deobfuscation``). The
-restored text is scored by logistic regression on the presence of *cues*: words, and beginnings of
-words, that labelled toxic texts favour. Weights cannot be negative, so no amount of harmless text
-around an insult lowers its score.
+restored text is scored by logistic regression on the logarithmic counts of *cues*: words, and
+beginnings of words, that labelled toxic texts favour. Weights cannot be negative, so no amount of
+harmless text around an insult lowers its score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
-from hoopline.llm.arrays import Words, as_lists, distinct, from_lists, row_numbers, slices
+from hoopline.llm.arrays import Words, as_lists, from_lists, row_numbers, slices
 from hoopline.llm.deobfuscation import GRAMS, Deobfuscator, count_grams
 from hoopline.llm.frames import annotate, stored_steps, sum_vectors, whole_text
 from hoopline.llm.optimize import Adam, sigmoid
 
 THRESHOLD = 0.5
 
-_STEM_LENGTHS = (4, 5)
-# A cue is this many times as common in toxic texts, with a G statistic of at least p = 0.005.
-_MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 7.9
-_L1_PENALTY, _L2_PENALTY, _FIT_STEPS = 0.01, 0.005, 400
+_STEM_LENGTHS = (4, 5, 7)
+# A cue is this many times as common in toxic texts, with a G statistic of at least p = 0.01.
+_MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 6.6
+# The L2 penalty is divided by the square of that statistic, so that the rare words of a wrongly
+# labelled text stay light.
+_L1_PENALTY, _L2_PENALTY, _FIT_STEPS = 0.01, 100.0, 300
 
 
 def _cues(vocabulary: pa.Array) -> list[pa.Array]:
@@ -40,19 +43,31 @@ def _cues(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *stems]
 
 
-def _presence(words: Words, cue_numbers: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and cue, given the numbers of each vocabulary word's cues."""
-    texts, pairs = row_numbers(words.offsets), []
-    for numbers in cue_numbers:
-        cues = numbers.fill_null(-1).to_numpy()[words.codes]
-        pairs.append(texts[cues >= 0] << 32 | cues[cues >= 0])
-    found = distinct(np.concatenate(pairs))
-    return found >> 32, found & 0xFFFFFFFF
+class _Occurrences(NamedTuple):
+    """The distinct pairs of text and cue in ascending order, and how often each occurs."""
 
+    rows: np.ndarray
+    cues: np.ndarray
+    counts: np.ndarray
 
-def _find_cues(restored: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    @classmethod
+    def of(cls, words: Words, cue_numbers: list[pa.Array]) -> _Occurrences:
+        """From the numbers of each vocabulary word's cues."""
+        texts, pairs = row_numbers(words.offsets), []
+        for numbers in cue_numbers:
+            cues = numbers.fill_null(-1).to_numpy()[words.codes]
+            pairs.append(texts[cues >= 0] << 32 | cues[cues >= 0])
+        found, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return cls(found >> 32, found & 0xFFFFFFFF, counts)
+
+    def values(self) -> np.ndarray:
+        return np.log2(1 + self.counts)
+
+
+def _find_cues(restored: pa.Array, cues: pa.Array) -> _Occurrences:
     words = Words.of(restored.cast(pa.string()))
-    return _presence(words, [pc.index_in(kind, value_set=cues) for kind in _cues(words.vocabulary)])
+    numbers = [pc.index_in(kind, value_set=cues) for kind in _cues(words.vocabulary)]
+    return _Occurrences.of(words, numbers)
 
 
 @dataclass(frozen=True)
@@ -66,8 +81,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, cues = _find_cues(self.deobfuscator.restore(texts), self.cues)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[cues], len(texts)))
+        found = _find_cues(self.deobfuscator.restore(texts), self.cues)
+        terms = self.weights[found.cues] * found.values()
+        return sigmoid(self.bias + np.bincount(found.rows, terms, len(texts)))
 
 
 def fit_deobfuscator(corpus: DataFrame) -> Deobfuscator:
@@ -103,16 +119,20 @@ def fit_toxicity(
         .agg(*named(is_toxic="max(is_toxic)"))
     )
     with stored_steps(corpus.sparkSession) as store:
-        examples = store(restore_texts(examples, deobfuscator).selectExpr("restored AS text", "is_toxic"))
-        cues = _select_cues(examples, max_cues)
+        restored = restore_texts(examples, deobfuscator)
+        examples = store(restored.selectExpr("restored AS text", "is_toxic"))
+        chosen = _select_cues(examples, max_cues)
+        cues = chosen["cue"].combine_chunks()
 
         def cues_per_text(texts: pa.Array) -> list[pa.Array]:
-            rows, found = _find_cues(texts, cues)
-            return [as_lists(found.astype(np.int32), np.searchsorted(rows, range(len(texts) + 1)))]
+            found = _find_cues(texts, cues)
+            offsets = np.searchsorted(found.rows, range(len(texts) + 1))
+            return [as_lists(found.cues, offsets), as_lists(found.values(), offsets)]
 
-        patterns = annotate(examples, cues_per_text, {"cues": "array<int>"})
-        patterns = patterns.groupBy("cues", "is_toxic").count().toArrow()
-    return ToxicityModel(deobfuscator, cues, *_fit_weights(patterns, len(cues)))
+        columns = {"cues": "array<long>", "values": "array<double>"}
+        patterns = annotate(examples, cues_per_text, columns).groupBy(*columns, "is_toxic").count()
+        fitted = _fit_weights(patterns.toArrow(), chosen["evidence"].to_numpy())
+    return ToxicityModel(deobfuscator, cues, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,7 +161,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = Words.of(batch["text"][part].cast(pa.string()))
             numbered = pc.dictionary_encode(pa.chunked_array(_cues(words.vocabulary))).chunks
             if numbered:
-                rows, cues = _presence(words, [kind.indices for kind in numbered])
+                rows, cues, _ = _Occurrences.of(words, [kind.indices for kind in numbered])
                 is_toxic = batch["is_toxic"][part].to_numpy(zero_copy_only=False)[rows]
                 names = numbered[0].dictionary
                 yield pa.record_batch(
@@ -153,38 +173,43 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The cues with the strongest evidence of being commoner in toxic texts."""
-    toxic, clean = examples.selectExpr("count_if(is_toxic) + 1", "count_if(NOT is_toxic) + 1").first()
+def _select_cues(examples: DataFrame, max_cues: int) -> pa.Table:
+    """Each ``cue`` that is clearly commoner in toxic texts, with the ``evidence`` for that."""
+    totals = examples.selectExpr("count_if(is_toxic) + 1", "count_if(NOT is_toxic) + 1")
+    toxic, clean = totals.first()
 
     def surprise(count: str, texts: int) -> str:
         expected = f"(toxic + clean) * {texts / (toxic + clean)}D"
         return f"IF({count} = 0, 0, {count} * ln({count} / ({expected})))"
 
+    g_statistic = f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})"
     chosen = (
         examples.mapInArrow(_count_cues, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-        .withColumn("evidence", F.expr(f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})"))
+        .withColumn("evidence", F.expr(g_statistic))
         .where(f"toxic / {toxic} >= {_MIN_RATE_RATIO} * clean / {clean}")
         .where(f"evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
     )
-    return pa.array([row.cue for row in chosen.collect()], pa.string())
+    return chosen.toArrow()
 
 
-def _fit_weights(patterns: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression by projected gradient steps, on counted sets of cues."""
+def _fit_weights(patterns: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+    """Penalised logistic regression by projected gradient steps, on counted vectors of cues."""
     cues, offsets = from_lists(patterns["cues"].combine_chunks())
-    rows = row_numbers(offsets)
-    counts, is_toxic = patterns["count"].to_numpy(), patterns["is_toxic"].to_numpy()
-    weights, bias = np.zeros(cue_count), 0.0
+    values, _ = from_lists(patterns["values"].combine_chunks())
+    rows, penalties = row_numbers(offsets), _L2_PENALTY / evidence**2
+    copies, is_toxic = patterns["count"].to_numpy(), patterns["is_toxic"].to_numpy()
+    weights, bias = np.zeros(len(evidence)), 0.0
     weight_steps, bias_steps = Adam(), Adam()
     for rate in np.linspace(0.3, 0.01, _FIT_STEPS):
-        errors = counts * (sigmoid(bias + np.bincount(rows, weights[cues], len(counts))) - is_toxic)
-        gradient = np.bincount(cues, errors[rows], cue_count) + _L1_PENALTY + _L2_PENALTY * weights
+        margins = bias + np.bincount(rows, weights[cues] * values, len(copies))
+        errors = copies * (sigmoid(margins) - is_toxic)
+        gradient = np.bincount(cues, errors[rows] * values, len(weights))
+        gradient = gradient + _L1_PENALTY + penalties * weights
         weights = np.maximum(weights - weight_steps.step(gradient, rate), 0)
-        # One imagined clean text without cues keeps the bias defined for any labels.
-        bias -= bias_steps.step(errors.sum() + sigmoid(bias) + _L2_PENALTY * bias, rate)
+        # Imagined texts without cues, one clean and a tenth toxic, keep the bias finite.
+        bias -= bias_steps.step(errors.sum() + 1.1 * sigmoid(bias) - 0.1, rate)
     return weights, float(bias)
