@@ -44,10 +44,10 @@ _CALIBRATION_FOLDS = 5
 class Ftrl:
     """The settings of FTRL-Proximal: the learning rate schedule, both penalties, and the passes."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
-    l2: float = 0.01
+    alpha: float = 0.5
+    beta: float = 1.0
+    l1: float = 0.05
+    l2: float = 1.0
     epochs: int = 3
     seed: int = 0
 
@@ -115,7 +115,8 @@ def _term_counts(texts: pa.Array) -> _Vectors:
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
     """Vectors of unit length, with logarithmic term frequencies."""
     counted = _term_counts(texts)
-    values, rows = (1 + np.log(counted.values)) * idf[counted.features], row_numbers(counted.offsets)
+    rows = row_numbers(counted.offsets)
+    values = (1 + np.log(counted.values)) * idf[counted.features]
     values /= np.sqrt(np.bincount(rows, values**2, len(texts)))[rows]
     return replace(counted, values=values.astype(np.float32))
 
@@ -219,9 +220,8 @@ def _fit_weights(
     values, _ = from_lists(examples["values"].combine_chunks())
     is_seen = np.bincount(buckets, minlength=_BUCKETS) > 0
     seen, features = np.flatnonzero(is_seen), (np.cumsum(is_seen, dtype=np.int32) - 1)[buckets]
-    weights = ftrl.fit(
-        _Vectors(features, values, offsets), examples["label"].to_numpy(), (len(seen), len(languages))
-    )
+    labels, shape = examples["label"].to_numpy(), (len(seen), len(languages))
+    weights = ftrl.fit(_Vectors(features, values, offsets), labels, shape)
     is_used = weights.any(axis=1)
     return LanguageModel(languages, idf, seen[is_used], weights[is_used])
 
