@@ -41,7 +41,8 @@ def windows(spans: Sequence[Span]) -> tuple[np.ndarray, np.ndarray]:
         after = text[end : end + AFTER].ljust(AFTER, _PAD)
         # The last piece overlaps the one before it, so that no piece is a short remainder.
         firsts = [*range(start, end - PIECE, PIECE), max(start, end - PIECE)]
-        rows += (before + text[at : min(at + PIECE, end)].ljust(PIECE, _PAD) + after for at in firsts)
+        pieces = (text[first : min(first + PIECE, end)] for first in firsts)
+        rows += (before + piece.ljust(PIECE, _PAD) + after for piece in pieces)
         counts.append(len(firsts))
     points = np.frombuffer("".join(rows).encode("utf-32-le"), np.uint32).reshape(-1, _WIDTH)
     return np.minimum(points, _CHARACTERS - 1).astype(np.uint8), offsets_of(counts)
@@ -69,7 +70,8 @@ class CharNetwork:
             return self._random.normal(0, spread or (2 / shape[0]) ** 0.5, shape).astype(np.float32)
 
         # Characters of one class start out alike, which few examples could not teach.
-        classes = [(chr(code).isdigit(), chr(code).isupper(), chr(code).islower()) for code in range(_CHARACTERS)]
+        characters = map(chr, range(_CHARACTERS))
+        classes = [(each.isdigit(), each.isupper(), each.islower()) for each in characters]
         embedding = drawn(2, _CHARACTERS, _EMBEDDING, spread=0.3)
         embedding[:, :, :3] += classes
         embedding[1, :, 3] += 1

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
-from hoopline.llm.arrays import as_lists, distinct, offsets_of, slices
+from hoopline.llm.arrays import as_lists, offsets_of, slices
 from hoopline.llm.frames import annotate, unused_name, whole_text
 from hoopline.llm.winnowing import WindowIndex, Winnower, window_lengths, word_hashes
 from hoopline.storage import checkpoint
@@ -69,7 +69,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns unchanged."""
-    judged = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    judged = find_contamination(
+        docs.select("text", F.struct("*").alias("row")), benchmark, **options
+    )
     return judged.where("NOT contaminated").select("row.*")
 
 

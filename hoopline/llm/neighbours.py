@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from hoopline.functions import named
 from hoopline.llm.projected_tree import ProjectedTree, Search
 
+_FOUND = "query_id long, vec_id long, score double"
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -43,23 +45,26 @@ def nearest_neighbours(
             f"explode(sequence(0, {copies - 1})) AS {other}",
         )
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids, ids, products = np.empty(0, np.int64), np.empty((0, 0), np.int64), np.empty((0, 0))
-        if len(shard) and len(block):
-            query_ids, query_vectors = _matrix(block)
-            ids, products = ProjectedTree(*_matrix(shard), search).nearest(query_ids, query_vectors)
-        found = np.nonzero(products > -np.inf)
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": ids[found], "score": products[found]})
-
     task = ["dimensions", "shard", "block"]
     found = (
         dealt(vectors, "shard", shards, "block", blocks)
         .groupBy(*task)
         .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*task))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, search), _FOUND)
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {search.neighbours}")
+    ranked = found.selectExpr("query_id", rank, "vec_id", "score")
+    return ranked.where(f"rank <= {search.neighbours}")
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
+    if not len(shard) or not len(block):
+        no_ids = np.empty(0, np.int64)
+        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
+    query_ids, queries = _matrix(block)
+    ids, scores = ProjectedTree(*_matrix(shard), search).nearest(query_ids, queries)
+    found = np.nonzero(scores > -np.inf)
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": ids[found], "score": scores[found]})
 
 
 def _parts(rows: DataFrame, values_per_task: int) -> int:

@@ -25,7 +25,9 @@ def chi_square_cdf(value: float, degrees: int) -> float:
     if half <= 0:
         return 0.0
     terms = range(int(half + 12 * half**0.5) + 30)
-    return sum(math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in terms)
+    return sum(
+        math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in terms
+    )
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -33,7 +35,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 4.0 * degrees + 100
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 

@@ -66,7 +66,9 @@ class SeekableReader:
     def __init__(self, file: BinaryIO) -> None:
         self._file, self._decompressor = file, zstandard.ZstdDecompressor()
         footer_at = file.seek(0, 2) - struct.calcsize(_FOOTER)
-        frames, flags, magic = struct.unpack(_FOOTER, self._read(footer_at, struct.calcsize(_FOOTER)))
+        frames, flags, magic = struct.unpack(
+            _FOOTER, self._read(footer_at, struct.calcsize(_FOOTER))
+        )
         if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC):
             raise CorruptBundleError("The file does not end in a seek table with checksums")
         table_bytes = frames * _ENTRY.itemsize

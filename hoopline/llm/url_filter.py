@@ -7,6 +7,7 @@ losses and gradients are all SQL expressions, so no Python runs in any task.
 from __future__ import annotations
 
 import json
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,6 @@ from hoopline.storage import scratch_tables
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_LENGTHS = (3, 4, 5)
 # Every n-gram that is present has this value, so that padding a URL cannot dilute the others.
 _FEATURE_VALUE = 0.1
@@ -50,8 +50,13 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path from there to ``?``
     or ``#``. Both are empty if the URL is null or has no ``://``.
     """
-    host, path = (F.expr(f"regexp_extract(coalesce(url, ''), '{_HOST_AND_PATH}', {group})") for group in (1, 2))
-    return pages.withColumns({"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path})
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    return pages.withColumns({"host": _without_capitals(host), "path": path})
+
+
+def _without_capitals(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _features(buckets: int) -> Column:
@@ -127,7 +132,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
     alone, columns of these names are replaced, and no rows give no rows.
     """
     by_host = (
-        rules.selectExpr(f"translate(host, '{_CAPITALS}', '{_CAPITALS.lower()}') AS host", "path", "verdict")
+        rules.select(_without_capitals(F.col("host")).alias("host"), "path", "verdict")
         .dropna()
         .groupBy("host")
         .agg(
@@ -143,7 +148,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
     judged = judged.withColumn(best, F.lit(None).cast(by_host.schema["rules"].dataType.elementType))
     for (depth,) in sorted(by_host.select("depth").distinct().collect()):
         of_depth = by_host.where(F.col("depth") == depth).drop("depth").toDF(suffix, found)
-        own_suffix = F.when(F.size(labels) >= depth, F.array_join(F.slice(labels, -depth, depth), "."))
+        own_suffix = F.when(
+            F.size(labels) >= depth, F.array_join(F.slice(labels, -depth, depth), ".")
+        )
         fitting = F.expr(f"filter({found}, rule -> startswith(path, rule.path))")
         judged = judged.join(of_depth, own_suffix == F.col(suffix), "left")
         judged = judged.withColumn(best, F.greatest(best, F.array_max(fitting))).drop(suffix, found)

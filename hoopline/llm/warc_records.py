@@ -41,10 +41,11 @@ class Record(NamedTuple):
         """The record with its closing blank line. The URL is made safe for a header line."""
         url = _NOT_IN_URIS.sub(lambda match: f"%{ord(match[0]):02X}", self.url or "about:blank")
         values = self._asdict() | {"url": url, "digest": f"sha256:{self.digest}"}
+        known = [name for name in _FIELDS if values[name] is not None]
         block = _HTTP_HEAD % self.payload_bytes + _BLANK_LINE + self.payload
         lines = [
             "WARC/1.1",
-            *(f"{field}: {values[name]}" for name, field in _FIELDS.items() if values[name] is not None),
+            *(f"{_FIELDS[name]}: {values[name]}" for name in known),
             *([f"WARC-Profile: {_REVISIT_PROFILE}"] if self.record_type == REVISIT else []),
             "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}",

@@ -117,7 +117,8 @@ class _Windows:
         pairs = distinct(rows << 32 | windows)
         rows, windows = pairs >> 32, pairs & 0xFFFFFFFF
         counts = self.item_offsets[windows + 1] - self.item_offsets[windows]
-        return np.repeat(rows, counts) << 32 | self.items[ranges(self.item_offsets[windows], counts)]
+        items = self.items[ranges(self.item_offsets[windows], counts)]
+        return np.repeat(rows, counts) << 32 | items
 
 
 @dataclass(frozen=True)
