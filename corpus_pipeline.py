@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with a Parquet table on shared storage between each two."""
+    """Apply all stages to ``documents``, with a Parquet table on shared storage after each."""
     *selections, (_, last) = STAGES
     docs = queries.read(spark, sf_dir, "documents")
     with stored_steps(spark) as store:
