@@ -1,13 +1,17 @@
 """An exact n-gram Jaccard self-join on parity sketches, which groups near copies.
 
 1. *Screen.* A sketch with more than ``slack`` keys that no other text has is too far from all
-   others. One aggregation over a part of the keys rules out most texts that way.
-2. *Bucket.* Each remaining sketch enters the buckets of its ``slack + 1`` rarest keys, so
-   boilerplate makes no bucket unless a text has little else. Similar texts share a bucket.
-3. *Link.* Members of a bucket are compared with a few pivots, first by Hamming distance and then
-   exactly. The pivots leave, and so do buckets whose members have all been connected. This repeats
-   with more pivots until no bucket is left. Connected texts are never compared, so a group of a
-   million near copies costs a few million comparisons, and no connection is lost.
+   others. One aggregation over a part of the keys rules out most texts; the rest are *suspects*.
+2. *Bucket.* Each suspect's sketch enters the buckets of its ``slack + 1`` rarest keys. By the
+   pigeonhole principle, similar texts share a bucket.
+3. *Refine.* Boilerplate and large groups crowd some buckets with texts that are alike, but not
+   enough. Their members are dealt again by the finest segments there are, single shingles. If a
+   shingle is the rarest that two texts share, they share none of the rarer ones, which limits how
+   large the other text can be: the member's *reach*.
+4. *Link.* Members of a bucket are compared with a few pivots within their reach, first by Hamming
+   distance and then exactly. The pivots leave, and so do buckets whose members are all connected.
+   This repeats with more pivots until no bucket is left. Connected texts are never compared, so a
+   million near copies cost a few million comparisons, and no connection is lost.
 
 Frequent keys are combined within tasks before they are shuffled. Joins have a stored table on the
 side with one row per key, which lets adaptive execution split the large groups of the other side.
@@ -25,18 +29,20 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import named
 from hoopline.llm.arrays import as_lists, offsets_of, slices
+from hoopline.llm.components import leaders_of
 from hoopline.llm.frames import Store, stored_steps, whole_text
 from hoopline.llm.parity_sketch import Sketcher
-from hoopline.operators.schedule import connected_components
 from hoopline.storage import checkpoint
 
-_PIVOT_GROWTH = 32
-# Spark keeps only the first rows of each group before a window's shuffle up to this many.
-_MAX_PIVOTS = 1000
+# A bucket whose key more suspects have than this is refined.
+_CROWDED = 32
+# After a first pass with one pivot, a bucket gets as many as make this many pairs with its members.
+# One too large for that gets ever more, up to what Spark selects before a window's shuffle.
+_PAIRS_PER_BUCKET, _PIVOT_GROWTH, _MAX_PIVOTS = 1 << 22, 4, 998
 
-_LEADING_KEYS = "text_id long, band long, keys array<long>"
+_LEADING_KEYS = "text_id long, sketch long, keys array<long>"
 _SETS = (
-    "doc_id long, text_id long, size long, shingles array<long>, "
+    "doc_id long, text_id long, size long, own_band long, shingles array<long>, "
     "sketches array<struct<band long, slack long, bits array<long>, keys array<long>>>"
 )
 
@@ -58,8 +64,10 @@ def near_copy_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
     with stored_steps(docs.sparkSession) as store:
         screened = texts.join(store(_lone_keys(texts, sketcher)), "text_id", "left")
         sets = store(screened.mapInArrow(partial(_sets, sketcher), _SETS))
-        suspects = store(sets.where("size(sketches) > 0").drop("doc_id").dropDuplicates(["text_id"]))
-        merges = _connect(_bucket_members(suspects, store), suspects, sketcher.percent, store)
+        passed = sets.where("size(sketches) > 0").drop("doc_id")
+        suspects = store(passed.dropDuplicates(["text_id"]))
+        members = _bucket_members(suspects, sketcher.percent, store)
+        merges = _connect(members, suspects, sketcher.percent, store)
         rows = sets.selectExpr("doc_id", "size AS n_shingles", "text_id AS component")
         return checkpoint(_name_groups(store(reduce(_merged, merges, rows)), store))
 
@@ -84,33 +92,34 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return as_lists(flat, offsets_of([len(array) for array in arrays]))
 
 
-def _leading_keys(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leading_keys(
+    sketcher: Sketcher, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
-            rows, bands, keys = [], [], []
+            rows, numbers, keys = [], [], []
             for row, shingles in enumerate(sketcher.shingle_sets(batch["text"][part]), part.start):
-                for band in sketcher.bands(len(shingles)):
+                for number, band in enumerate(sketcher.bands(len(shingles))):
                     rows.append(row)
-                    bands.append(band)
+                    numbers.append(number)
                     keys.append(sketcher.leading_keys(shingles, band))
             if rows:
-                ids = batch["text_id"].take(rows)
-                yield pa.record_batch({"text_id": ids, "band": bands, "keys": _long_lists(keys)})
+                columns = [batch["text_id"].take(rows), numbers, _long_lists(keys)]
+                yield pa.record_batch(columns, ["text_id", "sketch", "keys"])
 
 
 def _lone_keys(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Per text, a map from band to the number of its leading keys that no other text has."""
+    """Per text, for each of its sketches how many of the leading keys no other text has."""
+    counts = ", ".join(f"count_if(sketch = {number})" for number in range(sketcher.most_bands))
     return (
-        texts.select("text_id", "text")
+        texts.drop("doc_id")
         .mapInArrow(partial(_leading_keys, sketcher), _LEADING_KEYS)
-        .selectExpr("explode(keys) AS key", "text_id", "band")
+        .selectExpr("explode(keys) AS key", "text_id", "sketch")
         .groupBy("key")
-        .agg(*named(text_id="min(text_id)", last="max(text_id)", band="min(band)"))
+        .agg(*named(text_id="min(text_id)", last="max(text_id)", sketch="min(sketch)"))
         .where("text_id = last")
-        .groupBy("text_id", "band")
-        .count()
         .groupBy("text_id")
-        .agg(*named(lone="map_from_entries(collect_list(struct(band, count)))"))
+        .agg(*named(lone=f"array({counts})"))
     )
 
 
@@ -120,9 +129,11 @@ def _sets(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for part in slices(batch["text"]):
             rows = batch[part]
             sizes, kept, counts, bands, slacks, bits, keys = [], [], [], [], [], [], []
-            for shingles, lone in zip(sketcher.shingle_sets(rows["text"]), rows["lone"].to_pylist()):
-                size, lone = len(shingles), dict(lone or ())
+            sets = sketcher.shingle_sets(rows["text"])
+            for shingles, lone in zip(sets, rows["lone"].to_pylist()):
+                size = len(shingles)
                 slack = {band: sketcher.slack(size, band) for band in sketcher.bands(size)}
+                lone = dict(zip(slack, lone or ()))
                 passed = [band for band in slack if lone.get(band, 0) <= slack[band]]
                 sizes.append(size)
                 kept.append(shingles if passed else shingles[:0])
@@ -141,109 +152,116 @@ def _sets(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                     "doc_id": rows["doc_id"],
                     "text_id": rows["text_id"],
                     "size": sizes,
+                    "own_band": [sketcher.bands(size).start for size in sizes],
                     "shingles": _long_lists(kept),
                     "sketches": as_lists(sketches, offsets_of(counts)),
                 }
             )
 
 
-def _bucket_members(suspects: DataFrame, store: Store) -> DataFrame:
-    """A row for each of a sketch's ``slack + 1`` rarest keys, unless no other suspect has it."""
-    keys = suspects.selectExpr("text_id", "inline(sketches)").selectExpr(
-        "text_id", "band", "size(keys) - slack - 1 AS spare", "explode(keys) AS key"
+def _bucket_members(suspects: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Rows of ``key``, its ``count``, and a text with its ``size``, ``reach`` and ``component``."""
+    sketches = suspects.selectExpr("text_id", "size", "inline(sketches)")
+    coarse = store(_rarest_keys(sketches, "size(keys) - slack - 1", store))
+    in_crowds = coarse.where(f"count > {_CROWDED}").select("text_id").distinct()
+    shingles = suspects.selectExpr("text_id", "size", "own_band AS band", "shingles AS keys")
+    shingles = store(shingles.join(in_crowds, "text_id"))
+    fine = _rarest_keys(shingles, f"(size * {percent} - 1) DIV 100", store)
+
+    member = ["key", "count", "text_id", "size", "text_id AS component"]
+    uncrowded = coarse.where(f"count <= {_CROWDED}")
+    return uncrowded.selectExpr(*member, f"size * 100 DIV {percent} AS reach").union(
+        fine.selectExpr(*member, f"commonness * {100 + percent} DIV {percent} - size")
+    )
+
+
+def _rarest_keys(sets: DataFrame, spared: str, store: Store) -> DataFrame:
+    """A row for each of a set's ``keys`` that is shared, but not among the ``spared`` commonest."""
+    keys = sets.selectExpr("*", f"{spared} AS spared").selectExpr(
+        "text_id", "size", "band", "spared", "explode(keys) AS key"
     )
     shared = store(keys.groupBy("key").count().where("count > 1"))
     commonness = "row_number() OVER (PARTITION BY text_id, band ORDER BY count DESC, key)"
-    return (
-        keys.join(shared, "key")
-        .selectExpr("*", f"{commonness} AS place")
-        .where("place > spare")
-        .selectExpr("key", "band", "text_id", "text_id AS component")
-    )
+    ranked = keys.join(shared, "key").selectExpr("*", f"CAST({commonness} AS BIGINT) AS commonness")
+    return ranked.where("commonness > spared")
 
 
-def _connect(members: DataFrame, suspects: DataFrame, percent: int, store: Store) -> list[DataFrame]:
+def _connect(
+    members: DataFrame, suspects: DataFrame, percent: int, store: Store
+) -> list[DataFrame]:
     """Work off the buckets. Each pass gives a map from components to those they merged into."""
-    members, merges, count = store(members), [], 1
-    while not (pivots := store(_pivots(members, count))).isEmpty():
+    merges: list[DataFrame] = []
+    while True:
+        members = store(members)
+        pivots = store(_pivots(members, len(merges)))
         facing = members.join(pivots, "key")
         links = store(_similar(_candidate_pairs(facing), suspects, percent))
-        members = facing.where("NOT array_contains(pivots.text_id, text_id)").drop("pivots")
-        if not links.isEmpty():
-            merges.append(store(connected_components(links)))
-            members = _merged(members, merges[-1])
-        members, count = store(members), min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
-    return merges
+        merges.append(store(leaders_of(links)))
+        if pivots.where("NOT is_last").isEmpty():
+            return merges
+        staying = facing.where("NOT is_last AND NOT array_contains(pivots.text_id, text_id)")
+        members = _merged(staying.drop("pivots", "is_last"), merges[-1])
 
 
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` members of each bucket that spans several components.
+def _pivots(members: DataFrame, passes_done: int) -> DataFrame:
+    """The ``pivots`` of each bucket that spans several components, and whether they are its last.
 
-    The components take turns, so a few outsiders are chosen before the bulk of a large group.
+    The components take turns to fill a queue. The one that comes last gives no pivots, because its
+    members meet all others anyway. So a few outsiders are chosen instead of a large group.
     """
-    enough = max(count, 2)
-    turn = "row_number() OVER (PARTITION BY key, component ORDER BY text_id)"
-    place = "row_number() OVER (PARTITION BY key ORDER BY turn, text_id)"
+    fewest = min(_PIVOT_GROWTH**passes_done, _MAX_PIVOTS)
+    most = _MAX_PIVOTS if passes_done else 1
+    length = f"least(greatest({_PAIRS_PER_BUCKET} DIV count, {fewest}), {most}) + 1"
+    central_first = "reach / size DESC, text_id"
+    turn = f"row_number() OVER (PARTITION BY key, component ORDER BY {central_first})"
+    place = f"row_number() OVER (PARTITION BY key ORDER BY turn, {central_first})"
+    member = "struct(place, text_id, component, size, reach)"
+    last, before_last = (f"try_element_at(queue, {index}).component" for index in (-1, -2))
     return (
-        members.selectExpr("key", "text_id", "component", f"{turn} AS turn")
-        .where(f"turn <= {enough}")
-        .selectExpr("key", "text_id", "component", f"{place} AS place")
-        .where(f"place <= {enough}")
+        members.selectExpr("*", f"{turn} AS turn")
+        .where(f"turn <= {most + 2}")
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place <= {most + 2}")
         .groupBy("key")
         .agg(
             *named(
-                pivots=f"collect_list(struct(text_id, component)) FILTER (WHERE place <= {count})",
-                is_mixed="min(component) != max(component)",
+                queue=f"sort_array(collect_list(IF(place <= {length}, {member}, NULL)))",
+                holds_all=f"every(place <= {length})",
             )
         )
-        .where("is_mixed")
-        .select("key", "pivots")
+        .selectExpr(
+            "key",
+            f"filter(queue, member -> member.component != {last}) AS pivots",
+            f"holds_all OR {last} = {before_last} AS is_last",
+        )
+        .where("size(pivots) > 0")
     )
 
 
 def _candidate_pairs(facing: DataFrame) -> DataFrame:
-    """Each member with the pivots of its bucket that it is not connected to yet."""
+    """Each member with the pivots of its bucket that are within reach and not yet connected."""
+    is_open = "pivot.size <= reach AND size <= pivot.reach AND pivot.component != component"
     return (
-        facing.selectExpr(
-            "band",
-            "struct(text_id, component) AS member",
-            "explode(filter(pivots, pivot -> pivot.component != component)) AS other",
-        )
-        .selectExpr("band", "least(member, other) AS a", "greatest(member, other) AS b")
-        .selectExpr(
-            "band", "a.text_id AS a_id", "b.text_id AS b_id", "a.component AS a", "b.component AS b"
-        )
-        .groupBy("a_id", "b_id", "a", "b")
-        .agg(*named(band="max(band)"))
+        facing.selectExpr("*", f"explode(filter(pivots, pivot -> {is_open})) AS pivot")
+        .select(*named(a="struct(text_id, component)", b="struct(pivot.text_id, pivot.component)"))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .select(*named(a_id="a.text_id", b_id="b.text_id", a="a.component", b="b.component"))
+        .distinct()
     )
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, keys: list[str], *values: str) -> DataFrame:
-    """Look up ``values`` for both texts of each pair, as ``a_<value>`` and ``b_<value>``."""
-    for side in "ab":
-        renamed = [f"{value} AS {side}_{value}" for value in values]
-        lookup = table.selectExpr(f"text_id AS {side}_id", *keys, *renamed)
-        pairs = pairs.join(lookup, [f"{side}_id", *keys])
-    return pairs
-
-
 def _similar(pairs: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
-    """The components ``a`` and ``b`` of the pairs that pass the Hamming bound and the exact test."""
-    sketches = suspects.selectExpr("text_id", "size", "inline(sketches)")
-    hamming = (
-        "aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0L, (sum, n) -> sum + n)"
-    )
-    close = (
-        _with_both(pairs, sketches, ["band"], "size", "bits")
-        .where(f"{100 + percent} * {hamming} <= {100 - percent} * (a_size + b_size)")
-        .selectExpr("a_id", "b_id", "a", "b", "a_size + b_size AS sizes")
-    )
-    common = "size(array_intersect(a_shingles, b_shingles))"
-    return (
-        _with_both(close, suspects, [], "shingles")
-        .where(f"{100 + percent}L * {common} >= {percent} * sizes")
-        .select("a", "b")
-    )
+    """The components ``a`` and ``b`` of pairs that pass the Hamming bound and the exact test."""
+    text = "struct(size, own_band, shingles, map_from_arrays(sketches.band, sketches.bits) AS bits)"
+    for side, name in (("a_id", "one"), ("b_id", "other")):
+        pairs = pairs.join(suspects.selectExpr(f"text_id AS {side}", f"{text} AS {name}"), side)
+    sizes, band = "(one.size + other.size)", "greatest(one.own_band, other.own_band)"
+    differing = f"zip_with(one.bits[{band}], other.bits[{band}], (x, y) -> bit_count(x ^ y))"
+    hamming = f"aggregate({differing}, 0L, (total, bits) -> total + bits)"
+    common = "size(array_intersect(one.shingles, other.shingles))"
+    is_close = f"{100 + percent} * {hamming} <= {100 - percent} * {sizes}"
+    is_similar = f"{100 + percent}L * {common} >= {percent} * {sizes}"
+    return pairs.where(f"{is_close} AND {is_similar}").select("a", "b")
 
 
 def _merged(rows: DataFrame, merge: DataFrame) -> DataFrame:

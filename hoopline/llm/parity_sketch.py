@@ -51,6 +51,11 @@ class Sketcher:
             else:
                 yield gram_hashes(hashes[start:stop], max(stop - start, 1))
 
+    @property
+    def most_bands(self) -> int:
+        """How many sketches a set can have."""
+        return 1 + (99 // self.percent).bit_length()
+
     def bands(self, size: int) -> range:
         """The bands in which a set may meet a similar one: its own, and those of larger sets."""
         if size == 0:
