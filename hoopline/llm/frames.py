@@ -83,6 +83,17 @@ def sum_vectors(
     return sums
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """A function that stores a step's rows on shared storage until the block ends.
@@ -90,10 +101,5 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     A stored step needs its shuffle files no more, so they go at once and not when garbage is next
     collected. A job then takes the disk space of its largest step instead of all steps together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_tables(spark) as store:
-            yield store
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_tables(spark) as store:
+        yield store

@@ -31,7 +31,8 @@ MAX_VOCABULARY = 1 << 24
 _STRIDE = 64
 _RECOUNT_AT = (64, 256, 1024, 2048)
 _ROW = BLOCK_IDS + 2
-_CONTEXT_MULTIPLIER = 2531
+# Two symbols are hashed to one of 1024 places.
+_CONTEXT_MULTIPLIER, _CONTEXT_MASK = 633, 1023
 _SITUATIONS = 4
 # The tallies that the escape and orders 0, 1 and 2 start from.
 _PRIOR = (8, 3, 1, 1)
@@ -59,6 +60,14 @@ class _Prediction(NamedTuple):
     weight_2: np.ndarray
 
 
+_LESSON_FIELDS = _Prediction._fields.index("per_id")
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``, in the fastest of NumPy's spellings."""
+    return table.take(places, mode="wrap")
+
+
 class _Model:
     """The state of all lanes. Arguments hold one value per lane, or one row of them per step."""
 
@@ -95,11 +104,11 @@ class _Model:
 
     def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
         context_1 = self.rows + last
-        context_2 = self.rows + ((before_last * _CONTEXT_MULTIPLIER + last) & (BLOCK_IDS - 1))
-        guess_1, guess_2 = self.after_one.take(context_1), self.after_two.take(context_2)
+        context_2 = self.rows + ((before_last * _CONTEXT_MULTIPLIER + last) & _CONTEXT_MASK)
+        guess_1, guess_2 = _at(self.after_one, context_1), _at(self.after_two, context_2)
         agree = (guess_1 == guess_2).view(np.int8)
         situation = self.first_situation + (agree + agree + (guess_2 != 0).view(np.int8))
-        weights = [weight.take(situation) for weight in self.weights]
+        weights = [_at(weight, situation) for weight in self.weights]
         return _Prediction(context_1, context_2, guess_1, guess_2, situation, *weights)
 
     def interval(
@@ -107,22 +116,23 @@ class _Model:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each symbol in the mixture. Escapes come first, then the symbols."""
         at = self.rows + symbols
-        below = self.below.take(at)
+        below = _at(self.below, at)
         start = mix.per_id * self.vocabulary + mix.per_count * below
-        width = mix.per_count * (self.below[1:].take(at) - below)
+        width = mix.per_count * (_at(self.below[1:], at) - below)
         for guess, weight in ((mix.guess_1, mix.weight_1), (mix.guess_2, mix.weight_2)):
             start += weight * (guess < symbols)
             width += weight * (guess == symbols)
         return start + is_new * (mix.per_id * ids - start), width + is_new * (mix.per_id - width)
 
-    def learn(self, mix: _Prediction, symbols: np.ndarray, is_new: np.ndarray) -> None:
-        """Take in a stride of symbols with what was predicted for them."""
-        best = np.maximum((~is_new).view(np.int8), (mix.guess_1 == symbols).view(np.int8) * 2)
-        best = np.maximum(best, (mix.guess_2 == symbols).view(np.int8) * 3)
-        cells = best * np.int32(self.lanes * _SITUATIONS) + mix.situation
+    def learn(self, mix: Sequence[np.ndarray], symbols: np.ndarray, is_new: np.ndarray) -> None:
+        """Take in a stride of symbols with their prediction, which may lack its weights."""
+        context_1, context_2, guess_1, guess_2, situation = mix[:_LESSON_FIELDS]
+        best = np.maximum((~is_new).view(np.int8), (guess_1 == symbols).view(np.int8) * 2)
+        best = np.maximum(best, (guess_2 == symbols).view(np.int8) * 3)
+        cells = best * np.int32(self.lanes * _SITUATIONS) + situation
         self.tallies += np.bincount(cells.ravel(), minlength=self.tallies.size).reshape(4, -1)
-        self.after_one[mix.context_1.ravel()] = symbols.ravel()
-        self.after_two[mix.context_2.ravel()] = symbols.ravel()
+        self.after_one[context_1.ravel()] = symbols.ravel()
+        self.after_two[context_2.ravel()] = symbols.ravel()
 
 
 class _DecodingModel(_Model):
@@ -149,23 +159,25 @@ class _DecodingModel(_Model):
             (mix.guess_1, mix.weight_1, mix.weight_2 * second_first),
             (mix.guess_2, mix.weight_2, mix.weight_1 * ~second_first),
         ):
-            start = mix.per_count * self.below.take(self.rows + guess) + earlier
+            start = mix.per_count * _at(self.below, self.rows + guess) + earlier
             counted -= np.minimum(np.maximum(point, start) - start, weight)
-        return self.owner.take(self.rows + counted // mix.per_count), point < 0
+        return _at(self.owner, self.rows + counted // mix.per_count), point < 0
 
 
-def _number_symbols(blocks: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks' symbols, behind two steps of no symbol, and where they are new; a row a step."""
-    lanes, steps = blocks.shape
-    symbols, is_new = np.zeros((lanes, steps + 2), np.int16), np.empty((lanes, steps), bool)
+def _number_symbols(ids: np.ndarray, steps: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per step of the symbols, behind two rows of none, and of the new ids, else -1."""
+    lanes = -(-len(ids) // BLOCK_IDS)
+    symbols = np.zeros((lanes, steps + 2), np.int16)
+    new_ids = np.empty(symbols.shape, np.int32)
     places, first_place = np.arange(steps), np.empty(vocabulary, np.intp)
-    for lane, block in enumerate(blocks):
-        block = block.astype(np.intp)
+    for lane in range(lanes):
+        block = np.resize(ids[lane * BLOCK_IDS :][:steps], steps).astype(np.intp)
         first_place[block[::-1]] = places[::-1]
-        firsts = first_place.take(block)
-        is_new[lane] = firsts == places
-        symbols[lane, 2:] = np.cumsum(is_new[lane], dtype=np.int16).take(firsts)
-    return symbols.T, is_new.T
+        firsts = _at(first_place, block)
+        is_new = firsts == places
+        symbols[lane, 2:] = _at(np.cumsum(is_new, dtype=np.int16), firsts)
+        new_ids[lane, :steps] = block | is_new.view(np.int8) - 1
+    return symbols.T, new_ids.T
 
 
 def _steps(count: int) -> int:
@@ -179,9 +191,7 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie below the vocabulary size, at most {MAX_VOCABULARY}")
     lanes, steps = -(-len(ids) // BLOCK_IDS), _steps(len(ids))
-    blocks = np.zeros((lanes, steps), np.int32)
-    blocks.ravel()[: len(ids)] = ids
-    all_symbols, all_new = _number_symbols(blocks, vocabulary)
+    all_symbols, all_new_ids = _number_symbols(ids, steps, vocabulary)
     model, known = _Model(lanes, vocabulary), np.zeros(lanes, np.int16)
 
     # A row of ``words`` holds what each lane added to its low end between two shifts.
@@ -189,12 +199,12 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     cursor = np.arange(lanes) + lanes
     low, size = np.zeros(lanes, np.int64), np.full(lanes, _FULL)
     for step in range(0, steps, _STRIDE):
-        stride = slice(step, step + _STRIDE)
         recent = np.ascontiguousarray(all_symbols[step : step + _STRIDE + 2])
-        symbols, is_new = recent[2:], np.ascontiguousarray(all_new[stride])
+        new_ids = np.ascontiguousarray(all_new_ids[step : step + _STRIDE])
+        symbols, is_new = recent[2:], new_ids >= 0
         model.prepare(all_symbols[2 : step + 2], known)
         mix = model.predict(recent[:-2], recent[1:-1])
-        intervals = model.interval(mix, symbols, is_new, np.ascontiguousarray(blocks.T[stride]))
+        intervals = model.interval(mix, symbols, is_new, new_ids)
         model.learn(mix, symbols, is_new)
         known = np.maximum(known, symbols.max(axis=0))
         for start, width in zip(*intervals):
@@ -247,13 +257,13 @@ def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary: int) -> np.nd
             at = cursor.take(narrow)
             code[narrow] = code.take(narrow) << 32 | words.take(at)
             cursor[narrow], size[narrow] = at + 1, size.take(narrow) << 32
-            predictions.append(mix)
+            predictions.append(mix[:_LESSON_FIELDS])
             escapes.append(is_new)
             spelled.append(new_id)
-        stride, is_new = symbols[first + 2 : first + _STRIDE + 2], np.stack(escapes)
-        model.learn(_Prediction(*map(np.stack, zip(*predictions))), stride, is_new)
+        stride, is_new = symbols[first + 2 : first + _STRIDE + 2], np.array(escapes)
+        model.learn([np.array(field) for field in zip(*predictions)], stride, is_new)
         new = np.flatnonzero(is_new)
-        id_of_symbol[(model.rows + stride).take(new)] = np.stack(spelled).take(new)
+        id_of_symbol[(model.rows + stride).take(new)] = np.array(spelled).take(new)
 
     ids = np.empty((lanes, steps), np.int32)
     for lane, block in enumerate(np.ascontiguousarray(symbols[2:].T)):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import task_files
 from hoopline.llm.arrays import as_lists, from_lists, offsets_of, slices
-from hoopline.llm.frames import whole_text
+from hoopline.llm.frames import setting, whole_text
 from hoopline.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from hoopline.llm.tokenizing import TextEncoder
 from hoopline.operators.skew import Slices
@@ -37,7 +37,7 @@ _HEADER = "<4sIIII"
 _MAGIC, _VERSION = b"HTOK", 1
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _MANIFEST = "file string, part int, offset long, bytes long, n_documents long, n_tokens long"
-_TEXT_BYTES_PER_CALL = 8 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "10m"
 
 
 def pack_segment(documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
@@ -88,14 +88,15 @@ def write_token_files(
     files = max(cores, -(-docs.count() // documents_per_file))
     order = [F.asc_nulls_last("doc_id"), "tie_break"]
     write = partial(_write_file, f"{folder}/data", definition, end_id, segment_ids)
-    (
+    manifest = (
         docs.select(F.col("doc_id").cast("long"), whole_text())
         .withColumn("tie_break", F.xxhash64("text"))
         .repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _MANIFEST)
-        .write.parquet(f"{folder}/manifest")
     )
+    with setting(docs.sparkSession, _BATCH_BYTES_SETTING, _BATCH_BYTES):
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,9 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """
     segments = read_manifest(spark, folder).select("file", "offset", "bytes", "start")
     tasks = max(spark.sparkContext.defaultParallelism, segments.count() // 16)
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    if with_ids:
+        schema += ", ids array<int>"
     return segments.repartition(tasks).mapInArrow(
         partial(_read_segments, f"{folder}/data", with_ids), schema
     )
@@ -150,19 +153,22 @@ def _segments(
         segment = np.concatenate(tables), np.concatenate(streams)
         tables.clear()
         streams.clear()
+        # What tokenizing has freed would otherwise lie idle while the coder allocates its own.
+        pa.default_memory_pool().release_unused()
         return segment
 
-    for batch in batches:
-        for part in slices(batch["text"], _TEXT_BYTES_PER_CALL):
-            ids, offsets = from_lists(encoder.encode(batch["text"][part]))
-            doc_ids, table = batch["doc_id"][part], np.empty(len(offsets) - 1, _DOCUMENT)
-            table["doc_id"] = doc_ids.fill_null(0).to_numpy()
-            table["has_id"] = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-            table["n_tokens"] = np.diff(offsets) + 1
-            tables.append(table)
-            streams.append(np.insert(ids, offsets[1:], end_id))
-            if sum(map(len, streams)) >= segment_ids:
-                yield take_all()
+    id_type = np.min_scalar_type(max(encoder.vocabulary_size, end_id))
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], 2 * segment_ids))
+    for batch in parts:
+        ids, offsets = from_lists(encoder.encode(batch["text"]))
+        table = np.empty(len(batch), _DOCUMENT)
+        table["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
+        table["has_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        table["n_tokens"] = np.diff(offsets) + 1
+        tables.append(table)
+        streams.append(np.insert(ids.astype(id_type), offsets[1:], end_id))
+        if sum(map(len, streams)) >= segment_ids:
+            yield take_all()
     if tables:
         yield take_all()
 

@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from hoopline.llm.arrays import Words, as_lists, offsets_of
 
@@ -43,6 +43,9 @@ class TextEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         if suffix and all(re.fullmatch(r"<\S+>", content) for content in added):
             self._ends_word[[id_ for token, id_ in tokens.items() if token.endswith(suffix)]] = True
+            # Words of a to z need no normalising or splitting, which takes a third of the time.
+            self._merges_only = Tokenizer(self._tokenizer.model)
+            self._merges_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             probe = pa.array([_PROBE])
             self.is_wordwise = self._word_by_word(probe) == self._whole(probe)
 
@@ -54,11 +57,11 @@ class TextEncoder:
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
 
-    def _whole(self, texts: pa.Array) -> pa.ListArray:
+    def _whole(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.ListArray:
         strings, parts, lengths = texts.to_numpy(zero_copy_only=False).tolist(), [], []
         for start in range(0, len(strings), _TEXTS_PER_CALL):
             some = strings[start : start + _TEXTS_PER_CALL]
-            coded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            coded = (tokenizer or self._tokenizer).encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in coded]
             parts.append(np.fromiter(chain.from_iterable(lists), np.int32))
             lengths += map(len, lists)
@@ -86,20 +89,27 @@ class TextEncoder:
         places = np.full(len(pieces), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
 
-        missing = np.flatnonzero(places < 0)
-        is_word = pc.equal(pc.utf8_ltrim(pieces.take(missing), _LETTERS), "")
-        is_word = is_word.to_numpy(zero_copy_only=False)
-        for chosen, encode in ((missing[is_word], self._in_rows), (missing[~is_word], self._whole)):
-            new = pieces.take(chosen)
-            places[chosen] = len(self._known) + np.arange(len(chosen))
+        for alphabet, tokenizer in (
+            (string.ascii_lowercase, self._merges_only),
+            (_LETTERS, self._tokenizer),
+            (None, None),
+        ):
+            missing = np.flatnonzero(places < 0)
+            if alphabet:
+                rest = pc.utf8_ltrim(pieces.take(missing), alphabet)
+                missing = missing[pc.binary_length(rest).to_numpy() == 0]
+            new = pieces.take(missing)
+            ids = self._in_rows(new, tokenizer) if alphabet else self._whole(new)
+            places[missing] = len(self._known) + np.arange(len(new))
             self._known = pa.concat_arrays([self._known, new])
-            self._known_ids = pa.concat_arrays([self._known_ids, encode(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids])
         return self._known_ids.take(places)
 
-    def _in_rows(self, words: pa.Array) -> pa.ListArray:
+    def _in_rows(self, words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
         """Code words of letters many to a text, and cut the ids again at the word ends."""
         starts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
-        ids = self._whole(pc.binary_join(as_lists(words, starts), " ")).flatten().to_numpy()
+        rows = pc.binary_join(as_lists(words, starts), " ")
+        ids = self._whole(rows, tokenizer).flatten().to_numpy()
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
 
