@@ -1,24 +1,28 @@
 """An adaptive context-mixing range coder for token ids.
 
 Ids are coded in blocks. Each block starts from an empty model and carries a checksum, so it can be
-checked and decoded alone. Within a block, ids are numbered from 1 in order of first appearance;
-these numbers are its *symbols*. The next symbol's probability is a weighted sum of
+checked and decoded alone. The next id's probability is a weighted sum of
 
-* order 0: how often each symbol has occurred,
-* order 1: the symbol that last followed the previous one,
-* order 2: the symbol that last followed the previous two,
+* order 0: how often each id has occurred in the block,
+* order 1: the id that last followed the previous one,
+* order 2: the id that last followed the previous two,
 
 beside an escape that spells out a new id. The weights follow how often each of the four has been
 the best one to be right, kept apart by whether order 2 has a guess and whether order 1 agrees.
 The model learns after every stride of ids. It uses integers only, so any machine decodes alike.
 
+A known id goes by its *symbol*: 1 plus the counts of all ids that first appeared before it. A
+symbol is thus also its id's cumulative count, which saves looking that up. A new id counts once.
+A few times in a block all are counted again, which renames them, and the contexts start afresh.
+
 Coding is sequential within a block, so many blocks advance in step, one per array *lane*.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +33,13 @@ BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 24
 
 _STRIDE = 64
-_RECOUNT_AT = (64, 256, 1024, 2048)
+_RECOUNT_AT = (192, 1536)
 _ROW = BLOCK_IDS + 2
-# Two symbols are hashed to one of 1024 places.
-_CONTEXT_MULTIPLIER, _CONTEXT_MASK = 633, 1023
+# Two symbols are hashed to one of this many places.
+_CONTEXTS, _CONTEXT_MULTIPLIER = 1024, 633
 _SITUATIONS = 4
-# The tallies that the escape and orders 0, 1 and 2 start from.
-_PRIOR = (8, 3, 1, 1)
+# Work on whole blocks takes this many at a time, which stay in the processor's cache.
+_LANES_IN_CACHE = 16
 
 # Probabilities are parts of 2 ** 28. The range stays from 2 ** 30 to 2 ** 62 by 32-bit shifts.
 _TOTAL_BITS = 28
@@ -46,21 +50,23 @@ class CorruptBlockError(ValueError):
     """A block does not match its checksum."""
 
 
-class _Prediction(NamedTuple):
-    """Where the contexts lie in the tables, what they guess, and the weights for that."""
+class _Guesses(NamedTuple):
+    """Where the contexts lie in the tables, what they guess, and the situation that makes."""
 
     context_1: np.ndarray
     context_2: np.ndarray
     guess_1: np.ndarray
     guess_2: np.ndarray
     situation: np.ndarray
-    per_id: np.ndarray
-    per_count: np.ndarray
-    weight_1: np.ndarray
-    weight_2: np.ndarray
 
 
-_LESSON_FIELDS = _Prediction._fields.index("per_id")
+class _Weights(NamedTuple):
+    """The parts of the probability that each new id, each count and the two guesses get."""
+
+    per_id: np.ndarray
+    per_count: np.ndarray
+    guess_1: np.ndarray
+    guess_2: np.ndarray
 
 
 def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -68,120 +74,182 @@ def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="wrap")
 
 
-class _Model:
-    """The state of all lanes. Arguments hold one value per lane, or one row of them per step."""
+class _Mixer:
+    """The model of all lanes. Arguments hold one value per lane, or one row of them per step."""
 
     def __init__(self, lanes: int, vocabulary: int) -> None:
-        self.lanes, self.vocabulary = lanes, vocabulary
-        self.rows = np.arange(lanes) * _ROW
-        self.first_situation = np.arange(lanes) * _SITUATIONS
-        self.after_one = np.zeros(lanes * _ROW, np.int16)
-        self.after_two = np.zeros(lanes * _ROW, np.int16)
-        # The summed counts of the symbols below each. One that was not counted yet counts once.
-        self.below = np.tile(np.arange(-1, _ROW - 1, dtype=np.int16).clip(0), lanes)
-        self.tallies = np.repeat(np.int32(_PRIOR)[:, None], lanes * _SITUATIONS, axis=1)
-
-    def prepare(self, history: np.ndarray, known: np.ndarray) -> None:
-        """Set the weights for the stride after ``history``, which holds ``known`` symbols."""
-        if len(history) in _RECOUNT_AT:
-            self._recount(history, int(known.max()) + 1)
-        shared = (1 << _TOTAL_BITS) - self.vocabulary
-        escape, order_0, order_1, order_2 = self.tallies * (
-            shared // self.tallies.sum(axis=0, dtype=np.int32)
-        )
-        most_counts = self.below.take(self.rows + known + 1) + _STRIDE
-        per_count = order_0 // np.repeat(most_counts, _SITUATIONS)
-        self.weights = (1 + escape // self.vocabulary, per_count, order_1, order_2)
-
-    def _recount(self, history: np.ndarray, width: int) -> None:
-        cells = history.T + np.arange(self.lanes)[:, None] * width
-        counts = np.bincount(cells.ravel("K"), minlength=self.lanes * width).astype(np.int16)
-        counts = counts.reshape(self.lanes, width)[:, 1:].clip(1)
-        below = self.below.reshape(self.lanes, _ROW)
-        np.cumsum(counts, axis=1, out=below[:, 2 : width + 1])
-        uncounted = np.arange(1, _ROW - width, dtype=np.int16)
-        np.add(below[:, [width]], uncounted, out=below[:, width + 1 :])
-
-    def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
-        context_1 = self.rows + last
-        context_2 = self.rows + ((before_last * _CONTEXT_MULTIPLIER + last) & _CONTEXT_MASK)
-        guess_1, guess_2 = _at(self.after_one, context_1), _at(self.after_two, context_2)
+        self._vocabulary = vocabulary
+        self._rows_1, self._rows_2 = np.arange(lanes) * _ROW, np.arange(lanes) * _CONTEXTS
+        self._first_situation = np.arange(lanes) * _SITUATIONS
+        self._after_one = np.zeros(lanes * _ROW, np.int16)
+        self._after_two = np.zeros(lanes * _CONTEXTS, np.int16)
+        # One row each for the escape and orders 0, 1 and 2, which start out equal.
+        self._tallies = np.ones((4, lanes * _SITUATIONS), np.int32)
+
+    def forget_contexts(self) -> None:
+        self._after_one.fill(0)
+        self._after_two.fill(0)
+
+    def weigh(self) -> None:
+        """Set the weights for the next stride."""
+        shared = (1 << _TOTAL_BITS) - self._vocabulary
+        escape, *orders = self._tallies * (shared // self._tallies.sum(axis=0, dtype=np.int32))
+        self._weights = (1 + escape // self._vocabulary, *orders)
+
+    def predict(
+        self, before_last: np.ndarray, last: np.ndarray, next_symbol: np.ndarray
+    ) -> tuple[_Guesses, _Weights]:
+        """The mixture after two symbols, when a new id would get ``next_symbol``."""
+        context_1 = self._rows_1 + last
+        context_2 = self._rows_2 + ((before_last * _CONTEXT_MULTIPLIER + last) & _CONTEXTS - 1)
+        guess_1, guess_2 = _at(self._after_one, context_1), _at(self._after_two, context_2)
         agree = (guess_1 == guess_2).view(np.int8)
-        situation = self.first_situation + (agree + agree + (guess_2 != 0).view(np.int8))
-        weights = [_at(weight, situation) for weight in self.weights]
-        return _Prediction(context_1, context_2, guess_1, guess_2, situation, *weights)
+        situation = self._first_situation + (agree + agree + guess_2.astype(bool).view(np.int8))
+        per_id, order_0, order_1, order_2 = [_at(weight, situation) for weight in self._weights]
+        weights = _Weights(per_id, order_0 // next_symbol, order_1, order_2)
+        return _Guesses(context_1, context_2, guess_1, guess_2, situation), weights
 
     def interval(
-        self, mix: _Prediction, symbols: np.ndarray, is_new: np.ndarray, ids: np.ndarray
+        self,
+        guesses: _Guesses,
+        weights: _Weights,
+        symbols: np.ndarray,
+        counts: np.ndarray,
+        is_new: np.ndarray,
+        ids: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each symbol in the mixture. Escapes come first, then the symbols."""
-        at = self.rows + symbols
-        below = _at(self.below, at)
-        start = mix.per_id * self.vocabulary + mix.per_count * below
-        width = mix.per_count * (_at(self.below[1:], at) - below)
-        for guess, weight in ((mix.guess_1, mix.weight_1), (mix.guess_2, mix.weight_2)):
+        start = weights.per_id * self._vocabulary + weights.per_count * symbols
+        width = weights.per_count * counts
+        for guess, weight in zip(guesses[2:4], weights[2:]):
             start += weight * (guess < symbols)
             width += weight * (guess == symbols)
-        return start + is_new * (mix.per_id * ids - start), width + is_new * (mix.per_id - width)
-
-    def learn(self, mix: Sequence[np.ndarray], symbols: np.ndarray, is_new: np.ndarray) -> None:
-        """Take in a stride of symbols with their prediction, which may lack its weights."""
-        context_1, context_2, guess_1, guess_2, situation = mix[:_LESSON_FIELDS]
-        best = np.maximum((~is_new).view(np.int8), (guess_1 == symbols).view(np.int8) * 2)
-        best = np.maximum(best, (guess_2 == symbols).view(np.int8) * 3)
-        cells = best * np.int32(self.lanes * _SITUATIONS) + situation
-        self.tallies += np.bincount(cells.ravel(), minlength=self.tallies.size).reshape(4, -1)
-        self.after_one[context_1.ravel()] = symbols.ravel()
-        self.after_two[context_2.ravel()] = symbols.ravel()
-
+        is_new = is_new.astype(np.int32)
+        start += is_new * (weights.per_id * ids - start)
+        return start, width + is_new * (weights.per_id - width)
 
-class _DecodingModel(_Model):
-    """A model that also finds the symbol whose interval holds a point."""
-
-    def __init__(self, lanes: int, vocabulary: int) -> None:
-        super().__init__(lanes, vocabulary)
-        self.owner = np.tile(np.arange(1, _ROW + 1, dtype=np.int16), lanes)
-
-    def _recount(self, history: np.ndarray, width: int) -> None:
-        super()._recount(history, width)
-        owner, steps = self.owner.reshape(self.lanes, _ROW), len(history)
-        owner[:, :steps] = np.sort(np.ascontiguousarray(history.T), axis=1, kind="stable")
-        uncounted = np.arange(1, _ROW - steps + 1, dtype=np.int16)
-        np.add(owner[:, [steps - 1]], uncounted, out=owner[:, steps:])
-
-    def locate(self, mix: _Prediction, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The known symbol at each point, and whether the point lies in an escape instead."""
-        point = point - mix.per_id * self.vocabulary
+    def locate(
+        self, guesses: _Guesses, weights: _Weights, point: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cumulative count that each point stands for, and whether it lies in an escape."""
+        point = point - weights.per_id * self._vocabulary
         # A guess's weight lies at the start of its symbol. Without both, only counts remain.
-        second_first = mix.guess_2 < mix.guess_1
-        counted = np.maximum(point, 0)
+        second_first = guesses.guess_2 < guesses.guess_1
+        counted = np.maximum(point, np.zeros_like(point))
         for guess, weight, earlier in (
-            (mix.guess_1, mix.weight_1, mix.weight_2 * second_first),
-            (mix.guess_2, mix.weight_2, mix.weight_1 * ~second_first),
+            (guesses.guess_1, weights.guess_1, weights.guess_2 * second_first),
+            (guesses.guess_2, weights.guess_2, weights.guess_1 * ~second_first),
         ):
-            start = mix.per_count * _at(self.below, self.rows + guess) + earlier
+            start = weights.per_count * guess + earlier
             counted -= np.minimum(np.maximum(point, start) - start, weight)
-        return _at(self.owner, self.rows + counted // mix.per_count), point < 0
-
-
-def _number_symbols(ids: np.ndarray, steps: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row per step of the symbols, behind two rows of none, and of the new ids, else -1."""
-    lanes = -(-len(ids) // BLOCK_IDS)
-    symbols = np.zeros((lanes, steps + 2), np.int16)
-    new_ids = np.empty(symbols.shape, np.int32)
-    places, first_place = np.arange(steps), np.empty(vocabulary, np.intp)
-    for lane in range(lanes):
-        block = np.resize(ids[lane * BLOCK_IDS :][:steps], steps).astype(np.intp)
+        return counted // weights.per_count, point < 0
+
+    def learn(self, guesses: _Guesses, symbols: np.ndarray, is_new: np.ndarray) -> None:
+        """Take in a stride of symbols with what was guessed for them."""
+        best = np.maximum((~is_new).view(np.int8), (guesses.guess_1 == symbols).view(np.int8) * 2)
+        best = np.maximum(best, (guesses.guess_2 == symbols).view(np.int8) * 3)
+        cells = best * np.int32(self._tallies.shape[1]) + guesses.situation
+        self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(4, -1)
+        self._after_one[guesses.context_1.ravel()] = symbols.ravel()
+        self._after_two[guesses.context_2.ravel()] = symbols.ravel()
+
+
+class _RangeEncoder:
+    """Narrows one range per lane. A row of words holds what was added between two shifts."""
+
+    def __init__(self, lanes: int, steps: int) -> None:
+        self._lanes, self._words = lanes, np.zeros((steps + 2) * lanes, np.int64)
+        self._cursor = np.arange(lanes) + lanes
+        self._low, self._size = np.zeros(lanes, np.int64), np.full(lanes, _FULL)
+
+    def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
+        self._size >>= _TOTAL_BITS
+        self._low += self._size * start
+        self._size *= width
+        due = (self._size < _NARROW).nonzero()[0]
+        cursor = _at(self._cursor, due)
+        self._words[cursor], self._cursor[due] = _at(self._low, due), cursor + self._lanes
+        self._low[due], self._size[due] = 0, _at(self._size, due) << 32
+
+    def finish(self) -> list[bytes]:
+        """Carry what overflows a word into the one before it, and return each lane's words."""
+        self._words[self._cursor] = self._low
+        lengths = self._cursor // self._lanes + 1
+        words = self._words.reshape(-1, self._lanes)[: lengths.max()]
+        for row in range(len(words) - 1, 0, -1):
+            words[row - 1] += words[row] >> 32
+        by_lane = words.T.astype("<u4", "C")
+        return [own[:length].tobytes() for own, length in zip(by_lane, lengths)]
+
+
+class _RangeDecoder:
+    """Follows ``_RangeEncoder`` through blocks that each begin with a word of checksum."""
+
+    def __init__(self, blocks: Sequence[bytes]) -> None:
+        self._words = np.frombuffer(b"".join(blocks), "<u4")
+        first = offsets_of([len(block) // 4 for block in blocks])[:-1] + 1
+        self._code = self._words[first].astype(np.int64) << 32 | self._words[first + 1]
+        self._cursor, self._size = first + 2, np.full(len(blocks), _FULL)
+
+    def point(self) -> np.ndarray:
+        """Where the code lies among the parts of the range. Call ``narrow`` next."""
+        self._size >>= _TOTAL_BITS
+        return (self._code.view(np.uint64) // self._size.view(np.uint64)).astype(np.int32)
+
+    def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
+        self._code -= self._size * start
+        self._size *= width
+        due = (self._size < _NARROW).nonzero()[0]
+        cursor = _at(self._cursor, due)
+        self._code[due] = _at(self._code, due) << 32 | _at(self._words, cursor)
+        self._cursor[due], self._size[due] = cursor + 1, _at(self._size, due) << 32
+
+
+def _epochs(count: int) -> list[tuple[int, int]]:
+    """The steps between the recounts, for the longest block of ``count`` ids in whole strides."""
+    steps = -(-min(count, BLOCK_IDS) // _STRIDE) * _STRIDE
+    return list(pairwise([0, *(step for step in _RECOUNT_AT if step < steps), steps]))
+
+
+def _lane_groups(lanes: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some lanes at a time, with the start of each one's row in a table of those lanes alone."""
+    for first in range(0, lanes, _LANES_IN_CACHE):
+        some = slice(first, min(first + _LANES_IN_CACHE, lanes))
+        yield some, np.arange(some.stop - first)[:, None] * _ROW
+
+
+def _recount(cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's count and new symbol. A lane's cells lie in the first ``width`` of its row."""
+    counts = np.bincount(cells.ravel(), minlength=len(cells) * _ROW).astype(np.int16)
+    symbols = np.ones((len(cells), _ROW), np.int16)
+    symbols[:, 1 : width + 1] += np.cumsum(counts.reshape(-1, _ROW)[:, :width], 1, np.int16)
+    return counts, symbols.ravel()
+
+
+def _number_by_first_appearance(blocks: np.ndarray, vocabulary: int) -> np.ndarray:
+    numbers = np.empty(blocks.shape, np.int16)
+    places, first_place = np.arange(blocks.shape[1]), np.empty(vocabulary, np.intp)
+    for lane, block in enumerate(blocks):
+        block = block.astype(np.intp)
         first_place[block[::-1]] = places[::-1]
         firsts = _at(first_place, block)
-        is_new = firsts == places
-        symbols[lane, 2:] = _at(np.cumsum(is_new, dtype=np.int16), firsts)
-        new_ids[lane, :steps] = block | is_new.view(np.int8) - 1
-    return symbols.T, new_ids.T
+        numbers[lane] = _at(np.cumsum(firsts == places, dtype=np.int16), firsts)
+    return numbers
 
 
-def _steps(count: int) -> int:
-    return -(-min(count, BLOCK_IDS) // _STRIDE) * _STRIDE
+def _symbols_of_epoch(numbers: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """With a row a step: the symbols, behind two rows of none, and their counts."""
+    symbols, counts = np.zeros((2, stop - first + 2, len(numbers)), np.int16)
+    for some, rows in _lane_groups(len(numbers)):
+        own = numbers[some, first:stop]
+        known = numbers[some, :first].max(axis=1, initial=0, keepdims=True)
+        count_of, symbol_of = _recount(rows + numbers[some, :first], first + 1)
+        # The ids that were not counted follow the counted ones, one symbol each.
+        listed = np.minimum(own, known + 1)
+        cells = rows + listed
+        symbols[2:, some] = (_at(symbol_of, cells) + (own - listed)).T
+        counts[2:, some] = (_at(count_of, cells) + (own > known)).T
+    return symbols, counts[2:]
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
@@ -190,39 +258,76 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
         return []
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie below the vocabulary size, at most {MAX_VOCABULARY}")
-    lanes, steps = -(-len(ids) // BLOCK_IDS), _steps(len(ids))
-    all_symbols, all_new_ids = _number_symbols(ids, steps, vocabulary)
-    model, known = _Model(lanes, vocabulary), np.zeros(lanes, np.int16)
-
-    # A row of ``words`` holds what each lane added to its low end between two shifts.
-    words = np.zeros((steps + 2) * lanes, np.int64)
-    cursor = np.arange(lanes) + lanes
-    low, size = np.zeros(lanes, np.int64), np.full(lanes, _FULL)
-    for step in range(0, steps, _STRIDE):
-        recent = np.ascontiguousarray(all_symbols[step : step + _STRIDE + 2])
-        new_ids = np.ascontiguousarray(all_new_ids[step : step + _STRIDE])
-        symbols, is_new = recent[2:], new_ids >= 0
-        model.prepare(all_symbols[2 : step + 2], known)
-        mix = model.predict(recent[:-2], recent[1:-1])
-        intervals = model.interval(mix, symbols, is_new, new_ids)
-        model.learn(mix, symbols, is_new)
-        known = np.maximum(known, symbols.max(axis=0))
-        for start, width in zip(*intervals):
-            size >>= _TOTAL_BITS
-            low += size * start
-            size *= width
-            narrow = (size < _NARROW).nonzero()[0]
-            at = cursor.take(narrow)
-            words[at], cursor[narrow] = low.take(narrow), at + lanes
-            low[narrow], size[narrow] = 0, size.take(narrow) << 32
-    words[cursor] = low
-
-    lengths = cursor // lanes + 1
-    words = words.reshape(-1, lanes)[: lengths.max()]
-    for row in range(len(words) - 1, 0, -1):
-        words[row - 1] += words[row] >> 32
-    coded = [lane[:length].tobytes() for lane, length in zip(words.astype("<u4").T, lengths)]
-    return [zlib.crc32(data).to_bytes(4, "little") + data for data in coded]
+    lanes, epochs = -(-len(ids) // BLOCK_IDS), _epochs(len(ids))
+    blocks = np.pad(ids, (0, lanes * epochs[-1][1] - len(ids))).reshape(lanes, -1)
+    numbers = _number_by_first_appearance(blocks, vocabulary)
+    mixer, coder = _Mixer(lanes, vocabulary), _RangeEncoder(*blocks.shape)
+    for first, stop in epochs:
+        symbols, counts = _symbols_of_epoch(numbers, first, stop)
+        next_symbol = np.full(lanes, first + 1, np.int16)
+        mixer.forget_contexts()
+        for step in range(0, stop - first, _STRIDE):
+            stride = slice(step, step + _STRIDE)
+            own, upcoming = symbols[2:][stride], np.empty((_STRIDE, lanes), np.int16)
+            mixer.weigh()
+            for row, symbol in enumerate(own):
+                upcoming[row] = next_symbol
+                next_symbol += symbol == next_symbol
+            is_new = own == upcoming
+            guesses, weights = mixer.predict(symbols[stride], symbols[1:][stride], upcoming)
+            spelled = blocks[:, first:][:, stride].copy().T.astype(np.int32, "C")
+            intervals = mixer.interval(guesses, weights, own, counts[stride], is_new, spelled)
+            mixer.learn(guesses, own, is_new)
+            for start, width in zip(*intervals):
+                coder.narrow(start, width)
+    return [zlib.crc32(data).to_bytes(4, "little") + data for data in coder.finish()]
+
+
+class _Alphabet:
+    """What the decoder knows of each lane's symbols, and the ``ids`` that it has spelled out."""
+
+    def __init__(self, lanes: int, counted: int, steps: int, vocabulary: int) -> None:
+        self.ids = np.empty((lanes, steps), np.min_scalar_type(vocabulary))
+        self._id_of = np.zeros((lanes, _ROW), self.ids.dtype)
+        self._history = np.empty((lanes, counted), np.int16)
+        # For each cumulative count, the symbol whose range holds it and that symbol's count.
+        self._owners = np.ones((lanes, counted + 2, 2), np.int16)
+        self._owner_pairs = self._owners.view(np.int32)
+        self._owner_rows, self._id_rows = np.arange(lanes) * (counted + 2), np.arange(lanes) * _ROW
+
+    def recount(self, steps: int) -> None:
+        """Count the symbols of the first ``steps`` again, and rename them."""
+        for some, rows in _lane_groups(len(self.ids) if steps else 0):
+            history = self._history[some, :steps]
+            count_of, symbol_of = _recount(rows + history, steps + 1)
+            history[:] = _at(symbol_of, rows + history)
+            self._id_of[some].ravel()[rows + history] = self.ids[some, :steps]
+            present = np.flatnonzero(count_of > 0)
+            owners = np.repeat(present, count_of[present]).reshape(-1, steps)
+            self._owners[some, 1 : steps + 1, 0] = _at(symbol_of, owners)
+            self._owners[some, 1 : steps + 1, 1] = _at(count_of, owners)
+        self._first_uncounted = np.full(len(self.ids), steps + 1, np.int16)
+        self._owners[:, steps + 1, 0] = self._first_uncounted
+
+    def owner(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol at each cumulative count, and its count. Uncounted ones have a place each."""
+        listed = np.minimum(places, self._first_uncounted)
+        pairs = _at(self._owner_pairs, self._owner_rows + listed).view(np.int16)
+        return pairs[::2] + (places - listed), pairs[1::2]
+
+    def introduce(self, symbols: np.ndarray, is_new: np.ndarray, ids: np.ndarray) -> None:
+        """Note the ids of a stride's new symbols."""
+        new = np.flatnonzero(is_new)
+        self._id_of.ravel()[_at(self._id_rows + symbols, new)] = _at(ids, new)
+
+    def spell(self, symbols: np.ndarray, first: int) -> None:
+        """Turn the symbols from step ``first`` on into ids, before a recount renames them."""
+        steps = slice(first, first + len(symbols))
+        for some, rows in _lane_groups(len(self.ids)):
+            own = symbols.T[some].copy()
+            self.ids[some, steps] = _at(self._id_of[some], rows + own)
+            if steps.stop <= self._history.shape[1]:
+                self._history[some, steps] = own
 
 
 def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary: int) -> np.ndarray:
@@ -230,42 +335,29 @@ def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary: int) -> np.nd
     for number, block in enumerate(blocks):
         if len(block) < 12 or zlib.crc32(block[4:]).to_bytes(4, "little") != block[:4]:
             raise CorruptBlockError(f"Block {number} does not match its checksum")
-    lanes, steps = len(blocks), _steps(count)
-    words = np.frombuffer(b"".join(blocks), "<u4")
-    cursor = offsets_of([len(block) // 4 for block in blocks])[:-1] + 3
-    code = words[cursor - 2].astype(np.int64) << 32 | words[cursor - 1]
-    size = np.full(lanes, _FULL)
-
-    model, known = _DecodingModel(lanes, vocabulary), np.zeros(lanes, np.int16)
-    symbols = np.zeros((steps + 2, lanes), np.int16)
-    id_of_symbol = np.zeros(lanes * _ROW, np.int32)
-    for first in range(0, steps, _STRIDE):
-        model.prepare(symbols[2 : first + 2], known)
-        predictions, escapes, spelled = [], [], []
-        for step in range(first, first + _STRIDE):
-            mix = model.predict(symbols[step], symbols[step + 1])
-            size >>= _TOTAL_BITS
-            point = (code // size).astype(np.int32)
-            symbol, is_new = model.locate(mix, point)
-            known += is_new
-            symbols[step + 2] = symbol = symbol + is_new * (known - symbol)
-            new_id = point // mix.per_id
-            start, width = model.interval(mix, symbol, is_new, new_id)
-            code -= size * start
-            size *= width
-            narrow = (size < _NARROW).nonzero()[0]
-            at = cursor.take(narrow)
-            code[narrow] = code.take(narrow) << 32 | words.take(at)
-            cursor[narrow], size[narrow] = at + 1, size.take(narrow) << 32
-            predictions.append(mix[:_LESSON_FIELDS])
-            escapes.append(is_new)
-            spelled.append(new_id)
-        stride, is_new = symbols[first + 2 : first + _STRIDE + 2], np.array(escapes)
-        model.learn([np.array(field) for field in zip(*predictions)], stride, is_new)
-        new = np.flatnonzero(is_new)
-        id_of_symbol[(model.rows + stride).take(new)] = np.array(spelled).take(new)
-
-    ids = np.empty((lanes, steps), np.int32)
-    for lane, block in enumerate(np.ascontiguousarray(symbols[2:].T)):
-        id_of_symbol[lane * _ROW :].take(block, out=ids[lane], mode="clip")
-    return ids.ravel()[:count]
+    lanes, epochs = len(blocks), _epochs(count)
+    mixer, coder = _Mixer(lanes, vocabulary), _RangeDecoder(blocks)
+    alphabet = _Alphabet(lanes, *epochs[-1], vocabulary)
+    for first, stop in epochs:
+        symbols = np.zeros((stop - first + 2, lanes), np.int16)
+        next_symbol = np.full(lanes, first + 1, np.int16)
+        alphabet.recount(first)
+        mixer.forget_contexts()
+        for stride in range(0, stop - first, _STRIDE):
+            mixer.weigh()
+            seen = []
+            for step in range(stride, stride + _STRIDE):
+                guesses, weights = mixer.predict(symbols[step], symbols[step + 1], next_symbol)
+                point = coder.point()
+                place, is_new = mixer.locate(guesses, weights, point)
+                symbol, counts = alphabet.owner(place.astype(np.int16) + is_new * next_symbol)
+                next_symbol += is_new
+                symbols[step + 2], spelled = symbol, point // weights.per_id
+                coder.narrow(*mixer.interval(guesses, weights, symbol, counts, is_new, spelled))
+                seen.append((*guesses, is_new, spelled))
+            *guesses, is_new, spelled = map(np.array, zip(*seen))
+            own = symbols[stride + 2 : stride + 2 + _STRIDE]
+            mixer.learn(_Guesses(*guesses), own, is_new)
+            alphabet.introduce(own, is_new, spelled)
+        alphabet.spell(symbols[2:], first)
+    return alphabet.ids.ravel()[:count]

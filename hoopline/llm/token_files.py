@@ -13,6 +13,7 @@ are little-endian::
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ _HEADER = "<4sIIII"
 _MAGIC, _VERSION = b"HTOK", 1
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _MANIFEST = "file string, part int, offset long, bytes long, n_documents long, n_tokens long"
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "10m"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "9m"
 
 
 def pack_segment(documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
@@ -127,6 +128,8 @@ def _write_file(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
+    # Spark runs a task per core already; the tokenizer's own threads would only cost memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, name, entries = TextEncoder(definition), task_files.new_name(".tok"), []
     vocabulary = max(encoder.vocabulary_size, end_id + 1)
     with task_files.create(folder, name) as file:
@@ -179,11 +182,14 @@ def _read_segments(
     for segment in chain.from_iterable(batch.to_pylist() for batch in batches):
         with task_files.open_seekable(folder, segment["file"]) as file:
             documents, ids = unpack_segment(file.read_at(segment["bytes"], segment["offset"]))
-        offsets, stored = offsets_of(documents["n_tokens"]), ids.astype("<i4", copy=False)
+        offsets = offsets_of(documents["n_tokens"])
+        per_document = (ids[start:stop] for start, stop in pairwise(offsets.tolist()))
         columns = {
             "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
             "start": segment["start"] + offsets[:-1],
             "n_tokens": np.diff(offsets),
-            "ids_crc32": [zlib.crc32(stored[a:b]) for a, b in pairwise(offsets.tolist())],
+            "ids_crc32": [zlib.crc32(own.astype("<u4")) for own in per_document],
         }
-        yield pa.record_batch(columns | ({"ids": as_lists(ids, offsets)} if with_ids else {}))
+        if with_ids:
+            columns["ids"] = as_lists(ids.astype(np.int32), offsets)
+        yield pa.record_batch(columns)
