@@ -123,12 +123,16 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column per language, and a row only for each of the ``features`` in use."""
+    """``weights`` has a column per language, and a row only for each of the ``features`` in use.
+
+    The weights come from a balanced sample; ``log_priors`` restore how common each language is.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    log_priors: np.ndarray
     temperature: float = 1.0
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +152,7 @@ class LanguageModel:
         if not self.languages:
             return names.take(np.zeros(len(texts), int)), np.zeros(len(texts))
         margins, has_letter = self.margins(texts)
-        chances = np.exp(log_softmax(margins / self.temperature))
+        chances = np.exp(log_softmax(margins / self.temperature + self.log_priors))
         best = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
         return names.take(best), chances.max(axis=1) * has_letter
 
@@ -169,12 +173,12 @@ def fit_language_model(
     stats = sorted(map(tuple, stats.take(MAX_LANGUAGES + 1)))
     if len(stats) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = tuple(language for language, _, _ in stats)
+    languages = {language: count for language, count, _ in stats}
     if not languages:
-        return LanguageModel((), np.ones(_BUCKETS, np.float32), np.empty(0, int), np.empty((0, 0)))
+        return LanguageModel((), np.ones(_BUCKETS), np.empty(0, int), np.empty((0, 0)), np.empty(0))
 
     rows = rows.withColumn("label", F.array_position(F.lit(list(languages)), F.col("lang")) - 1)
-    texts = F.lit([count for _, count, _ in stats])[F.col("label")]
+    texts = F.lit(list(languages.values()))[F.col("label")]
     first_draw = F.lit([draw for _, _, draw in stats])[F.col("label")]
     # A text's expected rank within its language, were they ordered by hash.
     rank = (F.col("draw").cast("double") - first_draw) / 2.0**64 * texts
@@ -208,8 +212,10 @@ def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
 
 
 def _fit_weights(
-    sample: DataFrame, max_examples: int, languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl
+    sample: DataFrame, max_examples: int, languages: dict[str, int], idf: np.ndarray, ftrl: Ftrl
 ) -> LanguageModel:
+    """Fit on the ``sample`` of ``languages``, which have so many distinct texts in all."""
+
     def measure(texts: pa.Array) -> list[pa.Array]:
         vectors = _tf_idf(texts, idf)
         return [as_lists(flat, vectors.offsets) for flat in (vectors.features, vectors.values)]
@@ -223,7 +229,9 @@ def _fit_weights(
     labels, shape = examples["label"].to_numpy(), (len(seen), len(languages))
     weights = ftrl.fit(_Vectors(features, values, offsets), labels, shape)
     is_used = weights.any(axis=1)
-    return LanguageModel(languages, idf, seen[is_used], weights[is_used])
+    sampled = np.bincount(labels, minlength=len(languages)).clip(1)
+    log_priors = np.log(list(languages.values()) / sampled)
+    return LanguageModel(tuple(languages), idf, seen[is_used], weights[is_used], log_priors)
 
 
 def _best_temperature(rows: DataFrame, model: LanguageModel) -> float:
@@ -232,7 +240,8 @@ def _best_temperature(rows: DataFrame, model: LanguageModel) -> float:
     def losses(batch: pa.RecordBatch) -> np.ndarray:
         margins, has_letter = model.margins(batch["text"])
         truth = np.flatnonzero(has_letter), batch["label"].to_numpy()[has_letter]
-        return np.array([-log_softmax(margins / each)[truth].sum() for each in _TEMPERATURES])
+        scaled = (margins / temperature + model.log_priors for temperature in _TEMPERATURES)
+        return np.array([-log_softmax(logits)[truth].sum() for logits in scaled])
 
     total = sum_vectors(rows, losses, len(_TEMPERATURES), "label")
     return float(_TEMPERATURES[np.argmin(total + 0.1 * np.log(_TEMPERATURES) ** 2)])

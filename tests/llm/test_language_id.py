@@ -44,7 +44,8 @@ def test_odd_rows(spark):
 
 def test_the_l1_penalty_leaves_fewer_weights(spark):
     labelled = local_frame(spark, examples(200), COLUMNS).coalesce(2)
-    dense, sparse = (fit_language_model(labelled, ftrl=Ftrl(l1=l1)) for l1 in (0, 0.5))
+    settings = [Ftrl(alpha=2, beta=0.1, l1=l1, l2=0.01) for l1 in (0, 0.5)]
+    dense, sparse = (fit_language_model(labelled, ftrl=each) for each in settings)
     assert 0 < len(sparse.features) < len(dense.features) / 2
     texts, languages = zip(*examples(100, seed=1))
     assert sparse.predict(pa.array(texts))[0].to_pylist() == list(languages)
