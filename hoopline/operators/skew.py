@@ -9,6 +9,7 @@ divide the work: results are exact wherever they fall.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -114,16 +115,16 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         total: int | None = None,
-        smallest: int | None = None,
+        smallest: float = math.inf,
     ) -> Slices:
         """Measure ``rows`` and cut the groups that are too large for one task.
 
         This reads the key and order columns at once, so pass a table or a checkpoint. The result
         serves any DataFrame derived from ``rows`` that still has those columns. ``total`` saves
-        counting the rows if their number, or a close upper bound, is known. Groups of up to
-        ``smallest`` rows stay whole, by default of ``slice_rows``.
+        counting the rows if their number, or a close upper bound, is known. Groups stay whole up to
+        ``slice_rows``, or up to ``smallest`` if that is less.
         """
-        smallest = smallest or slice_rows(rows.sparkSession)
+        smallest = min(smallest, slice_rows(rows.sparkSession))
         total = rows.count() if total is None else total
         if total <= smallest:
             return cls(keys, order)
