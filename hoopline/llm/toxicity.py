@@ -2,14 +2,14 @@
 
 A character model is counted over the whole corpus and restores each text (``deobfuscation``). The
 restored text is scored by logistic regression on the logarithmic counts of *cues*: words, and
-beginnings of words, that labelled toxic texts favour. Weights cannot be negative, so no amount of
-harmless text around an insult lowers its score.
+beginnings of words, that labelled toxic texts favour. Weights cannot be negative, and a text gets
+the score of its worst passage. So no amount of harmless text hides an insult, or adds up to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions import named
-from hoopline.llm.arrays import Words, as_lists, from_lists, row_numbers, slices
+from hoopline.llm.arrays import Words, as_lists, from_lists, offsets_of, ranges, row_numbers, slices
 from hoopline.llm.deobfuscation import GRAMS, Deobfuscator, count_grams
 from hoopline.llm.frames import annotate, stored_steps, sum_vectors, whole_text
 from hoopline.llm.optimize import Adam, sigmoid
 
 THRESHOLD = 0.5
+PASSAGE_WORDS = 1024
 
 _STEM_LENGTHS = (4, 5, 7)
 # A cue is this many times as common in toxic texts, with a G statistic of at least p = 0.01.
@@ -64,8 +65,7 @@ class _Occurrences(NamedTuple):
         return np.log2(1 + self.counts)
 
 
-def _find_cues(restored: pa.Array, cues: pa.Array) -> _Occurrences:
-    words = Words.of(restored.cast(pa.string()))
+def _find_cues(words: Words, cues: pa.Array) -> _Occurrences:
     numbers = [pc.index_in(kind, value_set=cues) for kind in _cues(words.vocabulary)]
     return _Occurrences.of(words, numbers)
 
@@ -81,9 +81,12 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        found = _find_cues(self.deobfuscator.restore(texts), self.cues)
-        terms = self.weights[found.cues] * found.values()
-        return sigmoid(self.bias + np.bincount(found.rows, terms, len(texts)))
+        words = Words.of(self.deobfuscator.restore(texts))
+        passages = np.diff(words.offsets) // PASSAGE_WORDS + 1
+        starts = np.repeat(words.offsets[:-1], passages) + PASSAGE_WORDS * ranges(0, passages)
+        found = _find_cues(replace(words, offsets=np.append(starts, len(words.codes))), self.cues)
+        margins = np.bincount(found.rows, self.weights[found.cues] * found.values(), len(starts))
+        return sigmoid(self.bias + np.maximum.reduceat(margins, offsets_of(passages)[:-1]))
 
 
 def fit_deobfuscator(corpus: DataFrame) -> Deobfuscator:
@@ -125,7 +128,7 @@ def fit_toxicity(
         cues = chosen["cue"].combine_chunks()
 
         def cues_per_text(texts: pa.Array) -> list[pa.Array]:
-            found = _find_cues(texts, cues)
+            found = _find_cues(Words.of(texts.cast(pa.string())), cues)
             offsets = np.searchsorted(found.rows, range(len(texts) + 1))
             return [as_lists(found.cues, offsets), as_lists(found.values(), offsets)]
 
