@@ -37,8 +37,8 @@ from hoopline.storage import checkpoint
 # A bucket whose key more suspects have than this is refined.
 _CROWDED = 32
 # After a first pass with one pivot, a bucket gets as many as make this many pairs with its members.
-# One too large for that gets ever more, up to what Spark selects before a window's shuffle.
-_PAIRS_PER_BUCKET, _PIVOT_GROWTH, _MAX_PIVOTS = 1 << 22, 4, 998
+# One that is too large for that gets four times as many with each pass.
+_PAIRS_PER_BUCKET, _PIVOT_GROWTH, _MAX_PIVOTS = 1 << 22, 4, 4096
 
 _LEADING_KEYS = "text_id long, sketch long, keys array<long>"
 _SETS = (
@@ -160,7 +160,7 @@ def _sets(sketcher: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _bucket_members(suspects: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Rows of ``key``, its ``count``, and a text with its ``size``, ``reach`` and ``component``."""
+    """Rows of a ``key`` and a text with its ``size``, ``reach`` and ``component``."""
     sketches = suspects.selectExpr("text_id", "size", "inline(sketches)")
     coarse = store(_rarest_keys(sketches, "size(keys) - slack - 1", store))
     in_crowds = coarse.where(f"count > {_CROWDED}").select("text_id").distinct()
@@ -168,7 +168,7 @@ def _bucket_members(suspects: DataFrame, percent: int, store: Store) -> DataFram
     shingles = store(shingles.join(in_crowds, "text_id"))
     fine = _rarest_keys(shingles, f"(size * {percent} - 1) DIV 100", store)
 
-    member = ["key", "count", "text_id", "size", "text_id AS component"]
+    member = ["key", "text_id", "size", "text_id AS component"]
     uncrowded = coarse.where(f"count <= {_CROWDED}")
     return uncrowded.selectExpr(*member, f"size * 100 DIV {percent} AS reach").union(
         fine.selectExpr(*member, f"commonness * {100 + percent} DIV {percent} - size")
@@ -193,7 +193,7 @@ def _connect(
     merges: list[DataFrame] = []
     while True:
         members = store(members)
-        pivots = store(_pivots(members, len(merges)))
+        pivots = store(_outsiders(members, len(merges), store) if merges else _centres(members))
         facing = members.join(pivots, "key")
         links = store(_similar(_candidate_pairs(facing), suspects, percent))
         merges.append(store(leaders_of(links)))
@@ -203,38 +203,41 @@ def _connect(
         members = _merged(staying.drop("pivots", "is_last"), merges[-1])
 
 
-def _pivots(members: DataFrame, passes_done: int) -> DataFrame:
-    """The ``pivots`` of each bucket that spans several components, and whether they are its last.
+def _centres(members: DataFrame) -> DataFrame:
+    """The first ``pivots`` of each bucket: the member with the widest reach for its size."""
+    widest = "max(struct(reach / size AS width, text_id, component, size, reach))"
+    return (
+        members.groupBy("key")
+        .agg(*named(pivots=f"array({widest})", members="count(*)"))
+        .where("members > 1")
+        .selectExpr("key", "pivots", "members = 2 AS is_last")
+    )
+
+
+def _outsiders(members: DataFrame, passes_done: int, store: Store) -> DataFrame:
+    """Further ``pivots`` of each bucket: all or some members outside its largest component.
 
-    The components take turns to fill a queue. The one that comes last gives no pivots, because its
-    members meet all others anyway. So a few outsiders are chosen instead of a large group.
+    That component needs no pivots, because its members meet all the others anyway.
     """
     fewest = min(_PIVOT_GROWTH**passes_done, _MAX_PIVOTS)
-    most = _MAX_PIVOTS if passes_done else 1
-    length = f"least(greatest({_PAIRS_PER_BUCKET} DIV count, {fewest}), {most}) + 1"
-    central_first = "reach / size DESC, text_id"
-    turn = f"row_number() OVER (PARTITION BY key, component ORDER BY {central_first})"
-    place = f"row_number() OVER (PARTITION BY key ORDER BY turn, {central_first})"
-    member = "struct(place, text_id, component, size, reach)"
-    last, before_last = (f"try_element_at(queue, {index}).component" for index in (-1, -2))
-    return (
-        members.selectExpr("*", f"{turn} AS turn")
-        .where(f"turn <= {most + 2}")
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {most + 2}")
+    wanted = f"greatest({_PAIRS_PER_BUCKET} DIV sum(count), {fewest})"
+    mixed = store(
+        members.groupBy("key", "component")
+        .count()
         .groupBy("key")
         .agg(
             *named(
-                queue=f"sort_array(collect_list(IF(place <= {length}, {member}, NULL)))",
-                holds_all=f"every(place <= {length})",
+                largest="max_by(component, count)",
+                one_in=f"ceil((sum(count) - max(count)) / {wanted})",
             )
         )
-        .selectExpr(
-            "key",
-            f"filter(queue, member -> member.component != {last}) AS pivots",
-            f"holds_all OR {last} = {before_last} AS is_last",
-        )
-        .where("size(pivots) > 0")
+        .where("one_in > 0")
+    )
+    return (
+        members.join(mixed, "key")
+        .where(f"component != largest AND xxhash64(text_id, {passes_done}) % one_in = 0")
+        .groupBy("key", F.expr("one_in = 1 AS is_last"))
+        .agg(*named(pivots="collect_list(struct(text_id, component, size, reach))"))
     )
 
 
