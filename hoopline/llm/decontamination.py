@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import named
 from hoopline.llm.arrays import as_lists, offsets_of, slices
-from hoopline.llm.frames import annotate, unused_name, whole_text
+from hoopline.llm.frames import annotate, map_batches, unused_name, whole_text
 from hoopline.llm.winnowing import WindowIndex, Winnower, window_lengths, word_hashes
 from hoopline.storage import checkpoint
 
@@ -128,11 +128,11 @@ def _candidate_items(docs: DataFrame, items: DataFrame, window: int) -> DataFram
     test = items.selectExpr("text_id", "0L AS fingerprint").limit(0)
     for winnower, lengths in winnowers.items():
         served = items.where(F.col("length").isin(lengths))
-        test = test.union(served.mapInArrow(partial(_fingerprints, [winnower]), _FINGERPRINTS))
+        test = test.union(map_batches(served, partial(_fingerprints, [winnower]), _FINGERPRINTS))
     test = checkpoint(test.withColumnRenamed("text_id", "item_text_id").distinct())
     training = docs.select(whole_text()).withColumn("text_id", F.xxhash64("text"))
     return (
-        training.mapInArrow(partial(_fingerprints, list(winnowers)), _FINGERPRINTS)
+        map_batches(training, partial(_fingerprints, list(winnowers)), _FINGERPRINTS)
         .join(test, "fingerprint")
         .select("text_id", "item_text_id")
         .distinct()

@@ -10,14 +10,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hoopline.llm.arrays import slices
+from hoopline.llm.arrays import release_memory, slices
 from hoopline.schemas import ddl
 from hoopline.storage import scratch_tables
 
 Store = Callable[[DataFrame], DataFrame]
+Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "9m"
 
 
 def whole_text() -> Column:
@@ -35,6 +38,25 @@ def fold(folds: int) -> Column:
     return F.expr(f"crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % {folds}")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: by default, both sides buffer 64 MB of texts a task."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` in small batches. Workers outlive a task, so they then release its memory."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def annotate(
     docs: DataFrame, measure: Callable[..., Sequence], columns: Mapping[str, str], *others: str
 ) -> DataFrame:
@@ -49,7 +71,9 @@ def annotate(
         for batch in batches:
             for part in slices(batch.field("text")):
                 yield pa.StructArray.from_arrays(measure(*batch[part].flatten()), names)
+        release_memory()
 
+    _prefer_small_batches(docs.sparkSession)
     # Marked so that a later filter on a new column cannot make Spark evaluate it twice.
     measured = F.arrow_udf(measure_all, ddl(columns)).asNondeterministic()
     result = unused_name()
@@ -68,7 +92,7 @@ def sum_vectors(
     Each task contributes one sparse vector, and only their sum is collected.
     """
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Batches) -> Batches:
         total = np.zeros(size)
         for batch in batches:
             for part in slices(batch["text"]):
@@ -76,24 +100,13 @@ def sum_vectors(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total[cells]})
 
-    parts = docs.select(whole_text(), *others).mapInArrow(add_up, "cell long, amount double")
+    parts = map_batches(docs.select(whole_text(), *others), add_up, "cell long, amount double")
     found = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     sums = np.zeros(size)
     sums[found["cell"].to_numpy()] = found["amount"].to_numpy()
     return sums
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session another value until the block ends."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """A function that stores a step's rows on shared storage until the block ends.
@@ -101,5 +114,10 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     A stored step needs its shuffle files no more, so they go at once and not when garbage is next
     collected. A job then takes the disk space of its largest step instead of all steps together.
     """
-    with setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_tables(spark) as store:
-        yield store
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_tables(spark) as store:
+            yield store
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

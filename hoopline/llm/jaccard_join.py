@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import named
 from hoopline.llm.arrays import as_lists, offsets_of, slices
 from hoopline.llm.components import leaders_of
-from hoopline.llm.frames import Store, stored_steps, whole_text
+from hoopline.llm.frames import Store, map_batches, stored_steps, whole_text
 from hoopline.llm.parity_sketch import Sketcher
 from hoopline.storage import checkpoint
 
@@ -63,7 +63,7 @@ def near_copy_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
     texts = texts.withColumn("text_id", F.xxhash64("text"))
     with stored_steps(docs.sparkSession) as store:
         screened = texts.join(store(_lone_keys(texts, sketcher)), "text_id", "left")
-        sets = store(screened.mapInArrow(partial(_sets, sketcher), _SETS))
+        sets = store(map_batches(screened, partial(_sets, sketcher), _SETS))
         passed = sets.where("size(sketches) > 0").drop("doc_id")
         suspects = store(passed.dropDuplicates(["text_id"]))
         members = _bucket_members(suspects, sketcher.percent, store)
@@ -112,8 +112,7 @@ def _lone_keys(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Per text, for each of its sketches how many of the leading keys no other text has."""
     counts = ", ".join(f"count_if(sketch = {number})" for number in range(sketcher.most_bands))
     return (
-        texts.drop("doc_id")
-        .mapInArrow(partial(_leading_keys, sketcher), _LEADING_KEYS)
+        map_batches(texts.drop("doc_id"), partial(_leading_keys, sketcher), _LEADING_KEYS)
         .selectExpr("explode(keys) AS key", "text_id", "sketch")
         .groupBy("key")
         .agg(*named(text_id="min(text_id)", last="max(text_id)", sketch="min(sketch)"))

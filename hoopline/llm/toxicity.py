@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import named
 from hoopline.llm.arrays import Words, as_lists, from_lists, offsets_of, ranges, row_numbers, slices
 from hoopline.llm.deobfuscation import GRAMS, Deobfuscator, count_grams
-from hoopline.llm.frames import annotate, stored_steps, sum_vectors, whole_text
+from hoopline.llm.frames import annotate, map_batches, stored_steps, sum_vectors, whole_text
 from hoopline.llm.optimize import Adam, sigmoid
 
 THRESHOLD = 0.5
@@ -187,7 +187,7 @@ def _select_cues(examples: DataFrame, max_cues: int) -> pa.Table:
 
     g_statistic = f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)})"
     chosen = (
-        examples.mapInArrow(_count_cues, "cue string, toxic long, clean long")
+        map_batches(examples, _count_cues, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
         .withColumn("evidence", F.expr(g_statistic))
