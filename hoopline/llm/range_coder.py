@@ -13,7 +13,8 @@ The model learns after every stride of ids. It uses integers only, so any machin
 
 A known id goes by its *symbol*: 1 plus the counts of all ids that first appeared before it. A
 symbol is thus also its id's cumulative count, which saves looking that up. A new id counts once.
-A few times in a block all are counted again, which renames them, and the contexts start afresh.
+A few times in a block all are counted again, which renames them; the contexts are then learned
+anew from the latest ids.
 
 Coding is sequential within a block, so many blocks advance in step, one per array *lane*.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,15 @@ BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 24
 
 _STRIDE = 64
-_RECOUNT_AT = (192, 1536)
+_RECOUNT_AT, _RECALLED_IDS = (192, 1536), 384
 _ROW = BLOCK_IDS + 2
 # Two symbols are hashed to one of this many places.
-_CONTEXTS, _CONTEXT_MULTIPLIER = 1024, 633
+_CONTEXTS, _CONTEXT_MULTIPLIER = 4096, 2531
 _SITUATIONS = 4
 # Work on whole blocks takes this many at a time, which stay in the processor's cache.
 _LANES_IN_CACHE = 16
+# The encoder takes about 100 kB a lane, and gains little speed from more than this many.
+_MOST_ENCODER_LANES = 2048
 
 # Probabilities are parts of 2 ** 28. The range stays from 2 ** 30 to 2 ** 62 by 32-bit shifts.
 _TOTAL_BITS = 28
@@ -86,9 +89,19 @@ class _Mixer:
         # One row each for the escape and orders 0, 1 and 2, which start out equal.
         self._tallies = np.ones((4, lanes * _SITUATIONS), np.int32)
 
-    def forget_contexts(self) -> None:
+    def recall(self, symbols: np.ndarray) -> None:
+        """Replace what the contexts hold by what some consecutive steps show."""
         self._after_one.fill(0)
         self._after_two.fill(0)
+        self._note(*self._contexts(symbols[:-2], symbols[1:-1]), symbols[2:])
+
+    def _contexts(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashed = (before_last * _CONTEXT_MULTIPLIER + last) & _CONTEXTS - 1
+        return self._rows_1 + last, self._rows_2 + hashed
+
+    def _note(self, context_1: np.ndarray, context_2: np.ndarray, symbols: np.ndarray) -> None:
+        self._after_one[context_1.ravel()] = symbols.ravel()
+        self._after_two[context_2.ravel()] = symbols.ravel()
 
     def weigh(self) -> None:
         """Set the weights for the next stride."""
@@ -100,8 +113,7 @@ class _Mixer:
         self, before_last: np.ndarray, last: np.ndarray, next_symbol: np.ndarray
     ) -> tuple[_Guesses, _Weights]:
         """The mixture after two symbols, when a new id would get ``next_symbol``."""
-        context_1 = self._rows_1 + last
-        context_2 = self._rows_2 + ((before_last * _CONTEXT_MULTIPLIER + last) & _CONTEXTS - 1)
+        context_1, context_2 = self._contexts(before_last, last)
         guess_1, guess_2 = _at(self._after_one, context_1), _at(self._after_two, context_2)
         agree = (guess_1 == guess_2).view(np.int8)
         situation = self._first_situation + (agree + agree + guess_2.astype(bool).view(np.int8))
@@ -150,8 +162,7 @@ class _Mixer:
         best = np.maximum(best, (guesses.guess_2 == symbols).view(np.int8) * 3)
         cells = best * np.int32(self._tallies.shape[1]) + guesses.situation
         self._tallies += np.bincount(cells.ravel(), minlength=self._tallies.size).reshape(4, -1)
-        self._after_one[guesses.context_1.ravel()] = symbols.ravel()
-        self._after_two[guesses.context_2.ravel()] = symbols.ravel()
+        self._note(guesses.context_1, guesses.context_2, symbols)
 
 
 class _RangeEncoder:
@@ -238,10 +249,11 @@ def _number_by_first_appearance(blocks: np.ndarray, vocabulary: int) -> np.ndarr
 
 
 def _symbols_of_epoch(numbers: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-    """With a row a step: the symbols, behind two rows of none, and their counts."""
-    symbols, counts = np.zeros((2, stop - first + 2, len(numbers)), np.int16)
+    """Symbols and counts with a row a step, behind the recalled steps and two rows of none."""
+    steps = slice(max(first - _RECALLED_IDS, 0), stop)
+    symbols, counts = np.zeros((2, stop - steps.start + 2, len(numbers)), np.int16)
     for some, rows in _lane_groups(len(numbers)):
-        own = numbers[some, first:stop]
+        own = numbers[some, steps]
         known = numbers[some, :first].max(axis=1, initial=0, keepdims=True)
         count_of, symbol_of = _recount(rows + numbers[some, :first], first + 1)
         # The ids that were not counted follow the counted ones, one symbol each.
@@ -249,7 +261,7 @@ def _symbols_of_epoch(numbers: np.ndarray, first: int, stop: int) -> tuple[np.nd
         cells = rows + listed
         symbols[2:, some] = (_at(symbol_of, cells) + (own - listed)).T
         counts[2:, some] = (_at(count_of, cells) + (own > known)).T
-    return symbols, counts[2:]
+    return symbols, counts
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
@@ -258,14 +270,22 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
         return []
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie below the vocabulary size, at most {MAX_VOCABULARY}")
-    lanes, epochs = -(-len(ids) // BLOCK_IDS), _epochs(len(ids))
+    starts, epochs = range(0, len(ids), BLOCK_IDS), _epochs(len(ids))
+    groups = np.array_split(starts, -(-len(starts) // _MOST_ENCODER_LANES))
+    coded = (_encode(ids[own[0] : own[-1] + BLOCK_IDS], epochs, vocabulary) for own in groups)
+    return [zlib.crc32(data).to_bytes(4, "little") + data for data in chain.from_iterable(coded)]
+
+
+def _encode(ids: np.ndarray, epochs: list[tuple[int, int]], vocabulary: int) -> list[bytes]:
+    lanes = -(-len(ids) // BLOCK_IDS)
     blocks = np.pad(ids, (0, lanes * epochs[-1][1] - len(ids))).reshape(lanes, -1)
     numbers = _number_by_first_appearance(blocks, vocabulary)
     mixer, coder = _Mixer(lanes, vocabulary), _RangeEncoder(*blocks.shape)
     for first, stop in epochs:
         symbols, counts = _symbols_of_epoch(numbers, first, stop)
+        mixer.recall(symbols[: first - stop])
+        symbols, counts = symbols[first - stop - 2 :], counts[first - stop :]
         next_symbol = np.full(lanes, first + 1, np.int16)
-        mixer.forget_contexts()
         for step in range(0, stop - first, _STRIDE):
             stride = slice(step, step + _STRIDE)
             own, upcoming = symbols[2:][stride], np.empty((_STRIDE, lanes), np.int16)
@@ -280,7 +300,7 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
             mixer.learn(guesses, own, is_new)
             for start, width in zip(*intervals):
                 coder.narrow(start, width)
-    return [zlib.crc32(data).to_bytes(4, "little") + data for data in coder.finish()]
+    return coder.finish()
 
 
 class _Alphabet:
@@ -295,8 +315,8 @@ class _Alphabet:
         self._owner_pairs = self._owners.view(np.int32)
         self._owner_rows, self._id_rows = np.arange(lanes) * (counted + 2), np.arange(lanes) * _ROW
 
-    def recount(self, steps: int) -> None:
-        """Count the symbols of the first ``steps`` again, and rename them."""
+    def recount(self, steps: int) -> np.ndarray:
+        """Count the symbols of the first ``steps`` again, rename them, and return the latest."""
         for some, rows in _lane_groups(len(self.ids) if steps else 0):
             history = self._history[some, :steps]
             count_of, symbol_of = _recount(rows + history, steps + 1)
@@ -308,6 +328,7 @@ class _Alphabet:
             self._owners[some, 1 : steps + 1, 1] = _at(count_of, owners)
         self._first_uncounted = np.full(len(self.ids), steps + 1, np.int16)
         self._owners[:, steps + 1, 0] = self._first_uncounted
+        return self._history[:, :steps].T[-_RECALLED_IDS:]
 
     def owner(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol at each cumulative count, and its count. Uncounted ones have a place each."""
@@ -339,10 +360,9 @@ def decode_blocks(blocks: Sequence[bytes], count: int, vocabulary: int) -> np.nd
     mixer, coder = _Mixer(lanes, vocabulary), _RangeDecoder(blocks)
     alphabet = _Alphabet(lanes, *epochs[-1], vocabulary)
     for first, stop in epochs:
-        symbols = np.zeros((stop - first + 2, lanes), np.int16)
-        next_symbol = np.full(lanes, first + 1, np.int16)
-        alphabet.recount(first)
-        mixer.forget_contexts()
+        symbols = np.pad(alphabet.recount(first).copy(), [(2, stop - first), (0, 0)])
+        mixer.recall(symbols[: first - stop])
+        symbols, next_symbol = symbols[first - stop - 2 :], np.full(lanes, first + 1, np.int16)
         for stride in range(0, stop - first, _STRIDE):
             mixer.weigh()
             seen = []

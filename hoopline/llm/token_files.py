@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.llm import task_files
-from hoopline.llm.arrays import as_lists, from_lists, offsets_of, slices
-from hoopline.llm.frames import setting, whole_text
+from hoopline.llm.arrays import as_lists, from_lists, offsets_of, release_memory, slices
+from hoopline.llm.frames import map_batches, whole_text
 from hoopline.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from hoopline.llm.tokenizing import TextEncoder
 from hoopline.operators.skew import Slices
@@ -38,7 +38,6 @@ _HEADER = "<4sIIII"
 _MAGIC, _VERSION = b"HTOK", 1
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _MANIFEST = "file string, part int, offset long, bytes long, n_documents long, n_tokens long"
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "9m"
 
 
 def pack_segment(documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
@@ -73,7 +72,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     documents_per_file: int = 200_000,
-    segment_ids: int = 6_000_000,
+    segment_ids: int = 12_000_000,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 
@@ -89,15 +88,13 @@ def write_token_files(
     files = max(cores, -(-docs.count() // documents_per_file))
     order = [F.asc_nulls_last("doc_id"), "tie_break"]
     write = partial(_write_file, f"{folder}/data", definition, end_id, segment_ids)
-    manifest = (
-        docs.select(F.col("doc_id").cast("long"), whole_text())
-        .withColumn("tie_break", F.xxhash64("text"))
+    ordered = (
+        docs.selectExpr("CAST(doc_id AS BIGINT)", "text", "xxhash64(text) AS tie_break")
         .repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(write, _MANIFEST)
+        .select("doc_id", whole_text())
     )
-    with setting(docs.sparkSession, _BATCH_BYTES_SETTING, _BATCH_BYTES):
-        manifest.write.parquet(f"{folder}/manifest")
+    map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +115,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     if with_ids:
         schema += ", ids array<int>"
-    return segments.repartition(tasks).mapInArrow(
-        partial(_read_segments, f"{folder}/data", with_ids), schema
-    )
+    read = partial(_read_segments, f"{folder}/data", with_ids)
+    return map_batches(segments.repartition(tasks), read, schema)
 
 
 def _write_file(
@@ -131,37 +127,32 @@ def _write_file(
     # Spark runs a task per core already; the tokenizer's own threads would only cost memory.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, name, entries = TextEncoder(definition), task_files.new_name(".tok"), []
-    vocabulary = max(encoder.vocabulary_size, end_id + 1)
+    part = np.int32(TaskContext.get().partitionId())
     with task_files.create(folder, name) as file:
-        for documents, ids in _segments(chain([first], batches), encoder, end_id, segment_ids):
-            entries.append(
-                {
-                    "file": name,
-                    "part": np.int32(TaskContext.get().partitionId()),
-                    "offset": file.tell(),
-                    "bytes": file.write(pack_segment(documents, ids, vocabulary)),
-                    "n_documents": len(documents),
-                    "n_tokens": len(ids),
-                }
-            )
+        for data, counts in _segments(chain([first], batches), encoder, end_id, segment_ids):
+            place = {"file": name, "part": part, "offset": file.tell(), "bytes": file.write(data)}
+            entries.append(place | counts)
     yield pa.RecordBatch.from_pylist(entries)
 
 
 def _segments(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, segment_ids: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    tables, streams = [], []
+) -> Iterator[tuple[bytes, dict[str, int]]]:
+    """The bytes of each segment, and its counts for the manifest."""
+    vocabulary = max(encoder.vocabulary_size, end_id + 1)
+    id_type, tables, streams = np.min_scalar_type(vocabulary), [], []
 
-    def take_all() -> tuple[np.ndarray, np.ndarray]:
-        segment = np.concatenate(tables), np.concatenate(streams)
+    def pack() -> tuple[bytes, dict[str, int]]:
+        documents, ids = np.concatenate(tables), np.concatenate(streams)
         tables.clear()
         streams.clear()
-        # What tokenizing has freed would otherwise lie idle while the coder allocates its own.
-        pa.default_memory_pool().release_unused()
-        return segment
+        # Tokenizing and coding allocate from different pools, so each makes room for the other.
+        release_memory()
+        data = pack_segment(documents, ids, vocabulary)
+        release_memory()
+        return data, {"n_documents": len(documents), "n_tokens": len(ids)}
 
-    id_type = np.min_scalar_type(max(encoder.vocabulary_size, end_id))
-    parts = (batch[part] for batch in batches for part in slices(batch["text"], 2 * segment_ids))
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], segment_ids))
     for batch in parts:
         ids, offsets = from_lists(encoder.encode(batch["text"]))
         table = np.empty(len(batch), _DOCUMENT)
@@ -171,9 +162,9 @@ def _segments(
         tables.append(table)
         streams.append(np.insert(ids.astype(id_type), offsets[1:], end_id))
         if sum(map(len, streams)) >= segment_ids:
-            yield take_all()
+            yield pack()
     if tables:
-        yield take_all()
+        yield pack()
 
 
 def _read_segments(

@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from hoopline.llm.arrays import Words, as_lists, offsets_of
+from hoopline.llm.arrays import as_lists, offsets_of
 
-_TEXTS_PER_CALL = 64
+_TEXTS_PER_CALL = 8
 _WORDS_PER_TEXT = 256
 # Latin-1 letters, which normalising leaves letters, and the marks that may follow them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -68,23 +68,24 @@ class TextEncoder:
         return as_lists(np.concatenate([np.empty(0, np.int32), *parts]), offsets_of(lengths))
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.dictionary_encode(split.values)
         # "Word", "word," and "word." all come down to "word" and its marks.
-        spelled = words.vocabulary
+        spelled = words.dictionary
         tails = pc.utf8_ltrim(spelled, _LETTERS)
         is_plain = pc.equal(pc.ascii_ltrim(tails, _MARKS), "")
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spelled, _MARKS)), spelled)
         pieces = pc.dictionary_encode(pa.concat_arrays([stems, pc.if_else(is_plain, tails, "")]))
-        in_pairs = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        in_pairs = pa.array(pieces.indices.to_numpy().reshape(2, -1).T.ravel())
         pair_offsets = np.arange(0, len(in_pairs) + 1, 2)
         word_ids = _joined(self._look_up(pieces.dictionary), in_pairs, pair_offsets)
-        return _joined(word_ids, words.codes, words.offsets)
+        return _joined(word_ids, words.indices, split.offsets.to_numpy())
 
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces of text, from the cache after adding those that it lacks."""
         if len(self._known) > self._cache_words:
             self._forget()
-        # Hashing the pieces and probing with the cache is cheaper than the other way round.
+        # Hashing the pieces and probing with the cache is cheaper than the reverse.
         matches = pc.index_in(self._known, value_set=pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
@@ -114,7 +115,7 @@ class TextEncoder:
         return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
 
 
-def _joined(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def _joined(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """For each row of a ragged array of ``picks``, the picked lists one after the other."""
     # Arrow gathers byte strings several times faster than lists.
     bounds = 4 * lists.offsets.to_numpy()
