@@ -26,8 +26,10 @@ from hoopline.llm.frames import annotate, unused_name, whole_text
 from hoopline.operators.skew import Slices, scan_in_order
 from hoopline.storage import checkpoint
 
-# Lattice places are matched to sources within cells of this many, which no source can unbalance.
-_CELL = 1024
+# Lattice places are matched to sources within this many equal cells, which no source can unbalance.
+_CELLS = 16_384
+# Sources are few, so even small ones are sliced to keep all cores busy.
+_DOCUMENTS_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,9 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times all the words of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    ``weight`` is an expression in ``source``, ``source_size`` and ``source_rank``, which numbers the
-    sources from 1 in code point order with null last. Targets are in proportion to the weights but
-    stop at ``max_epochs`` times a source's size; the excess goes to the others, by weight. Each
+    ``weight`` is an expression in ``source``, ``source_size`` and ``source_rank``, which numbers
+    the sources from 1 in code point order with null last. Targets are in proportion to the weights
+    but stop at ``max_epochs`` times a source's size; the excess goes to the others, by weight. Each
     source gives its target to the nearest word. The plan depends only on the rows and ``seed``.
 
     Words are the runs between ASCII white space. A null text has none and is never taken. A null
@@ -71,18 +73,20 @@ def plan_mix(
 
     # As an array, a null source is a key like any other.
     shuffled = sized.selectExpr("*", "array(source) AS key", f"xxhash64({seed}, row_key) AS draw")
-    by_source = Slices.of(shuffled, ["source"], ["draw"])
+    by_source = Slices.of(shuffled, ["source"], ["draw"], smallest=_DOCUMENTS_PER_SLICE)
     placed = by_source.scan(shuffled, running={"end": "size"})
-    facts = sources.selectExpr("array(source) AS key", "source_rank", "source_size", "target", "quota")
+    facts = sources.selectExpr(
+        "array(source) AS key", "source_rank", "source_size", "target", "quota"
+    )
     placed = checkpoint(placed.join(facts, "key").withColumn("begin", F.expr("end - size")))
 
     pieces = _cut_into_blocks(placed, block_words).join(_slots(sources), ["source_rank", "block"])
     taken = pieces.groupBy("source_rank", "begin", "size").agg(*named(taken="sum(words)"))
     return Mix(
         sources.select("source", "source_size", "weight", "target"),
-        placed.join(checkpoint(taken), ["source_rank", "begin", "size"], "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "row_key"
-        ),
+        placed.join(checkpoint(taken), ["source_rank", "begin", "size"], "left")
+        .fillna(0, ["taken"])
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "row_key"),
         pieces.select("slot", "slot_offset", "source", "doc_id", "epoch", "first_word", "words"),
     )
 
@@ -174,17 +178,17 @@ def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
 def _slots(sources: DataFrame) -> DataFrame:
     """Every ``slot`` with its source and its rank among that source's slots, the ``block``."""
     count = sources.selectExpr("coalesce(max(stop), 0)").first()[0]
-    step = golden_step(max(count, 1))
+    step, cell = golden_step(max(count, 1)), count // _CELLS + 1
     place = f"CAST(CAST(id AS DECIMAL(19, 0)) * {step}L % {max(count, 1)}L AS BIGINT)"
     points = sources.sparkSession.range(count).selectExpr("id AS slot", f"{place} AS place")
     shares = sources.where("blocks > 0").selectExpr(
         "source_rank",
         "stop - blocks AS start",
         "stop",
-        f"explode(sequence((stop - blocks) DIV {_CELL}, (stop - 1) DIV {_CELL})) AS cell",
+        f"explode(sequence((stop - blocks) DIV {cell}, (stop - 1) DIV {cell})) AS cell",
     )
     assigned = checkpoint(
-        points.withColumn("cell", F.expr(f"place DIV {_CELL}"))
+        points.withColumn("cell", F.expr(f"place DIV {cell}"))
         .join(shares, "cell")
         .where("place >= start AND place < stop")
         .select("slot", "source_rank")
