@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hoopline.functions import named
 from hoopline.llm import task_files
 from hoopline.llm.arrays import slices
+from hoopline.llm.frames import map_batches
 from hoopline.llm.seekable_zstd import CorruptBundleError, SeekableReader, SeekableWriter
 from hoopline.llm.warc_records import RESPONSE, REVISIT, Record, parse_record, parse_records
 from hoopline.storage import checkpoint, scratch_tables
@@ -64,10 +65,10 @@ def write_archive(
 ) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) and index them.
 
-    ``folder`` is an absolute path or URI on shared storage that has no index yet. The payload is the
-    HTML in UTF-8. Of the records with one payload of at least ``min_revisit_bytes``, that with the
-    smallest ``page_id`` is a response and the others revisit it. Frames and bundles end once they
-    hold ``frame_bytes`` and ``bundle_bytes`` before compression. Only digests are grouped.
+    ``folder`` is an absolute path or URI on shared storage that has no index yet. The payload is
+    the HTML in UTF-8. Of the records with one payload of at least ``min_revisit_bytes``, that with
+    the smallest ``page_id`` is a response and the others revisit it. Frames and bundles end once
+    they hold ``frame_bytes`` and ``bundle_bytes`` before compression. Only digests are grouped.
 
     Null HTML is an empty payload, a null or empty URL is ``about:blank``, and a null id counts as
     the largest. A record's identifier is a digest of the three columns and breaks ties between
@@ -100,17 +101,16 @@ def write_archive(
     )
     with scratch_tables(pages.sparkSession) as store:
         # A stored table has a known size, and lets adaptive execution split a common payload.
-        (
+        marked = (
             rows.join(store(originals), "digest", "left")
             .withColumn("refers_to_record", F.nullif("original", "record_id"))
             .drop("original")
-            .mapInArrow(write, from_arrow_schema(_INDEX))
-            .write.parquet(f"{folder}/index")
         )
+        map_batches(marked, write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``record_id`` and ``page_id`` with its ``bundle``, ``frame``, ``offset`` and ``length``."""
+    """Each ``record_id`` and ``page_id`` with its bundle, frame, offset and length."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
@@ -130,7 +130,8 @@ def read_archive(spark: SparkSession, folder: str, with_payloads: bool = True) -
     return (
         # A response looks itself up, because null keys would all meet in one task.
         records.withColumn("holder", F.coalesce("refers_to_record", "record_id"))
-        .join(checkpoint(pages), "holder")
+        # Spark takes the records to be as small as the list of bundles, and would broadcast them.
+        .join(checkpoint(pages).hint("merge"), "holder")
         .withColumn("refers_to", F.when(F.col("record_type") == REVISIT, F.col("refers_to")))
         .drop("holder")
     )
@@ -165,7 +166,8 @@ def _write_bundles(
                 if record.refers_to_record:
                     record = record._replace(record_type=REVISIT, payload=b"")
                 data = record.to_bytes()
-                entries.append((record.record_id, record.page_id, name, *writer.append(data), len(data)))
+                frame, offset = writer.append(data)
+                entries.append((record.record_id, record.page_id, name, frame, offset, len(data)))
                 written += len(data)
                 if written >= bundle_bytes:
                     break
