@@ -235,8 +235,10 @@ def _outsiders(members: DataFrame, passes_done: int, store: Store) -> DataFrame:
     return (
         members.join(mixed, "key")
         .where(f"component != largest AND xxhash64(text_id, {passes_done}) % one_in = 0")
-        .groupBy("key", F.expr("one_in = 1 AS is_last"))
+        # Grouping by the bare key would reuse the join's partitions and forbid splitting them.
+        .groupBy(*named(bucket="struct(key, one_in = 1 AS is_last)"))
         .agg(*named(pivots="collect_list(struct(text_id, component, size, reach))"))
+        .select("bucket.*", "pivots")
     )
 
 
