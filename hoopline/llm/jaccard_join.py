@@ -216,25 +216,30 @@ def _centres(members: DataFrame) -> DataFrame:
 def _outsiders(members: DataFrame, passes_done: int, store: Store) -> DataFrame:
     """Further ``pivots`` of each bucket: all or some members outside its largest component.
 
-    That component needs no pivots, because its members meet all the others anyway.
+    That component needs no pivots, because its members meet all the others anyway. A bucket without
+    pivots counts as done, and a draw by hash can be empty. So two members of different components
+    are always drawn, of which at least one is an outsider.
     """
     fewest = min(_PIVOT_GROWTH**passes_done, _MAX_PIVOTS)
     wanted = f"greatest({_PAIRS_PER_BUCKET} DIV sum(count), {fewest})"
     mixed = store(
         members.groupBy("key", "component")
-        .count()
+        .agg(*named(count="count(*)", delegate="min(text_id)"))
         .groupBy("key")
         .agg(
             *named(
                 largest="max_by(component, count)",
                 one_in=f"ceil((sum(count) - max(count)) / {wanted})",
+                lowest="min(delegate)",
+                highest="max(delegate)",
             )
         )
         .where("one_in > 0")
     )
+    is_drawn = f"text_id IN (lowest, highest) OR xxhash64(text_id, {passes_done}) % one_in = 0"
     return (
         members.join(mixed, "key")
-        .where(f"component != largest AND xxhash64(text_id, {passes_done}) % one_in = 0")
+        .where(f"component != largest AND ({is_drawn})")
         # Grouping by the bare key would reuse the join's partitions and forbid splitting them.
         .groupBy(*named(bucket="struct(key, one_in = 1 AS is_last)"))
         .agg(*named(pivots="collect_list(struct(text_id, component, size, reach))"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm import jaccard_join
 from hoopline.llm.components import leaders_of
+from hoopline.llm.frames import stored_steps
 from hoopline.llm.jaccard_join import keep_one_per_group, near_copy_groups
 from hoopline.llm.parity_sketch import Sketcher
 from tests.llm.support import cluttered, documents, identified, prose, tuples
@@ -93,6 +95,26 @@ def test_a_large_group_is_connected_without_comparing_all_its_pairs(spark, monke
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_bucket_that_draws_no_pivot_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_BUCKET", 1)
+    # The second pass draws one in two of five outsiders, and none of these ids.
+    ids = [row.id for row in spark.range(99).where("xxhash64(id, 1) % 2 != 0").take(7)]
+    # Three pairs of equal sets share a bucket with its centre, which resembles none of them.
+    suspects = spark.createDataFrame(
+        [(text_id, 1, 0, [n // 2], [(0, [0])]) for n, text_id in enumerate(ids)],
+        "text_id long, size long, own_band long, shingles array<long>, "
+        "sketches array<struct<band long, bits array<long>>>",
+    )
+    members = suspects.selectExpr(
+        "0L AS key", "text_id", "size", "text_id AS component", "size AS reach"
+    )
+    with stored_steps(spark) as store:
+        merges = jaccard_join._connect(members, store(suspects), 75, store)
+        groups = reduce(jaccard_join._merged, merges, members).groupBy("component")
+        found = sorted(sorted(own) for _, own in groups.agg(F.collect_list("text_id")).collect())
+    assert found == [ids[:2], ids[2:4], ids[4:6], ids[6:]]
+
+
 def test_few_and_many_links_give_the_same_components(spark):
     chains = spark.range(300).where("id % 50 > 0")
     links = chains.selectExpr("xxhash64(id) AS a", "xxhash64(id - 1) AS b").coalesce(2)
