@@ -34,7 +34,8 @@ BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 24
 
 _STRIDE = 64
-_RECOUNT_AT, _RECALLED_IDS = (192, 1536), 384
+# The decoder must use the same values, so changing them takes a new version of the token files.
+_RECOUNT_AT, _RECALLED_IDS = (64, 256, 1024, 2048), 384
 _ROW = BLOCK_IDS + 2
 # Two symbols are hashed to one of this many places.
 _CONTEXTS, _CONTEXT_MULTIPLIER = 4096, 2531

@@ -35,7 +35,7 @@ from hoopline.llm.tokenizing import TextEncoder
 from hoopline.operators.skew import Slices
 
 _HEADER = "<4sIIII"
-_MAGIC, _VERSION = b"HTOK", 1
+_MAGIC, _VERSION = b"HTOK", 2
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _MANIFEST = "file string, part int, offset long, bytes long, n_documents long, n_tokens long"
 
