@@ -3,35 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hoopline.functions import named
 from hoopline.operators.schedule import connected_components
+from hoopline.storage import checkpoint
 
-LINKS_PER_TASK = 1_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
-def leaders_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def leaders_of(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Each ``node`` of the stored links ``(a, b)`` with the ``leader`` of its component.
 
-    Contraction takes any number of links, in a logarithmic number of passes with several shuffles
-    each. Links that are counted to fit one task are spared those. The components are the same.
+    Every partition joins its own links into trees, ``links_at_once`` at a time to bound its memory.
+    Contraction then merges the trees that share a node. It takes a logarithmic number of passes
+    with several shuffles each, so it is given their roots only.
     """
-    if links.count() > links_per_task:
-        return connected_components(links)
-    return links.coalesce(1).mapInArrow(_hook_and_jump, "node long, leader long")
-
-
-def _hook_and_jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees = links.mapInArrow(partial(_trees, links_at_once), "node long, root long")
+    nodes = checkpoint(
+        trees.groupBy("node").agg(*named(root="min(root)", roots="collect_set(root)"))
+    )
+    merged = connected_components(nodes.selectExpr("root AS a", "explode(roots) AS b"))
+    joined = nodes.join(merged.withColumnRenamed("node", "root"), "root", "left")
+    return joined.selectExpr("node", "coalesce(leader, root) AS leader")
+
+
+def _trees(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.empty((2, 0), np.int64)
+    for batch in batches:
+        ends = np.hstack([ends, np.stack([batch["a"], batch["b"]])])
+        while ends.shape[1] > links_at_once:
+            yield _hook_and_jump(ends[:, :links_at_once])
+            ends = ends[:, links_at_once:]
+    yield _hook_and_jump(ends)
+
+
+def _hook_and_jump(ends: np.ndarray) -> pa.RecordBatch:
     """Hook each root under the smallest root it is linked to, and flatten the trees again."""
-    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    nodes, ends = np.unique(ends, return_inverse=True)
     parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(grandparents := parents[parents], parents):
             parents = grandparents
         ends = parents[ends]
-    yield pa.record_batch({"node": nodes, "leader": nodes[parents]})
+    return pa.record_batch({"node": nodes, "root": nodes[parents]})

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hoopline.llm import jaccard_join
@@ -126,6 +127,21 @@ def test_few_and_many_links_give_the_same_components(spark):
     assert components(1000) == components(10) and len(components(1000)) == 6
 
 
+def test_few_links_are_joined_in_their_own_partitions(spark, tmp_path):
+    def note_task(batches):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        yield from batches
+
+    chain = spark.range(1, 41, numPartitions=4)
+    links = chain.selectExpr("xxhash64(id) AS a", "xxhash64(id - 1) AS b")
+    noted = links.mapInArrow(note_task, links.schema)
+    # Tasks that merely count the links are not noted.
+    noted.count = links.count
+    found = leaders_of(noted).collect()
+    assert len(found) == 41 and len({row.leader for row in found}) == 1
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 60_000)
     rows = [
