@@ -57,7 +57,7 @@ _OPTIONS = {
     "test_size": (float, "share of the games to hold out"),
     "seed": (int, "seed of the split and the fit"),
     "trees": (int, "number of boosted trees"),
-    "partitions": (int, "partitions of the training rows; allow one per two million"),
+    "partitions": (int, "fewest partitions of the training examples"),
     "game_id": (str, "limit the work to this game"),
     "status": (str, "status of the games to delete"),
     "period": (int, "period of the game, 5 and up in overtime"),

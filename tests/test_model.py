@@ -103,6 +103,47 @@ def test_a_fit_does_not_depend_on_the_parallelism(spark, monkeypatch):
     assert probabilities(2) == pytest.approx(probabilities(5), abs=1e-12)
 
 
+def repeated_states(spark, rows, partitions=3, clock="id % 7 * 60"):
+    """A training frame with few different states, in which the leader usually wins."""
+    varied = {"score_margin": "id % 11 - 5", "seconds_remaining": clock}
+    return spark.range(rows, numPartitions=partitions).selectExpr(
+        "CAST(id DIV 60 AS STRING) AS game_id",
+        "CAST(id AS STRING) AS play_id",
+        "IF(pmod(hash(id), 20) < id % 11 + id % 7, 1, 0) AS home_win",
+        *(f"{varied.get(name, 1)} AS {name}" for name in FEATURES),
+    )
+
+
+def test_more_plays_in_the_same_states_add_weight_and_not_examples(spark, monkeypatch):
+    def weights(classifier, examples):
+        return [row[classifier.getWeightCol()] for row in examples.collect()]
+
+    monkeypatch.setattr(GBTClassifier, "fit", weights)
+    for rows in (5_000, 50_000):
+        found = WinModel.fit(repeated_states(spark, rows), Boosting(unpooled_rows=500)).trees
+        assert sum(found) == rows and max(found) == rows / 500
+        assert len(found) <= 500 + 11 * 7 * 2
+
+
+def test_pooled_rows_give_the_same_trees_as_single_rows(spark):
+    def probabilities(unpooled_rows):
+        settings = Boosting(trees=3, max_depth=3, row_share=1, unpooled_rows=unpooled_rows)
+        scored = WinModel.fit(frame, settings).score(frame.limit(77))
+        return [row.home_win_probability for row in scored.collect()]
+
+    frame = repeated_states(spark, 5_000)
+    assert probabilities(500) == pytest.approx(probabilities(5_000), abs=1e-9)
+
+
+def test_a_pooled_fit_does_not_depend_on_the_layout_of_its_rows(spark):
+    def probabilities(partitions):
+        frame = repeated_states(spark, 70_000, partitions, clock="id % 2881")
+        model = WinModel.fit(frame, Boosting(trees=2, unpooled_rows=7_000))
+        return [row.home_win_probability for row in model.score(frame.limit(500)).collect()]
+
+    assert probabilities(2) == pytest.approx(probabilities(5), abs=1e-12)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     return models.train_win_model(spark, data_dir, SMALL).first()
