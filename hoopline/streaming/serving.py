@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.jobs.scoring import write_answers
-from hoopline.jobs.training import train
+from hoopline.jobs.training import TRAINING_INPUTS, train
 from hoopline.model.boosted import Boosting, WinModel
 from hoopline.operators.features import trainable_games
 from hoopline.operators.picking import first_rows
 from hoopline.operators.requests import check_states, validate_requests
 from hoopline.operators.season import NEWEST_TRAINING_RUN_FIRST
+from hoopline.session import in_background
+from hoopline.sources.ledger import record_training_run
 from hoopline.sources.warehouse import Warehouse
+from hoopline.storage import checkpoint
 from hoopline.streaming.copies import thin_copies
 from hoopline.streaming.runner import StreamOptions
 
@@ -72,6 +75,7 @@ class ModelSeries:
         self.warehouse, self.folder = warehouse, folder
         self.min_new_games, self.settings = min_new_games, settings
         self._loaded: WinModel | None = None
+        self._games_in_training: list[int] = []
 
     def runs(self) -> DataFrame:
         """The ledger entries of this series."""
@@ -80,14 +84,33 @@ class ModelSeries:
 
     def retrain_if_due(self) -> None:
         """Train the next model if there is none, or enough games have been added since the last."""
-        self.warehouse.training_runs.prepare()
+        self.start_retraining()()
+
+    def start_retraining(self) -> Callable[[], None]:
+        """Start ``retrain_if_due`` on a copy of the present plays, so that loading can go on.
+
+        Returns a function that waits for the model and puts it into service; call it once. Several
+        models may be in training at a time, and the one released last is served.
+        """
+        spark, runs = self.warehouse.spark, self.warehouse.training_runs
+        runs.prepare()
         plays, latest = self.warehouse.plays.read(), self._latest_run()
-        if latest is not None:
-            new_games = trainable_games(plays).count() - latest.train_games - latest.test_games
-            if new_games < self.min_new_games:
-                return
-        place, runs = f"{self.folder}/{uuid.uuid4().hex}", self.warehouse.training_runs
-        train(plays, f"{place}/model", f"{place}/reports", runs=runs, settings=self.settings)
+        released = [latest.train_games + latest.test_games] if latest else []
+        games, seen = trainable_games(plays).count(), [*released, *self._games_in_training]
+        if seen and games - seen[-1] < self.min_new_games:
+            return lambda: None
+        copy = checkpoint(plays.select(*TRAINING_INPUTS))
+        place = f"{self.folder}/{uuid.uuid4().hex}"
+        training = in_background(
+            spark, lambda: train(copy, f"{place}/model", f"{place}/reports", settings=self.settings)
+        )
+        self._games_in_training.append(games)
+
+        def release() -> None:
+            self._games_in_training.remove(games)
+            record_training_run(runs, training.result(), None)
+
+        return release
 
     def current(self) -> WinModel:
         """The newest model, loaded again only when it has changed."""

@@ -6,11 +6,13 @@ import datetime as dt
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopline.jobs.scoring import read_answers
+from hoopline.jobs.training import TRAINING_METRICS
 from hoopline.model.boosted import Boosting, WinModel
 from hoopline.operators import play_ranges
 from hoopline.operators.features import training_frame
@@ -25,6 +27,7 @@ from hoopline.schemas import (
     SCOREBOARDS,
     SUMMARIES,
 )
+from hoopline.session import local_frame
 from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table
@@ -284,6 +287,26 @@ def test_serving_does_not_start_without_a_model(rig):
     assert not rig.spark.streams.active
 
 
+def test_models_train_side_by_side_and_serve_only_once_released(rig, monkeypatch):
+    both_started = Barrier(2, timeout=120)
+
+    def count_games(plays, model_path, _reports, settings):
+        both_started.wait()
+        row = [model_path, plays.count(), 0, 0, 0, ["period"], 0.0, 0.0, 0.0, 0.0]
+        return local_frame(rig.spark, [row], TRAINING_METRICS)
+
+    monkeypatch.setattr(serving, "train", count_games)
+    warehouse = Warehouse(rig.spark, rig.output)
+    series, releases = serving.ModelSeries(warehouse, str(rig.folder / "models")), []
+    for game_id in "abb":
+        warehouse.plays.upsert(table(rig.spark, PLAYS, [play(game_id, 1, 0, 0)]))
+        releases.append(series.start_retraining())
+    assert series.runs().isEmpty()
+    for release in releases:
+        release()
+    assert [run.train_games for run in series.runs().orderBy("created_at").collect()] == [1, 2]
+
+
 def test_models_are_swapped_without_losing_a_request(rig, small_data_dir):
     answers = by_key(replays.stream_retrain_and_swap(rig.spark, small_data_dir, TINY), "request_id")
     requests = read_table(rig.spark, small_data_dir, PREDICTION_REQUESTS)
