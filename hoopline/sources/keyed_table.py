@@ -3,7 +3,8 @@
 A table is one folder of files of bounded size. Each holds a range of the key, so neighbouring
 games share a file, a very long game spreads over many, and Parquet's own statistics let readers
 skip the rest. New keys only add files. Where a stored key comes again, just the files that hold it
-are written anew, and their earlier versions are kept under ``_replaced``.
+are written anew, and their earlier versions are kept under ``_replaced``. In a large change the
+rows that stay are copied from file to file, and only the incoming ones are shuffled.
 
 Swapping files is not atomic. Every change is therefore written in full to a staging folder first
 and published from there, and the next writer finishes a publication that was cut short. A table
@@ -19,6 +20,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import named
 from hoopline.operators.picking import last_per_key
 from hoopline.schemas import TableSpec, ddl
-from hoopline.storage import Folder
+from hoopline.storage import COMPRESSION, Folder
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
@@ -36,7 +38,13 @@ DELIVERY = "delivery_id"
 # A write is spread over idle cores only while its files keep this many rows.
 _FEWEST_ROWS_PER_TASK = 16_384
 _MAX_KEY_RANGES = 64
+# From this many rows on, ranges are too coarse, and hashes of the key narrow a read further.
+_MANY_ROWS, _KEY_HASHES = 100_000, 2**21
+# A copy broadcasts at most one bit for each of its rows.
+_ROWS_PER_COPY, _FILES_PER_COPY = 32_000_000, 64
+_SAMPLES_PER_FILE = 128
 _FILE = "_metadata.file_name AS file"
+_PLACE = (_FILE, "_metadata.row_index DIV 64 AS word", "int(_metadata.row_index % 64) AS bit")
 _DATA_PREFIX, _SIZE_MARK = "part-", "_rows_per_file-"
 _STAGING, _REPLACED = "_staging", "_replaced"
 # The names that a staged change's list of replaced files goes through, in this order.
@@ -96,7 +104,7 @@ class KeyedTable:
             nulls = [f"NULL AS {name}" for name in self.spec.columns]
             initial_rows = self.spark.range(0).selectExpr(*nulls)
         with self._change() as change:
-            self._add(change, self._typed(initial_rows), count)
+            self._add_stored(change, self._typed(initial_rows), count)
 
     def read(self, first_key: str | None = None) -> DataFrame:
         """The current rows; with ``first_key``, such as a game id, those of that value alone.
@@ -113,7 +121,7 @@ class KeyedTable:
         """The part of the table that a join with ``rows`` on the first key column needs.
 
         That is a few ranges around their values. The filter reaches the scan, which reads only the
-        footer of a file outside them.
+        footer of a file outside them. For many ``rows``, it is narrowed to their values' hashes.
         """
         return self._near(rows).drop(DELIVERY)
 
@@ -141,7 +149,10 @@ class KeyedTable:
             change.replaced = [row.file for row in files.collect()]
             if change.replaced:
                 old = self._read(*change.replaced)
-                self._add(change, old.join(doomed, keys.columns, "left_anti"), old.count())
+                if (count := old.count()) > self._rows_per_file:
+                    self._copy_without(change, doomed)
+                else:
+                    self._add(change, old.join(doomed, keys.columns, "left_anti"), count)
 
     def compact(self, max_small_files: int = 16) -> int:
         """Merge the files that are less than half full, if there are many, and count them."""
@@ -170,11 +181,15 @@ class KeyedTable:
             change.replaced = [row.file for row in per_file if row.file and row.wins]
             if change.replaced:
                 old = self._read(*change.replaced)
-                kept = old.join(incoming, self._key, "left_anti")
-                new_keys = sum(row.rows for row in per_file if not row.file)
-                self._add(change, incoming.unionByName(kept), old.count() + new_keys)
+                if (old_rows := old.count()) > self._rows_per_file:
+                    self._copy_without(change, incoming.select(*self._key))
+                    self._add(change, incoming, wins)
+                else:
+                    kept = old.join(incoming, self._key, "left_anti")
+                    new_keys = sum(row.rows for row in per_file if not row.file)
+                    self._add(change, incoming.unionByName(kept), old_rows + new_keys)
             elif wins:
-                self._add(change, incoming, wins)
+                (self._add_stored if wins == count else self._add)(change, incoming, wins)
         _log.info("%s: %d rows merged, %d files replaced", self.path, count, len(change.replaced))
         return count
 
@@ -203,11 +218,16 @@ class KeyedTable:
             return self._read("")
         # A few values fall into a group each and become points; many merge into one range.
         group = F.expr(f"pmod(xxhash64({name}), {_MAX_KEY_RANGES})")
-        ends = named(low=f"min({name})", high=f"max({name})")
+        ends = named(low=f"min({name})", high=f"max({name})", rows="count(*)")
         found = rows.where(f"{name} IS NOT NULL").groupBy(group).agg(*ends).collect()
         ranges = _merged_ranges((row.low, row.high) for row in found)
         tests = [F.col(name).between(low, high) for low, high in ranges]
-        return self._read("").where(reduce(operator.or_, tests, F.lit(False)))
+        near = self._read("").where(reduce(operator.or_, tests, F.lit(False)))
+        if sum(row.rows for row in found) < _MANY_ROWS:
+            return near
+        key_hash = f"pmod(xxhash64({name}), {_KEY_HASHES})"
+        hashes = rows.selectExpr(f"{key_hash} AS _hash").distinct()
+        return near.join(F.broadcast(hashes), F.expr(f"{key_hash} = _hash"), "left_semi")
 
     @contextmanager
     def _change(self) -> Iterator[_Change]:
@@ -233,21 +253,62 @@ class KeyedTable:
         self._folder.move((f"{stage}/added/{name}" for name in added), "")
         self._folder.rename(f"{stage}/{_READY}", f"{stage}/{_PUBLISHED}")
 
-    def _stage(self, change: _Change, rows: DataFrame) -> DataFrame:
+    def _stage(self, change: _Change, rows: DataFrame, name: str = "incoming") -> DataFrame:
         """Compute rows once. Written, they also have a size by which Spark can plan their joins."""
-        path = f"{self.path}/{change.stage}/incoming"
+        path = f"{self.path}/{change.stage}/{name}"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _copy_without(self, change: _Change, keys: DataFrame) -> None:
+        """Stage a copy of each replaced file, less its rows that match ``keys``.
+
+        Only keys go through the join. It marks the places of those rows, which a scan then skips.
+        """
+        marks = (
+            self._read(*change.replaced)
+            .selectExpr(*keys.columns, *_PLACE)
+            .join(keys, keys.columns, "left_semi")
+            .groupBy("file", "word")
+            .agg(*named(marked="bit_or(shiftleft(1L, bit))"))
+        )
+        marks = self._stage(change, marks, "marks")
+        step = min(math.ceil(_ROWS_PER_COPY / self._rows_per_file), _FILES_PER_COPY)
+        for first in range(0, len(change.replaced), step):
+            names = list(change.replaced[first : first + step])
+            # A scan of its own keeps each file's key range apart from the others.
+            scans = [self._read(name).selectExpr("*", *_PLACE) for name in names]
+            own_marks = F.broadcast(marks.where(F.col("file").isin(names)))
+            rows = reduce(DataFrame.union, scans).join(own_marks, ["file", "word"], "left")
+            self._write(change, rows.where("marked IS NULL OR getbit(marked, bit) = 0"))
+
+    def _add_stored(self, change: _Change, rows: DataFrame, count: int) -> None:
+        """``_add`` for rows that are cheap to read again. It spares the shuffle where it can."""
+        if count > min(self._rows_per_file, _MANY_ROWS) and self._lie_in_ranges(rows, count):
+            self._write(change, rows)
+        else:
+            self._add(change, rows, count)
+
+    def _lie_in_ranges(self, rows: DataFrame, count: int) -> bool:
+        """Whether neighbours in the first key column share a file if written as they come."""
+        files = max(count / self._rows_per_file, self.spark.sparkContext.defaultParallelism)
+        place = f"monotonically_increasing_id() % {2**33} DIV {self._rows_per_file}"
+        placed = rows.selectExpr(self._key[0], "spark_partition_id()", place)
+        sample = placed.sample(min(files * _SAMPLES_PER_FILE / count, 1.0), seed=0).collect()
+        ordered = sorted(row for row in sample if row[0] is not None)
+        return 4 * sum(one[1:] != other[1:] for one, other in pairwise(ordered)) < len(ordered)
+
     def _add(self, change: _Change, rows: DataFrame, count: int, spread: bool = True) -> None:
         """Stage about ``count`` rows as files that each hold one range of the key."""
         cores = self.spark.sparkContext.defaultParallelism if spread else 1
         needed = math.ceil(count / self._rows_per_file)
         files = max(needed, min(count // _FEWEST_ROWS_PER_TASK, cores))
         ranges = rows.repartitionByRange(files, *self._key) if files > 1 else rows.repartition(1)
-        ordered = ranges.sortWithinPartitions(*self._key).selectExpr(*self.spec.columns, DELIVERY)
-        writer = ordered.write.option("maxRecordsPerFile", self._rows_per_file)
-        writer.parquet(f"{self.path}/{change.stage}/added")
+        self._write(change, ranges.sortWithinPartitions(*self._key))
+
+    def _write(self, change: _Change, rows: DataFrame) -> None:
+        writer = rows.selectExpr(*self.spec.columns, DELIVERY).write
+        writer = writer.options(maxRecordsPerFile=self._rows_per_file, compression=COMPRESSION)
+        writer.parquet(f"{self.path}/{change.stage}/added", mode="append")
 
     def _read(self, *names: str) -> DataFrame:
         schema = ddl({**self.spec.columns, DELIVERY: "bigint"})

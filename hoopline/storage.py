@@ -12,6 +12,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For Parquet files that are kept. Raw JSON and text keys shrink far more than with Spark's default.
+COMPRESSION = "zstd"
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -81,6 +81,52 @@ def test_a_change_leaves_every_file_without_a_replaced_key_untouched(spark, tmp_
     assert dict(plays.read().groupBy("home_score").count().collect()) == {0: 979, 2: 210}
 
 
+def numbered_games(spark, numbers, status="old"):
+    """A game for each of a range of numbers, in that order and in four partitions."""
+    ids = spark.range(numbers.start, numbers.stop, numbers.step, 4)
+    rows = ids.selectExpr("format_string('%06d', id) AS game_id", f"'{status}' AS status")
+    return rows.withColumns({name: F.lit(None) for name in GAMES.columns.keys() - rows.columns})
+
+
+def ids_per_file(keyed):
+    files = (pq.read_table(file)["game_id"].to_pylist() for file in data_files(keyed.path))
+    return sorted(filter(None, files))
+
+
+def test_a_large_change_copies_the_rows_that_stay_from_file_to_file(spark, tmp_path):
+    keyed = KeyedTable(spark, GAMES, str(tmp_path), rows_per_file=200)
+    keyed.prepare(numbered_games(spark, range(800)))
+    staying = [[game for game in file if int(game) % 3] for file in ids_per_file(keyed)]
+    keyed.upsert(numbered_games(spark, range(0, 900, 3), "new"))
+    after = ids_per_file(keyed)
+    assert all(file in after for file in staying)
+
+    keyed.delete(numbered_games(spark, range(0, 900, 5)).select("game_id"))
+    assert statuses(keyed) == {
+        f"{n:06}": "old" if n % 3 else "new" for n in range(900) if n % 5 and (n < 800 or not n % 3)
+    }
+
+
+def test_an_import_is_shuffled_only_if_its_keys_are_scattered(spark, tmp_path):
+    rows = numbered_games(spark, range(399, -1, -1))
+    ranged, scattered = (KeyedTable(spark, GAMES, str(tmp_path / name), 100) for name in "ab")
+    ranged.prepare(rows)
+    scattered.prepare(rows.repartition(4, "game_id"))
+    ids = [f"{number:06}" for number in range(400)]
+    assert [game for file in ids_per_file(ranged) for game in reversed(file)] == ids
+    assert [game for file in ids_per_file(scattered) for game in file] == ids
+
+
+def test_a_read_near_many_rows_leaves_out_most_games_between_them(spark, tmp_path):
+    keyed = KeyedTable(spark, GAMES, str(tmp_path))
+    keyed.prepare(numbered_games(spark, range(1000)))
+    even = numbered_games(spark, range(0, 200_000, 2), "new")
+    near = {int(row.game_id) for row in keyed.read_near(even).collect()}
+    assert set(range(0, 1000, 2)) <= near and len(near) < 600
+    keyed.upsert(even)
+    assert dict(keyed.read().groupBy("status").count().collect()) == {"old": 500, "new": 100_000}
+
+
 def test_empty_or_faulty_input_changes_nothing(spark, stored):
     before = data_files(stored.path)
     assert stored.upsert(games(spark)) == 0
