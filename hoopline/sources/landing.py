@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.schemas import SCOREBOARDS, SUMMARIES, TableSpec
-from hoopline.storage import Folder
+from hoopline.storage import COMPRESSION, Folder
 
 # Feed responses are partitioned, so that a load reads only what it asks for: scoreboards by day,
 # and summaries by ranges of their event ids, which grow over time. Other ids share a few folders.
@@ -40,7 +40,7 @@ class Landing:
             placed = rows.selectExpr(*spec.columns, f"{_SECTIONS[spec]} AS {SECTION}")
             writer = placed.write.partitionBy(SECTION)
         else:
-            writer = rows.selectExpr(*spec.columns).write
+            writer = rows.selectExpr(*spec.columns).write.option("compression", COMPRESSION)
         writer = writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file or 0)
         writer.save(f"{self.root}/_arriving/{name}", _file_format(spec))
         self._folder.rename(f"_arriving/{name}", f"{spec.name}/delivery={name}")

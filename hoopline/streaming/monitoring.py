@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopline.functions import named
 from hoopline.operators.features import labelled_plays
 from hoopline.operators.metrics import daily_accuracy
 from hoopline.operators.requests import hourly_traffic
@@ -114,6 +116,14 @@ def track_accuracy(
     return options.for_each_batch(predictions, add)
 
 
+def _with_seen(new: DataFrame, seen: DataFrame, table: KeyedTable, flag: str) -> DataFrame:
+    """``new`` rows, with ``flag`` true, and the ``seen`` ones they leave, partitioned by play."""
+    key = table.spec.key
+    values = {name: f"max_by({name}, {flag})" for name in new.columns if name not in key}
+    both = new.withColumn(flag, F.lit(True)).unionByName(seen.withColumn(flag, F.lit(False)))
+    return both.repartition(*PLAY_KEY).groupBy(*key).agg(F.max(flag).alias(flag), *named(**values))
+
+
 def measure_scoring_lag(
     plays: DataFrame,
     predictions: DataFrame,
@@ -136,16 +146,19 @@ def measure_scoring_lag(
 
     def match(batch: DataFrame, _batch_id: int) -> None:
         with scratch_tables(lags.spark) as store:
-            batch = store(batch.dropDuplicates(list(SCORING_LAGS.key)))
+            # In key order, both sides go into their tables without another shuffle.
+            ordered = batch.repartitionByRange(*PLAY_KEY)
+            batch = store(ordered.dropDuplicates(list(SCORING_LAGS.key)))
             new_loads = batch.select(*SEEN_LOADS.columns).dropna()
             new_scores = batch.select(*SEEN_SCORES.columns).dropna()
+            matches = _with_seen(new_loads, loads.read_near(new_scores), loads, "new_load").join(
+                _with_seen(new_scores, scores.read_near(new_loads), scores, "new_score"), PLAY_KEY
+            )
+            found = matches.where(f"(new_load OR new_score) AND {is_timely}")
+            lags.upsert(found.selectExpr("*", lag))
             run_concurrently(
                 lags.spark, lambda: loads.upsert(new_loads), lambda: scores.upsert(new_scores)
             )
-            of_loads = new_loads.join(scores.read_near(new_loads), PLAY_KEY)
-            of_scores = new_scores.join(loads.read_near(new_scores), PLAY_KEY)
-            matches = of_loads.unionByName(of_scores).where(is_timely).distinct()
-            lags.upsert(matches.selectExpr("*", lag))
 
     both = plays.select(*SEEN_LOADS.columns).unionByName(predictions, allowMissingColumns=True)
     return options.for_each_batch(both, match)
