@@ -7,6 +7,8 @@ range. One that outgrows ``size`` is divided, so ranges stay small however a gam
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from hoopline.functions import basketball, named
@@ -42,6 +44,16 @@ PLAY_RANGES = TableSpec(
 _BEFORE_ALL = -(2**32)
 
 
+def divided_games(ranges: DataFrame) -> DataFrame:
+    """The games that have more than one range."""
+    return ranges.where(f"from_sequence_number > {_BEFORE_ALL}").select("game_id").distinct()
+
+
+def in_first_range(plays: DataFrame) -> DataFrame:
+    """``locate`` for plays of games that are not divided, which needs no order."""
+    return plays.selectExpr("*", f"{_BEFORE_ALL} AS from_sequence_number", "'' AS from_play_id")
+
+
 def locate(plays: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add to plays the ``RANGE_KEY`` of the range that their place in the play order lies in."""
     starts = ranges.selectExpr(
@@ -62,23 +74,41 @@ def locate(plays: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def renew(ranges: DataFrame, located: DataFrame, size: int) -> DataFrame:
+def renew(
+    ranges: DataFrame, located: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The ranges that ``located`` plays fall in, after taking them in place of their old versions.
 
-    A row that ``has_left`` only marks the earlier place of a play that has moved.
+    A row that ``has_left`` only marks the earlier place of a play that has moved. Only the plays
+    of ranges that outgrow ``size`` are numbered. ``store`` keeps the steps that are read again.
     """
-    staying = (
+    staying = store(
         ranges.join(located.select(*RANGE_KEY).distinct(), RANGE_KEY, "left_semi")
         .selectExpr(*RANGE_KEY, "inline(plays)", "false AS has_left")
         .join(located, PLAY_KEY, "left_anti")
     )
     both = located.unionByName(staying)
-    numbered = scan_in_order(both, RANGE_KEY, PLAY_ORDER, position="number", overall={"total": "1"})
+    totals = both.groupBy(*RANGE_KEY).agg(*named(total="count(*)"))
+    overfull = store(totals.where(f"total > {size}"))
+    dealt = both.selectExpr("*", "0L AS part")
+    (crowded,) = overfull.selectExpr("sum(total)").first()
+    if crowded:
+        crowd = store(both.join(overfull, RANGE_KEY))
+        numbered = Slices.of(crowd, RANGE_KEY, PLAY_ORDER, crowded).scan(crowd, position="number")
+        part = f"(number - 1) DIV ceil(total / ceil(total / {size})) AS part"
+        dealt = dealt.join(overfull, RANGE_KEY, "left_anti")
+        dealt = dealt.unionByName(numbered.selectExpr(*both.columns, part))
     kept = f"struct({', '.join(KEPT_COLUMNS)})"
+    # A list shrinks nothing before the shuffle, so it is built only once, after it.
     parts = (
-        numbered.selectExpr("*", f"(number - 1) DIV ceil(total / ceil(total / {size})) AS part")
+        dealt.repartition(*RANGE_KEY, "part")
         .groupBy(*RANGE_KEY, "part")
-        .agg(*named(first=f"min({kept})", plays=f"collect_list(IF(has_left, NULL, {kept}))"))
+        .agg(
+            *named(
+                first=f"min(IF(part > 0, struct({', '.join(PLAY_ORDER)}), NULL))",
+                plays=f"collect_list(IF(has_left, NULL, {kept}))",
+            )
+        )
     )
     return _summarised(
         parts.selectExpr(

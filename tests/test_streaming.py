@@ -170,6 +170,23 @@ def test_a_late_play_renews_only_its_own_range(rig, monkeypatch):
     assert renewed == [[4] * 10, [2, 3], [2, 3, 3]]
 
 
+def test_places_are_kept_from_when_a_game_is_divided_even_across_a_stop(rig, monkeypatch):
+    upsert, places = KeyedTable.upsert, rig.keyed(live.PLAY_PLACES)
+
+    def fail_on_places(keyed, rows):
+        if keyed.spec is live.PLAY_PLACES:
+            raise OSError("stopped before the places were written")
+        return upsert(keyed, rows)
+
+    follow_games(rig, [play("g", 1, 0, 1), play("g", 2, 2, 1), play("g", 3, 2, 1)])
+    assert places.read().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", fail_on_places)
+        follow_games(rig, [play("g", 4, 2, 1), play("g", 5, 2, 1)])
+    assert follow_games(rig, [play("g", 9, 0, 1, play_id="p1")]) == {"g": (5, "p1", 1)}
+    assert places.read().count() == 5
+
+
 @pytest.mark.parametrize("max_delay", [None, "10 days"])
 def test_late_requests_count_once_in_their_own_hour(rig, max_delay):
     traffic = rig.keyed(monitoring.HOURLY_TRAFFIC)
