@@ -12,6 +12,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 
 from hoopline.jobs import scoring, training
 from hoopline.model import linear, selection
@@ -29,7 +30,7 @@ from hoopline.sources.ledger import now
 from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.serving import ModelSeries
-from tests.support import at, by_key, connect, data_files, play, records, table
+from tests.support import at, by_key, connect, data_files, play, records, stop, table
 
 SMALL = Boosting(trees=8, learning_rate=0.3)
 TINY = Boosting(trees=1, max_depth=2)
@@ -144,6 +145,12 @@ def test_a_pooled_fit_does_not_depend_on_the_layout_of_its_rows(spark):
     assert probabilities(2) == pytest.approx(probabilities(5), abs=1e-12)
 
 
+def test_a_fit_writes_no_copy_of_the_rows_that_it_pools(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    model = WinModel.fit(repeated_states(spark, 5_000), replace(TINY, unpooled_rows=500))
+    assert model.trees.getNumTrees == 1
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     return models.train_win_model(spark, data_dir, SMALL).first()
