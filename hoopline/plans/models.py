@@ -50,7 +50,7 @@ def holdout_predictions(
     """Fit the model, and give its probability for every play of the games it was not fitted on."""
     plays = read_table(spark, data_dir, PLAYS)
     split = split_games(trainable_games(plays), seed=settings.seed)
-    model = WinModel.fit(training_frame(plays, split.side("train")), settings)
+    model = WinModel.fit(split.frame(plays, "train"), settings)
     return training.score_held_out(model, plays, split).select(
         *PLAY_KEY, "home_win", "score_margin", "seconds_remaining", "home_win_probability"
     )

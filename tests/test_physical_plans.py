@@ -9,8 +9,10 @@ import pytest
 
 from hoopline import storage
 from hoopline.operators.documents import without_superseded
+from hoopline.operators.features import trainable_games
 from hoopline.operators.normalize import read_summaries
 from hoopline.operators.skew import SLICE, SLICE_ROWS_SETTING
+from hoopline.operators.splits import split_games
 from hoopline.plans import feed, games, health, learning
 from hoopline.schemas import PLAYS, SCOREBOARDS, SUMMARIES
 from hoopline.sources.landing import Landing
@@ -109,3 +111,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_a_split_labels_its_plays_without_shuffling_them(large, plan_of):
+    plays = large.range(6_000).selectExpr(
+        "CAST(least(id DIV 100, 20) AS STRING) AS game_id",
+        "CAST(id AS STRING) AS play_id",
+        "CAST(id AS INT) AS sequence_number",
+        "4 AS period",
+        "60 AS seconds_remaining",
+        "CAST(id DIV 100 % 2 * 2 AS INT) AS home_score",
+        "1 AS away_score",
+        "home_score - away_score AS score_margin",
+        "true AS scoring_play",
+    )
+    split = split_games(trainable_games(plays))
+    frames = [split.frame(plays, side) for side in ("train", "test")]
+    assert not any("hashpartitioning" in plan_of(frame) for frame in frames)
+    assert [frame.count() for frame in frames] == [split.train_rows, split.test_rows]
