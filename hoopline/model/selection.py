@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopline.functions import named, probability
-from hoopline.model.boosted import Boosting, WinModel
+from hoopline.model.boosted import Boosting, WinModel, training_examples
 from hoopline.operators import metrics
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.splits import TEST_SIZE, deal_folds, split_games
@@ -67,8 +67,8 @@ def tune(
     spark = plays.sparkSession
     usable_games = split_games(trainable_games(plays), test_size, settings.seed).side("train")
     split = split_games(usable_games, test_size, settings.seed)
-    fitting = checkpoint(training_frame(plays, split.side("train")))
-    validation = checkpoint(training_frame(plays, split.side("test")).select(*FEATURES, "home_win"))
+    fitting = training_examples(split.frame(plays, "train"), settings)
+    validation = checkpoint(split.frame(plays, "test").select(*FEATURES, "home_win"))
 
     def run_trial(trial: Boosting) -> tuple[WinModel, Row]:
         model = WinModel.fit(fitting, trial)

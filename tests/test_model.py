@@ -395,6 +395,20 @@ def test_the_tuning_query_tries_all_six_settings_and_prefers_the_smallest(
     ]
 
 
+def test_all_trials_of_a_tuning_share_their_examples(spark, tmp_path, monkeypatch):
+    fit, given = GBTClassifier.fit, []
+
+    def recording_fit(classifier, examples):
+        given.append(examples)
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    plays = table(spark, PLAYS, [play(f"g{n}", 1, n % 2 * 2, 1) for n in range(20)])
+    selection.tune(plays, str(tmp_path / "best"), (1, 2), (1,))
+    first, second = given
+    assert first is second and first.count() == 12
+
+
 def test_logistic_weights_minimise_the_objective(spark, small_data_dir):
     plays = read_table(spark, small_data_dir, PLAYS)
     frame = training_frame(plays.selectExpr("* EXCEPT (scoring_play)", "true AS scoring_play"))
