@@ -19,7 +19,7 @@ from hoopline.operators import metrics
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.splits import TEST_SIZE, deal_folds, split_games
 from hoopline.session import local_frame, map_concurrently
-from hoopline.storage import checkpoint
+from hoopline.storage import checkpoint, scratch_tables
 
 _TRIAL_COLUMNS = {
     "max_depth": "int",
@@ -34,21 +34,23 @@ _TRIAL_COLUMNS = {
 
 def cross_validate(plays: DataFrame, folds: int = 5, settings: Boosting = Boosting()) -> DataFrame:
     """Per game: the mean probability and Brier score from a model fitted on the other folds."""
+    spark = plays.sparkSession
     games = deal_folds(trainable_games(plays), folds, settings.seed)
-    frame = checkpoint(training_frame(plays, games).drop("sequence_number"))
+    errors = named(
+        frame_rows="count(*)",
+        mean_probability="avg(home_win_probability)",
+        brier_score=f"avg({probability.squared_error('home_win_probability', 'home_win')})",
+    )
+    with scratch_tables(spark) as store:
+        # Every fold reads the frame several times, which columns make far cheaper than rows.
+        frame = store(training_frame(plays, games).drop("sequence_number"))
 
-    def score_fold(fold: int) -> DataFrame:
-        model = WinModel.fit(frame.where(F.col("fold") != fold), settings)
-        return model.score(frame.where(F.col("fold") == fold))
+        def score_fold(fold: int) -> DataFrame:
+            model = WinModel.fit(frame.where(F.col("fold") != fold), settings)
+            scored = model.score(frame.where(F.col("fold") == fold))
+            return checkpoint(scored.groupBy("game_id", "fold", "home_win").agg(*errors))
 
-    scored = reduce(DataFrame.union, map_concurrently(plays.sparkSession, score_fold, range(folds)))
-    return scored.groupBy("game_id", "fold", "home_win").agg(
-        *named(
-            frame_rows="count(*)",
-            mean_probability="avg(home_win_probability)",
-            brier_score=f"avg({probability.squared_error('home_win_probability', 'home_win')})",
-        )
-    )
+        return reduce(DataFrame.union, map_concurrently(spark, score_fold, range(folds)))
 
 
 def tune(

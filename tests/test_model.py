@@ -372,6 +372,20 @@ def test_cross_validation_scores_each_game_with_a_model_that_never_saw_it(
     assert fmean(row["brier_score"] for row in games.values()) < 0.24
 
 
+def test_cross_validation_keeps_a_row_per_game_and_none_per_play(spark, monkeypatch):
+    checkpoint, kept = selection.checkpoint, []
+
+    def recording_checkpoint(rows):
+        kept.append(stored := checkpoint(rows))
+        return stored
+
+    monkeypatch.setattr(selection, "checkpoint", recording_checkpoint)
+    plays = table(spark, PLAYS, [play(f"g{n % 8}", n, n % 2 * 2, 1) for n in range(40)])
+    games = selection.cross_validate(plays, 2, TINY).collect()
+    assert [game.frame_rows for game in games] == [5] * 8
+    assert sum(rows.count() for rows in kept) == 8
+
+
 def test_tuning_saves_the_best_and_leaves_the_test_games_alone(spark, data_dir, tmp_path, trained):
     path = str(tmp_path / "best")
     trials = selection.tune(read_table(spark, data_dir, PLAYS), path, (1, 2), (1, 2)).collect()
