@@ -144,13 +144,14 @@ class KeyedTable:
         self.prepare()
         with self._change() as change:
             doomed = self._stage(change, keys)
-            stored = self._near(doomed).selectExpr(*keys.columns, _FILE)
+            near = self._near(doomed)
+            stored = near.selectExpr(*keys.columns, _FILE)
             files = stored.join(doomed, keys.columns, "left_semi").select("file").distinct()
             change.replaced = [row.file for row in files.collect()]
             if change.replaced:
                 old = self._read(*change.replaced)
                 if (count := old.count()) > self._rows_per_file:
-                    self._copy_without(change, doomed)
+                    self._copy_without(change, near, doomed)
                 else:
                     self._add(change, old.join(doomed, keys.columns, "left_anti"), count)
 
@@ -171,7 +172,8 @@ class KeyedTable:
         self.prepare()
         with self._change() as change:
             incoming = self._stage(change, rows)
-            stored = self._near(incoming).selectExpr(*self._key, _FILE, f"{version} AS stored")
+            near = self._near(incoming)
+            stored = near.selectExpr(*self._key, _FILE, f"{version} AS stored")
             per_file = self._check(incoming.selectExpr("*", f"{version} AS version"), stored)
             count, wins = (sum(row[name] for row in per_file) for name in ("rows", "wins"))
             if wins < count:
@@ -182,7 +184,7 @@ class KeyedTable:
             if change.replaced:
                 old = self._read(*change.replaced)
                 if (old_rows := old.count()) > self._rows_per_file:
-                    self._copy_without(change, incoming.select(*self._key))
+                    self._copy_without(change, near, incoming.select(*self._key))
                     self._add(change, incoming, wins)
                 else:
                     kept = old.join(incoming, self._key, "left_anti")
@@ -259,14 +261,14 @@ class KeyedTable:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _copy_without(self, change: _Change, keys: DataFrame) -> None:
+    def _copy_without(self, change: _Change, near: DataFrame, keys: DataFrame) -> None:
         """Stage a copy of each replaced file, less its rows that match ``keys``.
 
-        Only keys go through the join. It marks the places of those rows, which a scan then skips.
+        Only the keys of the stored rows ``near`` them go through the join. It marks the places of
+        those that match, which a scan then skips.
         """
         marks = (
-            self._read(*change.replaced)
-            .selectExpr(*keys.columns, *_PLACE)
+            near.selectExpr(*keys.columns, *_PLACE)
             .join(keys, keys.columns, "left_semi")
             .groupBy("file", "word")
             .agg(*named(marked="bit_or(shiftleft(1L, bit))"))

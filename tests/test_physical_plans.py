@@ -15,10 +15,11 @@ from hoopline.operators.skew import SLICE, SLICE_ROWS_SETTING
 from hoopline.operators.splits import split_games
 from hoopline.plans import feed, games, health, learning
 from hoopline.schemas import PLAYS, SCOREBOARDS, SUMMARIES
+from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
-from tests.support import scoreboard, summary, table
+from tests.support import play, scoreboard, summary, table
 
 
 @pytest.fixture
@@ -129,3 +130,19 @@ def test_a_split_labels_its_plays_without_shuffling_them(large, plan_of):
     frames = [split.frame(plays, side) for side in ("train", "test")]
     assert not any("hashpartitioning" in plan_of(frame) for frame in frames)
     assert [frame.count() for frame in frames] == [split.train_rows, split.test_rows]
+
+
+def test_replaced_rows_are_sought_only_near_the_new_keys(large, tmp_path, plan_of, monkeypatch):
+    stage, plans = KeyedTable._stage, {}
+
+    def recording_stage(keyed, change, rows, name="incoming"):
+        plans[name] = plan_of(rows)
+        return stage(keyed, change, rows, name)
+
+    plays = KeyedTable(large, PLAYS, str(tmp_path / "plays"), rows_per_file=4)
+    plays.prepare(table(large, PLAYS, [play(game, n, 0, 0) for game in "abc" for n in range(6)]))
+    monkeypatch.setattr(KeyedTable, "_stage", recording_stage)
+    plays.upsert(table(large, PLAYS, [play("b", n, 1, 0) for n in range(6)]))
+    assert "GreaterThanOrEqual(game_id,b)" in plans["marks"]
+    totals = plays.read().groupBy("game_id").agg({"home_score": "avg"})
+    assert dict(totals.collect()) == {"a": 0, "b": 1, "c": 0} and plays.read().count() == 18
