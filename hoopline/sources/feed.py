@@ -93,7 +93,9 @@ def recorded_feed(responses: DataFrame, key: str, calls_per_key: int) -> Feed:
 
     def feed(calls: DataFrame, _timeout: float) -> DataFrame:
         failure = "IF(fetch_id IS NULL, 'the recording has no further response', NULL) AS failure"
-        return calls.join(script, ["key", "attempt"], "left").selectExpr(
+        # Bodies are large, so a pass shuffles only those of the attempts that it makes.
+        due = script.join(calls.select("attempt").distinct().hint("broadcast"), "attempt", "semi")
+        return calls.join(due, ["key", "attempt"], "left").selectExpr(
             "* EXCEPT (fetch_id, fetched_at)",
             failure,
             "coalesce(fetch_id, xxhash64(key, attempt)) AS fetch_id",

@@ -15,6 +15,7 @@ from hoopline.operators.skew import SLICE, SLICE_ROWS_SETTING
 from hoopline.operators.splits import split_games
 from hoopline.plans import feed, games, health, learning
 from hoopline.schemas import PLAYS, SCOREBOARDS, SUMMARIES
+from hoopline.sources.feed import recorded_feed
 from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table
@@ -146,3 +147,12 @@ def test_replaced_rows_are_sought_only_near_the_new_keys(large, tmp_path, plan_o
     assert "GreaterThanOrEqual(game_id,b)" in plans["marks"]
     totals = plays.read().groupBy("game_id").agg({"home_score": "avg"})
     assert dict(totals.collect()) == {"a": 0, "b": 1, "c": 0} and plays.read().count() == 18
+
+
+def test_a_retry_leaves_the_bodies_of_other_attempts_out_of_its_join(large, plan_of):
+    # The responses are made up for the test.
+    recorded = table(large, SUMMARIES, [summary(n, "e", f"body {n}", day=n) for n in (1, 2, 3)])
+    calls = large.range(2, 3).selectExpr("'e' AS key", "CAST(id AS INT) AS attempt")
+    answers = recorded_feed(recorded, "event_id", 4)(calls, 0)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(answers)
+    assert [row.body for row in answers.collect()] == ["body 2"]
