@@ -19,10 +19,12 @@ _SECTIONS = {
 # Spark's default pattern stops at milliseconds, which would turn close fetches into ties.
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+# A gzip file is read by one task, so a large delivery takes many.
+_RESPONSES_PER_FILE = 2_000
 
 
 def _file_format(spec: TableSpec) -> str:
-    """Feed responses land as JSON lines, with the body as one unchanged string."""
+    """Feed responses land as gzipped JSON lines, with the body as one unchanged string."""
     return "json" if spec in _SECTIONS else "parquet"
 
 
@@ -38,7 +40,8 @@ class Landing:
         name = uuid.uuid4().hex
         if spec in _SECTIONS:
             placed = rows.selectExpr(*spec.columns, f"{_SECTIONS[spec]} AS {SECTION}")
-            writer = placed.write.partitionBy(SECTION)
+            writer = placed.write.partitionBy(SECTION).option("compression", "gzip")
+            rows_per_file = min(rows_per_file or _RESPONSES_PER_FILE, _RESPONSES_PER_FILE)
         else:
             writer = rows.selectExpr(*spec.columns).write.option("compression", COMPRESSION)
         writer = writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file or 0)

@@ -291,3 +291,13 @@ def test_sample_fetches_match_a_loop(spark, data_dir):
     report = by_key(feed.fetch_with_retries(spark, data_dir), "event_id")
     found = {event: (row["ok"], row["attempts"], row["fetch_id"]) for event, row in report.items()}
     assert found == {event: outcome(responses) for event, responses in calls.items()}
+
+
+def test_summaries_land_compressed_in_several_files_and_read_back_unchanged(spark, tmp_path):
+    document = game_document("FINAL", *((f"p{n}", n, 0) for n in range(20)))
+    rows = [summary(fetch_id, "7", document) for fetch_id in range(2_500)]
+    area = Landing(spark, str(tmp_path))
+    area.deliver(SUMMARIES, table(spark, SUMMARIES, rows).coalesce(1))
+    sizes = [path.stat().st_size for path in tmp_path.rglob("part-*")]
+    assert len(sizes) == 2 and 10 * sum(sizes) < sum(len(row["body"]) for row in rows)
+    assert by_key(area.read(SUMMARIES), "fetch_id") == dict(enumerate(rows))
