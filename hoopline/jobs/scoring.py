@@ -76,7 +76,7 @@ def score_plays(
     if as_latest:
         scored_at = _now_or_after(predictions.read(game_id).select("scored_at"))
     scores = model.score_plays(plays).withColumn("scored_at", scored_at)
-    return ScoringRun(model_path, predictions.upsert(scores), game_id)
+    return ScoringRun(model_path, predictions.upsert(scores, model_path=model_path), game_id)
 
 
 def rescore_stale_games(plays: DataFrame, predictions: KeyedTable, model_path: str) -> ScoringRun:

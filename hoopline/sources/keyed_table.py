@@ -125,9 +125,14 @@ class KeyedTable:
         """
         return self._near(rows).drop(DELIVERY)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert rows, or wholly replace the stored ones with their keys. Returns their number."""
-        return self._merge(self._typed(rows))
+    def upsert(self, rows: DataFrame, **shared: str) -> int:
+        """Insert rows, or wholly replace the stored ones with their keys. Returns their number.
+
+        ``shared`` sets key columns, such as the model of a scoring run, to one value in all rows.
+        They then stay out of the key check, and so do the stored rows with other values.
+        """
+        values = {name: F.lit(value) for name, value in shared.items()}
+        return self._merge(self._typed(rows.withColumns(values)), **shared)
 
     def upsert_latest(self, rows: DataFrame, time: str, delivery: str, *tie_breakers: str) -> None:
         """Upsert deliveries that may repeat or come out of order, ending in the same table anyway.
@@ -167,24 +172,25 @@ class KeyedTable:
             self._add(change, self._read(*small), sum(small.values()), spread=False)
         return len(small)
 
-    def _merge(self, rows: DataFrame, version: str = "CAST(NULL AS INT)") -> int:
+    def _merge(self, rows: DataFrame, version: str = "CAST(NULL AS INT)", **shared: str) -> int:
         """Write the rows that have no ``version``, or a greater one than the stored row."""
         self.prepare()
+        key = [name for name in self._key if name not in shared]
         with self._change() as change:
             incoming = self._stage(change, rows)
-            near = self._near(incoming)
-            stored = near.selectExpr(*self._key, _FILE, f"{version} AS stored")
-            per_file = self._check(incoming.selectExpr("*", f"{version} AS version"), stored)
+            near = self._near_with(incoming, shared) if shared else self._near(incoming)
+            stored = near.selectExpr(*key, _FILE, f"{version} AS stored")
+            per_file = self._check(incoming.selectExpr("*", f"{version} AS version"), stored, key)
             count, wins = (sum(row[name] for row in per_file) for name in ("rows", "wins"))
             if wins < count:
-                compared = incoming.join(stored, self._key, "left")
+                compared = incoming.join(stored, key, "left")
                 incoming = compared.where(f"stored IS NULL OR {version} > stored")
                 incoming = incoming.drop("file", "stored")
             change.replaced = [row.file for row in per_file if row.file and row.wins]
             if change.replaced:
                 old = self._read(*change.replaced)
                 if (old_rows := old.count()) > self._rows_per_file:
-                    self._copy_without(change, near, incoming.select(*self._key))
+                    self._copy_without(change, near, incoming.select(*key))
                     self._add(change, incoming, wins)
                 else:
                     kept = old.join(incoming, self._key, "left_anti")
@@ -195,7 +201,7 @@ class KeyedTable:
         _log.info("%s: %d rows merged, %d files replaced", self.path, count, len(change.replaced))
         return count
 
-    def _check(self, incoming: DataFrame, stored: DataFrame) -> list[Row]:
+    def _check(self, incoming: DataFrame, stored: DataFrame, key: list[str]) -> list[Row]:
         """Check the constraints, and count ``rows`` and ``wins`` by the ``file`` of their key."""
         required = [*self._key, *self.spec.required]
         lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
@@ -206,7 +212,7 @@ class KeyedTable:
             gaps="sum(gaps)",
             wins="count_if(stored IS NULL OR version > stored)",
         )
-        located = incoming.groupBy(*self._key).agg(*per_key).join(stored, self._key, "left")
+        located = incoming.groupBy(*key).agg(*per_key).join(stored, key, "left")
         per_file = located.groupBy("file").agg(*totals).collect()
         if gaps := sum(row.gaps for row in per_file):
             raise ConstraintError(f"{gaps} rows for {self.spec.name} lack one of {required}")
@@ -231,6 +237,14 @@ class KeyedTable:
         hashes = rows.selectExpr(f"{key_hash} AS _hash").distinct()
         return near.join(F.broadcast(hashes), F.expr(f"{key_hash} = _hash"), "left_semi")
 
+    def _near_with(self, rows: DataFrame, values: dict[str, str]) -> DataFrame:
+        """``_near`` among the stored rows with these values; without any, ``rows`` stay unread."""
+        has_values = reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
+        stored = self._read("")
+        if stored.where(has_values).isEmpty():
+            return stored.where(F.lit(False))
+        return self._near(rows).where(has_values)
+
     @contextmanager
     def _change(self) -> Iterator[_Change]:
         with self._folder.scratch(_STAGING) as stage:

@@ -253,3 +253,33 @@ def test_deleting_cascades_spares_orphans_and_resumes(spark, tmp_path, monkeypat
         ("kept", 1, 1, 1),
         ("orphan", 0, 1, 0),
     ]
+
+
+@pytest.mark.parametrize("rows_per_file", [2, 100])
+def test_one_models_scores_are_checked_against_its_own_rows_only(
+    spark, tmp_path, monkeypatch, rows_per_file
+):
+    def scores(models, game_ids, chance):
+        values = {"play_id": "p1", "home_win_probability": chance, "scored_at": at(1)}
+        rows = [{"game_id": g, "model_path": m, **values} for g in game_ids for m in models]
+        return table(spark, PREDICTIONS, rows)
+
+    def recording_check(keyed, incoming, stored, key):
+        compared.append((stored.count(), key))
+        return check(keyed, incoming, stored, key)
+
+    check, compared = KeyedTable._check, []
+    monkeypatch.setattr(KeyedTable, "_check", recording_check)
+    keyed = KeyedTable(spark, PREDICTIONS, str(tmp_path), rows_per_file)
+    keyed.prepare(scores("xy", "abc", 0.1))
+    assert keyed.upsert(scores("z", "ab", 0.2), model_path="z") == 2
+    assert keyed.upsert(scores("y", "bcd", 0.3), model_path="y") == 3
+    assert compared == [(0, ["game_id", "play_id"]), (2, ["game_id", "play_id"])]
+    with pytest.raises(ConstraintError, match="repeat"):
+        keyed.upsert(scores("w", "aa", 0.4), model_path="w")
+    found = by_key(keyed.read(), "model_path", "game_id")
+    assert {"".join(key): row["home_win_probability"] for key, row in found.items()} == {
+        **dict.fromkeys(["xa", "xb", "xc", "ya"], 0.1),
+        **dict.fromkeys(["za", "zb"], 0.2),
+        **dict.fromkeys(["yb", "yc", "yd"], 0.3),
+    }
