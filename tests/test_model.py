@@ -11,12 +11,12 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrameWriter
 
 from hoopline.jobs import scoring, training
 from hoopline.model import linear, selection
-from hoopline.model.boosted import Boosting, WinModel
+from hoopline.model.boosted import Boosting, WinModel, _feature_vector
 from hoopline.operators import splits
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.predictions import scoring_backlog
@@ -456,3 +456,25 @@ def test_the_logistic_model_needs_both_labels(spark):
     assert trainable_games(plays).count() == 1
     with pytest.raises(splits.NotEnoughGamesError):
         linear.logistic_terms(training_frame(plays))
+
+
+@pytest.mark.parametrize("depth", [0, 4, 6, 8])
+def test_scoring_by_batch_gives_the_probabilities_of_spark_ml(spark, monkeypatch, depth):
+    frame = spark.range(3_000, numPartitions=2).selectExpr(
+        "'g' AS game_id",
+        "CAST(id AS STRING) AS play_id",
+        "pmod(hash(id), 2) AS home_win",
+        *(f"pmod(hash(id, '{name}'), 10) AS {name}" for name in FEATURES),
+    )
+    model = WinModel.fit(frame, Boosting(trees=3, max_depth=depth))
+    # Halves fall exactly on the thresholds.
+    values = [*(half / 2 for half in range(-2, 21)), "NaN", "Infinity", "-Infinity", None]
+    listed = ", ".join("NULL" if value is None else f"double('{value}')" for value in values)
+    states = frame.selectExpr(
+        *(f"array({listed})[pmod(hash(play_id, '{n}'), {len(values)})] AS {n}" for n in FEATURES)
+    )
+    walked = model.trees.transform(states.select("*", _feature_vector())).collect()
+    if depth <= 6:
+        monkeypatch.setattr(GBTClassificationModel, "transform", stop)
+    found = [row.home_win_probability for row in model.score(states).collect()]
+    assert found == pytest.approx([row.probability[1] for row in walked], abs=1e-14)
