@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopline.model.boosted import WinModel
 from hoopline.operators.features import FEATURES
-from hoopline.operators.plays import game_slices
+from hoopline.operators.plays import join_games
 from hoopline.operators.predictions import mark_known_plays, scoring_backlog
 from hoopline.operators.requests import validate_requests
 from hoopline.schemas import PREDICTION_BATCHES, PREDICTION_REQUESTS, TableSpec
@@ -86,10 +86,11 @@ def rescore_stale_games(plays: DataFrame, predictions: KeyedTable, model_path: s
     stored = predictions.read()
     with scratch_tables(plays.sparkSession) as store:
         backlog = store(scoring_backlog(plays, stored).select("game_id"))
-        scores = model.score_plays(game_slices(plays).join(plays, backlog, "left_semi"))
+        scores = model.score_plays(join_games(plays, backlog, backlog.count(), "left_semi"))
         # Scores older than a stored time would leave their games in the backlog.
         scored_at = _now_or_after(plays.select("updated_at").union(stored.select("scored_at")))
-        written = predictions.upsert(scores.withColumn("scored_at", scored_at))
+        scores = scores.withColumn("scored_at", scored_at)
+        written = predictions.upsert(scores, model_path=model_path)
     return ScoringRun(model_path, written)
 
 

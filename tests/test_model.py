@@ -478,3 +478,21 @@ def test_scoring_by_batch_gives_the_probabilities_of_spark_ml(spark, monkeypatch
         monkeypatch.setattr(GBTClassificationModel, "transform", stop)
     found = [row.home_win_probability for row in model.score(states).collect()]
     assert found == pytest.approx([row.probability[1] for row in walked], abs=1e-14)
+
+
+def test_the_plays_of_the_backlog_reach_the_model_without_a_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explaining_score(model, rows):
+        rows.explain()
+        return score(model, rows)
+
+    session, path, score = spark.newSession(), str(tmp_path / "model"), WinModel.score
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plays = table(session, PLAYS, [play("won", 1, 9, 1), play("lost", 1, 1, 9)])
+    WinModel.fit(training_frame(plays), TINY).save(session, path)
+    monkeypatch.setattr(WinModel, "score", explaining_score)
+    predictions = Warehouse(session, str(tmp_path)).predictions
+    assert scoring.rescore_stale_games(plays, predictions, path).scored_rows == 2
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
