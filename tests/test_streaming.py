@@ -337,3 +337,24 @@ def test_models_are_swapped_without_losing_a_request(rig, small_data_dir):
     assert history == sorted(history)
     assert history[0][0] == 1 < history[-1][0] and history[0][1] < history[-1][1]
     assert not rig.spark.streams.active
+
+
+def test_a_live_batch_joins_the_plays_of_its_own_games_only(rig, monkeypatch):
+    def recording_join(rows, other, on=None, how=None):
+        if on == list(PLAYS.key):
+            joined.extend(side.count() for side in (rows, other) if "score_margin" in side.columns)
+        return join(rows, other, on, how)
+
+    plays = table(rig.spark, PLAYS, [play(f"g{n:04}", 1, n % 2 * 2, 1) for n in range(2_000)])
+    path, latest = str(rig.folder / "model"), rig.keyed(live.LIVE_PROBABILITIES)
+    WinModel.fit(training_frame(plays), TINY).save(rig.spark, path)
+    warehouse = Warehouse(rig.spark, rig.output, rows_per_file=500)
+    warehouse.plays.prepare(plays)
+    # The documents are made up for the test. Their games lie all over the table.
+    document = game_document("LIVE", ("a", 9, 1))
+    stream = rig.deliver(SUMMARIES, *(summary(n, f"g{n * 10:04}", document) for n in range(200)))
+    join, joined = type(plays).join, []
+    monkeypatch.setattr(type(plays), "join", recording_join)
+    live.follow_win_probability(stream, warehouse, path, latest, rig.options).awaitTermination()
+    assert max(joined) == 400
+    assert [row.scored_plays for row in latest.read().collect()] == [1] * 200
