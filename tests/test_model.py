@@ -20,6 +20,7 @@ from hoopline.model.boosted import Boosting, WinModel, _feature_vector
 from hoopline.operators import splits
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.predictions import scoring_backlog
+from hoopline.operators.skew import Slices
 from hoopline.plans import health, learning, loading, models, replays, service
 from hoopline.plans.catalog import ready_made_queries
 from hoopline.plans.definitions import definition
@@ -496,3 +497,16 @@ def test_the_plays_of_the_backlog_reach_the_model_without_a_shuffle(
     assert scoring.rescore_stale_games(plays, predictions, path).scored_rows == 2
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_training_on_few_games_neither_counts_nor_slices_their_plays(spark, tmp_path, monkeypatch):
+    def recording(step):
+        return lambda rows, *others: measured.extend(rows.columns) or step(rows, *others)
+
+    plays = table(spark, PLAYS, [play(f"g{n % 20}", n, n % 2 * 2, 1) for n in range(60)])
+    measured = []
+    monkeypatch.setattr(Slices, "of", recording(Slices.of))
+    monkeypatch.setattr(type(plays), "count", recording(type(plays).count))
+    summary = training.train(plays, f"{tmp_path}/model", f"{tmp_path}/reports", settings=TINY)
+    assert "game_id" in measured and "play_id" not in measured
+    assert summary.select("train_rows", "test_rows", "roc_auc").first() == (48, 12, 1)
