@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import inspect
+import re
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrameWriter
 from hoopline.jobs import scoring, training
 from hoopline.model import linear, selection
 from hoopline.model.boosted import Boosting, WinModel, _feature_vector
+from hoopline.model.examples import pooled
 from hoopline.operators import splits
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.predictions import scoring_backlog
@@ -510,3 +512,16 @@ def test_training_on_few_games_neither_counts_nor_slices_their_plays(spark, tmp_
     summary = training.train(plays, f"{tmp_path}/model", f"{tmp_path}/reports", settings=TINY)
     assert "game_id" in measured and "play_id" not in measured
     assert summary.select("train_rows", "test_rows", "roc_auc").first() == (48, 12, 1)
+
+
+def test_pooling_groups_by_packed_bins_and_keeps_every_state_apart(spark, capsys):
+    frame = spark.range(3_000).selectExpr(
+        *(f"double(pmod(hash(id % 700, '{name}'), 256)) AS {name}" for name in FEATURES),
+        "pmod(hash(id), 2) AS home_win",
+    )
+    pools = pooled(frame, dict.fromkeys(FEATURES, np.arange(256.0)), "home_win", 2, 3)
+    pools.explain()
+    groupings = re.findall(r"HashAggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert {len(keys.split(",")) for keys in groupings} == {3}
+    restored = [row[:-1] for row in pools.collect() for _ in range(row[-1])]
+    assert Counter(restored) == Counter(map(tuple, frame.collect()))
