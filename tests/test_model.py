@@ -9,6 +9,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from statistics import fmean
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from hoopline.jobs import scoring, training
 from hoopline.model import linear, selection
 from hoopline.model.boosted import Boosting, WinModel, _feature_vector
 from hoopline.model.examples import pooled
-from hoopline.operators import splits
+from hoopline.operators import metrics, splits
 from hoopline.operators.features import FEATURES, trainable_games, training_frame
 from hoopline.operators.predictions import scoring_backlog
 from hoopline.operators.skew import Slices
@@ -525,3 +526,22 @@ def test_pooling_groups_by_packed_bins_and_keeps_every_state_apart(spark, capsys
     assert {len(keys.split(",")) for keys in groupings} == {3}
     restored = [row[:-1] for row in pools.collect() for _ in range(row[-1])]
     assert Counter(restored) == Counter(map(tuple, frame.collect()))
+
+
+def test_held_out_metrics_are_computed_side_by_side_from_stored_columns(
+    spark, tmp_path, monkeypatch
+):
+    def meeting(measure):
+        def wait_and_measure(samples, keys):
+            assert samples.inputFiles() and len(samples.columns) == 2
+            both_started.wait()
+            return measure(samples, keys)
+
+        return wait_and_measure
+
+    both_started = Barrier(2, timeout=60)
+    monkeypatch.setattr(metrics, "tally", meeting(metrics.tally))
+    monkeypatch.setattr(metrics, "roc_auc", meeting(metrics.roc_auc))
+    plays = table(spark, PLAYS, [play(f"g{n}", 1, n % 2 * 2, 1) for n in range(20)])
+    summary = training.train(plays, f"{tmp_path}/model", f"{tmp_path}/reports", settings=TINY)
+    assert summary.first().roc_auc == 1 and reports.has_metrics(spark, f"{tmp_path}/reports")
