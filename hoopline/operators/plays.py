@@ -5,18 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopline.functions import basketball, named
 from hoopline.functions.basketball import HAS_SCORE, PHASE, PLAY_ORDER
 from hoopline.operators.picking import first_rows_per_key
 from hoopline.operators.predictions import latest_models, with_probability
-from hoopline.operators.skew import Slices
+from hoopline.operators.skew import Slices, join_groups
 from hoopline.schemas import PREDICTIONS
 
-# Up to this many games, their rows travel to the plays; beyond it both are shuffled.
-_BROADCAST_GAMES = 500_000
-
 
 def game_slices(plays: DataFrame) -> Slices:
     """The division of a play table into pieces that follow each game's play order."""
@@ -34,9 +30,7 @@ def join_games(
 
     Unless those are known to be few, long games are sliced by ``order`` for the shuffle.
     """
-    if count is not None and count <= _BROADCAST_GAMES:
-        return plays.join(F.broadcast(games), "game_id", how)
-    return Slices.of(plays, ["game_id"], order).join(plays, games, how)
+    return join_groups(plays, games, ["game_id"], order, count, how)
 
 
 def play_log(plays: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from hoopline.functions import dates, named
 from hoopline.functions.basketball import IS_ELIGIBLE, PLAY_ORDER
 from hoopline.functions.ordered import first_by, last_by, struct_of
-from hoopline.operators.skew import Slices
+from hoopline.operators.skew import Slices, join_groups
 from hoopline.schemas import PLAY_KEY
+from hoopline.storage import checkpoint
 
 _HAS_PLAY = "sequence_number IS NOT NULL"
+# The halves of a hash are summed apart, so that the sums fit into 64 bits.
+_PLAY_IDS = f"""struct(
+    count(*), sum(shiftright(xxhash64(play_id), 32)), sum(xxhash64(play_id) & {2**32 - 1}))"""
 
 
 def latest_models(predictions: DataFrame, **aggregates: str) -> DataFrame:
@@ -92,18 +96,53 @@ def latest_probability(plays: DataFrame, predictions: DataFrame) -> DataFrame:
     return latest_models(matched, play=last_play).selectExpr("* EXCEPT (play)", "play.*")
 
 
+def _games_in_doubt(eligible: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The games with their latest model, less those that their totals show to be up to date.
+
+    These had exactly their eligible plays scored, none before the game's last correction. The two
+    sets of play ids are compared by their size and the sums of their 64-bit hashes.
+    """
+    wanted = eligible.groupBy("game_id").agg(
+        *named(
+            eligible_plays="count(*)",
+            known_plays=f"count_if(play_id IS NOT NULL AND {_HAS_PLAY})",
+            eligible_ids=_PLAY_IDS,
+            last_updated_at="max(updated_at)",
+        )
+    )
+    latest = latest_models(predictions, scored_ids=_PLAY_IDS, first_scored_at="min(scored_at)")
+    return (
+        wanted.join(latest, "game_id", "left")
+        .where(
+            """eligible_ids IS DISTINCT FROM scored_ids
+            OR known_plays < eligible_plays OR first_scored_at < last_updated_at"""
+        )
+        .select("game_id", "models", "model_path", "eligible_plays")
+    )
+
+
 def scoring_backlog(plays: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The games whose latest model missed an eligible play, or scored it before a correction."""
+    """The games whose latest model missed an eligible play, or scored it before a correction.
+
+    Totals combine before the shuffle, so only the games that they leave in doubt are compared play
+    by play.
+    """
     eligible = plays.where(IS_ELIGIBLE)
-    covered = latest_models(
-        predictions.join(eligible, PLAY_KEY, "left"),
-        scored=f"count_if({_HAS_PLAY})",
-        stale="count_if(scored_at < updated_at)",
+    games = checkpoint(_games_in_doubt(eligible, predictions))
+    compared = games.where("models > 0").selectExpr("game_id", "model_path AS latest_model")
+    count = compared.count()
+    their_plays, their_scores = (
+        join_groups(rows, compared, ["game_id"], ["play_id"], count)
+        for rows in (eligible, predictions)
+    )
+    covered = (
+        their_scores.where("model_path <=> latest_model")
+        .join(their_plays, PLAY_KEY)
+        .groupBy("game_id")
+        .agg(*named(scored=f"count_if({_HAS_PLAY})", stale="count_if(scored_at < updated_at)"))
     )
     return (
-        eligible.groupBy("game_id")
-        .agg(*named(eligible_plays="count(*)"))
-        .join(covered, "game_id", "left")
+        games.join(covered, "game_id", "left")
         .selectExpr(
             "game_id",
             "model_path",

@@ -31,6 +31,8 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# Up to this many groups, their rows travel to the larger table; beyond it both are shuffled.
+_BROADCAST_GROUPS = 500_000
 _THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -264,6 +266,20 @@ def scan_in_order(
     return Slices.of(rows, keys, order).scan(rows, **columns)
 
 
+def join_groups(
+    rows: DataFrame,
+    per_group: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: int | None,
+    how: str = "inner",
+) -> DataFrame:
+    """``Slices.join`` to ``count`` groups, or a broadcast if they are known to be few."""
+    if count is not None and count <= _BROADCAST_GROUPS:
+        return rows.join(F.broadcast(per_group), list(keys), how)
+    return Slices.of(rows, keys, order).join(rows, per_group, how)
+
+
 def trailing_mean(
     rows: DataFrame, keys: Sequence[str], position: str, *, name: str, value: str, length: int
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from hoopline.operators.requests import what_if_states
 from hoopline.operators.splits import split_games
 from hoopline.plans.workspace import Workspace, model_shelf
 from hoopline.schemas import PLAY_KEY, PLAYS, PREDICTION_REQUESTS, PREDICTIONS, TRAINING_RUNS
+from hoopline.session import run_concurrently
 from hoopline.sources.tables import read_table
 from hoopline.storage import new_work_folder
 
@@ -30,8 +31,12 @@ def _saved_model(spark: SparkSession, data_dir: str, settings: Boosting) -> WinM
 def _scores_written_by(
     job: Callable[..., scoring.ScoringRun], spark: SparkSession, data_dir: str, settings: Boosting
 ) -> DataFrame:
-    model_path = model_shelf(spark, data_dir, settings).model_path()
-    predictions = Workspace(spark, data_dir).warehouse(PREDICTIONS).predictions
+    workspace = Workspace(spark, data_dir)
+    model_path, predictions = run_concurrently(
+        spark,
+        lambda: model_shelf(spark, data_dir, settings).model_path(),
+        lambda: workspace.warehouse(PREDICTIONS).predictions,
+    )
     job(read_table(spark, data_dir, PLAYS), predictions, model_path)
     return predictions.read().where(F.col("model_path") == model_path).drop("scored_at")
 

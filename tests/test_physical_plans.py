@@ -8,19 +8,21 @@ from types import SimpleNamespace
 import pytest
 
 from hoopline import storage
+from hoopline.operators import skew
 from hoopline.operators.documents import without_superseded
 from hoopline.operators.features import trainable_games
 from hoopline.operators.normalize import read_summaries
+from hoopline.operators.predictions import scoring_backlog
 from hoopline.operators.skew import SLICE, SLICE_ROWS_SETTING
 from hoopline.operators.splits import split_games
 from hoopline.plans import feed, games, health, learning
-from hoopline.schemas import PLAYS, SCOREBOARDS, SUMMARIES
+from hoopline.schemas import PLAYS, PREDICTIONS, SCOREBOARDS, SUMMARIES
 from hoopline.sources.feed import recorded_feed
 from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.landing import Landing
 from hoopline.sources.tables import read_table
 from hoopline.sources.warehouse import Warehouse
-from tests.support import play, scoreboard, summary, table
+from tests.support import at, play, scoreboard, summary, table
 
 
 @pytest.fixture
@@ -156,3 +158,38 @@ def test_a_retry_leaves_the_bodies_of_other_attempts_out_of_its_join(large, plan
     answers = recorded_feed(recorded, "event_id", 4)(calls, 0)
     assert "BroadcastHashJoin LeftSemi" in plan_of(answers)
     assert [row.body for row in answers.collect()] == ["body 2"]
+
+
+def test_only_games_in_doubt_are_compared_play_by_play(spark, either_slicing, monkeypatch):
+    # Per game, the day on which each play was scored. The plays change on days 1, 2 and 3.
+    days = {
+        "current": {"p1": 3, "p2": 3, "p3": 4},
+        "live": {"p1": 1, "p2": 2, "p3": 3},
+        "stale": {"p1": 2, "p2": 2, "p3": 2},
+        "short": {"p1": 4},
+        "swapped": {"p1": 4, "p2": 4, "vanished": 4},
+        "unnamed": {"p1": 4, "p2": 4, "p3": 4, None: 4},
+        "new": {},
+    }
+    rows = [play(game, n, 1, 0, updated_at=at(n)) for game in days for n in (1, 2, 3)]
+    plays = table(spark, PLAYS, [*rows, play("unnamed", 4, 1, 0, play_id=None)])
+    scores = [(game, key, "m", 0.5, at(day)) for game in days for key, day in days[game].items()]
+    scores.append(("short", "p2", "older", 0.5, at(3)))
+    stored = table(spark, PREDICTIONS, [dict(zip(PREDICTIONS.columns, row)) for row in scores])
+    join, compared = type(plays).join, set()
+
+    def recording_join(left, right, on=None, how=None):
+        if "play_id" in left.columns and "play_id" in right.columns:
+            compared.update(row.game_id for side in (left, right) for row in side.collect())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(plays), "join", recording_join)
+    monkeypatch.setattr(skew, "_BROADCAST_GROUPS", skew.slice_rows(spark), raising=False)
+    assert sorted(map(tuple, scoring_backlog(plays, stored).collect())) == [
+        ("new", None, 3, 3, 0),
+        ("short", "m", 3, 2, 0),
+        ("stale", "m", 3, 0, 1),
+        ("swapped", "m", 3, 1, 0),
+        ("unnamed", "m", 4, 1, 0),
+    ]
+    assert compared == days.keys() - {"current", "new"}
